@@ -24,7 +24,8 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_behavior(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Volatility and trend strength over the trailing calendar days, on every day with a return."""
-    period = Window.partitionBy(SYMBOL).orderBy(DAY).rangeBetween(1 - days, Window.currentRow)
+    by_day = Window.partitionBy(SYMBOL).orderBy(F.unix_date(DAY))
+    period = by_day.rangeBetween(1 - days, Window.currentRow)
     change = F.col("pct_change")
     return_count = F.col("return_count")
     return (

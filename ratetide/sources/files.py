@@ -19,7 +19,8 @@ class Files:
         self._path = self._hadoop.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(root).getFileSystem(self._settings)
-        if self._system.getScheme() == "file":
+        self._is_local = self._system.getUri().getScheme() == "file"
+        if self._is_local:
             # Without checksum side files, a local rename replaces its target in one step.
             self._system = self._hadoop.FileSystem.getLocal(self._settings).getRawFileSystem()
 
@@ -74,7 +75,7 @@ class Files:
         """Put a finished file in place of ``target``, so that readers see the old or the new."""
         self.make_folder(target.rpartition("/")[0])
         source, destination = self._path(staged), self._path(target)
-        if self._system.getScheme() == "file":
+        if self._is_local:
             if not self._system.rename(source, destination):
                 raise OSError(f"could not rename {staged} to {target}")
             return
