@@ -6,6 +6,9 @@ REPORT_DATE = date(2025, 6, 30)
 MONTH_START = date(2025, 6, 1)
 QUARTER_START = date(2025, 4, 1)
 
+# The days on which saved metrics are advanced: the report date and the days around it.
+UPDATE_DAYS = (date(2025, 6, 29), date(2025, 6, 30), date(2025, 7, 1))
+
 # The report date of the run that loads the following month's deliveries.
 RUN_DATE = date(2025, 7, 31)
 

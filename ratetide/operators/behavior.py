@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from ratetide.functions.clusters import STANDARD_RULES, ClusterRules
 from ratetide.functions.numeric import BEHAVIOR_PLACES, rounded
-
-VOLATILITY = "avg_daily_volatility"
-TREND = "net_trend_strength"
+from ratetide.schemas import TREND, VOLATILITY
 
 
 def behavior_metrics(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratetide.functions.numeric import percent_change
@@ -35,24 +35,28 @@ def with_preceding(
     chunks: int | None = None,
 ) -> DataFrame:
     """Add ``preceding``: the non-null ``value`` of the key's row before, null on its first row."""
-    in_chunk = Window.partitionBy(*keys, "chunk").orderBy(*order)
+    key = F.struct(*keys)
+
+    def value_before(window: WindowSpec) -> Column:
+        return F.when(F.lag(key).over(window) == key, F.lag(value).over(window))
+
+    in_chunk = Window.partitionBy("chunk").orderBy(*keys, *order)
     lagged = materialize(
         _in_chunks(rows, keys, order, chunks).withColumns(
             {
-                preceding: F.lag(value).over(in_chunk),
+                preceding: value_before(in_chunk),
+                "starts_chunk": F.lag(value).over(in_chunk).isNull(),
                 "ends_chunk": F.lead(value).over(in_chunk).isNull(),
             }
         )
     )
-    starts_chunk = F.col(preceding).isNull()
-    across_chunks = F.lag(value).over(Window.partitionBy(*keys).orderBy(*order))
     chunk_starts = (
-        lagged.where(starts_chunk | F.col("ends_chunk"))
-        .withColumn("carried", across_chunks)
-        .where(starts_chunk)
-        .select(*rows.columns, F.col("carried").alias(preceding))
+        lagged.where("starts_chunk OR ends_chunk")
+        .withColumn(preceding, F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
+        .where("starts_chunk")
     )
-    return lagged.where(~starts_chunk).select(*rows.columns, preceding).unionByName(chunk_starts)
+    whole = lagged.where("NOT starts_chunk").unionByName(chunk_starts)
+    return whole.select(*rows.columns, preceding)
 
 
 def _climbs(

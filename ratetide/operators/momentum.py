@@ -9,9 +9,10 @@ from ratetide.functions.numeric import MOMENTUM_PLACES
 from ratetide.operators.ranking import with_ranks
 from ratetide.operators.series import RATES, Series
 from ratetide.operators.streaks import find_streaks, streak_metrics
+from ratetide.schemas import MEAN_CHANGE, MEAN_LENGTH
 from ratetide.session import materialize
 
-METRICS = ("avg_cons_pos_days", "avg_cons_perc_change")
+METRICS = (MEAN_LENGTH, MEAN_CHANGE)
 
 
 def ranked_momentum(

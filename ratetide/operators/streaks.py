@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratetide.functions.numeric import MOMENTUM_PLACES, percent_change, rounded
 from ratetide.operators.series import RATES, Series, with_previous
+from ratetide.schemas import MEAN_CHANGE, MEAN_LENGTH
 
 
 def label_streaks(rates: DataFrame, series: Series = RATES, falling: bool = False) -> DataFrame:
@@ -61,7 +62,7 @@ def streak_metrics(streaks: DataFrame, *by: str, places: int = MOMENTUM_PLACES)
         .groupBy(*by)
         .agg(
             F.count("*").alias("streak_count"),
-            rounded(F.avg("streak_length"), places).alias("avg_cons_pos_days"),
-            rounded(F.avg("perc_change"), places).alias("avg_cons_perc_change"),
+            rounded(F.avg("streak_length"), places).alias(MEAN_LENGTH),
+            rounded(F.avg("perc_change"), places).alias(MEAN_CHANGE),
         )
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratetide.functions.clusters import STANDARD_RULES, ClusterRules
 from ratetide.functions.numeric import (
     BEHAVIOR_PLACES,
     MOMENTUM_PLACES,
@@ -17,8 +18,17 @@ from ratetide.functions.numeric import (
     percent_of,
     rounded,
 )
+from ratetide.operators.behavior import with_clusters
 from ratetide.operators.series import RATES, Series
-from ratetide.schemas import RATE_TYPE
+from ratetide.schemas import (
+    CLUSTERS,
+    MEAN_CHANGE,
+    MEAN_LENGTH,
+    RATE_TYPE,
+    SYMBOL,
+    TREND,
+    VOLATILITY,
+)
 
 SUMS = {
     "observations": "bigint",
@@ -34,43 +44,35 @@ OPEN_STREAK = {"open_rises": "bigint", "open_start_rate": RATE_TYPE}
 CARRIED = {**OPEN_STREAK, **SUMS}
 CARRIED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in CARRIED.items())
 
+# Each metric as a ratio of sums, and the places to which it is reported.
+METRICS = {
+    MEAN_LENGTH: ("streak_rises + streak_count", "streak_count", MOMENTUM_PLACES),
+    MEAN_CHANGE: ("streak_gain", "streak_count", MOMENTUM_PLACES),
+    VOLATILITY: ("abs_return_sum", "return_count", BEHAVIOR_PLACES),
+    TREND: ("up_count", "return_count", BEHAVIOR_PLACES),
+}
+
 # ``prior_change`` is the mean streak gain without the key's last row.
-TOTALS_SCHEMA = (
-    f"currency_symbol string, last_date date, last_rate {RATE_TYPE}, {CARRIED_SCHEMA}, "
-    "prior_change double"
+METRICS_SCHEMA = ", ".join(
+    [
+        f"{SYMBOL} string, last_date date, last_rate {RATE_TYPE}",
+        *(f"{name} double" for name in (*METRICS, "prior_change")),
+        *(f"{name} string" for name in CLUSTERS),
+        CARRIED_SCHEMA,
+    ]
 )
 
 
-def mean_streak_length() -> Column:
-    return F.try_divide(F.col("streak_rises") + F.col("streak_count"), F.col("streak_count"))
-
-
-def mean_streak_change() -> Column:
-    return F.try_divide("streak_gain", "streak_count")
-
+def metric(name: str) -> Column:
+    """The unrounded metric of a row of sums; null while there is nothing to average."""
+    numerator, denominator, _ = METRICS[name]
+    return F.expr(f"try_divide({numerator}, {denominator})")
 
-def mean_abs_return() -> Column:
-    return F.try_divide("abs_return_sum", "return_count")
 
-
-def share_of_ups() -> Column:
-    return F.try_divide("up_count", "return_count")
-
-
-def momentum_columns() -> list[Column]:
-    """The reported momentum metrics of a row of totals."""
-    return [
-        rounded(mean_streak_length(), MOMENTUM_PLACES).alias("avg_cons_pos_days"),
-        rounded(mean_streak_change(), MOMENTUM_PLACES).alias("avg_cons_perc_change"),
-    ]
-
-
-def behavior_columns() -> list[Column]:
-    """The reported behavior metrics of a row of totals."""
-    return [
-        rounded(mean_abs_return(), BEHAVIOR_PLACES).alias("avg_daily_volatility"),
-        rounded(share_of_ups(), BEHAVIOR_PLACES).alias("net_trend_strength"),
-    ]
+def with_metrics(sums: DataFrame, rules: ClusterRules = STANDARD_RULES) -> DataFrame:
+    """Add the four metrics as they are reported, and the two clusters."""
+    reported = {name: rounded(metric(name), places) for name, (_, _, places) in METRICS.items()}
+    return with_clusters(sums.withColumns(reported), rules)
 
 
 def _after_saved(rates: DataFrame, saved: DataFrame | None, series: Series) -> DataFrame:

@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from ratetide import defaults
 from ratetide.functions.clusters import STANDARD_RULES, TRENDING_UP, VOLATILE, ClusterRules
 from ratetide.functions.numeric import percent_change
-from ratetide.operators.behavior import TREND, VOLATILITY, behavior_metrics, with_clusters
+from ratetide.operators.behavior import behavior_metrics, with_clusters
 from ratetide.operators.series import RATES, returns, with_previous, with_returns
-from ratetide.operators.totals import (
-    behavior_columns,
-    mean_streak_change,
-    mean_streak_length,
-    totals,
+from ratetide.operators.totals import metric, totals, with_metrics
+from ratetide.schemas import (
+    CLUSTERS,
+    DAY,
+    MEAN_CHANGE,
+    MEAN_LENGTH,
+    RATE,
+    SYMBOL,
+    TREND,
+    VOLATILITY,
 )
-from ratetide.schemas import DAY, RATE, SYMBOL
 from ratetide.sources.inputs import read_rates
 
 
@@ -65,16 +69,15 @@ def cluster_momentum_profile(
     sums = ("streak_count", "streak_rises", "streak_gain")
     per_symbol = totals(read_rates(spark, data_dir)).where(F.col("return_count") > 0)
     return (
-        with_clusters(per_symbol.select(*sums, *behavior_columns()), rules)
-        .groupBy("volatility_cluster", "trend_cluster")
+        with_metrics(per_symbol, rules)
+        .groupBy(*CLUSTERS)
         .agg(F.count("*").alias("symbols"), *(F.sum(name).alias(name) for name in sums))
         .select(
-            "volatility_cluster",
-            "trend_cluster",
+            *CLUSTERS,
             "symbols",
             F.col("streak_count").alias("streaks"),
-            mean_streak_length().alias("avg_streak_length"),
-            mean_streak_change().alias("avg_streak_change"),
+            metric(MEAN_LENGTH).alias("avg_streak_length"),
+            metric(MEAN_CHANGE).alias("avg_streak_change"),
         )
     )
 

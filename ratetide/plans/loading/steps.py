@@ -17,7 +17,7 @@ from ratetide.operators.quotes import first_quotes, unusable_quotes
 from ratetide.operators.records import checked, first_currencies, first_rates, unloadable
 from ratetide.schemas import SYMBOL
 from ratetide.session import materialize
-from ratetide.sources.rate_files import RECORD_ORDER, files_lacking_columns, read_lines
+from ratetide.sources.rate_files import RECORD_ORDER, RateFiles
 from ratetide.sources.warehouse import ConstraintError, Warehouse
 
 FEED_ORDER = ("row_id",)
@@ -65,22 +65,22 @@ def load_feed(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> Lo
     return Loaded(records, currencies, commit_rates(warehouse, records, FEED_ORDER))
 
 
-def report_skipped_files(warehouse: Warehouse, deliveries: DataFrame, tag: str = "") -> None:
+def report_skipped_files(warehouse: Warehouse, files: RateFiles, tag: str = "") -> None:
     """Record, and warn of, the CSV files whose header lacks a needed column."""
     table = warehouse.skipped_files
-    if count := table.insert_absent(files_lacking_columns(deliveries), tag).count():
+    if count := table.insert_absent(files.lacking_columns(), tag).count():
         logger.warning("%d CSV files lack a needed column; they are listed in %s", count, table.path)
 
 
 def load_files(
-    warehouse: Warehouse, deliveries: DataFrame, tag: str = "", strict: bool = False
+    warehouse: Warehouse, files: RateFiles, tag: str = "", strict: bool = False
 ) -> Loaded:
     """Load delivered files. If ``strict``, one faulty line stops the load before any commit."""
-    report_skipped_files(warehouse, deliveries, tag)
+    report_skipped_files(warehouse, files, tag)
     reason = F.when(F.col("malformed"), "malformed").otherwise(F.col("reason"))
     # Files are parsed once for all three tables; only lines with a problem keep their text.
     records = materialize(
-        checked(read_lines(deliveries))
+        checked(files.records())
         .withColumn("reason", reason)
         .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
         .drop("exchange_rate", "date_text")

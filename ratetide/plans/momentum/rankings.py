@@ -9,7 +9,7 @@ from ratetide.functions.numeric import MOMENTUM_PLACES, percent_change, rounded
 from ratetide.operators.momentum import leaderboard, ranked_momentum
 from ratetide.operators.ranking import top_ranked, with_ranks
 from ratetide.operators.streaks import find_streaks, streak_metrics
-from ratetide.schemas import SYMBOL
+from ratetide.schemas import MEAN_CHANGE, MEAN_LENGTH, SYMBOL
 from ratetide.session import materialize
 from ratetide.sources.inputs import read_rates
 
@@ -45,7 +45,7 @@ def momentum_with_base_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def falling_momentum(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The mirror leaderboard: the longest falling streaks on one board, the deepest on another."""
     metrics = streak_metrics(find_streaks(read_rates(spark, data_dir), falling=True), SYMBOL)
-    days, change = F.col("avg_cons_pos_days"), F.col("avg_cons_perc_change")
+    days, change = F.col(MEAN_LENGTH), F.col(MEAN_CHANGE)
     scores = F.create_map(F.lit("length"), days, F.lit("change"), -change)
     entries = metrics.select("*", F.explode(scores).alias("board", "score"))
     return top_ranked(entries, F.desc("score"), top, "board_rank", by=["board"]).select(
@@ -61,5 +61,5 @@ def monthly_momentum_leaders(spark: SparkSession, data_dir: str, top: int = 5) -
     """Each month's leaders by mean gain. A streak belongs, whole, to the month in which it ends."""
     streaks = find_streaks(read_rates(spark, data_dir))
     by_month = streaks.withColumn("month_start", F.trunc("end_date", "month"))
-    metrics = streak_metrics(by_month, "month_start", SYMBOL).drop("avg_cons_pos_days")
-    return top_ranked(metrics, F.desc("avg_cons_perc_change"), top, "month_rank", ["month_start"])
+    metrics = streak_metrics(by_month, "month_start", SYMBOL).drop(MEAN_LENGTH)
+    return top_ranked(metrics, F.desc(MEAN_CHANGE), top, "month_rank", ["month_start"])

@@ -11,17 +11,18 @@ from ratetide import defaults
 from ratetide.functions.calendar import each_day
 from ratetide.operators import totals
 from ratetide.operators.ranking import with_ranks
-from ratetide.operators.report import (
-    CHANGE,
+from ratetide.operators.report import REPORT_SIZE, daily_standings, leaders, report_from_standings
+from ratetide.schemas import (
+    DAY,
+    EXCHANGE_RATES,
+    MEAN_CHANGE,
     PRIOR_RANK,
     RANK,
+    RATE,
+    RATE_KEY,
     REPORT_DAY,
-    REPORT_SIZE,
-    daily_standings,
-    leaders,
-    report_from_standings,
+    SYMBOL,
 )
-from ratetide.schemas import DAY, EXCHANGE_RATES, RATE, RATE_KEY, SYMBOL
 from ratetide.session import materialize
 from ratetide.sources.exports import export_dated_reports, read_dated_exports
 from ratetide.sources.inputs import read_rates
@@ -29,20 +30,13 @@ from ratetide.sources.snapshots import SnapshotTable
 from ratetide.sources.table import Table
 from ratetide.sources.warehouse import Warehouse
 
-_DAILY_METRICS = {
-    "avg_cons_pos_days": totals.mean_streak_length,
-    "avg_cons_perc_change": totals.mean_streak_change,
-    "avg_daily_volatility": totals.mean_abs_return,
-    "net_trend_strength": totals.share_of_ups,
-}
-
 
 def daily_metrics(warehouse: Warehouse) -> Table:
     """One row per rate: the metrics up to it, and the totals from which the next day goes on.
 
     Partitioned by year and sorted by date, so that reading one date skips nearly all of it.
     """
-    metrics = ", ".join(f"{name} double" for name in _DAILY_METRICS)
+    metrics = ", ".join(f"{name} double" for name in totals.METRICS)
     schema = f"{EXCHANGE_RATES}, {metrics}, {totals.CARRIED_SCHEMA}, rate_year int"
     return warehouse.table("daily_metrics", schema, RATE_KEY, partition_by=["rate_year"])
 
@@ -81,7 +75,7 @@ def extend_daily_metrics(warehouse: Warehouse, rates: DataFrame) -> DataFrame:
     """Add the days that the metrics table lacks, and return them. Stored days never change."""
     table = daily_metrics(warehouse)
     days = totals.running_totals(rates) if table.is_new() else _missing_days(table.read(), rates)
-    columns = {name: metric() for name, metric in _DAILY_METRICS.items()}
+    columns = {name: totals.metric(name) for name in totals.METRICS}
     return table.append(
         days.withColumns({**columns, "rate_year": F.year(DAY)})
         .hint("rebalance", "rate_year")
@@ -93,12 +87,12 @@ def daily_metrics_table(spark: SparkSession, data_dir: str, root: str | None = N
     """Every currency's unrounded metrics as they stood on each of its days, kept in a table."""
     warehouse = Warehouse.at(spark, root)
     extend_daily_metrics(warehouse, read_rates(spark, data_dir))
-    return daily_metrics(warehouse).read().select(*RATE_KEY, "streak_count", *_DAILY_METRICS)
+    return daily_metrics(warehouse).read().select(*RATE_KEY, "streak_count", *totals.METRICS)
 
 
 def rank_snapshots(warehouse: Warehouse) -> SnapshotTable:
     """The full ranking of each report date."""
-    schema = f"{REPORT_DAY} date, {SYMBOL} string, {CHANGE} double, {RANK} bigint"
+    schema = f"{REPORT_DAY} date, {SYMBOL} string, {MEAN_CHANGE} double, {RANK} bigint"
     path = f"{warehouse.root}/tables/rank_snapshots"
     return SnapshotTable(warehouse.spark, path, schema, REPORT_DAY)
 
@@ -106,8 +100,8 @@ def rank_snapshots(warehouse: Warehouse) -> SnapshotTable:
 def write_rank_snapshots(
     warehouse: Warehouse, rates: DataFrame, first_day: date, last_day: date
 ) -> None:
-    values = daily_standings(rates, first_day, last_day).select(REPORT_DAY, SYMBOL, CHANGE)
-    ranked = with_ranks(materialize(values), CHANGE, by=[REPORT_DAY])
+    values = daily_standings(rates, first_day, last_day).select(REPORT_DAY, SYMBOL, MEAN_CHANGE)
+    ranked = with_ranks(materialize(values), MEAN_CHANGE, by=[REPORT_DAY])
     rank_snapshots(warehouse).replace(ranked, first_day, last_day)
 
 
@@ -144,7 +138,7 @@ def report_from_snapshots(
         snapshots.read(report_date, report_date)
         .where(F.col(RANK) <= top)
         .join(prior_ranks, SYMBOL, "left")
-        .select(REPORT_DAY, SYMBOL, CHANGE, RANK, PRIOR_RANK)
+        .select(REPORT_DAY, SYMBOL, MEAN_CHANGE, RANK, PRIOR_RANK)
     )
 
 
@@ -156,7 +150,7 @@ def report_backfill(
     root: str | None = None,
 ) -> DataFrame:
     """Export the report of each past day as it should have looked then; return the files' rows."""
-    folder = Warehouse.at(spark, root).export_folder("reports_by_date")
+    folder = Warehouse.at(spark, root).dated_reports_folder
     reports = report_from_standings(daily_standings(read_rates(spark, data_dir), first_day, last_day))
     days = each_day(first_day, last_day)
     export_dated_reports(reports, folder, days)

@@ -6,6 +6,16 @@ DAY = "rate_date"
 RATE = "exchange_rate"
 RATE_KEY = [SYMBOL, DAY]
 
+# Metrics and report columns, named as the users of the reports know them.
+MEAN_LENGTH = "avg_cons_pos_days"
+MEAN_CHANGE = "avg_cons_perc_change"
+VOLATILITY = "avg_daily_volatility"
+TREND = "net_trend_strength"
+CLUSTERS = ["volatility_cluster", "trend_cluster"]
+REPORT_DAY = "report_date"
+RANK = "avg_cons_perc_change_rank"
+PRIOR_RANK = "yesterday_avg_cons_perc_change_rank"
+
 # What the stored tables can hold.
 MAX_SYMBOL_LENGTH = 3
 MAX_NAME_LENGTH = 255

@@ -13,7 +13,6 @@ from ratetide.operators.ranking import BANDS_PER_LOG_UNIT
 from ratetide.operators.report import REPORT_SIZE
 from ratetide.schemas import MAX_NAME_LENGTH, MAX_SYMBOL_LENGTH, RATE_TYPE
 from ratetide.sources.files import Files
-from ratetide.sources.table import sql_string
 from ratetide.sources.warehouse import Warehouse
 
 TABLES = {
@@ -82,14 +81,15 @@ def deploy(warehouse: Warehouse, report_date: date | None = None) -> None:
     if not warehouse.database:
         raise ValueError("the warehouse has no database to deploy to")
     spark, name = warehouse.spark, warehouse.catalog_name
-    home = sql_string(Files(spark, warehouse.root).qualified(f"{warehouse.root}/database"))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{warehouse.database}` LOCATION {home}")
-    for table, columns in zip((warehouse.currency, warehouse.rates), TABLES.values()):
+    home = Files(spark, warehouse.root).qualified(f"{warehouse.root}/database")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{warehouse.database}` LOCATION ?", [home])
+    for table_name, table in zip(TABLES, (warehouse.currency, warehouse.rates)):
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table.catalog_name} ({columns}) USING parquet "
-            f"OPTIONS (recursiveFileLookup 'true') LOCATION {sql_string(table.plain_folder())}"
+            f"CREATE TABLE IF NOT EXISTS {name(table_name)} ({TABLES[table_name]}) USING parquet "
+            "OPTIONS (recursiveFileLookup 'true') LOCATION ?",
+            [table.plain_folder()],
         )
-        table.refresh_catalog()
+        warehouse.refresh_catalog(table)
 
     day = f"DATE '{report_date}'" if report_date else "current_date()"
     rates, (prior_day_view, report_view) = name("exchange_rates"), map(name, VIEWS)

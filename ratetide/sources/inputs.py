@@ -51,12 +51,25 @@ def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "incoming_rates")
 
 
-def stream_input(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+def _stream(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None
 ) -> DataFrame:
-    """An input table as a stream of its Parquet files, the oldest first."""
     reader = spark.readStream.schema(_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a plain path, the source must be a folder; as a pattern, it may also be a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def stream_deliveries(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Delivered files as a stream, the oldest Parquet files of the table first."""
+    return _stream(spark, data_dir, "raw_files", files_per_batch)
+
+
+def stream_quotes(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Quotes as a stream, the oldest Parquet files of the table first."""
+    return _stream(spark, data_dir, "incoming_rates", files_per_batch)

@@ -7,10 +7,13 @@ that may hold millions of files.
 from __future__ import annotations
 
 import re
+import shutil
+import string
 import sys
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -39,20 +42,30 @@ def stored_name(file_name: Column) -> Column:
     return F.when(is_plain, file_name).otherwise(F.concat(F.lit("%"), F.sha2(file_name, 256)))
 
 
+def _open(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path of a URI. Arrow knows Hadoop's s3a as s3."""
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", uri), safe=string.punctuation))
+
+
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each file under a name of its own and move it into place, so retries are harmless."""
-    system, folder = fs.FileSystem.from_uri(uri)
+    system, folder = _open(uri)
     for batch in batches:
-        for name, content in zip(batch["stored_name"].to_pylist(), batch["content"]):
+        for row, name in enumerate(batch["stored_name"].to_pylist()):
             partial_file = f"{folder}/%partial-{uuid.uuid4().hex}"
-            with system.open_output_stream(partial_file, compression=None) as stream:
-                stream.write(content.as_buffer())
+            with system.open_output_stream(partial_file, compression=None) as target:
+                if "content" in batch.column_names:
+                    target.write(batch["content"][row].as_buffer())
+                else:
+                    origin, path = _open(batch["uri"][row].as_py())
+                    with origin.open_input_stream(path, compression=None) as source:
+                        shutil.copyfileobj(source, target)
             system.move(partial_file, f"{folder}/{name}")
         yield batch.select(["file_id"])
 
 
 def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, folder = fs.FileSystem.from_uri(uri)
+    system, folder = _open(uri)
     for batch in batches:
         start, contents, size = 0, [], 0
         for row, name in enumerate(batch["stored_name"].to_pylist(), 1):
@@ -73,13 +86,13 @@ class RawZone:
         self.folder = folder
         self.log = log
         self._files = Files(spark, folder)
-        # Arrow knows Hadoop's s3a as s3.
-        self._uri = re.sub(r"^s3a:", "s3:", self._files.uri(folder))
+        self._uri = self._files.uri(folder)
 
     def land(self, deliveries: DataFrame) -> None:
-        """Keep the deliveries (``file_id``, ``file_name``, ``content``) not landed before.
+        """Keep the deliveries that were not landed before.
 
-        They are logged only after their files are in place, so a stopped landing can be repeated.
+        A delivery has ``file_id``, ``file_name``, and its ``content`` or the ``uri`` to copy from.
+        It is logged only after its file is in place, so a stopped landing can be repeated.
         """
         arrivals = materialize(self.log.absent(deliveries.select("file_id", "file_name")))
         newest = (
@@ -88,10 +101,9 @@ class RawZone:
             .agg(F.max("file_id").alias("file_id"))
             .join(arrivals, "file_id", "left_semi")
         )
+        source = F.col("content").cast("binary") if "content" in deliveries.columns else "uri"
         to_write = deliveries.join(newest, "file_id", "left_semi").select(
-            "file_id",
-            stored_name(F.col("file_name")).alias("stored_name"),
-            F.col("content").cast("binary"),
+            "file_id", stored_name(F.col("file_name")).alias("stored_name"), source
         )
         self._files.make_folder(self.folder)
         written = to_write.mapInArrow(partial(_write_files, self._uri), "file_id bigint")

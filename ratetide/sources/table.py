@@ -1,13 +1,15 @@
 """A Parquet table whose writes are all-or-none and can be repeated safely.
 
-Each write goes to a hidden folder and is then renamed to
-``<table>/generation=<n>/commit=<n>-<append|upsert>-<tag>``. Published files are never changed or
-removed, so a running query keeps the version it started with. There is one writer at a time.
+Each write goes to a hidden folder, can be checked there, and is published by one rename to
+``<table>/generation=<n>/commit=<n>-<kind>-<tag>``. Published files are never changed or removed,
+so a running query keeps the rows it started with. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,21 +20,14 @@ from ratetide.sources.files import Files
 
 Check = Callable[[DataFrame], None]
 
-_FIRST_GENERATION = "generation=000000"
 _UPSERTS_BEFORE_COMPACTION = 4
 
 
-def _kind(commit: str) -> str:
-    return commit.split("-", 2)[1]
-
-
-def _tag(commit: str) -> str:
-    return commit.split("-", 2)[2]
-
-
-def sql_string(text: str) -> str:
-    """``text`` as a SQL literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+class _Commit(NamedTuple):
+    number: int
+    kind: str
+    tag: str
+    folder: str
 
 
 class Table:
@@ -42,6 +37,7 @@ class Table:
     only the span of it that they need, so Parquet statistics skip the rest of the history.
 
     A write with a ``tag`` happens once: repeating it returns the rows written the first time.
+    ``on_change`` is called after every write.
     """
 
     def __init__(
@@ -52,7 +48,7 @@ class Table:
         key: Sequence[str],
         grows_along: str | None = None,
         partition_by: Sequence[str] = (),
-        catalog_name: str | None = None,
+        on_change: Callable[[Table], None] = lambda table: None,
     ):
         self.spark = spark
         self.path = path
@@ -60,148 +56,171 @@ class Table:
         self.key = list(key)
         self.grows_along = grows_along
         self.partition_by = list(partition_by)
-        self.catalog_name = catalog_name
+        self._on_change = on_change
         self._files = Files(spark, path)
 
+    def version(self) -> int:
+        """The number of writes so far."""
+        return max((commit.number for commit in self._commits()), default=0)
+
     def is_new(self) -> bool:
-        """Whether nothing has been written to the table or adopted by it."""
-        generation = self._generation()
-        return not self._commits(generation) and not self._adopted(generation)
+        return self.version() == 0
 
-    def adopt(self, parquet_path: str) -> None:
-        """Start a new table from existing Parquet data, which is read in place and left alone."""
-        if self.is_new():
-            with self._files.staging(self.path) as staged:
-                self._files.write_text(staged, self._files.qualified(parquet_path))
-                self._files.publish(staged, f"{self.path}/_adopted")
+    def last_tag(self) -> str:
+        """The tag of the latest write; empty if it had none or nothing was written."""
+        return next((commit.tag for commit in self._history()), "")
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not show in the result."""
-        generation = self._generation()
-        commits = self._commits(generation)
-        rows = self._scan(generation, commits)
-        if adopted := self._adopted(generation):
-            base = self.spark.read.schema(self.schema).parquet(adopted)
-            rows = base.withColumn("commit", F.lit("")).unionByName(rows)
-        if upserts := [commit for commit in commits if _kind(commit) == "upsert"]:
-            changed = self._scan(generation, upserts)
-            newest = changed.groupBy(*self.key).agg(F.max("commit").alias("newest"))
-            rows = rows.join(newest, self.key, "left").where("newest IS NULL OR commit >= newest")
-        return rows.select(*self.schema.names)
-
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """All stored rows that can share a key with ``rows``, which this reads once."""
-        if not self.grows_along or self.is_new():
-            return self.read()
-        low, high = rows.agg(F.min(self.grows_along), F.max(self.grows_along)).first()
-        return self.read().where(F.col(self.grows_along).between(F.lit(low), F.lit(high)))
+        return self._newest_rows(self._commits())
+
+    def read_since(self, version: int) -> DataFrame:
+        """The rows that were added or replaced after ``version``."""
+        return self._newest_rows(list(takewhile(lambda c: c.number > version, self._history())))
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a key with ``rows``, which should be cheap to read."""
+        stored = self.read()
+        if self.is_new():
+            return stored
+        if self.grows_along:
+            # As text, since a timestamp that passes through Python takes on a time zone.
+            ends = (end(self.grows_along).cast("string") for end in (F.min, F.max))
+            kind = self.schema[self.grows_along].dataType
+            low, high = (F.lit(end).cast(kind) for end in rows.agg(*ends).first())
+            stored = stored.where(F.col(self.grows_along).between(low, high))
+        return stored.join(rows, self.key, "left_semi")
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored."""
         if self.is_new():
             return rows
-        if self.grows_along:
-            rows = materialize(rows)
-        return rows.join(self.read_near(rows).select(*self.key), self.key, "left_anti")
+        if not self.grows_along:
+            return rows.join(self.read(), self.key, "left_anti")
+        computed = materialize(rows)
+        return computed.join(self.matching(computed), self.key, "left_anti")
 
-    def append(self, rows: DataFrame, tag: str = "", check: Check | None = None) -> DataFrame:
-        """Add rows whose keys are known to be new, and return them as stored.
+    def adopt(self, parquet_path: str) -> None:
+        """Start a new table from existing Parquet data, which is read in place and left alone."""
+        if self.is_new():
+            source = Files(self.spark, parquet_path).qualified(parquet_path)
+            with self._files.staging(self.path) as staged:
+                self._files.write_text(f"{staged}/_source", source)
+                self._publish(staged, "adopt", "")
 
-        ``check`` is given the written rows before anyone else sees them, and may raise.
-        """
-        return self._commit("append", lambda: rows, tag, check)
+    def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
+        """Add rows whose keys are known to be new, and return them as stored."""
+        return self._commit("append", lambda: rows, tag)
 
     def insert_absent(self, rows: DataFrame, tag: str = "", check: Check | None = None) -> DataFrame:
-        """Add the rows whose key is not stored yet, and return them. Stored rows never change."""
+        """Add the rows whose key is not stored yet, and return them. Stored rows never change.
+
+        ``check`` is given the written rows before anyone else sees them, and may raise.
+        """
         return self._commit("append", lambda: self.absent(rows), tag, check)
 
-    def upsert(self, rows: DataFrame, tag: str = "", check: Check | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Replace or add the rows of these keys, and return them. Only they are written."""
-        return self._commit("append" if self.is_new() else "upsert", lambda: rows, tag, check)
-
-    def committed(self, tag: str) -> DataFrame | None:
-        """The rows written under ``tag``, or None if that write has not happened."""
-        for generation in reversed(self._files.names(self.path, "generation=")):
-            for commit in self._commits(generation):
-                if _tag(commit) == tag:
-                    return self._scan(generation, [commit]).select(*self.schema.names)
-        return None
+        if self._upserts_have_piled_up():
+            self.compact()
+        return self._commit("append" if self.is_new() else "upsert", lambda: rows, tag)
 
     def compact(self) -> None:
-        """Rewrite the current rows as the only commit of the next generation."""
-        number = int(self._generation().partition("=")[2]) + 1
+        """Rewrite the current rows in well-sized files, as the start of a new generation."""
+        if all(commit.kind == "compact" for commit in self._commits()):
+            return
+        rows, version = self.read(), self.version()
+        if self.grows_along:
+            rows = rows.repartitionByRange(self.grows_along, *self.key)
+        else:
+            rows = rows.hint("rebalance", *self.partition_by)
         with self._files.staging(self.path) as staged:
-            self._write(self.read().hint("rebalance"), f"{staged}/commit=00000000-append-")
-            self._files.publish(staged, f"{self.path}/generation={number:06d}")
-        self.refresh_catalog()
+            self._write(rows, f"{staged}/commit={version:08d}-compact-")
+            self._files.publish(staged, f"{self.path}/generation={version:08d}")
+        self._on_change(self)
 
     def plain_folder(self) -> str:
         """A folder whose Parquet files are exactly the table; compacts first if there is none."""
-        generation = self._generation()
-        if self._adopted(generation) or "upsert" in map(_kind, self._commits(generation)):
+        if any(commit.kind in ("adopt", "upsert") for commit in self._commits()):
             self.compact()
-        folder = f"{self.path}/{self._generation()}"
+        folder = self._generations()[-1]
         self._files.make_folder(folder)
         return self._files.qualified(folder)
 
-    def refresh_catalog(self) -> None:
-        """Let the SQL table of this name, if it is deployed, see the current rows."""
-        if self.catalog_name and self.spark.catalog.tableExists(self.catalog_name):
-            location = sql_string(self.plain_folder())
-            self.spark.sql(f"ALTER TABLE {self.catalog_name} SET LOCATION {location}")
-
     def _commit(
-        self, kind: str, rows: Callable[[], DataFrame], tag: str, check: Check | None
+        self, kind: str, rows: Callable[[], DataFrame], tag: str, check: Check | None = None
     ) -> DataFrame:
-        written = self.committed(tag) if tag else None
-        if written is None:
-            if self._upserts_have_piled_up():
-                self.compact()
-            generation = self._generation()
-            commit = f"commit={len(self._commits(generation)):08d}-{kind}-{tag}"
+        commit = next((done for done in self._history() if done.tag == tag), None) if tag else None
+        if commit is None:
             with self._files.staging(self.path) as staged:
                 self._write(rows(), staged)
                 if check:
                     check(self.spark.read.schema(self.schema).parquet(f"{staged}/*"))
-                self._files.publish(staged, f"{self.path}/{generation}/{commit}")
-            written = self._scan(generation, [commit]).select(*self.schema.names)
-        self.refresh_catalog()
-        return written
+                commit = self._publish(staged, kind, tag)
+        self._on_change(self)
+        return self._newest_rows([commit])
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        typed = rows.selectExpr(
+            *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
+        )
         typed.write.partitionBy(*self.partition_by).parquet(folder)
 
+    def _publish(self, staged: str, kind: str, tag: str) -> _Commit:
+        number = self.version() + 1
+        folder = f"{self._generations()[-1]}/commit={number:08d}-{kind}-{tag}"
+        self._files.publish(staged, folder)
+        return _Commit(number, kind, tag, folder)
+
     def _upserts_have_piled_up(self) -> bool:
         """Whether they outweigh the other rows, so that a rewrite costs no more than they did."""
-        generation = self._generation()
-        upserts = [commit for commit in self._commits(generation) if _kind(commit) == "upsert"]
+        commits = self._commits()
+        upserts = [commit for commit in commits if commit.kind == "upsert"]
         if len(upserts) < _UPSERTS_BEFORE_COMPACTION:
             return False
-        folder, adopted = f"{self.path}/{generation}", self._adopted(generation)
-        total = self._files.size(folder)
-        if adopted:
-            total += Files(self.spark, adopted).size(adopted)
-        return 2 * sum(self._files.size(f"{folder}/{commit}") for commit in upserts) > total
-
-    def _generation(self) -> str:
-        return max(self._files.names(self.path, "generation="), default=_FIRST_GENERATION)
-
-    def _commits(self, generation: str) -> list[str]:
-        return self._files.names(f"{self.path}/{generation}", "commit=")
-
-    def _adopted(self, generation: str) -> str | None:
-        note = f"{self.path}/_adopted"
-        if generation == _FIRST_GENERATION and self._files.exists(note):
-            return self._files.read_text(note)
-        return None
-
-    def _scan(self, generation: str, commits: Sequence[str]) -> DataFrame:
-        """The rows of these commits, with the commit's name as a column."""
+        paths = {commit: self._data_path(commit) for commit in commits}
+        sizes = {commit: Files(self.spark, path).size(path) for commit, path in paths.items()}
+        return 2 * sum(sizes[commit] for commit in upserts) > sum(sizes.values())
+
+    def _generations(self) -> list[str]:
+        names = self._files.names(self.path, "generation=") or ["generation=00000000"]
+        return [f"{self.path}/{name}" for name in names]
+
+    def _commits(self, generation: str | None = None) -> list[_Commit]:
+        """The commits of a generation, by default the current one, oldest first."""
+        folder, commits = generation or self._generations()[-1], []
+        for name in self._files.names(folder, "commit="):
+            number, kind, tag = name.removeprefix("commit=").split("-", 2)
+            commits.append(_Commit(int(number), kind, tag, f"{folder}/{name}"))
+        return commits
+
+    def _history(self) -> Iterator[_Commit]:
+        """All writes, the latest first."""
+        for generation in reversed(self._generations()):
+            yield from (c for c in reversed(self._commits(generation)) if c.kind != "compact")
+
+    def _data_path(self, commit: _Commit) -> str:
+        if commit.kind == "adopt":
+            return self._files.read_text(f"{commit.folder}/_source")
+        return commit.folder
+
+    def _newest_rows(self, commits: Sequence[_Commit]) -> DataFrame:
+        """The rows of these commits, less those that a later one of them replaces."""
+        rows = self._scan([commit for commit in commits if commit.kind != "adopt"])
+        for adopted in (self._data_path(commit) for commit in commits if commit.kind == "adopt"):
+            base = self.spark.read.schema(self.schema).parquet(adopted)
+            rows = base.withColumn("commit", F.lit("")).unionByName(rows)
+        if upserts := [commit for commit in commits if commit.kind == "upsert"]:
+            newer = self._scan(upserts).select(*self.key, "commit").alias("newer")
+            same_key = " AND ".join(f"own.{name} = newer.{name}" for name in self.key)
+            is_replaced = F.expr(f"{same_key} AND own.commit < newer.commit")
+            rows = rows.alias("own").join(newer, is_replaced, "left_anti")
+        return rows.drop("commit")
+
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        """The rows in these commits' folders, with the commit's name as a column."""
         schema = StructType([*self.schema, StructField("commit", StringType())])
-        if not commits:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(1).select(*nulls).limit(0)
-        folder = f"{self.path}/{generation}"
-        reader = self.spark.read.schema(schema).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/{commit}" for commit in commits))
+        reader = self.spark.read.schema(schema)
+        if commits:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*(commit.folder for commit in commits)).selectExpr(*schema.names)

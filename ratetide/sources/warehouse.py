@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ratetide import schemas
-from ratetide.operators.totals import TOTALS_SCHEMA
+from ratetide.operators.totals import METRICS_SCHEMA
 from ratetide.schemas import DAY, RATE_KEY, SYMBOL
 from ratetide.session import work_folder
 from ratetide.sources.inputs import input_path
@@ -33,6 +33,9 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self.report_folder = f"{self.root}/exports/daily_report"
+        self.dated_reports_folder = f"{self.root}/exports/reports_by_date"
+        self.model_folder = f"{self.root}/models"
 
     @classmethod
     def at(
@@ -52,14 +55,20 @@ class Warehouse:
     def table(self, name: str, schema: str, key: Sequence[str], **options) -> Table:
         return Table(self.spark, f"{self.root}/tables/{name}", schema, key, **options)
 
-    def catalog_name(self, name: str) -> str | None:
+    def catalog_name(self, name: str) -> str:
         """The quoted SQL name of a table or view of this warehouse."""
-        return self.database and f"`{self.database}`.`{name}`"
+        return f"`{self.database}`.`{name}`"
+
+    def refresh_catalog(self, table: Table) -> None:
+        """Let the SQL table of the same name, if it is deployed, see the current rows."""
+        name = self.catalog_name(table.path.rpartition("/")[2])
+        if self.database and self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [table.plain_folder()])
 
     @cached_property
     def currency(self) -> Table:
         schema = f"{schemas.CURRENCY}, source_id bigint"
-        return self.table("currency", schema, [SYMBOL], catalog_name=self.catalog_name("currency"))
+        return self.table("currency", schema, [SYMBOL], on_change=self.refresh_catalog)
 
     @cached_property
     def rates(self) -> Table:
@@ -68,13 +77,13 @@ class Warehouse:
             f"{schemas.EXCHANGE_RATES}, source_id bigint",
             RATE_KEY,
             grows_along=DAY,
-            catalog_name=self.catalog_name("exchange_rates"),
+            on_change=self.refresh_catalog,
         )
 
     @cached_property
-    def totals(self) -> Table:
-        """Per symbol, the sums from which its momentum and behavior follow."""
-        return self.table("totals", TOTALS_SCHEMA, [SYMBOL])
+    def metrics(self) -> Table:
+        """Per symbol: its momentum, behavior and clusters, and the sums that they follow from."""
+        return self.table("metrics", METRICS_SCHEMA, [SYMBOL])
 
     @cached_property
     def feed_quarantine(self) -> Table:
@@ -105,9 +114,6 @@ class Warehouse:
         log = self.table("deliveries", "file_id bigint, file_name string", ["file_id"])
         return RawZone(self.spark, f"{self.root}/raw", log)
 
-    def export_folder(self, name: str) -> str:
-        return f"{self.root}/exports/{name}"
-
     def require_known_symbols(self, rates: DataFrame) -> None:
         """The foreign key: raise unless the symbol of every rate is in ``currency``."""
         orphans = rates.select(SYMBOL).distinct().join(self.currency.read(), SYMBOL, "left_anti")
