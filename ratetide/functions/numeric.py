@@ -32,6 +32,11 @@ def percent_change(new: Column, old: Column, strict: bool = False) -> Column:
     return percent_of(new - old, old, strict)
 
 
+def signed_log(value: Column) -> Column:
+    """A logarithm that keeps the order of all numbers, zero and negative ones included."""
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
 def rounded(value: Column, places: int) -> Column:
     """Round half away from zero, also where noise has left an exact half just short."""
     return F.round(value * (1 + NOISE), places)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -56,3 +57,17 @@ def returns(rates: DataFrame, series: Series = RATES) -> DataFrame:
     """The rows that have a ``pct_change``."""
     has_divisor = F.col("prev_rate").isNotNull() if series.strict else F.col("prev_rate") != 0
     return with_returns(rates, series).where(has_divisor)
+
+
+def returns_between(
+    rates: DataFrame, first_day: date, last_day: date, series: Series = RATES
+) -> DataFrame:
+    """The returns of a period. Of the history before it, only one row per key is shuffled."""
+    day = F.col(series.date)
+    last_before = (
+        rates.where(day < first_day)
+        .groupBy(series.key)
+        .agg(F.max(day).alias(series.date), F.max_by(series.value, day).alias(series.value))
+    )
+    in_period = rates.where(day.between(first_day, last_day)).select(*last_before.columns)
+    return returns(in_period.unionByName(last_before), series)
