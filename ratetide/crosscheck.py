@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 
 def expand(statement: str) -> str:
@@ -20,7 +21,15 @@ def expand(statement: str) -> str:
     return re.sub(r"\$([a-z_]+)", shared_part, statement)
 
 
+def _statement_file(job: Callable) -> Traversable:
+    return files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+
+
+def has_sql(job: Callable) -> bool:
+    """False for the jobs whose result is estimated or learned."""
+    return _statement_file(job).is_file()
+
+
 def sql_for(job: Callable) -> str:
     """The statement for ``job`` called with its default arguments."""
-    package = job.__module__.rpartition(".")[0]
-    return expand((files(package) / f"{job.__name__}.sql").read_text("utf-8"))
+    return expand(_statement_file(job).read_text("utf-8"))

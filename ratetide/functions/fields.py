@@ -33,14 +33,17 @@ def is_number(text: Column) -> Column:
     return text.rlike(_NUMBER)
 
 
+def _has_exponent(number: Column) -> Column:
+    return number.contains("e") | number.contains("E")
+
+
 def parse_rate(text: Column) -> Column:
     """The number rounded half away from zero to the rate type; null if unreadable or too large."""
     exact = text.try_cast(RATE_TYPE)
     # An exponent such as e-999999999 would have the decimal cast build a number of that size.
     size = F.abs(text.try_cast("double"))
     scientific = F.when(size < 1e-7, F.lit(0).cast(RATE_TYPE)).when(size < 1e13, exact)
-    has_exponent = text.contains("e") | text.contains("E")
-    return F.when(is_number(text), F.when(has_exponent, scientific).otherwise(exact))
+    return F.when(is_number(text), F.when(_has_exponent(text), scientific).otherwise(exact))
 
 
 def parse_day(text: Column) -> Column:
@@ -55,8 +58,10 @@ def needs_rounding(number: Column) -> Column:
     """
     text = F.lower(number)
     mantissa = F.substring_index(text, "e", 1)
-    exponent = F.when(text.contains("e"), F.substring_index(text, "e", -1).try_cast("double"))
+    exponent = F.substring_index(text, "e", -1).try_cast("double")
     whole_part = F.substring_index(mantissa, ".", 1)
     up_to_last_digit = F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
-    places = F.length(up_to_last_digit) - F.length(whole_part) - F.coalesce(exponent, F.lit(0))
-    return ~up_to_last_digit.isin("", "+", "-") & (places > RATE_SCALE)
+    places = F.length(up_to_last_digit) - F.length(whole_part) - exponent
+    scientific = ~up_to_last_digit.isin("", "+", "-") & (places > RATE_SCALE)
+    plain = number.rlike(rf"\.[0-9]{{{RATE_SCALE}}}0*+[1-9]")
+    return F.when(_has_exponent(number), scientific).otherwise(plain)

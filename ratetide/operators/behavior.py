@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from ratetide.functions.clusters import STANDARD_RULES, ClusterRules
 from ratetide.functions.numeric import BEHAVIOR_PLACES, rounded
+from ratetide.operators.series import RATES, Series, returns
 from ratetide.schemas import TREND, VOLATILITY
+from ratetide.session import materialize
 
 
 def behavior_metrics(
@@ -38,3 +40,12 @@ def with_clusters(metrics: DataFrame, rules: ClusterRules = STANDARD_RULES) -> D
         rules.volatility_cluster(F.col(VOLATILITY)).alias("volatility_cluster"),
         rules.trend_cluster(F.col(TREND)).alias("trend_cluster"),
     )
+
+
+def clustered(
+    rates: DataFrame, series: Series = RATES, rules: ClusterRules = STANDARD_RULES
+) -> DataFrame:
+    """The metrics and clusters of every key with a return, the strongest trends first."""
+    metrics = behavior_metrics(returns(rates, series), series.key).drop("return_count")
+    # A sort samples its input first, which would run the windows over the history twice.
+    return with_clusters(materialize(metrics), rules).orderBy(F.desc(TREND), F.desc(VOLATILITY))

@@ -1,29 +1,56 @@
 """Ordered work on series of any length, such as all quotes of the busiest symbol.
 
-A window per key would sort such a series in one task. Here it is cut into chunks of about equal
-size, the chunks are processed in parallel, and only their two ends are brought together.
+A window per key would sort such a series in one task. Here the series of a busy key is cut into
+chunks of about equal size, the chunks are processed in parallel, and only their two ends are
+brought together. Every other key is a single chunk and is shuffled just once.
+
+The keys and the order columns must identify a row, apart from exact copies, which count once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ratetide.functions.numeric import percent_change
-from ratetide.session import materialize
+from ratetide.session import materialize, shuffle_tasks
+
+BUSY_ROWS = 100_000
+# Bounds the broadcast. A key beyond these holds too small a share of the rows to need cutting.
+_MAX_BUSY_KEYS = 10_000
+
+
+def within_chunk(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys, "chunk").orderBy(*order)
 
 
-def _in_chunks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunks: int | None
+def in_chunks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], busy_rows: int = BUSY_ROWS
 ) -> DataFrame:
-    """Add ``chunk``, which rises along each key's order. Keys and order must identify a row.
+    """Each row once, with its ``chunk``.
 
-    Spark fixes the range bounds once per shuffle, so a retried task numbers its rows as before.
+    That is a number that rises along the order for a key with more than ``busy_rows`` rows, and
+    null for any other. Spark fixes range bounds once per shuffle, so a retried task numbers its
+    rows as before.
     """
-    count = [chunks] if chunks else []
-    return rows.repartitionByRange(*count, *keys, *order).withColumn("chunk", F.spark_partition_id())
+    sizes = rows.groupBy(*keys).count().where(F.col("count") > busy_rows)
+    busy = F.broadcast(materialize(sizes.orderBy(F.desc("count"), *keys).limit(_MAX_BUSY_KEYS)))
+    cut = (
+        rows.join(busy, list(keys), "left_semi")
+        # A range cannot separate the copies of one row, so they are merged first.
+        .distinct()
+        .repartitionByRange(shuffle_tasks(rows.sparkSession), *keys, *order)
+        .withColumn("chunk", F.spark_partition_id())
+    )
+    position = F.struct(*order)
+    return (
+        rows.join(busy, list(keys), "left_anti")
+        .unionByName(cut, allowMissingColumns=True)
+        .withColumn("is_copy", position.eqNullSafe(F.lag(position).over(within_chunk(keys, order))))
+        .where(~F.col("is_copy"))
+        .drop("is_copy")
+    )
 
 
 def with_preceding(
@@ -32,93 +59,19 @@ def with_preceding(
     order: Sequence[str],
     value: str,
     preceding: str,
-    chunks: int | None = None,
+    busy_rows: int = BUSY_ROWS,
 ) -> DataFrame:
     """Add ``preceding``: the non-null ``value`` of the key's row before, null on its first row."""
-    key = F.struct(*keys)
-
-    def value_before(window: WindowSpec) -> Column:
-        return F.when(F.lag(key).over(window) == key, F.lag(value).over(window))
-
-    in_chunk = Window.partitionBy("chunk").orderBy(*keys, *order)
+    in_chunk = within_chunk(keys, order)
+    before, after = F.lag(value).over(in_chunk), F.lead(value).over(in_chunk)
+    is_cut = F.col("chunk").isNotNull()
     lagged = materialize(
-        _in_chunks(rows, keys, order, chunks).withColumns(
-            {
-                preceding: value_before(in_chunk),
-                "starts_chunk": F.lag(value).over(in_chunk).isNull(),
-                "ends_chunk": F.lead(value).over(in_chunk).isNull(),
-            }
-        )
-    )
-    chunk_starts = (
-        lagged.where("starts_chunk OR ends_chunk")
-        .withColumn(preceding, F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
-        .where("starts_chunk")
-    )
-    whole = lagged.where("NOT starts_chunk").unionByName(chunk_starts)
-    return whole.select(*rows.columns, preceding)
-
-
-def _climbs(
-    rows: DataFrame, key: str, order: Sequence[str], value: str, chunks: int | None
-) -> DataFrame:
-    """Cut each chunk into climbs: a row that is no rise, and the rises that follow it."""
-    in_chunk = Window.partitionBy(key, "chunk").orderBy(*order)
-    so_far = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rose = F.coalesce(F.col(value) > F.lag(value).over(in_chunk), F.lit(False))
-    return (
-        _in_chunks(rows, [key], order, chunks)
-        .withColumns({"rose": rose, "ends_chunk": F.lead(value).over(in_chunk).isNull()})
-        .withColumn("climb", F.count_if(~F.col("rose")).over(so_far))
-        .groupBy(key, "chunk", "climb")
-        .agg(
-            F.count("*").alias("size"),
-            F.min(value).alias("low"),
-            F.min(F.when(F.col("rose"), F.col(value))).alias("first_rise"),
-            F.max(value).alias("high"),
-            F.bool_or("ends_chunk").alias("ends_chunk"),
-        )
-    )
-
-
-def _joined_climbs(edges: DataFrame, key: str) -> DataFrame:
-    """Join the first climb of a chunk to the last one of the chunk before where it goes on."""
-    in_order = Window.partitionBy(key).orderBy("chunk", "climb")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    goes_on = (F.col("climb") == 1) & (F.col("low") > F.lag("high").over(in_order))
-    first_rise = F.when(F.col("goes_on"), F.col("low")).otherwise(F.col("first_rise"))
-    return (
-        edges.withColumn("goes_on", F.coalesce(goes_on, F.lit(False)))
-        .withColumn("joined", F.count_if(~F.col("goes_on")).over(so_far))
-        .groupBy(key, "joined")
-        .agg(
-            F.sum("size").alias("size"),
-            F.min(first_rise).alias("first_rise"),
-            F.max("high").alias("high"),
+        in_chunks(rows, keys, order, busy_rows).select(
+            *rows.columns,
+            before.alias(preceding),
+            (is_cut & (before.isNull() | after.isNull())).alias("at_edge"),
         )
     )
-
-
-def long_series_streaks(
-    rows: DataFrame, key: str, order: Sequence[str], value: str, chunks: int | None = None
-) -> DataFrame:
-    """Per key: its ``rows``, and count, longest, mean length and mean change of its streaks.
-
-    Streaks that start at 0 have no change and are left out. The means are unrounded.
-    """
-    climbs = materialize(_climbs(rows, key, order, value, chunks))
-    at_edge = (F.col("climb") == 1) | F.col("ends_chunk")
-    columns = [key, "size", "first_rise", "high"]
-    whole_climbs = (
-        climbs.where(~at_edge)
-        .select(*columns)
-        .unionByName(_joined_climbs(climbs.where(at_edge), key).select(*columns))
-    )
-    length = F.when(F.col("first_rise") != 0, F.col("size"))
-    return whole_climbs.groupBy(key).agg(
-        F.sum("size").alias("rows"),
-        F.count(length).alias("streak_count"),
-        F.max(length).alias("longest_streak"),
-        F.avg(length).alias("mean_length"),
-        F.avg(percent_change(F.col("high"), F.col("first_rise"))).alias("mean_change"),
-    )
+    across_chunks = F.lag(value).over(Window.partitionBy(*keys).orderBy(*order))
+    edges = lagged.where("at_edge").withColumn(preceding, F.coalesce(preceding, across_chunks))
+    return lagged.where("NOT at_edge").unionByName(edges).drop("at_edge")

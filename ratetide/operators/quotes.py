@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratetide.schemas import DAY, RATE, RATE_KEY, SYMBOL
+from ratetide.session import BROADCAST_KEYS, materialize
 
 LATE_AFTER_HOURS = 48
 
@@ -44,18 +45,28 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
-def with_known_flag(rows: DataFrame, currency: DataFrame) -> DataFrame:
-    """Add ``is_known``: whether the row's symbol is in the ``currency`` dimension."""
-    known = currency.select(SYMBOL, F.lit(True).alias("is_known"))
-    return rows.join(known, SYMBOL, "left").fillna({"is_known": False})
+def with_orphan_flag(quotes: DataFrame, currency: DataFrame) -> DataFrame:
+    """Add ``is_orphan``: whether a quote has a symbol that is not in ``currency``.
+
+    The dimension grows with the data, while the unknown symbols are usually few. If they are, they
+    are broadcast and the quotes stay where they lie. Otherwise the join shuffles, and adaptive
+    execution splits a hot symbol, provided that the next step does not group by symbol.
+    """
+    quoted = quotes.select(SYMBOL).dropna().distinct()
+    unknown = materialize(quoted.join(currency, SYMBOL, "left_anti").toDF("unknown"))
+    if unknown.count() <= BROADCAST_KEYS:
+        unknown = F.broadcast(unknown)
+    return quotes.join(unknown, F.col(SYMBOL) == F.col("unknown"), "left").select(
+        *quotes.columns, F.col("unknown").isNotNull().alias("is_orphan")
+    )
 
 
 def unusable_quotes(quotes: DataFrame, currency: DataFrame) -> DataFrame:
     """The quotes that cannot be stored, once each, with the ``reason``."""
-    reason = F.when(~is_complete(), "incomplete").when(~F.col("is_known"), "unknown_symbol")
+    reason = F.when(~is_complete(), "incomplete").when(F.col("is_orphan"), "unknown_symbol")
     return (
-        with_known_flag(quotes, currency)
+        with_orphan_flag(quotes, currency)
         .select(*quotes.columns, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
-        .distinct()
+        .dropDuplicates(["quote_id"])
     )

@@ -27,10 +27,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The chance of missing a pair that lies exactly at the threshold; closer pairs are missed less.
 MISS_CHANCE = 1e-5
 # Shuffling a vector once costs about as much as comparing it with this many others.
-BUCKET_SIZE = 256
-_BLOCK_SIZE_IN_BUCKETS = 8
+BUCKET_SIZE = 1024
+_BLOCK_SIZE_IN_BUCKETS = 2
 _SEED = 0
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def _hyperplanes(vectors: int, size: int, threshold: float, bucket_size: int) -> np.ndarray:
     """Normals by band and bit: more vectors get more bits, and more bits need more bands."""
@@ -45,25 +47,30 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return whole.flatten().to_numpy().reshape(len(whole), -1)
 
 
-def _add_buckets(normals: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bands, bits, _ = normals.shape
+def _buckets(vectors: np.ndarray, normals: np.ndarray) -> np.ndarray:
+    """The bucket of each vector in each band."""
+    sides = np.tensordot(vectors, normals, axes=(1, 2)) > 0
+    return sides @ (1 << np.arange(normals.shape[1]))
+
+
+def _add_buckets(normals: np.ndarray, batches: Batches) -> Batches:
     for batch in batches:
-        sides = np.tensordot(_matrix(batch["vector"]), normals, axes=(1, 2)) > 0
-        buckets = (sides @ (1 << np.arange(bits))).ravel()
-        offsets = np.arange(0, len(buckets) + 1, bands)
+        buckets = _buckets(_matrix(batch["vector"]), normals).ravel()
+        offsets = np.arange(0, len(buckets) + 1, len(normals))
         yield batch.append_column("buckets", pa.ListArray.from_arrays(offsets, buckets))
 
 
-def _close_pairs(threshold: float, tile: pa.Table) -> pa.Table:
+def _close_pairs(normals: np.ndarray, threshold: float, tile: pa.Table) -> pa.Table:
     """Compare two blocks of one bucket, or one block with itself."""
     band, low, high = (tile[name][0].as_py() for name in ("band", "low_block", "high_block"))
-    vectors, buckets = _matrix(tile["vector"]), _matrix(tile["buckets"])
+    vectors = _matrix(tile["vector"])
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
     cosines = units[left] @ units[right].T
-    row, column = np.nonzero(cosines >= threshold)
+    row, column = np.divmod(np.flatnonzero(cosines >= threshold), len(right))
     kept = np.flatnonzero((row < column) | (low != high))
-    for earlier in buckets.T[:band]:
+    # Working the earlier buckets out again costs less than shuffling them along with each vector.
+    for earlier in _buckets(vectors, normals[:band]).T:
         kept = kept[earlier[left[row[kept]]] != earlier[right[column[kept]]]]
     row, column = row[kept], column[kept]
     return pa.table(
@@ -88,13 +95,13 @@ def similar_pairs(
     normals = _hyperplanes(computed.count(), size, threshold, bucket_size)
     hashed_schema = "id string, vector array<double>, buckets array<bigint>"
     hashed = materialize(computed.mapInArrow(partial(_add_buckets, normals), hashed_schema))
-    entries = hashed.select("*", F.posexplode("buckets").alias("band", "bucket"))
+    entries = hashed.select("id", "vector", F.posexplode("buckets").alias("band", "bucket"))
 
     blocks_needed = F.ceil(F.count("*") / (bucket_size * _BLOCK_SIZE_IN_BUCKETS))
-    crowded = entries.groupBy("band", "bucket").agg(blocks_needed.alias("blocks")).where("blocks > 1")
+    sizes = entries.groupBy("band", "bucket").agg(blocks_needed.alias("blocks"))
     tile = ["band", "bucket", "low_block", "high_block"]
     tiled = (
-        entries.join(crowded, ["band", "bucket"], "left")
+        entries.join(sizes.where("blocks > 1"), ["band", "bucket"], "left")
         .fillna({"blocks": 1})
         .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -105,7 +112,8 @@ def similar_pairs(
         tiled.repartition(shuffle_tasks(vectors.sparkSession), *tile)
         .groupBy(*tile)
         .applyInArrow(
-            lambda rows: _close_pairs(threshold, rows), "one string, other string, similarity double"
+            lambda rows: _close_pairs(normals, threshold, rows),
+            "one string, other string, similarity double",
         )
         .selectExpr("least(one, other) AS id_a", "greatest(one, other) AS id_b", "similarity")
     )

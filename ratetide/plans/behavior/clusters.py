@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ratetide import defaults
 from ratetide.functions.clusters import STANDARD_RULES, TRENDING_UP, VOLATILE, ClusterRules
 from ratetide.functions.numeric import percent_change
-from ratetide.operators.behavior import behavior_metrics, with_clusters
-from ratetide.operators.series import RATES, returns, with_previous, with_returns
+from ratetide.operators.behavior import behavior_metrics, clustered, with_clusters
+from ratetide.operators.series import RATES, Series, returns, with_previous, with_returns
 from ratetide.operators.totals import metric, totals, with_metrics
 from ratetide.schemas import (
     CLUSTERS,
@@ -25,11 +25,13 @@ from ratetide.sources.inputs import read_rates
 
 
 def behavior_clusters(
-    spark: SparkSession, data_dir: str, rules: ClusterRules = STANDARD_RULES
+    spark: SparkSession, data_dir: str, rules: ClusterRules = STANDARD_RULES, strict: bool = False
 ) -> DataFrame:
-    """Each currency's volatility, trend strength and cluster, the strongest trends first."""
-    metrics = behavior_metrics(returns(read_rates(spark, data_dir)), SYMBOL).drop("return_count")
-    return with_clusters(metrics, rules).orderBy(F.desc(TREND), F.desc(VOLATILITY))
+    """Each currency's volatility, trend strength and cluster, the strongest trends first.
+
+    If ``strict``, a return after a rate of 0 fails the job instead of being left out.
+    """
+    return clustered(read_rates(spark, data_dir), Series(strict=strict), rules)
 
 
 def monthly_behavior_clusters(

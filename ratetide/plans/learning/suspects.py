@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratetide.functions.numeric import signed_log
 from ratetide.operators.quotes import complete_quotes, first_quotes
-from ratetide.operators.series import RATES, with_previous
+from ratetide.operators.series import RATES
 from ratetide.schemas import DAY, RATE, RATE_KEY, RATE_SCALE, SYMBOL
 from ratetide.sources.inputs import read_quotes, read_rates
 
@@ -31,36 +31,63 @@ def _distance(rate: Column, other: Column) -> Column:
     return F.abs(signed_log(rate / _TICK) - signed_log(other / _TICK))
 
 
-def usual_moves(rates: DataFrame) -> DataFrame:
-    """Per symbol, the spread of its daily log moves. A geometric mean all but ignores bad rates."""
-    move = _distance(F.col(RATE), F.col("prev_rate")) / F.sqrt(F.datediff(DAY, "prev_date"))
+def _daily_series(rates: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The series as a load would leave it, with the ``first_quote`` of each day that has quotes."""
+    stored_first = Window.partitionBy(SYMBOL).orderBy(DAY, "source_id")
+    day, quote = F.col(DAY), F.col("source_id")
+    quote_after = F.when(F.lead(day).over(stored_first) == day, F.lead(quote).over(stored_first))
+    return (
+        rates.unionByName(first_quotes(quotes), allowMissingColumns=True)
+        .select(
+            *RATE_KEY,
+            RATE,
+            quote.isNull().alias("is_stored"),
+            F.coalesce(quote, quote_after).alias("first_quote"),
+            day.eqNullSafe(F.lag(day).over(stored_first)).alias("is_ignored"),
+        )
+        .where(~F.col("is_ignored"))
+    )
+
+
+def _usual_move(move: Column) -> Column:
+    """The spread of a symbol's daily log moves. A geometric mean all but ignores bad rates."""
+    whole = RATES.in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     log_spread = F.log(move * _SPREAD_PER_TYPICAL_SIZE)
-    total = F.zeroifnull(F.sum(log_spread)) + _PRIOR_MOVES * math.log(_PRIOR_MOVE)
-    spread = F.exp(total / (F.count(log_spread) + _PRIOR_MOVES))
-    return with_previous(rates).groupBy(SYMBOL).agg(spread.alias("usual_move"))
+    total = F.zeroifnull(F.sum(log_spread).over(whole)) + _PRIOR_MOVES * math.log(_PRIOR_MOVE)
+    return F.exp(total / (F.count(log_spread).over(whole) + _PRIOR_MOVES))
 
 
 def _expectations(rates: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Per quoted symbol-day: the ``expected`` rate with its day, and the quote that would load."""
-    is_stored = F.col("source_id").isNull()
-    days = (
-        rates.unionByName(first_quotes(quotes), allowMissingColumns=True)
-        .repartition(SYMBOL)
-        .groupBy(*RATE_KEY)
-        .agg(
-            F.coalesce(F.max(F.when(is_stored, F.col(RATE))), F.max(RATE)).alias(RATE),
-            F.max("source_id").alias("first_quote"),
-            F.bool_or(is_stored).alias("is_stored"),
-        )
-    )
-    earlier = {f"back_{n}": F.lag(F.struct(RATE, DAY), n).over(RATES.in_order) for n in (1, 2, 3)}
-    middle = F.when(F.col("back_3").isNotNull(), F.sort_array(F.array(*earlier))[1])
+    """Per quoted symbol-day: the rate to expect, its ``tolerance`` and the quote that would load.
+
+    The history is shuffled and sorted once for all of it.
+    """
+    earlier = {
+        f"{name}_{back}": F.lag(column, back).over(RATES.in_order)
+        for name, column in (("rate", RATE), ("day", DAY))
+        for back in (1, 2, 3)
+    }
+    is_history = F.col("is_stored") & F.lag("is_stored").over(RATES.in_order)
+    daily_move = _distance(F.col(RATE), F.col("rate_1")) / F.sqrt(F.datediff(DAY, "day_1"))
+    latest = [
+        F.struct(F.col(f"rate_{back}").alias("rate"), F.col(f"day_{back}").alias("day"))
+        for back in (1, 2, 3)
+    ]
+    middle = F.when(F.col("rate_3").isNotNull(), F.sort_array(F.array(*latest))[1])
+    drift = F.col("usual_move") * F.sqrt(F.datediff(DAY, "expected.day"))
+    # A rate of a few ticks cannot move by less than a large share of itself.
+    one_tick = _TICK / (F.abs("expected.rate") + _TICK)
     return (
-        days.withColumns(earlier)
+        _daily_series(rates, quotes)
+        .withColumns({**earlier, "is_history": is_history})
+        .withColumn("move", F.when(F.col("is_history"), daily_move))
+        .withColumn("usual_move", _usual_move(F.col("move")))
         .where(F.col("first_quote").isNotNull())
+        .withColumn("expected", middle.otherwise(latest[0]))
         .select(
             *RATE_KEY,
-            F.coalesce(middle, "back_1").alias("expected"),
+            F.col("expected.rate").alias("expected_rate"),
+            (drift + one_tick).alias("tolerance"),
             F.when(~F.col("is_stored"), F.col("first_quote")).alias("loaded_quote"),
         )
     )
@@ -68,15 +95,7 @@ def _expectations(rates: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def score_quotes(rates: DataFrame, quotes: DataFrame, threshold: float) -> DataFrame:
     """One row per complete quote; see ``score_suspect_rates``."""
-    rate, expected = F.col(RATE), F.col("expected")[RATE]
-    drift = F.coalesce("usual_move", F.lit(_PRIOR_MOVE)) * F.sqrt(F.datediff(DAY, f"expected.{DAY}"))
-    # A rate of a few ticks cannot move by less than a large share of itself.
-    tolerance = drift + _TICK / (F.abs(expected) + _TICK)
-    days = (
-        _expectations(rates, quotes)
-        .join(usual_moves(rates), SYMBOL, "left")
-        .withColumn("tolerance", tolerance)
-    )
+    rate, expected = F.col(RATE), F.col("expected_rate")
     decades = _distance(rate, expected) / math.log(10)
     is_shifted = (F.rint(decades) >= 1) & (
         F.abs(decades - F.rint(decades)) * math.log(10) <= threshold * F.col("tolerance")
@@ -93,13 +112,13 @@ def score_quotes(rates: DataFrame, quotes: DataFrame, threshold: float) -> DataF
         complete_quotes(quotes)
         .select("quote_id", *RATE_KEY, RATE)
         .distinct()
-        .join(days, RATE_KEY, "left")
+        .join(_expectations(rates, quotes), RATE_KEY, "left")
         .withColumn("score", _distance(rate, expected) / F.col("tolerance"))
         .select(
             "quote_id",
             *RATE_KEY,
             RATE,
-            expected.alias("expected_rate"),
+            expected,
             "score",
             verdict.alias("verdict"),
             F.col("quote_id").eqNullSafe(F.col("loaded_quote")).alias("would_load"),

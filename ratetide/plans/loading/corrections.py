@@ -21,7 +21,7 @@ def merge_quotes(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     """
     set_aside_quotes(warehouse, quotes)
     winners = materialize(latest_quotes(quotes).join(warehouse.currency.read(), SYMBOL, "left_semi"))
-    stored = warehouse.rates.matching(winners).select(*RATE_KEY, F.col(RATE).alias("old_rate"))
+    stored = warehouse.rates.near(winners).select(*RATE_KEY, F.col(RATE).alias("old_rate"))
     changes = materialize(
         winners.join(stored, RATE_KEY, "left").where(~F.col(RATE).eqNullSafe(F.col("old_rate")))
     )

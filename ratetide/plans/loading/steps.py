@@ -8,16 +8,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratetide.operators.quotes import first_quotes, unusable_quotes
-from ratetide.operators.records import checked, first_currencies, first_rates, unloadable
+from ratetide.operators.records import checked, condensed, first_currencies, first_rates, unloadable
 from ratetide.schemas import SYMBOL
-from ratetide.session import materialize
 from ratetide.sources.rate_files import RECORD_ORDER, RateFiles
+from ratetide.sources.scratch import scratch_table
+from ratetide.sources.table import Table
 from ratetide.sources.warehouse import ConstraintError, Warehouse
 
 FEED_ORDER = ("row_id",)
@@ -25,11 +26,9 @@ FEED_ORDER = ("row_id",)
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Loaded:
-    """The checked records of a load, and the rows that it added to the two tables."""
+class Added(NamedTuple):
+    """The rows that a load added to the two tables."""
 
-    records: DataFrame
     currencies: DataFrame
     rates: DataFrame
 
@@ -45,52 +44,65 @@ def commit_rates(
     warehouse: Warehouse, checked_records: DataFrame, order: Sequence[str], tag: str = ""
 ) -> DataFrame:
     """Add the symbol-days that are not stored yet, all or none, and return them."""
-    candidates = first_rates(checked_records, order)
-    return warehouse.rates.insert_absent(candidates, tag, warehouse.require_known_symbols)
+    return warehouse.rates.insert_absent(
+        first_rates(checked_records, order),
+        tag,
+        keys=checked_records.withColumnRenamed("currency", SYMBOL),
+        check=warehouse.require_known_symbols,
+    )
 
 
-def _refuse_faulty(problems: DataFrame) -> None:
-    if example := problems.where(F.col("outcome") == "rejected").first():
+def load_records(
+    warehouse: Warehouse,
+    checked_records: DataFrame,
+    order: Sequence[str],
+    quarantine: Table,
+    tag: str = "",
+    strict: bool = False,
+) -> Added:
+    """Run the three steps. Each reads the records, so they should come from a table.
+
+    If ``strict``, one faulty record stops the load before either commit.
+    """
+    problems = unloadable(checked_records)
+    quarantine.insert_absent(problems, tag, keys=problems)
+    if strict and (example := problems.where(F.col("outcome") == "rejected").first()):
         raise ConstraintError(f"a strict load takes no faulty records, such as {example}")
+    currencies = commit_currencies(warehouse, checked_records, order, tag)
+    return Added(currencies, commit_rates(warehouse, checked_records, order, tag))
 
 
-def load_feed(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> Loaded:
-    """Load text records. If ``strict``, one faulty record stops the load before any commit."""
-    records = checked(feed)
-    problems = unloadable(records)
-    warehouse.feed_quarantine.insert_absent(problems)
-    if strict:
-        _refuse_faulty(problems)
-    currencies = commit_currencies(warehouse, feed, FEED_ORDER)
-    return Loaded(records, currencies, commit_rates(warehouse, records, FEED_ORDER))
+def load_feed(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> Added:
+    """Load text records, which are read and parsed once."""
+    with scratch_table(condensed(checked(feed.drop("delivered_at")), *FEED_ORDER)) as records:
+        quarantine = warehouse.feed_quarantine
+        return load_records(warehouse, records, FEED_ORDER, quarantine, strict=strict)
 
 
 def report_skipped_files(warehouse: Warehouse, files: RateFiles, tag: str = "") -> None:
     """Record, and warn of, the CSV files whose header lacks a needed column."""
     table = warehouse.skipped_files
     if count := table.insert_absent(files.lacking_columns(), tag).count():
-        logger.warning("%d CSV files lack a needed column; they are listed in %s", count, table.path)
+        logger.warning("%d CSV files lack a needed column; see %s", count, table.path)
 
 
-def load_files(
-    warehouse: Warehouse, files: RateFiles, tag: str = "", strict: bool = False
-) -> Loaded:
-    """Load delivered files. If ``strict``, one faulty line stops the load before any commit."""
-    report_skipped_files(warehouse, files, tag)
+def checked_lines(files: RateFiles) -> DataFrame:
+    """The checked records of the files. Only lines with a problem keep their text."""
     reason = F.when(F.col("malformed"), "malformed").otherwise(F.col("reason"))
-    # Files are parsed once for all three tables; only lines with a problem keep their text.
-    records = materialize(
+    return (
         checked(files.records())
         .withColumn("reason", reason)
         .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
         .drop("exchange_rate", "date_text")
     )
-    problems = unloadable(records)
-    warehouse.file_quarantine.insert_absent(problems, tag)
-    if strict:
-        _refuse_faulty(problems)
-    currencies = commit_currencies(warehouse, records, RECORD_ORDER, tag)
-    return Loaded(records, currencies, commit_rates(warehouse, records, RECORD_ORDER, tag))
+
+
+def load_files(warehouse: Warehouse, files: RateFiles, strict: bool = False) -> Added:
+    """Load delivered files, whose lines are parsed once."""
+    report_skipped_files(warehouse, files)
+    with scratch_table(checked_lines(files)) as records:
+        quarantine = warehouse.file_quarantine
+        return load_records(warehouse, records, RECORD_ORDER, quarantine, strict=strict)
 
 
 def set_aside_quotes(warehouse: Warehouse, quotes: DataFrame, tag: str = "") -> None:

@@ -8,15 +8,21 @@ from pyspark.sql import functions as F
 from ratetide.functions.numeric import MOMENTUM_PLACES, percent_change, rounded
 from ratetide.operators.momentum import leaderboard, ranked_momentum
 from ratetide.operators.ranking import top_ranked, with_ranks
+from ratetide.operators.series import Series
 from ratetide.operators.streaks import find_streaks, streak_metrics
 from ratetide.schemas import MEAN_CHANGE, MEAN_LENGTH, SYMBOL
 from ratetide.session import materialize
 from ratetide.sources.inputs import read_rates
 
 
-def momentum_leaderboard(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    """The leaders by mean length of rising streaks, together with the leaders by mean gain."""
-    return leaderboard(read_rates(spark, data_dir), top=top)
+def momentum_leaderboard(
+    spark: SparkSession, data_dir: str, top: int = 5, strict: bool = False
+) -> DataFrame:
+    """The leaders by mean length of rising streaks, together with the leaders by mean gain.
+
+    If ``strict``, a streak that starts at 0 fails the job instead of being left out.
+    """
+    return leaderboard(read_rates(spark, data_dir), Series(strict=strict), top)
 
 
 def momentum_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratetide import defaults
 from ratetide.functions.numeric import MOMENTUM_PLACES, rounded
-from ratetide.operators.chunks import long_series_streaks
+from ratetide.operators.long_streaks import long_series_streaks
 from ratetide.operators.quotes import is_complete
 from ratetide.operators.ranking import top_ranked
 from ratetide.operators.streaks import find_streaks, label_streaks
@@ -106,7 +106,7 @@ def intraday_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     order = ["quoted_at", "quote_id"]
     quotes = read_quotes(spark, data_dir).where(is_complete()).select(SYMBOL, *order, RATE)
     return (
-        long_series_streaks(quotes.distinct(), SYMBOL, order, RATE)
+        long_series_streaks(quotes, SYMBOL, order, RATE)
         .where(F.col("streak_count") > 0)
         .select(
             SYMBOL,

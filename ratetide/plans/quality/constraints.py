@@ -8,12 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratetide.functions.fields import is_missing, longer_than
-from ratetide.operators.quotes import with_known_flag
+from ratetide.operators.quotes import with_orphan_flag
 from ratetide.operators.records import CURRENCY_FAULTS, EMPTY_REASONS, checked, loadable
 from ratetide.schemas import DAY, MAX_NAME_LENGTH, MAX_SYMBOL_LENGTH, NAME, RATE, RATE_KEY, SYMBOL
 from ratetide.sources.inputs import read_currency, read_feed, read_quotes, read_rates
 
 
+def _with_known_flag(counts: DataFrame, currency: DataFrame) -> DataFrame:
+    """Add ``is_known``: whether the symbol of an aggregated row is in ``currency``."""
+    known = currency.select(SYMBOL, F.lit(True).alias("is_known"))
+    return counts.join(known, SYMBOL, "left").fillna({"is_known": False})
+
+
 def _one_row_per_check(figures: DataFrame, checks: Iterable[str], **fields: str) -> DataFrame:
     """Turn a single row of figures on its side. ``fields`` gives their column name patterns."""
 
@@ -46,7 +52,7 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     is_orphan = ~F.col("is_known")
     # Every loadable record repeats a key, except the first of each key, which is taken off below.
-    counted = with_known_flag(per_symbol, read_currency(spark, data_dir)).withColumns(
+    counted = _with_known_flag(per_symbol, read_currency(spark, data_dir)).withColumns(
         {
             "primary_key": F.col("loadable"),
             "foreign_key": F.when(is_orphan, F.col("loadable")),
@@ -98,7 +104,7 @@ def table_violations(currency: DataFrame, rates: DataFrame) -> DataFrame:
         "foreign_key": F.when(symbol.isNotNull() & ~F.col("is_known"), rows),
     }
     return count("currency", symbols, {**of_both, "name_length": F.col("long_names")}).unionByName(
-        count("exchange_rates", with_known_flag(symbol_days, symbols), {**of_both, **of_rates})
+        count("exchange_rates", _with_known_flag(symbol_days, symbols), {**of_both, **of_rates})
     )
 
 
@@ -151,15 +157,13 @@ def duplicate_rate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quoted symbols that are not in the dimension and would break the foreign key."""
     return (
-        read_quotes(spark, data_dir)
-        .where(F.col(SYMBOL).isNotNull())
-        .join(read_currency(spark, data_dir), SYMBOL, "left_anti")
-        .select(SYMBOL, "quote_id", F.col("quoted_at").cast("date").alias(DAY))
-        .distinct()
+        with_orphan_flag(read_quotes(spark, data_dir), read_currency(spark, data_dir))
+        .where("is_orphan")
+        .dropDuplicates(["quote_id"])
         .groupBy(SYMBOL)
         .agg(
             F.count("*").alias("quotes"),
-            F.count_distinct(DAY).alias("rate_days"),
+            F.count_distinct(F.col("quoted_at").cast("date")).alias("rate_days"),
             F.min("quote_id").alias("first_quote_id"),
         )
         .withColumn("too_long", F.length(SYMBOL) > MAX_SYMBOL_LENGTH)

@@ -19,7 +19,7 @@ SKETCH_SIZE_LOG2 = 14
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every record of each delivery: unloadable, stored already, repeated or new."""
     is_loadable, rows = F.col("reason").isNull(), F.col("rows")
-    sent = materialize(
+    sent = (
         checked(read_feed(spark, data_dir))
         .groupBy(
             "delivery_id",
@@ -28,35 +28,35 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .agg(F.count("*").alias("rows"), F.min("row_id").alias("first_row_id"))
     )
-    stored = read_rates(spark, data_dir).select(*RATE_KEY)
-    keyed = sent.where(F.col(SYMBOL).isNotNull())
-    read = sent.select(
-        "delivery_id", rows.alias("read"), F.when(F.col(SYMBOL).isNull(), rows).alias("unloadable")
-    )
-    already_stored = keyed.join(stored, RATE_KEY, "left_semi").select(
-        "delivery_id", rows.alias("already_stored")
-    )
-    inserted = (
-        keyed.groupBy(*RATE_KEY)
-        .agg(F.min_by("delivery_id", "first_row_id").alias("delivery_id"))
-        .join(stored, RATE_KEY, "left_anti")
-        .select("delivery_id", F.lit(1).alias("inserted"))
+    stored = read_rates(spark, data_dir).select(*RATE_KEY, F.lit(True).alias("is_stored"))
+    is_new = F.col(SYMBOL).isNotNull() & F.col("is_stored").isNull()
+    classes = {"unloadable": F.col(SYMBOL).isNull(), "stored": F.col("is_stored"), "new": is_new}
+    # One aggregation gives both the sizes of each delivery's classes and the winner of each new key.
+    figures = (
+        sent.join(stored, RATE_KEY, "left")
+        .select(
+            "delivery_id",
+            *(F.when(is_new, F.col(name)).alias(name) for name in (*RATE_KEY, "first_row_id")),
+            *(F.when(belongs, rows).otherwise(0).alias(name) for name, belongs in classes.items()),
+        )
+        .groupingSets([["delivery_id"], RATE_KEY], "delivery_id", *RATE_KEY)
+        .agg(
+            F.min_by("delivery_id", "first_row_id").alias("winner"),
+            *(F.sum(name).alias(name) for name in classes),
+        )
     )
-    total = {
-        name: F.coalesce(F.sum(name), F.lit(0))
-        for name in ("read", "unloadable", "already_stored", "inserted")
-    }
-    repeated = total["read"] - total["unloadable"] - total["already_stored"] - total["inserted"]
+    is_delivery = F.col("delivery_id").isNotNull()
+    unloadable, already_stored, new = (F.sum(F.when(is_delivery, F.col(name))) for name in classes)
+    inserted = F.count_if(~is_delivery)
     return (
-        read.unionByName(already_stored, allowMissingColumns=True)
-        .unionByName(inserted, allowMissingColumns=True)
-        .groupBy("delivery_id")
+        figures.where(is_delivery | F.col("winner").isNotNull())
+        .groupBy(F.coalesce("delivery_id", "winner").alias("delivery_id"))
         .agg(
-            total["read"].alias("rows_read"),
-            total["unloadable"].alias("rows_unloadable"),
-            total["already_stored"].alias("rows_already_stored"),
-            repeated.alias("rows_repeated"),
-            total["inserted"].alias("rows_inserted"),
+            (unloadable + already_stored + new).alias("rows_read"),
+            unloadable.alias("rows_unloadable"),
+            already_stored.alias("rows_already_stored"),
+            (new - inserted).alias("rows_repeated"),
+            inserted.alias("rows_inserted"),
         )
     )
 

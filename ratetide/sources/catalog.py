@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratetide.functions.numeric import MOMENTUM_PLACES, NOISE
 from ratetide.operators.ranking import BANDS_PER_LOG_UNIT
 from ratetide.operators.report import REPORT_SIZE
 from ratetide.schemas import MAX_NAME_LENGTH, MAX_SYMBOL_LENGTH, RATE_TYPE
-from ratetide.sources.files import Files
 from ratetide.sources.warehouse import Warehouse
 
 TABLES = {
@@ -73,26 +73,34 @@ _REPORT_VIEW = f"""
 VIEWS = ("yesterday_report_view", "report_view")
 
 
-def deploy(warehouse: Warehouse, report_date: date | None = None) -> None:
+def sql_name(database: str, *name: str) -> str:
+    """The quoted name of a database, or of a table or view in it."""
+    if not re.fullmatch(r"\w+", database, re.ASCII):
+        raise ValueError(f"{database!r} is no database name of letters, digits and underscores")
+    return ".".join(f"`{part}`" for part in (database, *name))
+
+
+def deploy(warehouse: Warehouse, database: str, report_date: date | None = None) -> None:
     """Create what is absent and bring the views up to date; deploying again changes no data.
 
-    Without a ``report_date``, the views report on the day on which they are read.
+    From then on, every write to the warehouse shows in the database. Without a ``report_date``,
+    the views report on the day on which they are read.
     """
-    if not warehouse.database:
-        raise ValueError("the warehouse has no database to deploy to")
-    spark, name = warehouse.spark, warehouse.catalog_name
-    home = Files(spark, warehouse.root).qualified(f"{warehouse.root}/database")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{warehouse.database}` LOCATION ?", [home])
-    for table_name, table in zip(TABLES, (warehouse.currency, warehouse.rates)):
+    spark, home = warehouse.spark, f"{warehouse.database_folder}/{database}"
+    location = warehouse.files.qualified(home)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION ?", [location])
+    warehouse.files.make_folder(home)
+    for table in (warehouse.currency, warehouse.rates):
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name(table_name)} ({TABLES[table_name]}) USING parquet "
-            "OPTIONS (recursiveFileLookup 'true') LOCATION ?",
+            f"CREATE TABLE IF NOT EXISTS {sql_name(database, table.name)} ({TABLES[table.name]}) "
+            "USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION ?",
             [table.plain_folder()],
         )
         warehouse.refresh_catalog(table)
 
     day = f"DATE '{report_date}'" if report_date else "current_date()"
-    rates, (prior_day_view, report_view) = name("exchange_rates"), map(name, VIEWS)
+    rates = sql_name(database, warehouse.rates.name)
+    prior_day_view, report_view = (sql_name(database, view) for view in VIEWS)
     earlier = _MEAN_CHANGE.format(rates=f"{rates} WHERE rate_date < {day}")
     prior_day = _PRIOR_DAY_VIEW.format(mean_change=earlier)
     report = _REPORT_VIEW.format(
@@ -102,36 +110,36 @@ def deploy(warehouse: Warehouse, report_date: date | None = None) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {report_view} AS {report}")
 
 
-def rollback(warehouse: Warehouse) -> None:
+def rollback(spark: SparkSession, database: str) -> None:
     """Drop the views, then the tables, each only if present. The data files stay."""
-    spark = warehouse.spark
-    if not spark.catalog.databaseExists(f"`{warehouse.database}`"):
+    if not spark.catalog.databaseExists(sql_name(database)):
         return
     for view in reversed(VIEWS):
-        spark.sql(f"DROP VIEW IF EXISTS {warehouse.catalog_name(view)}")
+        spark.sql(f"DROP VIEW IF EXISTS {sql_name(database, view)}")
     for table in reversed(TABLES):
-        spark.sql(f"DROP TABLE IF EXISTS {warehouse.catalog_name(table)}")
+        spark.sql(f"DROP TABLE IF EXISTS {sql_name(database, table)}")
+
+
+def _describe_relation(relation: DataFrame, name: str, is_view: bool) -> DataFrame:
+    if is_view:
+        size = relation.sparkSession.range(1).select(F.lit(None).cast("bigint").alias("row_count"))
+    else:
+        size = relation.agg(F.count("*").alias("row_count"))
+    columns = F.posexplode(F.lit(relation.columns)).alias("offset", "column_name")
+    return size.select("row_count", columns).select(
+        F.lit(name).alias("object_name"),
+        "column_name",
+        F.lit("view" if is_view else "table").alias("object_kind"),
+        (F.col("offset") + 1).alias("column_position"),
+        "row_count",
+    )
 
 
-def describe(warehouse: Warehouse) -> DataFrame:
+def describe(spark: SparkSession, database: str) -> DataFrame:
     """One row per column of each table and view in the database, with the tables' row counts."""
-    spark, described = warehouse.spark, []
-    for entry in spark.catalog.listTables(f"`{warehouse.database}`"):
-        if entry.isTemporary:
-            continue
-        relation, is_view = spark.table(warehouse.catalog_name(entry.name)), entry.tableType == "VIEW"
-        if is_view:
-            size = spark.range(1).select(F.lit(None).cast("bigint").alias("row_count"))
-        else:
-            size = relation.agg(F.count("*").alias("row_count"))
-        columns = F.posexplode(F.lit(relation.columns)).alias("offset", "column_name")
-        described.append(
-            size.select("row_count", columns).select(
-                F.lit(entry.name).alias("object_name"),
-                "column_name",
-                F.lit("view" if is_view else "table").alias("object_kind"),
-                (F.col("offset") + 1).alias("column_position"),
-                "row_count",
-            )
-        )
+    described = []
+    for entry in spark.catalog.listTables(sql_name(database)):
+        if not entry.isTemporary:
+            relation = spark.table(sql_name(database, entry.name))
+            described.append(_describe_relation(relation, entry.name, entry.tableType == "VIEW"))
     return reduce(DataFrame.unionByName, described)

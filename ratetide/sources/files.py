@@ -38,7 +38,8 @@ class Files:
         """The sorted names in ``folder`` that start with ``prefix``; none if it is absent."""
         if not self.exists(folder):
             return []
-        listed = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+        entries = self._system.listStatus(self._path(folder))
+        listed = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in listed if name.startswith(prefix))
 
     def size(self, path: str) -> int:
@@ -71,6 +72,16 @@ class Files:
         if not self._system.rename(self._path(staged), self._path(target)):
             raise OSError(f"could not rename {staged} to {target}")
 
+    def publish_version(self, staged: str, folder: str) -> None:
+        """Publish as the next ``<folder>/version=<n>``."""
+        latest = self.latest_version(folder)
+        number = int(latest.rpartition("=")[2]) + 1 if latest else 0
+        self.publish(staged, f"{folder}/version={number:06d}")
+
+    def latest_version(self, folder: str) -> str | None:
+        versions = self.names(folder, "version=")
+        return f"{folder}/{versions[-1]}" if versions else None
+
     def replace_file(self, staged: str, target: str) -> None:
         """Put a finished file in place of ``target``, so that readers see the old or the new."""
         self.make_folder(target.rpartition("/")[0])

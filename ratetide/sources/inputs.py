@@ -1,6 +1,7 @@
 """The input tables: ``<name>.parquet``, a file or a folder, in one data directory.
 
-Every reader declares its schema, so no files are opened to guess one.
+The directory may also be the root of a warehouse, whose currencies and rates are then read as the
+loads have left them. Every reader declares its schema, so no files are opened to guess one.
 """
 
 from __future__ import annotations
@@ -8,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratetide import schemas
+from ratetide.sources.table import Table
+from ratetide.sources.warehouse import Warehouse
 
 _SCHEMAS = {
     "currency": schemas.CURRENCY,
@@ -18,22 +21,24 @@ _SCHEMAS = {
 }
 
 
-def input_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(_SCHEMAS[name]).parquet(input_path(data_dir, name))
+def _read_stored(table: Table, data_dir: str) -> DataFrame:
+    if table.is_new():
+        return _read(table.spark, data_dir, table.name)
+    return table.read().drop("source_id")
 
 
 def read_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dimension: one row per symbol."""
-    return _read(spark, data_dir, "currency")
+    return _read_stored(Warehouse(spark, data_dir).currency, data_dir)
 
 
 def read_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily series: one row per symbol and date."""
-    return _read(spark, data_dir, "exchange_rates")
+    return _read_stored(Warehouse(spark, data_dir).rates, data_dir)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

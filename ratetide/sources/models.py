@@ -22,13 +22,9 @@ class ModelStore(Generic[Model]):
     def save(self, model: Model) -> None:
         with self._files.staging(self.folder) as staged:
             model.save(f"{staged}/model")
-            version = len(self._versions())
-            self._files.publish(f"{staged}/model", f"{self.folder}/version={version:06d}")
+            self._files.publish_version(f"{staged}/model", self.folder)
 
     def latest(self) -> Model:
-        if not (versions := self._versions()):
+        if not (path := self._files.latest_version(self.folder)):
             raise LookupError(f"no model has been trained into {self.folder}")
-        return self.kind.load(f"{self.folder}/{versions[-1]}")
-
-    def _versions(self) -> list[str]:
-        return self._files.names(self.folder, "version=")
+        return self.kind.load(path)

@@ -32,25 +32,20 @@ class SnapshotTable:
             for day in each_day(first_day, last_day):
                 snapshot = f"{staged}/{self.date_column}={day}"
                 self._files.make_folder(snapshot)
-                version = len(self._versions(day))
-                self._files.publish(snapshot, f"{self._folder(day)}/version={version:06d}")
+                self._files.publish_version(snapshot, self._folder(day))
 
     def read(self, first_day: date, last_day: date) -> DataFrame:
         """The snapshots of a range of days, all of which must have been written."""
-        newest = []
-        for day in each_day(first_day, last_day):
-            if not (versions := self._versions(day)):
-                raise LookupError(f"{self.path} has no snapshot of {day}")
-            newest.append(f"{self._folder(day)}/{versions[-1]}")
+        days = each_day(first_day, last_day)
+        newest = [self._files.latest_version(self._folder(day)) for day in days]
+        if None in newest:
+            raise LookupError(f"{self.path} has no snapshot of {days[newest.index(None)]}")
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         rows = reader.parquet(*newest).drop("version")
         return rows.select(self.date_column, *rows.drop(self.date_column).columns)
 
     def has(self, day: date) -> bool:
-        return bool(self._versions(day))
+        return self._files.latest_version(self._folder(day)) is not None
 
     def _folder(self, day: date) -> str:
         return f"{self.path}/{self.date_column}={day}"
-
-    def _versions(self, day: date) -> list[str]:
-        return self._files.names(self._folder(day), "version=")

@@ -1,8 +1,9 @@
 """A Parquet table whose writes are all-or-none and can be repeated safely.
 
-Each write goes to a hidden folder, can be checked there, and is published by one rename to
-``<table>/generation=<n>/commit=<n>-<kind>-<tag>``. Published files are never changed or removed,
-so a running query keeps the rows it started with. A table has one writer at a time.
+Spark's own ``append`` shows part of a write that fails. So each write goes to a hidden folder, can
+be checked there, and is published by one rename to
+``<table>/generation=<n>/kind=<kind>/commit=<n>-<tag>``. Published files are never changed or
+removed, so a running query keeps the rows it started with. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,14 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ratetide.session import materialize
+from ratetide.session import BROADCAST_KEYS, materialize
 from ratetide.sources.files import Files
 
 Check = Callable[[DataFrame], None]
 
+_ADOPT, _APPEND, _UPSERT = "adopt", "append", "upsert"
+_COMPACTED_TAG = "compacted"
 _UPSERTS_BEFORE_COMPACTION = 4
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote to the table during this write, which was given up."""
+
+
 class _Commit(NamedTuple):
     number: int
     kind: str
@@ -52,6 +59,7 @@ class Table:
     ):
         self.spark = spark
         self.path = path
+        self.name = path.rpartition("/")[2]
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self.grows_along = grows_along
@@ -76,74 +84,92 @@ class Table:
 
     def read_since(self, version: int) -> DataFrame:
         """The rows that were added or replaced after ``version``."""
-        return self._newest_rows(list(takewhile(lambda c: c.number > version, self._history())))
+        later = takewhile(lambda commit: commit.number > version, self._history())
+        return self._newest_rows(list(later))
+
+    def near(self, keys: DataFrame) -> DataFrame:
+        """The stored rows with one of these keys, and possibly others; ``keys`` is read twice.
 
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a key with ``rows``, which should be cheap to read."""
+        Only the span of the keys is scanned. Few keys are also broadcast, so that a small batch
+        never has the history shuffled.
+        """
         stored = self.read()
-        if self.is_new():
+        if self.is_new() or not self.grows_along:
             return stored
-        if self.grows_along:
-            # As text, since a timestamp that passes through Python takes on a time zone.
-            ends = (end(self.grows_along).cast("string") for end in (F.min, F.max))
-            kind = self.schema[self.grows_along].dataType
-            low, high = (F.lit(end).cast(kind) for end in rows.agg(*ends).first())
-            stored = stored.where(F.col(self.grows_along).between(low, high))
-        return stored.join(rows, self.key, "left_semi")
-
-    def absent(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key is not stored."""
+        # As text, since a timestamp that passes through Python takes on a time zone.
+        ends = (end(self.grows_along).cast("string") for end in (F.min, F.max))
+        count, *span = keys.agg(F.count("*"), *ends).first()
+        low, high = (F.lit(end).cast(self.schema[self.grows_along].dataType) for end in span)
+        stored = stored.where(F.col(self.grows_along).between(low, high))
+        if count > BROADCAST_KEYS:
+            return stored
+        return stored.join(F.broadcast(keys.select(self.key)), self.key, "left_semi")
+
+    def absent(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """Those of ``rows`` whose key is not stored.
+
+        ``keys`` may name a source of all their keys that is cheap to read, to save a checkpoint.
+        """
         if self.is_new():
             return rows
         if not self.grows_along:
             return rows.join(self.read(), self.key, "left_anti")
-        computed = materialize(rows)
-        return computed.join(self.matching(computed), self.key, "left_anti")
+        if keys is None:
+            rows = keys = materialize(rows)
+        return rows.join(self.near(keys), self.key, "left_anti")
 
     def adopt(self, parquet_path: str) -> None:
         """Start a new table from existing Parquet data, which is read in place and left alone."""
-        if self.is_new():
-            source = Files(self.spark, parquet_path).qualified(parquet_path)
-            with self._files.staging(self.path) as staged:
-                self._files.write_text(f"{staged}/_source", source)
-                self._publish(staged, "adopt", "")
+        source = Files(self.spark, parquet_path).qualified(parquet_path)
+        with self._files.staging(self.path) as staged:
+            self._files.write_text(f"{staged}/_source", source)
+            self._publish(staged, _ADOPT, tag="", based_on=0)
+        self._on_change(self)
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add rows whose keys are known to be new, and return them as stored."""
-        return self._commit("append", lambda: rows, tag)
+        return self._commit(_APPEND, lambda: rows, tag)
 
-    def insert_absent(self, rows: DataFrame, tag: str = "", check: Check | None = None) -> DataFrame:
-        """Add the rows whose key is not stored yet, and return them. Stored rows never change.
+    def insert_absent(
+        self,
+        rows: DataFrame,
+        tag: str = "",
+        keys: DataFrame | None = None,
+        check: Check | None = None,
+    ) -> DataFrame:
+        """Add the rows that are ``absent``, and return them. Stored rows never change.
 
         ``check`` is given the written rows before anyone else sees them, and may raise.
         """
-        return self._commit("append", lambda: self.absent(rows), tag, check)
+        return self._commit(_APPEND, lambda: self.absent(rows, keys), tag, check)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Replace or add the rows of these keys, and return them. Only they are written."""
         if self._upserts_have_piled_up():
             self.compact()
-        return self._commit("append" if self.is_new() else "upsert", lambda: rows, tag)
+        return self._commit(_APPEND if self.is_new() else _UPSERT, lambda: rows, tag)
 
     def compact(self) -> None:
         """Rewrite the current rows in well-sized files, as the start of a new generation."""
-        if all(commit.kind == "compact" for commit in self._commits()):
+        if all(commit.tag == _COMPACTED_TAG for commit in self._commits()):
             return
         rows, version = self.read(), self.version()
         if self.grows_along:
-            rows = rows.repartitionByRange(self.grows_along, *self.key)
+            order = [self.grows_along, *self.key]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         else:
             rows = rows.hint("rebalance", *self.partition_by)
         with self._files.staging(self.path) as staged:
-            self._write(rows, f"{staged}/commit={version:08d}-compact-")
+            self._write(rows, _commit_folder(staged, version, _APPEND, _COMPACTED_TAG))
+            self._require_version(version)
             self._files.publish(staged, f"{self.path}/generation={version:08d}")
         self._on_change(self)
 
     def plain_folder(self) -> str:
         """A folder whose Parquet files are exactly the table; compacts first if there is none."""
-        if any(commit.kind in ("adopt", "upsert") for commit in self._commits()):
+        if any(commit.kind != _APPEND for commit in self._commits()):
             self.compact()
-        folder = self._generations()[-1]
+        folder = f"{self._generations()[-1]}/kind={_APPEND}"
         self._files.make_folder(folder)
         return self._files.qualified(folder)
 
@@ -152,30 +178,34 @@ class Table:
     ) -> DataFrame:
         commit = next((done for done in self._history() if done.tag == tag), None) if tag else None
         if commit is None:
+            based_on = self.version()
             with self._files.staging(self.path) as staged:
-                self._write(rows(), staged)
+                written = f"{staged}/rows"
+                self._write(rows(), written)
                 if check:
-                    check(self.spark.read.schema(self.schema).parquet(f"{staged}/*"))
-                commit = self._publish(staged, kind, tag)
+                    check(self.spark.read.schema(self.schema).parquet(written))
+                commit = self._publish(written, kind, tag, based_on)
         self._on_change(self)
-        return self._newest_rows([commit])
+        return self._scan([commit]).drop("commit")
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        typed = rows.selectExpr(
-            *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
-        )
-        typed.write.partitionBy(*self.partition_by).parquet(folder)
-
-    def _publish(self, staged: str, kind: str, tag: str) -> _Commit:
-        number = self.version() + 1
-        folder = f"{self._generations()[-1]}/commit={number:08d}-{kind}-{tag}"
+        casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
+        rows.selectExpr(*casts).write.partitionBy(*self.partition_by).parquet(folder)
+
+    def _require_version(self, version: int) -> None:
+        if self.version() != version:
+            raise ConcurrentWriteError(f"{self.path} is no longer at version {version}")
+
+    def _publish(self, staged: str, kind: str, tag: str, based_on: int) -> _Commit:
+        self._require_version(based_on)
+        folder = _commit_folder(self._generations()[-1], based_on + 1, kind, tag)
         self._files.publish(staged, folder)
-        return _Commit(number, kind, tag, folder)
+        return _Commit(based_on + 1, kind, tag, folder)
 
     def _upserts_have_piled_up(self) -> bool:
         """Whether they outweigh the other rows, so that a rewrite costs no more than they did."""
         commits = self._commits()
-        upserts = [commit for commit in commits if commit.kind == "upsert"]
+        upserts = [commit for commit in commits if commit.kind == _UPSERT]
         if len(upserts) < _UPSERTS_BEFORE_COMPACTION:
             return False
         paths = {commit: self._data_path(commit) for commit in commits}
@@ -188,29 +218,32 @@ class Table:
 
     def _commits(self, generation: str | None = None) -> list[_Commit]:
         """The commits of a generation, by default the current one, oldest first."""
-        folder, commits = generation or self._generations()[-1], []
-        for name in self._files.names(folder, "commit="):
-            number, kind, tag = name.removeprefix("commit=").split("-", 2)
-            commits.append(_Commit(int(number), kind, tag, f"{folder}/{name}"))
-        return commits
+        generation, commits = generation or self._generations()[-1], []
+        for kind in self._files.names(generation, "kind="):
+            for name in self._files.names(f"{generation}/{kind}", "commit="):
+                number, tag = name.removeprefix("commit=").split("-", 1)
+                folder = f"{generation}/{kind}/{name}"
+                commits.append(_Commit(int(number), kind.removeprefix("kind="), tag, folder))
+        return sorted(commits)
 
     def _history(self) -> Iterator[_Commit]:
         """All writes, the latest first."""
         for generation in reversed(self._generations()):
-            yield from (c for c in reversed(self._commits(generation)) if c.kind != "compact")
+            commits = reversed(self._commits(generation))
+            yield from (commit for commit in commits if commit.tag != _COMPACTED_TAG)
 
     def _data_path(self, commit: _Commit) -> str:
-        if commit.kind == "adopt":
+        if commit.kind == _ADOPT:
             return self._files.read_text(f"{commit.folder}/_source")
         return commit.folder
 
     def _newest_rows(self, commits: Sequence[_Commit]) -> DataFrame:
         """The rows of these commits, less those that a later one of them replaces."""
-        rows = self._scan([commit for commit in commits if commit.kind != "adopt"])
-        for adopted in (self._data_path(commit) for commit in commits if commit.kind == "adopt"):
+        rows = self._scan([commit for commit in commits if commit.kind != _ADOPT])
+        for adopted in (self._data_path(commit) for commit in commits if commit.kind == _ADOPT):
             base = self.spark.read.schema(self.schema).parquet(adopted)
-            rows = base.withColumn("commit", F.lit("")).unionByName(rows)
-        if upserts := [commit for commit in commits if commit.kind == "upsert"]:
+            rows = rows.unionByName(base.withColumn("commit", F.lit("")))
+        if upserts := [commit for commit in commits if commit.kind == _UPSERT]:
             newer = self._scan(upserts).select(*self.key, "commit").alias("newer")
             same_key = " AND ".join(f"own.{name} = newer.{name}" for name in self.key)
             is_replaced = F.expr(f"{same_key} AND own.commit < newer.commit")
@@ -223,4 +256,10 @@ class Table:
         reader = self.spark.read.schema(schema)
         if commits:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*(commit.folder for commit in commits)).selectExpr(*schema.names)
+        rows = reader.parquet(*(commit.folder for commit in commits)).selectExpr(*schema.names)
+        # Told that there are no rows, the optimizer drops the joins and unions with them.
+        return rows if commits else rows.limit(0)
+
+
+def _commit_folder(generation: str, number: int, kind: str, tag: str) -> str:
+    return f"{generation}/kind={kind}/commit={number:08d}-{tag}"

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratetide import schemas
 from ratetide.operators.totals import METRICS_SCHEMA
 from ratetide.schemas import DAY, RATE_KEY, SYMBOL
 from ratetide.session import work_folder
-from ratetide.sources.inputs import input_path
+from ratetide.sources.files import Files
 from ratetide.sources.raw_zone import RawZone
 from ratetide.sources.table import Table
 
 _ORPHANS_SHOWN = 5
 
+logger = logging.getLogger(__name__)
+
 
 class ConstraintError(ValueError):
     """Rows would break a rule of the stored tables; none of them has been stored."""
@@ -26,44 +30,51 @@ class Warehouse:
     """Everything that the jobs keep.
 
     Rows of ``currency`` and ``rates`` note in ``source_id`` which record, file or quote supplied
-    them. With a ``database``, the SQL tables deployed there are kept current on every write.
+    them; it is null for rows that the warehouse started with.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = database
+        self.files = Files(spark, self.root)
         self.report_folder = f"{self.root}/exports/daily_report"
         self.dated_reports_folder = f"{self.root}/exports/reports_by_date"
         self.model_folder = f"{self.root}/models"
+        self.database_folder = f"{self.root}/databases"
 
     @classmethod
-    def at(
-        cls, spark: SparkSession, root: str | None = None, database: str | None = None
-    ) -> Warehouse:
+    def at(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
         """The warehouse at ``root``, or a new one in the shared folder."""
-        return cls(spark, root or work_folder(spark, "warehouse"), database)
+        if root is None:
+            root = work_folder(spark, "warehouse")
+            logger.info("no root was given, so this run writes to the new warehouse %s", root)
+        return cls(spark, root)
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
-        """Like ``at``, but a new warehouse starts from the stored tables of ``data_dir``."""
-        warehouse = cls.at(spark, root)
-        warehouse.currency.adopt(input_path(data_dir, "currency"))
-        warehouse.rates.adopt(input_path(data_dir, "exchange_rates"))
+        """Like ``at``, but a new warehouse starts from the stored tables of ``data_dir``, if any.
+
+        Plain Parquet tables are read in place; those of another warehouse are copied.
+        """
+        warehouse, origin = cls.at(spark, root), cls(spark, data_dir)
+        for table, source in (warehouse.currency, origin.currency), (warehouse.rates, origin.rates):
+            if not table.is_new():
+                continue
+            if not source.is_new():
+                table.append(source.read().withColumn("source_id", F.lit(None)))
+            elif origin.files.exists(plain_table := f"{data_dir}/{table.name}.parquet"):
+                table.adopt(plain_table)
         return warehouse
 
     def table(self, name: str, schema: str, key: Sequence[str], **options) -> Table:
         return Table(self.spark, f"{self.root}/tables/{name}", schema, key, **options)
 
-    def catalog_name(self, name: str) -> str:
-        """The quoted SQL name of a table or view of this warehouse."""
-        return f"`{self.database}`.`{name}`"
-
     def refresh_catalog(self, table: Table) -> None:
-        """Let the SQL table of the same name, if it is deployed, see the current rows."""
-        name = self.catalog_name(table.path.rpartition("/")[2])
-        if self.database and self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [table.plain_folder()])
+        """Let the SQL tables of the same name, wherever they are deployed, see the current rows."""
+        for database in self.files.names(self.database_folder):
+            name = f"`{database}`.`{table.name}`"
+            if self.spark.catalog.tableExists(name):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [table.plain_folder()])
 
     @cached_property
     def currency(self) -> Table:

@@ -45,15 +45,15 @@ def raise_alerts(warehouse: Warehouse, factor: float, quotes: DataFrame, tag: st
     """Compare each quote of a batch with the one that arrived before it for the same day."""
     last_quotes = _last_quotes(warehouse)
     arrived = complete_quotes(quotes).select(*RATE_KEY, RATE, "quote_id")
-    carried = last_quotes.matching(arrived.select(*RATE_KEY).distinct())
+    carried = last_quotes.near(arrived)
     # Ids follow the order of first arrival, so a quote up to the carried one is a copy.
     fresh = (
         arrived.join(carried.select(*RATE_KEY, F.col("quote_id").alias("seen")), RATE_KEY, "left")
         .where(F.col("seen").isNull() | (F.col("quote_id") > F.col("seen")))
-        .drop("seen")
-        .distinct()
+        .select(*arrived.columns, F.lit(True).alias("is_fresh"))
     )
-    moves = with_preceding(fresh.unionByName(carried), RATE_KEY, ["quote_id"], RATE, "prev_rate")
+    series = fresh.unionByName(carried.withColumn("is_fresh", F.lit(False)))
+    moves = with_preceding(series, RATE_KEY, ["quote_id"], RATE, "prev_rate").where("is_fresh")
     jumps = (
         moves.withColumn("pct_change", percent_change(F.col(RATE), F.col("prev_rate")))
         .join(_usual_moves(warehouse), SYMBOL)

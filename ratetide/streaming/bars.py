@@ -45,9 +45,10 @@ def update_bars(warehouse: Warehouse, quotes: DataFrame, tag: str) -> None:
         F.col(RATE).alias("low_rate"),
         F.col(RATE).alias("high_rate"),
         F.lit(1).alias("quotes"),
+        F.lit(True).alias("is_touched"),
     )
     merged = (
-        singles.unionByName(table.matching(singles.select(*RATE_KEY).distinct()))
+        singles.unionByName(table.near(singles), allowMissingColumns=True)
         .groupBy(*RATE_KEY)
         .agg(
             F.min("opening").alias("opening"),
@@ -55,9 +56,10 @@ def update_bars(warehouse: Warehouse, quotes: DataFrame, tag: str) -> None:
             F.min("low_rate").alias("low_rate"),
             F.max("high_rate").alias("high_rate"),
             F.sum("quotes").alias("quotes"),
+            F.bool_or("is_touched").alias("is_touched"),
         )
     )
-    table.upsert(merged, tag)
+    table.upsert(merged.where("is_touched"), tag)
 
 
 def stream_daily_bars(

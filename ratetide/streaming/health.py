@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratetide.functions.calendar import hour_start
-from ratetide.operators.quotes import is_complete, is_late, with_known_flag
-from ratetide.schemas import SYMBOL
+from ratetide.operators.quotes import is_complete, is_late, with_orphan_flag
 from ratetide.sources.inputs import stream_quotes
 from ratetide.sources.table import Table
 from ratetide.sources.warehouse import Warehouse
@@ -23,32 +22,30 @@ _COUNTS = ("quotes", "copies", "incomplete", "unknown_symbol", "late", "early")
 def feed_health(warehouse: Warehouse) -> Table:
     """The counts per clock hour of receipt."""
     schema = ", ".join([f"{_HOUR} timestamp_ntz", *(f"{name} bigint" for name in _COUNTS)])
-    return warehouse.table(_NAME, schema, [_HOUR])
+    return warehouse.table(_NAME, schema, [_HOUR], grows_along=_HOUR)
 
 
 def update_health(warehouse: Warehouse, quotes: DataFrame, tag: str) -> None:
     """Add a batch to the counts of its hours."""
     hour = hour_start(F.col("received_at")).alias(_HOUR)
-    per_symbol = (
-        first_arrivals(warehouse, _NAME, quotes, tag)
-        .groupBy(hour, SYMBOL)
+    arrivals = first_arrivals(warehouse, _NAME, quotes, tag)
+    fresh = (
+        with_orphan_flag(arrivals, warehouse.currency.read())
+        .groupBy(hour)
         .agg(
             F.count("*").alias("quotes"),
+            # Every row is counted as a copy below, so the first arrivals are taken off here.
+            (-F.count("*")).alias("copies"),
             F.count_if(~is_complete()).alias("incomplete"),
+            F.count_if("is_orphan").alias("unknown_symbol"),
             F.count_if(is_late()).alias("late"),
             F.count_if(F.col("received_at") < F.col("quoted_at")).alias("early"),
         )
     )
-    is_unknown = F.col(SYMBOL).isNotNull() & ~F.col("is_known")
-    # Every row is counted as a copy, and the first arrivals are taken off again.
-    all_rows = quotes.groupBy(hour).agg(F.count("*").alias("copies"))
-    fresh = with_known_flag(per_symbol, warehouse.currency.read()).withColumns(
-        {"copies": -F.col("quotes"), "unknown_symbol": F.when(is_unknown, F.col("quotes"))}
-    )
-    table = feed_health(warehouse)
+    all_rows, table = quotes.groupBy(hour).agg(F.count("*").alias("copies")), feed_health(warehouse)
     counts = (
         fresh.unionByName(all_rows, allowMissingColumns=True)
-        .unionByName(table.matching(all_rows), allowMissingColumns=True)
+        .unionByName(table.near(all_rows))
         .groupBy(_HOUR)
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
     )

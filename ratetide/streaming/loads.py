@@ -7,9 +7,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratetide.plans.loading.steps import load_files, load_quotes
+from ratetide.plans.loading.steps import (
+    Added,
+    checked_lines,
+    load_quotes,
+    load_records,
+    report_skipped_files,
+)
 from ratetide.sources.inputs import stream_deliveries, stream_quotes
-from ratetide.sources.rate_files import RateFiles
+from ratetide.sources.rate_files import RECORD_ORDER, RateFiles
+from ratetide.sources.scratch import scratch_table
 from ratetide.sources.table import Table
 from ratetide.sources.warehouse import Warehouse
 from ratetide.streaming.batches import CATCH_UP, Pace, run_batches
@@ -30,23 +37,20 @@ def ingest_log(warehouse: Warehouse) -> Table:
     return warehouse.table("ingest_log", schema, ["file_id"], grows_along="file_id")
 
 
-def ingest_files(warehouse: Warehouse, deliveries: DataFrame, tag: str) -> None:
-    """Load a batch of files, then log them."""
-    files = RateFiles.from_deliveries(deliveries)
-    loaded = load_files(warehouse, files, tag)
+def _log_entries(files: RateFiles, records: DataFrame, added: Added) -> DataFrame:
     source_file, counted = F.col("source_id").alias("file_id"), F.lit(True)
     entries = [
         files.headers.select("file_id", "is_rate_file"),
-        loaded.records.select(
+        records.select(
             "file_id",
             F.col("malformed").alias("malformed_lines"),
             (~F.col("malformed")).alias("records"),
             F.col("reason").isNull().alias("loadable_records"),
         ),
-        loaded.rates.select(source_file, counted.alias("inserted_rates")),
-        loaded.currencies.select(source_file, counted.alias("inserted_currencies")),
+        added.rates.select(source_file, counted.alias("inserted_rates")),
+        added.currencies.select(source_file, counted.alias("inserted_currencies")),
     ]
-    per_file = (
+    return (
         reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), entries)
         .groupBy("file_id")
         .agg(
@@ -54,7 +58,16 @@ def ingest_files(warehouse: Warehouse, deliveries: DataFrame, tag: str) -> None:
             *(F.count_if(name).alias(name) for name in _LOG_COUNTS),
         )
     )
-    ingest_log(warehouse).insert_absent(per_file, tag)
+
+
+def ingest_files(warehouse: Warehouse, deliveries: DataFrame, tag: str) -> None:
+    """Load a batch of files, then log them."""
+    files = RateFiles.from_deliveries(deliveries)
+    report_skipped_files(warehouse, files, tag)
+    with scratch_table(checked_lines(files)) as records:
+        added = load_records(warehouse, records, RECORD_ORDER, warehouse.file_quarantine, tag)
+        entries = _log_entries(files, records, added)
+        ingest_log(warehouse).insert_absent(entries, tag, keys=deliveries)
 
 
 def stream_file_ingest(
