@@ -62,5 +62,6 @@ def with_ranks(rows: DataFrame, *values: str, by: Sequence[str] = ()) -> DataFra
     """
     ranked = rows
     for value in values:
-        ranked = ranked.join(ranks_of_values(rows, value, f"{value}_rank", by), [*by, value], "left")
+        ranks = ranks_of_values(rows, value, f"{value}_rank", by)
+        ranked = ranked.join(ranks, [*by, value], "left")
     return ranked.select(*rows.columns, *(f"{value}_rank" for value in values))

@@ -11,16 +11,7 @@ from ratetide.functions.numeric import percent_change
 from ratetide.operators.behavior import behavior_metrics, clustered, with_clusters
 from ratetide.operators.series import RATES, Series, returns, with_previous, with_returns
 from ratetide.operators.totals import metric, totals, with_metrics
-from ratetide.schemas import (
-    CLUSTERS,
-    DAY,
-    MEAN_CHANGE,
-    MEAN_LENGTH,
-    RATE,
-    SYMBOL,
-    TREND,
-    VOLATILITY,
-)
+from ratetide.schemas import CLUSTERS, DAY, MEAN_CHANGE, MEAN_LENGTH, RATE, SYMBOL
 from ratetide.sources.inputs import read_rates
 
 
@@ -39,7 +30,8 @@ def monthly_behavior_clusters(
 ) -> DataFrame:
     """The clusters of each calendar month. A return belongs to the month of its own row."""
     month = F.trunc(DAY, "month").alias("month_start")
-    return with_clusters(behavior_metrics(returns(read_rates(spark, data_dir)), SYMBOL, month), rules)
+    metrics = behavior_metrics(returns(read_rates(spark, data_dir)), SYMBOL, month)
+    return with_clusters(metrics, rules)
 
 
 def cluster_transitions(
@@ -47,17 +39,18 @@ def cluster_transitions(
 ) -> DataFrame:
     """How often currencies move from one cluster to another between adjacent months."""
     by_month = Window.partitionBy(SYMBOL).orderBy("month_start")
+    month_before = F.lag("month_start").over(by_month)
     origin, destination = ["from_volatility", "from_trend"], ["to_volatility", "to_trend"]
     moves = monthly_behavior_clusters(spark, data_dir, rules).select(
         F.lag("volatility_cluster").over(by_month).alias("from_volatility"),
         F.lag("trend_cluster").over(by_month).alias("from_trend"),
         F.col("volatility_cluster").alias("to_volatility"),
         F.col("trend_cluster").alias("to_trend"),
-        (F.add_months(F.lag("month_start").over(by_month), 1) == F.col("month_start")).alias("next"),
+        (F.add_months(month_before, 1) == F.col("month_start")).alias("is_adjacent"),
     )
     from_origin = F.sum("transitions").over(Window.partitionBy(*origin))
     return (
-        moves.where("next")
+        moves.where("is_adjacent")
         .groupBy(*origin, *destination)
         .agg(F.count("*").alias("transitions"))
         .withColumn("transition_share", F.col("transitions") / from_origin)
@@ -123,11 +116,11 @@ def rebased_behavior_clusters(
     # One symbol has at most one row per calendar day, so its rates are small enough to broadcast.
     paired = rates.where(F.col(SYMBOL) != base).join(F.broadcast(base_rates), DAY)
     # Multiplying crosswise is exact where dividing is not: a peg to the base gives exactly 0.
-    change = percent_change(F.col(RATE) * F.col("prev_base"), F.col("prev_rate") * F.col("base_rate"))
+    new, old = F.col(RATE) * F.col("prev_base"), F.col("prev_rate") * F.col("base_rate")
     cross_returns = (
         with_previous(paired)
         .withColumn("prev_base", F.lag("base_rate").over(RATES.in_order))
         .where(F.col("prev_rate") != 0)
-        .withColumn("pct_change", change)
+        .withColumn("pct_change", percent_change(new, old))
     )
     return with_clusters(behavior_metrics(cross_returns, SYMBOL), rules)

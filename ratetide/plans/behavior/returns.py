@@ -106,7 +106,9 @@ def clipped_volatility(spark: SparkSession, data_dir: str, factor: float = 5.0)
     ordered = (
         returns(read_rates(spark, data_dir))
         .select(SYMBOL, F.abs("pct_change").alias("size"))
-        .withColumns({"position": F.row_number().over(upwards), "mean": F.avg(size).over(up_to_here)})
+        .withColumns(
+            {"position": F.row_number().over(upwards), "mean": F.avg(size).over(up_to_here)}
+        )
         .withColumn("limit", F.col("mean") * factor)
     )
     is_extreme = clearly_above(size, F.col("limit"))

@@ -29,7 +29,8 @@ _PRIOR_DAYS = 5
 
 
 def rise_models(warehouse: Warehouse) -> ModelStore[LogisticRegressionModel]:
-    return ModelStore(warehouse.spark, f"{warehouse.model_folder}/next_rise", LogisticRegressionModel)
+    folder = f"{warehouse.model_folder}/next_rise"
+    return ModelStore(warehouse.spark, folder, LogisticRegressionModel)
 
 
 def _in_steps(value: Column) -> Column:

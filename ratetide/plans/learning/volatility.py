@@ -33,7 +33,8 @@ _MAX_DEVIATION = 1.0
 
 
 def volatility_models(warehouse: Warehouse) -> ModelStore[LinearRegressionModel]:
-    return ModelStore(warehouse.spark, f"{warehouse.model_folder}/volatility", LinearRegressionModel)
+    folder = f"{warehouse.model_folder}/volatility"
+    return ModelStore(warehouse.spark, folder, LinearRegressionModel)
 
 
 def month_ends(rates: DataFrame) -> DataFrame:

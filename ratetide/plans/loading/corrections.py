@@ -20,7 +20,8 @@ def merge_quotes(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     Only new and changed rates are written. They are returned with the ``old_rate`` they replace.
     """
     set_aside_quotes(warehouse, quotes)
-    winners = materialize(latest_quotes(quotes).join(warehouse.currency.read(), SYMBOL, "left_semi"))
+    currency = warehouse.currency.read()
+    winners = materialize(latest_quotes(quotes).join(currency, SYMBOL, "left_semi"))
     stored = warehouse.rates.near(winners).select(*RATE_KEY, F.col(RATE).alias("old_rate"))
     changes = materialize(
         winners.join(stored, RATE_KEY, "left").where(~F.col(RATE).eqNullSafe(F.col("old_rate")))
@@ -29,7 +30,9 @@ def merge_quotes(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     return changes
 
 
-def upsert_rate_corrections(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def upsert_rate_corrections(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Merge the quotes into the rates so that corrections take effect; return the merged table."""
     warehouse = Warehouse.over(spark, data_dir, root)
     changes = merge_quotes(warehouse, read_quotes(spark, data_dir))

@@ -15,8 +15,8 @@ from ratetide.sources.warehouse import Warehouse
 def load_currency(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Add the feed's new symbols to the dimension, each with its first name; return the table."""
     warehouse, feed = Warehouse.over(spark, data_dir, root), read_feed(spark, data_dir)
-    faulty = feed.withColumn("reason", currency_problem()).where(F.col("reason").isin(*CURRENCY_FAULTS))
-    warehouse.feed_quarantine.insert_absent(unloadable(faulty))
+    problems = unloadable(feed.withColumn("reason", currency_problem()))
+    warehouse.feed_quarantine.insert_absent(problems.where(F.col("reason").isin(*CURRENCY_FAULTS)))
     commit_currencies(warehouse, feed, FEED_ORDER)
     return warehouse.currency.read().withColumnRenamed("source_id", "source_row_id")
 

@@ -44,7 +44,9 @@ def longest_streaks(spark: SparkSession, data_dir: str, top: int = 100) -> DataF
     return (
         top_ranked(streaks, F.desc("streak_length"), top, "length_rank")
         .join(read_currency(spark, data_dir), SYMBOL, "left")
-        .select(SYMBOL, "start_date", "end_date", NAME, "streak_length", "perc_change", "length_rank")
+        .select(
+            SYMBOL, "start_date", "end_date", NAME, "streak_length", "perc_change", "length_rank"
+        )
     )
 
 
@@ -60,6 +62,7 @@ def open_streaks(
         "perc_change": "perc_change",
     }
     is_open, longest_before = F.col("is_open"), F.col("longest_before")
+    is_record = longest_before.isNull() | (F.col("streak_length") > longest_before)
     return (
         streaks.groupBy(SYMBOL)
         .agg(
@@ -67,16 +70,17 @@ def open_streaks(
             F.max(F.when(~is_open, F.col("streak_length"))).alias("longest_before"),
         )
         .where(F.col("streak_length").isNotNull())
-        .withColumn("is_record", longest_before.isNull() | (F.col("streak_length") > longest_before))
+        .withColumn("is_record", is_record)
     )
 
 
 def streak_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each streak length, how often a streak that reached it went on for another day."""
+    is_open = F.col("is_open")
     by_length = (
         find_streaks(read_rates(spark, data_dir))
         .groupBy(F.col("streak_length").alias("length"))
-        .agg(F.count_if(~F.col("is_open")).alias("ended"), F.count_if("is_open").alias("still_open"))
+        .agg(F.count_if(~is_open).alias("ended"), F.count_if(is_open).alias("still_open"))
     )
     # There are at most as many lengths as calendar days, so one task can hold them all.
     downwards = Window.orderBy(F.desc("length"))

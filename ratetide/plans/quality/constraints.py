@@ -45,8 +45,8 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         "date_type": ~is_missing(date_text) & F.col(DAY).isNull(),
     }
     per_symbol = records.groupBy(F.when(is_loadable, symbol).alias(SYMBOL)).agg(
-        *(F.count_if(broken).alias(check) for check, broken in row_checks.items()),
-        *(F.min(F.when(broken, row_id)).alias(f"{check}_first") for check, broken in row_checks.items()),
+        *(F.count_if(bad).alias(check) for check, bad in row_checks.items()),
+        *(F.min(F.when(bad, row_id)).alias(f"{check}_first") for check, bad in row_checks.items()),
         F.count_if(is_loadable).alias("loadable"),
         F.min(F.when(is_loadable, row_id)).alias("loadable_first"),
     )

@@ -31,7 +31,7 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_rates(spark, data_dir).select(*RATE_KEY, F.lit(True).alias("is_stored"))
     is_new = F.col(SYMBOL).isNotNull() & F.col("is_stored").isNull()
     classes = {"unloadable": F.col(SYMBOL).isNull(), "stored": F.col("is_stored"), "new": is_new}
-    # One aggregation gives both the sizes of each delivery's classes and the winner of each new key.
+    # One aggregation gives the sizes of each delivery's classes and the winner of each new key.
     figures = (
         sent.join(stored, RATE_KEY, "left")
         .select(
@@ -87,7 +87,7 @@ def currency_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id"))
     )
     stored = read_currency(spark, data_dir).withColumnRenamed(NAME, "stored_name")
-    disputed = spellings.groupBy(SYMBOL).count().where(F.col("count") > 1).join(stored, SYMBOL, "left")
+    disputed = spellings.groupBy(SYMBOL).count().where("count > 1").join(stored, SYMBOL, "left")
     return spellings.join(disputed, SYMBOL).select(
         *spellings.columns, F.col(NAME).eqNullSafe(F.col("stored_name")).alias("is_stored")
     )
@@ -97,7 +97,7 @@ def precision_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per currency, what storing six decimals loses, above all the tiny rates that become 0."""
     is_rounded, is_zero = F.col("is_rounded"), F.col("rate") == 0
     delivered = F.col(RATE).try_cast("decimal(37,25)")
-    error = F.abs(percent_change(F.col("rate"), delivered)) / 100
+    error = F.when(is_zero, 1.0).otherwise(F.abs(percent_change(F.col("rate"), delivered)) / 100)
     return (
         loadable(checked(read_feed(spark, data_dir)))
         .withColumn("is_rounded", needs_rounding(F.col(RATE)))
@@ -106,7 +106,7 @@ def precision_loss(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("loadable_rows"),
             F.count_if(is_rounded).alias("rounded_rows"),
             F.count_if(is_rounded & is_zero).alias("zeroed_rows"),
-            F.max(F.when(is_rounded, F.when(is_zero, 1.0).otherwise(error))).alias("max_relative_error"),
+            F.max(F.when(is_rounded, error)).alias("max_relative_error"),
         )
         .where(F.col("rounded_rows") > 0)
     )
@@ -131,7 +131,8 @@ def approx_feed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     # One fixed-size sketch per calendar day goes through this window.
-    so_far = Window.orderBy("delivery_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_day = Window.orderBy("delivery_date")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     keys_so_far = F.theta_union_agg("keys", SKETCH_SIZE_LOG2).over(so_far)
     return per_day.select(
         "delivery_date",

@@ -151,9 +151,9 @@ def report_backfill(
 ) -> DataFrame:
     """Export the report of each past day as it should have looked then; return the files' rows."""
     folder = Warehouse.at(spark, root).dated_reports_folder
-    reports = report_from_standings(daily_standings(read_rates(spark, data_dir), first_day, last_day))
+    standings = daily_standings(read_rates(spark, data_dir), first_day, last_day)
     days = each_day(first_day, last_day)
-    export_dated_reports(reports, folder, days)
+    export_dated_reports(report_from_standings(standings), folder, days)
     return read_dated_exports(spark, folder, days)
 
 

@@ -120,5 +120,5 @@ class RawZone:
             # The list is small and the files are not, so its size must not set the parallelism.
             .repartition(self.spark.sparkContext.defaultParallelism, "file_id")
         )
-        schema = "file_name string, file_id bigint, deliveries bigint, stored_name string, content binary"
+        schema = f"{listed.schema.toDDL()}, content binary"
         return listed.mapInArrow(partial(_read_files, self._uri), schema).drop("stored_name")
