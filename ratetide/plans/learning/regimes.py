@@ -1,8 +1,7 @@
 """Calm, turbulent and trending periods in each currency's history.
 
-Histories are cut into spells of a few weeks. A spell is described by its volatility relative to the
-currency's own median, so that quiet and wild currencies share one model, and by how one-sided its
-days are. k-means across all currencies learns where the three regimes lie.
+Returns are measured in the currency's own typical move, so that quiet and wild currencies share one
+hidden Markov model. The model learns what each regime looks like and how long regimes last.
 """
 
 from __future__ import annotations
@@ -11,60 +10,61 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratetide.functions.numeric import BEHAVIOR_PLACES, rounded
-from ratetide.operators.kmeans import fit_centers, nearest_center
+from ratetide.operators.hidden_states import Model, State, fit, with_states
 from ratetide.operators.series import RATES, returns
 from ratetide.schemas import DAY, SYMBOL, TREND, VOLATILITY
 from ratetide.session import materialize
 from ratetide.sources.inputs import read_rates
 
-REGIMES = ("calm", "turbulent", "trending")
-FEATURES = ("unrest", "drift")
+# Regime, direction and first guess of each state. Frozen rates get a calm state of their own, or
+# they would make every rate that moves at all look turbulent.
+_STATES = (
+    ("calm", None, State(lean=0.0, spread=0.3)),
+    ("calm", None, State(lean=0.0, spread=1.6)),
+    ("turbulent", None, State(lean=0.0, spread=3.5)),
+    ("trending", "up", State(lean=0.6, spread=1.6)),
+    ("trending", "down", State(lean=-0.6, spread=1.6)),
+)
+_FIRST_SWITCH_CHANCE = 0.05
+# A return of more typical moves than this is a data error, and counts as this many.
+_MAX_MOVES = 10.0
 
-# A spell starts out as turbulent or trending if the feature is beyond this, and as calm otherwise.
-_FIRST_GUESS = 0.4
-# Added to a volatility in percent so that a frozen rate has a logarithm.
-_FLOOR = 0.01
 
-
-def describe_spells(rates: DataFrame, length: int) -> DataFrame:
-    """Each symbol's returns in even spells of about ``length``, with the two features.
-
-    ``unrest`` is the log of the relative volatility, squeezed into -1 to 1 so that bad rates form
-    no regime of their own. ``drift`` is the lead of rises over falls, or the reverse, from 0 to 1.
-    """
+def in_spells(rates: DataFrame, length: int) -> DataFrame:
+    """One row per symbol, with its returns summed in spells; the calendar bounds their number."""
     whole = RATES.in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    change, total = F.col("pct_change"), F.col("total")
-    spell_count = F.greatest(F.rint(total / length), F.lit(1))
-    level = F.log(F.col("moved") / F.col("return_count") + _FLOOR)
-    return (
+    change, moves = F.col("pct_change"), F.col("moves")
+    # A geometric mean skips flat days and all but ignores bad rates.
+    typical_move = F.exp(F.avg(F.log(F.abs(change))).over(whole))
+    position = F.ceil(F.row_number().over(RATES.in_order) / length)
+    spells = (
         returns(rates)
-        .select(
-            "*",
-            (F.row_number().over(RATES.in_order) - 1).alias("position"),
-            F.count("*").over(whole).alias("total"),
-        )
-        .groupBy(SYMBOL, F.floor(F.col("position") * spell_count / total).alias("spell"))
+        .withColumns({"moves": F.zeroifnull(change / typical_move), "position": position})
+        .withColumn("moves", F.signum(moves) * F.least(F.abs(moves), F.lit(_MAX_MOVES)))
+        .groupBy(SYMBOL, "position")
         .agg(
+            F.count("*").alias("size"),
+            F.sum(moves).alias("total"),
+            F.sum(moves * moves).alias("squares"),
             F.min(DAY).alias("start_date"),
             F.max(DAY).alias("end_date"),
-            F.count("*").alias("return_count"),
             F.count_if(change > 0).alias("ups"),
             F.sum(F.abs(change)).alias("moved"),
-            F.abs(F.avg(F.signum(change))).alias("drift"),
         )
-        .withColumn("unrest", F.tanh(level - F.median(level).over(Window.partitionBy(SYMBOL))))
     )
+    spell = F.struct(*spells.drop(SYMBOL).columns)
+    return spells.groupBy(SYMBOL).agg(F.sort_array(F.collect_list(spell)).alias("spells"))
 
 
 def _periods(spells: DataFrame) -> DataFrame:
-    """Merge a symbol's successive spells of one regime."""
-    in_order = Window.partitionBy(SYMBOL).orderBy("spell")
+    """Merge a symbol's successive spells of one regime and direction."""
+    in_order = Window.partitionBy(SYMBOL).orderBy("position")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return_count = F.sum("return_count")
+    label, return_count = F.struct("regime", "direction"), F.sum("size")
     return (
-        spells.withColumn("switched", F.col("regime") != F.lag("regime").over(in_order))
+        spells.withColumn("switched", label != F.lag(label).over(in_order))
         .withColumn("period", F.count_if("switched").over(so_far) + 1)
-        .groupBy(SYMBOL, "period", "regime")
+        .groupBy(SYMBOL, "period", "regime", "direction")
         .agg(
             F.min("start_date").alias("start_date"),
             F.max("end_date").alias("end_date"),
@@ -76,20 +76,18 @@ def _periods(spells: DataFrame) -> DataFrame:
 
 
 def learn_behavior_regimes(
-    spark: SparkSession, data_dir: str, spell_length: int = 20, iterations: int = 8
+    spark: SparkSession, data_dir: str, spell_length: int = 5, iterations: int = 4
 ) -> DataFrame:
     """Split each currency's history into numbered periods of one learned regime.
 
-    Every return lies in exactly one period. The trend strength tells a trend's direction.
+    Every return lies in exactly one period, and a regime can change after each ``spell_length``
+    returns. Only a trending period has a ``direction``.
     """
-    unrest, drift = (F.col(name) for name in FEATURES)
-    first_guess = (
-        F.when(F.greatest(unrest, drift) <= _FIRST_GUESS, REGIMES.index("calm"))
-        .when(unrest > drift, REGIMES.index("turbulent"))
-        .otherwise(REGIMES.index("trending"))
-    )
-    described = describe_spells(read_rates(spark, data_dir), spell_length)
-    spells = materialize(described.withColumn("first_guess", first_guess))
-    centers = fit_centers(spells, FEATURES, "first_guess", iterations)
-    regime = F.lit(list(REGIMES))[nearest_center(FEATURES, centers)]
-    return _periods(spells.withColumn("regime", regime))
+    regimes, directions, states = zip(*_STATES)
+    series = materialize(in_spells(read_rates(spark, data_dir), spell_length))
+    model = fit(series, Model(states, _FIRST_SWITCH_CHANCE), iterations)
+    labels = {"regime": regimes, "direction": directions}
+    named = {name: F.lit(list(values))[F.col("state")] for name, values in labels.items()}
+    paired = F.arrays_zip(F.col("states").alias("state"), F.col("spells").alias("spell"))
+    spells = with_states(series, model).select(SYMBOL, F.inline(paired))
+    return _periods(spells.select(SYMBOL, "state", "spell.*").withColumns(named))

@@ -1,5 +1,6 @@
 """Learned results against brute force, held-out outcomes, and patterns in made-up series."""
 
+import itertools
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from ratetide import defaults
+from ratetide.operators.hidden_states import likeliest_states
 from ratetide.operators.similarity import similar_pairs
 from ratetide.plans.learning.groups import co_moving_currencies, kmeans_behavior_clusters
 from ratetide.plans.learning.regimes import learn_behavior_regimes
@@ -138,6 +140,29 @@ def test_scoring_needs_a_trained_model(spark, sample_dir):
         predict_next_rise(spark, sample_dir, retrain=False)
 
 
+def test_decoding_finds_the_best_of_all_paths():
+    lengths, cost = np.array([6, 1, 4, 7, 2]), 0.8
+    fits = np.random.default_rng(3).normal(size=(lengths.sum(), 3))
+
+    def best_path(own_fits):
+        paths = np.array(list(itertools.product(range(3), repeat=len(own_fits))))
+        switches = np.count_nonzero(np.diff(paths), axis=1)
+        return paths[np.argmax(own_fits[range(len(own_fits)), paths].sum(axis=1) - cost * switches)]
+
+    expected = np.concatenate([best_path(part) for part in np.split(fits, lengths.cumsum()[:-1])])
+    assert likeliest_states(fits, lengths, cost).tolist() == expected.tolist()
+
+
+def test_noise_and_frozen_rates_are_calm(spark, tmp_path):
+    rng, rows = np.random.default_rng(4), daily("PEG", [7] * 400)
+    for symbol in map(str, range(20)):
+        rows += daily(symbol, 100 * np.exp(np.cumsum(rng.normal(0, 0.005, 400))))
+    periods = learn_behavior_regimes(spark, write_tables(tmp_path, exchange_rates=rows)).collect()
+    assert [period.regime for period in periods if period.currency_symbol == "PEG"] == ["calm"]
+    calm = sum(period.return_count for period in periods if period.regime == "calm")
+    assert calm >= 0.95 * len(rows)
+
+
 def test_regime_periods_cover_every_return_once(spark, any_dir):
     periods = learn_behavior_regimes(spark, any_dir).orderBy("currency_symbol", "period").collect()
     statement = f"""{WITH_STEPS}
