@@ -2,7 +2,7 @@
 
 A quote is measured against the middle one of its symbol's three latest earlier days, stored or
 quoted, so one bad day misleads nothing and a real change of level is accepted after two. The unit
-of measure is the symbol's usual move, learned from its stored history.
+of measure is the symbol's usual move, learned from all of its days.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ from ratetide.schemas import DAY, RATE, RATE_KEY, RATE_SCALE, SYMBOL
 from ratetide.sources.inputs import read_quotes, read_rates
 
 _TICK = 10.0**-RATE_SCALE
-# A short history is read as if it also had this many moves of one percent.
-_PRIOR_MOVES = 3
+# A history is read as if it also had one move of this size, so that a new symbol has a usual move.
 _PRIOR_MOVE = 0.01
+# However wild or unknown a currency is, a misplaced decimal point is over nine of these.
+_MAX_TOLERANCE = 0.25
 # The standard deviation of normal noise divided by the geometric mean of its size.
 _SPREAD_PER_TYPICAL_SIZE = 1.887
 
@@ -50,11 +51,15 @@ def _daily_series(rates: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def _usual_move(move: Column) -> Column:
-    """The spread of a symbol's daily log moves. A geometric mean all but ignores bad rates."""
+    """The spread of a symbol's daily log moves. A geometric mean all but ignores bad rates.
+
+    About one standard error is added, so a symbol with few days gets the benefit of the doubt.
+    """
     whole = RATES.in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     log_spread = F.log(move * _SPREAD_PER_TYPICAL_SIZE)
-    total = F.zeroifnull(F.sum(log_spread).over(whole)) + _PRIOR_MOVES * math.log(_PRIOR_MOVE)
-    return F.exp(total / (F.count(log_spread).over(whole) + _PRIOR_MOVES))
+    total = F.zeroifnull(F.sum(log_spread).over(whole)) + math.log(_PRIOR_MOVE)
+    count = F.count(log_spread).over(whole) + 1
+    return F.exp(total / count + 1 / F.sqrt(count))
 
 
 def _expectations(rates: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -67,7 +72,6 @@ def _expectations(rates: DataFrame, quotes: DataFrame) -> DataFrame:
         for name, column in (("rate", RATE), ("day", DAY))
         for back in (1, 2, 3)
     }
-    is_history = F.col("is_stored") & F.lag("is_stored").over(RATES.in_order)
     daily_move = _distance(F.col(RATE), F.col("rate_1")) / F.sqrt(F.datediff(DAY, "day_1"))
     latest = [
         F.struct(F.col(f"rate_{back}").alias("rate"), F.col(f"day_{back}").alias("day"))
@@ -79,15 +83,15 @@ def _expectations(rates: DataFrame, quotes: DataFrame) -> DataFrame:
     one_tick = _TICK / (F.abs("expected.rate") + _TICK)
     return (
         _daily_series(rates, quotes)
-        .withColumns({**earlier, "is_history": is_history})
-        .withColumn("move", F.when(F.col("is_history"), daily_move))
+        .withColumns(earlier)
+        .withColumn("move", daily_move)
         .withColumn("usual_move", _usual_move(F.col("move")))
         .where(F.col("first_quote").isNotNull())
         .withColumn("expected", middle.otherwise(latest[0]))
         .select(
             *RATE_KEY,
             F.col("expected.rate").alias("expected_rate"),
-            (drift + one_tick).alias("tolerance"),
+            (F.least(drift, F.lit(_MAX_TOLERANCE)) + one_tick).alias("tolerance"),
             F.when(~F.col("is_stored"), F.col("first_quote")).alias("loaded_quote"),
         )
     )

@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratetide.operators.quotes import first_quotes, unusable_quotes
-from ratetide.operators.records import checked, condensed, first_currencies, first_rates, unloadable
+from ratetide.operators.records import (
+    checked,
+    condensed,
+    first_currencies,
+    first_rates,
+    loadable,
+    unloadable,
+)
 from ratetide.schemas import SYMBOL
 from ratetide.sources.rate_files import RECORD_ORDER, RateFiles
 from ratetide.sources.scratch import scratch_table
@@ -47,7 +54,7 @@ def commit_rates(
     return warehouse.rates.insert_absent(
         first_rates(checked_records, order),
         tag,
-        keys=checked_records.withColumnRenamed("currency", SYMBOL),
+        keys=loadable(checked_records),
         check=warehouse.require_known_symbols,
     )
 

@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of shuffled rates is 100,000 rows, and so is worth spreading over idle cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Streams cut lineage in every batch; Spark frees those checkpoints once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows planning down.

@@ -8,6 +8,7 @@ removed, so a running query keeps the rows it started with. A table has one writ
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from itertools import takewhile
 from typing import NamedTuple
@@ -23,7 +24,11 @@ Check = Callable[[DataFrame], None]
 
 _ADOPT, _APPEND, _UPSERT = "adopt", "append", "upsert"
 _COMPACTED_TAG = "compacted"
-_UPSERTS_BEFORE_COMPACTION = 4
+_WRITES_BETWEEN_SIZE_CHECKS = 16
+# What a compaction may cost, in bytes rewritten, for each commit that it makes disappear.
+_REWRITE_BYTES_PER_COMMIT = 64 * 2**20
+
+logger = logging.getLogger(__name__)
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -41,10 +46,11 @@ class Table:
     """Rows of ``schema``, one per ``key``.
 
     ``grows_along`` names a key column that tends to rise from one write to the next. Lookups read
-    only the span of it that they need, so Parquet statistics skip the rest of the history.
+    only the span of it that they need, so Parquet statistics skip the rest of the history. A
+    ``sparse`` table gets only a few rows from each task, which are gathered to avoid tiny files.
 
-    A write with a ``tag`` happens once: repeating it returns the rows written the first time.
-    ``on_change`` is called after every write.
+    A write with a ``tag``, ``<writer>.<batch>``, happens once: a writer that repeats its latest
+    write gets the rows written the first time. ``on_change`` is called after every write.
     """
 
     def __init__(
@@ -55,6 +61,7 @@ class Table:
         key: Sequence[str],
         grows_along: str | None = None,
         partition_by: Sequence[str] = (),
+        sparse: bool = False,
         on_change: Callable[[Table], None] = lambda table: None,
     ):
         self.spark = spark
@@ -64,6 +71,7 @@ class Table:
         self.key = list(key)
         self.grows_along = grows_along
         self.partition_by = list(partition_by)
+        self.sparse = sparse
         self._on_change = on_change
         self._files = Files(spark, path)
 
@@ -145,8 +153,6 @@ class Table:
 
     def upsert(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Replace or add the rows of these keys, and return them. Only they are written."""
-        if self._upserts_have_piled_up():
-            self.compact()
         return self._commit(_APPEND if self.is_new() else _UPSERT, lambda: rows, tag)
 
     def compact(self) -> None:
@@ -176,18 +182,25 @@ class Table:
     def _commit(
         self, kind: str, rows: Callable[[], DataFrame], tag: str, check: Check | None = None
     ) -> DataFrame:
-        commit = next((done for done in self._history() if done.tag == tag), None) if tag else None
+        commit = self._done_before(tag) if tag else None
         if commit is None:
             based_on = self.version()
+            if based_on and based_on % _WRITES_BETWEEN_SIZE_CHECKS == 0 and self._has_piled_up():
+                self.compact()
             with self._files.staging(self.path) as staged:
                 written = f"{staged}/rows"
-                self._write(rows(), written)
+                self._write(rows().hint("rebalance") if self.sparse else rows(), written)
                 if check:
                     check(self.spark.read.schema(self.schema).parquet(written))
                 commit = self._publish(written, kind, tag, based_on)
         self._on_change(self)
         return self._scan([commit]).drop("commit")
 
+    def _done_before(self, tag: str) -> _Commit | None:
+        writer = tag[: tag.rindex(".") + 1]
+        latest = next((done for done in self._history() if done.tag.startswith(writer)), None)
+        return latest if latest and latest.tag == tag else None
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
         rows.selectExpr(*casts).write.partitionBy(*self.partition_by).parquet(folder)
@@ -200,17 +213,18 @@ class Table:
         self._require_version(based_on)
         folder = _commit_folder(self._generations()[-1], based_on + 1, kind, tag)
         self._files.publish(staged, folder)
+        logger.info("committed version %d of %s", based_on + 1, self.path)
         return _Commit(based_on + 1, kind, tag, folder)
 
-    def _upserts_have_piled_up(self) -> bool:
-        """Whether they outweigh the other rows, so that a rewrite costs no more than they did."""
-        commits = self._commits()
-        upserts = [commit for commit in commits if commit.kind == _UPSERT]
-        if len(upserts) < _UPSERTS_BEFORE_COMPACTION:
-            return False
-        paths = {commit: self._data_path(commit) for commit in commits}
-        sizes = {commit: Files(self.spark, path).size(path) for commit, path in paths.items()}
-        return 2 * sum(sizes[commit] for commit in upserts) > sum(sizes.values())
+    def _has_piled_up(self) -> bool:
+        """Whether a rewrite is cheap beside the commits and replaced rows that it would clear."""
+        allowance = cost = 0
+        for commit in self._commits():
+            path = self._data_path(commit)
+            size = Files(self.spark, path).size(path)
+            allowance += _REWRITE_BYTES_PER_COMMIT + (2 * size if commit.kind == _UPSERT else 0)
+            cost += size
+        return cost < allowance
 
     def _generations(self) -> list[str]:
         names = self._files.names(self.path, "generation=") or ["generation=00000000"]

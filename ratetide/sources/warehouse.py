@@ -102,12 +102,13 @@ class Warehouse:
             "row_id bigint, delivery_id bigint, reason string, outcome string, "
             + schemas.RECORD_FIELDS
         )
-        return self.table("feed_quarantine", schema, ["row_id"], grows_along="row_id")
+        return self.table("feed_quarantine", schema, ["row_id"], grows_along="row_id", sparse=True)
 
     @cached_property
     def file_quarantine(self) -> Table:
         schema = "file_id bigint, line_no bigint, reason string, outcome string, line string"
-        return self.table("file_quarantine", schema, ["file_id", "line_no"], grows_along="file_id")
+        key = ["file_id", "line_no"]
+        return self.table("file_quarantine", schema, key, grows_along="file_id", sparse=True)
 
     @cached_property
     def quote_quarantine(self) -> Table:
@@ -118,7 +119,7 @@ class Warehouse:
     def skipped_files(self) -> Table:
         """CSV files that were not read because their header lacks a needed column."""
         schema = "file_id bigint, file_name string, missing_columns string"
-        return self.table("skipped_files", schema, ["file_id"])
+        return self.table("skipped_files", schema, ["file_id"], sparse=True)
 
     @cached_property
     def raw_zone(self) -> RawZone:

@@ -24,7 +24,7 @@ def jump_alerts(warehouse: Warehouse) -> Table:
         f"quote_id bigint, {SYMBOL} string, {RATE} {RATE_TYPE}, prev_rate {RATE_TYPE}, "
         f"pct_change double, {VOLATILITY} double"
     )
-    return warehouse.table("jump_alerts", schema, ["quote_id"])
+    return warehouse.table("jump_alerts", schema, ["quote_id"], sparse=True)
 
 
 def _usual_moves(warehouse: Warehouse) -> DataFrame:

@@ -29,7 +29,7 @@ def daily_bars(warehouse: Warehouse) -> Table:
 
 def late_quotes(warehouse: Warehouse) -> Table:
     """The quotes that were received too long after they were made to enter a bar."""
-    return warehouse.table("late_quotes", INCOMING_RATES, ["quote_id"])
+    return warehouse.table("late_quotes", INCOMING_RATES, ["quote_id"], sparse=True)
 
 
 def update_bars(warehouse: Warehouse, quotes: DataFrame, tag: str) -> None:

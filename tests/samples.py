@@ -45,9 +45,14 @@ def _rates(rng: random.Random) -> list[tuple]:
             level *= rng.choice([1, 1.01, 1.02, 1.03, 1.04, 0.93])
             values.append(rng.choices([round(level, 3), None, 0, -1, 5000], [60, 15, 1, 1, 1])[0])
         rows += daily(symbol, values, start)
-    end_of_june = date(2025, 6, 26)
+    end_of_june, walk = date(2025, 6, 26), [rng.randrange(90, 110) for _ in range(36)]
     return [
         *rows,
+        *daily("PEG", walk, date(2025, 3, 30)),
+        *daily("Pé😀", [-3 * value for value in walk], date(2025, 3, 30)),
+        *daily("Pé\uffee", [walk[1], *[None] * 30, *walk[2:]], date(2025, 3, 1)),
+        *daily("P30", [0, *walk[4:35]], date(2025, 4, 2)),
+        *daily("P29", walk[4:34], date(2025, 4, 3)),
         *EDGE_RATES,
         *daily("ZER", [0] * 7, end_of_june),
         *daily("NEG", [-3, -2, -1, -4, 0, 1, 2, 0], end_of_june),

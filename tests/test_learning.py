@@ -59,18 +59,18 @@ def test_kmeans_leaves_identical_currencies_in_their_cluster(spark, tmp_path):
     assert [row[3:] for row in rows_of(found)] == [(4, 4)] * 3
 
 
-def test_co_moving_pairs_are_those_that_comparing_all_would_find(spark, sample_dir):
+def test_co_moving_pairs_are_those_that_comparing_all_would_find(spark, any_dir):
     statement = f"""{WITH_STEPS}
         SELECT currency_symbol, list(rate_date - DATE '2025-04-01'), list(pct_change) FROM returns
         WHERE rate_date BETWEEN '2025-04-01' AND '2025-06-30' AND pct_change <> 0
         GROUP BY 1 HAVING count(*) >= 30"""
-    moves = run_sql(statement, sample_dir).fetchall()
+    moves = run_sql(statement, any_dir).fetchall()
     profiles = np.zeros((len(moves), 91))
     for profile, (_, days, changes) in zip(profiles, moves):
         profile[days] = changes
     expected = close_pairs([row[0] for row in moves], profiles, 0.95)
     assert expected
-    assert_rows(co_moving_currencies(spark, sample_dir), expected)
+    assert_rows(co_moving_currencies(spark, any_dir), expected)
 
 
 def test_pairs_come_once_each_when_a_third_of_all_vectors_crowd_together(spark):

@@ -58,14 +58,28 @@ def test_a_failed_check_leaves_nothing_behind(table, notes):
 
 
 def test_a_tagged_write_happens_once_even_after_compaction(table, notes):
-    table.append(notes("first", 1), tag="batch-1")
+    table.append(notes("first", 1), tag="stream.1")
     table.append(notes("other", 2))
     table.compact()
-    assert_rows(table.append(notes("again", 1), tag="batch-1"), [(1, "first")])
+    assert_rows(table.append(notes("again", 1), tag="stream.1"), [(1, "first")])
     assert_rows(table.read(), [(1, "first"), (2, "other")])
 
 
-def test_upserts_are_compacted_and_changes_stay_readable(table, notes):
+@pytest.mark.parametrize("bytes_per_commit, generations", [(0, 1), (2**20, 2)])
+def test_appends_are_compacted_only_if_that_is_cheap(
+    table, notes, monkeypatch, bytes_per_commit, generations
+):
+    monkeypatch.setattr(table_module, "_WRITES_BETWEEN_SIZE_CHECKS", 2)
+    monkeypatch.setattr(table_module, "_REWRITE_BYTES_PER_COMMIT", bytes_per_commit)
+    for number in range(3):
+        table.append(notes("added", number))
+    assert len(list(Path(table.path).glob("generation=*"))) == generations
+    assert_rows(table.read(), [(number, "added") for number in range(3)])
+
+
+def test_upserts_are_compacted_and_changes_stay_readable(table, notes, monkeypatch):
+    monkeypatch.setattr(table_module, "_WRITES_BETWEEN_SIZE_CHECKS", 5)
+    monkeypatch.setattr(table_module, "_REWRITE_BYTES_PER_COMMIT", 0)
     table.append(notes("base", 1, 2, 3))
     for number in range(5):
         table.upsert(notes(f"update {number}", 1, 10 + number))
