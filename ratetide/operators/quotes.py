@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratetide.schemas import DAY, RATE, RATE_KEY, SYMBOL
-from ratetide.session import BROADCAST_KEYS, materialize
+from ratetide.session import broadcast_if_few, materialize
 
 LATE_AFTER_HOURS = 48
 
@@ -54,9 +54,7 @@ def with_orphan_flag(quotes: DataFrame, currency: DataFrame) -> DataFrame:
     """
     quoted = quotes.select(SYMBOL).dropna().distinct()
     unknown = materialize(quoted.join(currency, SYMBOL, "left_anti").toDF("unknown"))
-    if unknown.count() <= BROADCAST_KEYS:
-        unknown = F.broadcast(unknown)
-    return quotes.join(unknown, F.col(SYMBOL) == F.col("unknown"), "left").select(
+    return quotes.join(broadcast_if_few(unknown), F.col(SYMBOL) == F.col("unknown"), "left").select(
         *quotes.columns, F.col("unknown").isNotNull().alias("is_orphan")
     )
 

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,8 +25,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Streams cut lineage in every batch; Spark frees those checkpoints once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression slows planning down.
+    # A load or a batch is many short stages, so what Spark spends around each of them adds up:
+    # noting Python call sites, formatting plans, and compiling the same code per class loader.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -72,3 +77,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Mark materialized ``rows`` for a broadcast join if a count shows them to be few enough."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_KEYS else rows

@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratetide.session import materialize
+from ratetide.session import materialize, shuffle_tasks
 from ratetide.sources.files import Files
 from ratetide.sources.table import Table
 
@@ -78,6 +78,11 @@ def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
                 start, contents, size = row, [], 0
 
 
+def _spread(listed: DataFrame) -> DataFrame:
+    """A list is small and its files are not, so its size must not set the number of tasks."""
+    return listed.repartition(shuffle_tasks(listed.sparkSession), "file_id")
+
+
 class RawZone:
     """A folder of delivered files. A later delivery replaces an earlier one of the same name."""
 
@@ -101,10 +106,12 @@ class RawZone:
             .agg(F.max("file_id").alias("file_id"))
             .join(arrivals, "file_id", "left_semi")
         )
-        source = F.col("content").cast("binary") if "content" in deliveries.columns else "uri"
-        to_write = deliveries.join(newest, "file_id", "left_semi").select(
-            "file_id", stored_name(F.col("file_name")).alias("stored_name"), source
-        )
+        kept = deliveries.join(newest, "file_id", "left_semi")
+        target = ["file_id", stored_name(F.col("file_name")).alias("stored_name")]
+        if "content" in deliveries.columns:
+            to_write = kept.select(*target, F.col("content").cast("binary"))
+        else:
+            to_write = _spread(kept.select(*target, "uri"))
         self._files.make_folder(self.folder)
         written = to_write.mapInArrow(partial(_write_files, self._uri), "file_id bigint")
         written.write.format("noop").mode("append").save()
@@ -112,13 +119,11 @@ class RawZone:
 
     def read(self) -> DataFrame:
         """The kept files: ``file_id``, ``file_name``, ``deliveries`` and binary ``content``."""
-        listed = (
+        listed = _spread(
             self.log.read()
             .groupBy("file_name")
             .agg(F.max("file_id").alias("file_id"), F.count("*").alias("deliveries"))
             .withColumn("stored_name", stored_name(F.col("file_name")))
-            # The list is small and the files are not, so its size must not set the parallelism.
-            .repartition(self.spark.sparkContext.defaultParallelism, "file_id")
         )
         schema = f"{listed.schema.toDDL()}, content binary"
         return listed.mapInArrow(partial(_read_files, self._uri), schema).drop("stored_name")

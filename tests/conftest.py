@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
         CHECKPOINT_SETTING: str(tmp_path_factory.getbasetemp() / "shared"),
         "spark.sql.warehouse.dir": str(tmp_path_factory.getbasetemp() / "catalog"),
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }

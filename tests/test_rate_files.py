@@ -71,6 +71,16 @@ def test_a_folder_reads_like_the_same_files_in_a_table(spark, tmp_path):
     assert_rows(found, [(listed[position - 1][0], *rest) for position, *rest in expected])
 
 
+def test_no_line_is_lost_if_the_cluster_changes_its_size_during_a_load(spark, tmp_path):
+    (tmp_path / "long.csv").write_text(LONG_FILE)
+    # Spark sizes the splits of a file by the cores that it has when a scan starts.
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        files = RateFiles.from_folder(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 13_000}):
+        found = rows_of(files.records().select("line_no", "exchange_rate"))
+    assert_rows(found, [(n, str(n)) for n in range(2, 3503)])
+
+
 def test_landing_keeps_the_bytes_of_the_latest_delivery_of_each_name(spark, warehouse):
     zone = warehouse.raw_zone
     zone.land(delivered(spark, ("a.csv", "first"), ("empty.gz", ""), first_id=5))

@@ -7,7 +7,7 @@ from datetime import date
 import pyarrow as pa
 import pytest
 
-from ratetide.operators import quotes as quote_operators
+from ratetide import session
 from ratetide.operators.chunks import in_chunks, with_preceding
 from ratetide.operators.long_streaks import long_series_streaks
 from ratetide.operators.ranking import with_ranks
@@ -190,7 +190,7 @@ def lopsided_dir(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", [ignored_corrections, orphan_rates])
 def test_a_hot_join_key_is_split_without_a_broadcast(spark, lopsided_dir, monkeypatch, job):
-    monkeypatch.setattr(quote_operators, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(session, "BROADCAST_KEYS", 0)
     with settings(spark, AS_IF_LARGE):
         result = job(spark, lopsided_dir)
         assert_matches_sql(result, job, lopsided_dir)
