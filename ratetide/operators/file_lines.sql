@@ -2,7 +2,8 @@
 numbered AS (
     SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
     FROM (
-        SELECT file_id, regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') AS lines
+        SELECT file_id,
+               regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') AS lines
         FROM files
         WHERE file_name LIKE '%.csv'
     )

@@ -5,7 +5,8 @@ quotes AS (
     WHERE currency_symbol IS NOT NULL AND quoted_at IS NOT NULL AND exchange_rate IS NOT NULL
 ),
 absent_days AS (
-    SELECT DISTINCT ON (currency_symbol, rate_date) currency_symbol, rate_date, exchange_rate, quote_id
+    SELECT DISTINCT ON (currency_symbol, rate_date)
+           currency_symbol, rate_date, exchange_rate, quote_id
     FROM quotes ANTI JOIN exchange_rates USING (currency_symbol, rate_date)
     ORDER BY quote_id
 ),

@@ -26,7 +26,11 @@ class Series:
 
     @property
     def in_order(self) -> WindowSpec:
-        """A key's rows by date. All windows built on this share one shuffle and one sort."""
+        """A key's rows by date. All windows built on this share one shuffle and one sort.
+
+        A key has at most 366 rows a year, so it cannot become hot. For series without that bound,
+        see ``operators.chunks``.
+        """
         return Window.partitionBy(self.key).orderBy(self.date)
 
     @property

@@ -1,6 +1,7 @@
 WITH $quotes,
 winners AS (
-    SELECT DISTINCT ON (currency_symbol, rate_date) currency_symbol, rate_date, exchange_rate AS quoted
+    SELECT DISTINCT ON (currency_symbol, rate_date)
+           currency_symbol, rate_date, exchange_rate AS quoted
     FROM quotes SEMI JOIN currency USING (currency_symbol)
     ORDER BY quoted_at DESC, quote_id DESC
 )

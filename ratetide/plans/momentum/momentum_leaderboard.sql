@@ -6,7 +6,8 @@ placed AS (
            (SELECT 1 + count(*) FROM momentum other
             WHERE other.avg_cons_pos_days > own.avg_cons_pos_days) AS avg_cons_pos_days_rank,
            (SELECT 1 + count(*) FROM momentum other
-            WHERE other.avg_cons_perc_change > own.avg_cons_perc_change) AS avg_cons_perc_change_rank
+            WHERE other.avg_cons_perc_change > own.avg_cons_perc_change)
+               AS avg_cons_perc_change_rank
     FROM momentum own
 )
 SELECT * EXCLUDE (place)

@@ -16,6 +16,7 @@ restated AS (
     $streaks
     SELECT currency_symbol, avg_cons_perc_change AS new_change FROM momentum
 )
-SELECT currency_symbol, count(*) AS late_rows, min(rate_date) AS restate_from, old_change, new_change
+SELECT currency_symbol, count(*) AS late_rows, min(rate_date) AS restate_from,
+       old_change, new_change
 FROM late LEFT JOIN as_stored USING (currency_symbol) LEFT JOIN restated USING (currency_symbol)
 GROUP BY ALL

@@ -17,6 +17,7 @@ judged AS (
     -- One blank row, so that every check is listed for an empty feed too.
     UNION ALL BY NAME SELECT NULL AS row_id
 )
-SELECT check_name, count(*) FILTER (broken) AS violations, min(row_id) FILTER (broken) AS first_row_id
+SELECT check_name, count(*) FILTER (broken) AS violations,
+       min(row_id) FILTER (broken) AS first_row_id
 FROM judged UNPIVOT INCLUDE NULLS (broken FOR check_name IN (COLUMNS(* EXCLUDE (row_id))))
 GROUP BY ALL

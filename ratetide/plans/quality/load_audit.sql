@@ -9,7 +9,8 @@ classed AS (
                 ELSE 'inserted' END AS class
     FROM checked LEFT JOIN exchange_rates stored USING (currency_symbol, rate_date)
 )
-SELECT delivery_id, count(*) AS rows_read, count(*) FILTER (class = 'unloadable') AS rows_unloadable,
+SELECT delivery_id, count(*) AS rows_read,
+       count(*) FILTER (class = 'unloadable') AS rows_unloadable,
        count(*) FILTER (class = 'stored') AS rows_already_stored,
        count(*) FILTER (class = 'repeated') AS rows_repeated,
        count(*) FILTER (class = 'inserted') AS rows_inserted

@@ -41,6 +41,12 @@ def daily_metrics(warehouse: Warehouse) -> Table:
     return warehouse.table("daily_metrics", schema, RATE_KEY, partition_by=["rate_year"])
 
 
+def daily_metrics_on(warehouse: Warehouse, day: date) -> DataFrame:
+    """The stored metrics of one date, read from that year's partition alone."""
+    of_year = daily_metrics(warehouse).read().where(F.col("rate_year") == day.year)
+    return of_year.where(F.col(DAY) == day)
+
+
 def _missing_days(stored: DataFrame, rates: DataFrame) -> DataFrame:
     """Running totals of the rates that ``stored`` lacks.
 

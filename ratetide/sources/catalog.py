@@ -45,11 +45,17 @@ _MEAN_CHANGE = f"""
     WHERE exchange_rate > prev_rate AND start_rate <> 0
     GROUP BY currency_symbol"""
 
-# Ranks in bands of the value, as in operators.ranking.
+# Ranks in bands of the value, as in operators.ranking. A view cannot checkpoint, so its three
+# readers of ``changes`` share a shuffle instead. That takes equal plans below the shuffle; the two
+# coalesce calls keep the joins from pushing different null filters there.
 _PRIOR_DAY_VIEW = f"""
-    WITH changes AS ({{mean_change}}),
+    WITH changes AS (
+        SELECT /*+ REPARTITION(currency_symbol, mean_change) */
+               currency_symbol, coalesce(mean_change, 0) AS mean_change
+        FROM ({{mean_change}})),
     tied AS (
-        SELECT floor(signum(mean_change) * log1p(abs(mean_change)) * {BANDS_PER_LOG_UNIT}) AS band,
+        SELECT coalesce(floor(sign(mean_change) * log1p(abs(mean_change)) * {BANDS_PER_LOG_UNIT}),
+                        0) AS band,
                mean_change, count(*) AS symbols
         FROM changes GROUP BY ALL),
     far AS (

@@ -15,6 +15,7 @@ from ratetide.plans.momentum.updates import advance_metrics, refresh_metrics
 from ratetide.plans.reporting.daily import export_daily_report
 from ratetide.plans.reporting.history import (
     daily_metrics,
+    daily_metrics_on,
     daily_metrics_table,
     daily_rank_snapshots,
     extend_daily_metrics,
@@ -150,6 +151,7 @@ def test_a_late_day_enters_the_metrics_table_and_stored_days_stay(spark, warehou
     extend_daily_metrics(warehouse, frame(spark, "exchange_rates", daily("AAA", [1, 2, 1, 3, 6])))
     found = daily_metrics(warehouse).read().select(F.day("rate_date"), "avg_cons_perc_change")
     assert_rows(found, [(1, None), (2, 0.0), (3, 0.0), (4, 50.0), (5, 50.0)])
+    assert_rows(daily_metrics_on(warehouse, january(5)).select("streak_count"), [(2,)])
 
 
 def assert_metrics_are_those_of(rates, warehouse):

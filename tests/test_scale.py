@@ -20,6 +20,7 @@ from ratetide.plans.momentum.streaks import longest_streaks, open_streaks
 from ratetide.plans.quality.constraints import constraint_violations, orphan_rates
 from ratetide.plans.quality.deliveries import approx_feed_cardinality, ignored_corrections
 from ratetide.plans.reporting.history import top_ten_tenure
+from ratetide.sources import catalog
 from ratetide.sources.inputs import read_rates
 from ratetide.sources.warehouse import Warehouse
 from tests.support import (
@@ -134,6 +135,14 @@ def test_the_history_is_read_and_shuffled_once(spark, sample_dir, operator):
     assert (plan.count("FileScan"), plan.count("Exchange ")) == (1, 1)
 
 
+def test_the_prior_day_view_finds_the_streaks_once(spark, edge_dir):
+    catalog.deploy(Warehouse.over(spark, edge_dir), "planned", DAY)
+    ranks = spark.table("planned.yesterday_report_view")
+    assert len(ranks.collect()) == 5
+    final_plan = plan_of(ranks).partition("== Initial Plan ==")[0]
+    assert final_plan.count("Window [lag(") == 1
+
+
 @pytest.mark.parametrize(
     "job",
     [
