@@ -37,7 +37,11 @@ def monthly_behavior_clusters(
 def cluster_transitions(
     spark: SparkSession, data_dir: str, rules: ClusterRules = STANDARD_RULES
 ) -> DataFrame:
-    """How often currencies move from one cluster to another between adjacent months."""
+    """How often currencies move from one cluster to another between adjacent months.
+
+    This tells how long a label can be trusted. The shares of all moves out of a cluster, staying
+    included, add up to 1. A month without returns has no cluster to move from or to.
+    """
     by_month = Window.partitionBy(SYMBOL).orderBy("month_start")
     month_before = F.lag("month_start").over(by_month)
     origin, destination = ["from_volatility", "from_trend"], ["to_volatility", "to_trend"]
@@ -60,7 +64,10 @@ def cluster_transitions(
 def cluster_momentum_profile(
     spark: SparkSession, data_dir: str, rules: ClusterRules = STANDARD_RULES
 ) -> DataFrame:
-    """How many currencies each cluster holds, and what its rising streaks look like."""
+    """How many currencies each cluster holds, and what its rising streaks look like.
+
+    The means are taken over all streaks of a cluster, not over its currencies, and are unrounded.
+    """
     sums = ("streak_count", "streak_rises", "streak_gain")
     per_symbol = totals(read_rates(spark, data_dir)).where(F.col("return_count") > 0)
     return (
@@ -80,7 +87,11 @@ def cluster_momentum_profile(
 def counter_trend_rebounds(
     spark: SparkSession, data_dir: str, rules: ClusterRules = STANDARD_RULES
 ) -> DataFrame:
-    """For volatile currencies that trend up: what follows a day against the trend."""
+    """For volatile currencies that trend up: what follows a day against the trend.
+
+    A dip is a falling day that is directly followed by another return, and it rebounds if that one
+    is a rise. A high share of rebounds speaks for buying on dips.
+    """
     change, following = F.col("pct_change"), F.col("next_change")
     is_dip = (change < 0) & following.isNotNull()
     rows = (
@@ -108,7 +119,11 @@ def rebased_behavior_clusters(
     base: str = defaults.ALTERNATIVE_BASE,
     rules: ClusterRules = STANDARD_RULES,
 ) -> DataFrame:
-    """The clusters as seen from another base currency, on the days on which that has a rate."""
+    """The clusters as seen from another base currency, on the days on which that has a rate.
+
+    Each rate is divided by the base's rate of the same day. That removes the moves of the stored
+    base, and a currency that is pegged to the new one shows no volatility at all.
+    """
     rates = read_rates(spark, data_dir)
     base_rates = rates.where((F.col(SYMBOL) == base) & (F.col(RATE) != 0)).select(
         DAY, F.col(RATE).alias("base_rate")

@@ -17,13 +17,19 @@ QUANTILE_ACCURACY = 10_000
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The percent change of every rate against the previous one, and the days between them."""
+    """The percent change of every rate against the previous one, and the days between them.
+
+    A currency's first rate has no return, and neither has a rate that follows a 0.
+    """
     gap_days = F.datediff(DAY, "prev_date").cast("bigint").alias("gap_days")
     return returns(read_rates(spark, data_dir)).select(SYMBOL, DAY, "pct_change", gap_days)
 
 
 def rolling_behavior(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    """Volatility and trend strength over the trailing calendar days, on every day with a return."""
+    """Volatility and trend strength over the trailing calendar days, on every day with a return.
+
+    The period is ``days`` dates long, the day itself included, however few of them have a rate.
+    """
     by_day = Window.partitionBy(SYMBOL).orderBy(F.unix_date(DAY))
     period = by_day.rangeBetween(1 - days, Window.currentRow)
     change = F.col("pct_change")
@@ -48,7 +54,10 @@ def rolling_behavior(spark: SparkSession, data_dir: str, days: int = 30) -> Data
 
 
 def daily_top_movers(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    """The biggest gainers and the biggest losers of every day, ties included."""
+    """The biggest gainers and the biggest losers of every day, ties included.
+
+    Moves are compared after rounding to five places; one that rounds to 0 is on neither side.
+    """
     change = F.col("pct_change")
     moves = (
         returns(read_rates(spark, data_dir))
@@ -60,7 +69,12 @@ def daily_top_movers(spark: SparkSession, data_dir: str, top: int = 5) -> DataFr
 
 
 def market_breadth(spark: SparkSession, data_dir: str, long_streak_rises: int = 3) -> DataFrame:
-    """Per day: how many currencies rose, fell or stood still, and how many keep on rising."""
+    """Per day: how many currencies rose, fell or stood still, and how many keep on rising.
+
+    ``first_seen`` counts currencies on their first day, and ``in_long_streak`` those that have
+    risen at least ``long_streak_rises`` times in a row. A one-sided day points to a move of the
+    base currency.
+    """
     rate, previous = F.col(RATE), F.col("prev_rate")
     last_rows = RATES.in_order.rowsBetween(1 - long_streak_rises, Window.currentRow)
     return (
@@ -79,7 +93,10 @@ def market_breadth(spark: SparkSession, data_dir: str, long_streak_rises: int =
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and the tails of all daily returns per year, from mergeable sketches."""
+    """The median and the tails of all daily returns per year, from mergeable sketches.
+
+    They show whether the fixed threshold between stable and volatile still suits the market.
+    """
     estimates = F.percentile_approx("pct_change", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         returns(read_rates(spark, data_dir))

@@ -33,7 +33,11 @@ def merge_quotes(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
 def upsert_rate_corrections(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Merge the quotes into the rates so that corrections take effect; return the merged table."""
+    """Merge the quotes into the rates so that corrections take effect; return the merged table.
+
+    The quote made last on a day wins. ``merge_action`` tells whether a rate was ``inserted``,
+    ``updated`` or ``kept``, and ``old_rate`` what was stored before. Unusable quotes are set aside.
+    """
     warehouse = Warehouse.over(spark, data_dir, root)
     changes = merge_quotes(warehouse, read_quotes(spark, data_dir))
     action = F.when(F.col("old_rate").isNull(), "inserted").otherwise("updated")
@@ -52,7 +56,11 @@ def upsert_rate_corrections(
 
 
 def fill_currency_names(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Give each stored currency without a name the first usable one delivered; return the table."""
+    """Give each stored currency without a name the first usable one delivered; return the table.
+
+    A load never revisits a symbol whose first record had no name. ``source_row_id`` is the record
+    that supplied a name. Names that are present never change.
+    """
     currency = Warehouse.over(spark, data_dir, root).currency
     name = F.col(NAME)
     first_names = (

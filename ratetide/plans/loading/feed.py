@@ -13,7 +13,12 @@ from ratetide.sources.warehouse import Warehouse
 
 
 def load_currency(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Add the feed's new symbols to the dimension, each with its first name; return the table."""
+    """Add the feed's new symbols to the dimension, each with its first name; return the table.
+
+    A record needs no readable rate or date to bring its symbol in. One without a symbol is dropped,
+    and one with an overlong symbol or name goes to quarantine. ``source_row_id`` is the record that
+    added a row.
+    """
     warehouse, feed = Warehouse.over(spark, data_dir, root), read_feed(spark, data_dir)
     problems = unloadable(feed.withColumn("reason", currency_problem()))
     warehouse.feed_quarantine.insert_absent(problems.where(F.col("reason").isin(*CURRENCY_FAULTS)))
@@ -24,14 +29,23 @@ def load_currency(spark: SparkSession, data_dir: str, root: str | None = None) -
 def load_exchange_rates(
     spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Add the feed's new symbol-days to the rates, each with its first value; return the table."""
+    """Add the feed's new symbol-days to the rates, each with its first value; return the table.
+
+    New symbols are committed first, so that no rate lacks its currency. Records that cannot be
+    stored go to quarantine, or stop the load if ``strict``. ``source_row_id`` is the record that
+    added a row.
+    """
     warehouse = Warehouse.over(spark, data_dir, root)
     load_feed(warehouse, read_feed(spark, data_dir), strict)
     return warehouse.rates.read().withColumnRenamed("source_id", "source_row_id")
 
 
 def quarantine_feed_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Keep every record that cannot become a rate, with its reason, for repair and resending."""
+    """Keep every record that cannot become a rate, with its reason, for repair and resending.
+
+    A record without a symbol or a rate is ``dropped``; one with a faulty field is ``rejected``. The
+    fields are kept exactly as they were delivered.
+    """
     quarantine = Warehouse.at(spark, root).feed_quarantine
     quarantine.insert_absent(unloadable(checked(read_feed(spark, data_dir))))
     return quarantine.read()

@@ -49,7 +49,10 @@ def momentum_with_base_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def falling_momentum(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    """The mirror leaderboard: the longest falling streaks on one board, the deepest on another."""
+    """The mirror leaderboard: the longest falling streaks on one board, the deepest on another.
+
+    ``board`` is ``length`` or ``change``, and ``board_rank`` the rank there; ties share it.
+    """
     metrics = streak_metrics(find_streaks(read_rates(spark, data_dir), falling=True), SYMBOL)
     days, change = F.col(MEAN_LENGTH), F.col(MEAN_CHANGE)
     scores = F.create_map(F.lit("length"), days, F.lit("change"), -change)

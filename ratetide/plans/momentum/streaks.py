@@ -18,14 +18,20 @@ from ratetide.sources.inputs import read_currency, read_quotes, read_rates
 
 
 def label_streak_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rate with its previous value, whether it rose, and the streak group it belongs to."""
+    """Every rate with its previous value, whether it rose, and the streak group it belongs to.
+
+    Each rate that is no rise opens the next group, so a streak shares the group of its base day.
+    """
     is_increase = F.col("in_streak").cast("int").alias("is_increase")
     labelled = label_streaks(read_rates(spark, data_dir))
     return labelled.select(SYMBOL, DAY, RATE, "prev_rate", is_increase, "streak_group")
 
 
 def positive_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rising streak with its dates, rates, length and gain."""
+    """Every rising streak with its dates, rates, length and gain.
+
+    A streak starts at its first risen rate. It has no ``perc_change`` if that rate is 0.
+    """
     return find_streaks(read_rates(spark, data_dir)).select(
         SYMBOL,
         "start_date",
@@ -53,7 +59,11 @@ def longest_streaks(spark: SparkSession, data_dir: str, top: int = 100) -> DataF
 def open_streaks(
     spark: SparkSession, data_dir: str, report_date: date = defaults.REPORT_DATE
 ) -> DataFrame:
-    """The currencies whose latest rate by the report date rose, and whether that sets a record."""
+    """The currencies whose latest rate by the report date rose, and whether that sets a record.
+
+    The latest rate may be old. ``longest_before`` is the length of the longest earlier streak; a
+    first streak is a record too.
+    """
     streaks = find_streaks(read_rates(spark, data_dir).where(F.col(DAY) <= report_date))
     shown = {
         "start_date": "start_date",
@@ -75,7 +85,10 @@ def open_streaks(
 
 
 def streak_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each streak length, how often a streak that reached it went on for another day."""
+    """For each streak length, how often a streak that reached it went on for another day.
+
+    Streaks that are ``still_open`` at a length have no outcome yet, so the share leaves them out.
+    """
     is_open = F.col("is_open")
     by_length = (
         find_streaks(read_rates(spark, data_dir))
@@ -106,7 +119,11 @@ def streak_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def intraday_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streak metrics from quote to quote. A busy symbol's series is split over many tasks."""
+    """Streak metrics from quote to quote. A busy symbol's series is split over many tasks.
+
+    Quotes are taken in the order in which they were made, and a streak runs on past midnight.
+    Copies count once, incomplete quotes not at all.
+    """
     order = ["quoted_at", "quote_id"]
     quotes = read_quotes(spark, data_dir).where(is_complete()).select(SYMBOL, *order, RATE)
     return (

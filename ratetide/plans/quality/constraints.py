@@ -31,7 +31,11 @@ def _one_row_per_check(figures: DataFrame, checks: Iterable[str], **fields: str)
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Before a load: how many records break each constraint, and the first one that does."""
+    """Before a load: how many records break each constraint, and the first one that does.
+
+    A record can break several. ``primary_key`` counts loadable records that repeat an earlier one's
+    symbol and day, and ``foreign_key`` those whose symbol is not stored yet.
+    """
     records = checked(read_feed(spark, data_dir))
     symbol, rate_text, date_text = F.col("currency"), F.col(RATE), F.col("date_text")
     is_loadable, row_id = F.col("reason").isNull(), F.col("row_id")
@@ -114,7 +118,11 @@ def stored_table_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether an all-or-nothing load would accept each delivery, or at which commit it fails."""
+    """Whether an all-or-nothing load would accept each delivery, or at which commit it fails.
+
+    An overlong symbol or name fails at the currencies, an unreadable rate or date at the rates.
+    Records that merely lack a symbol or a rate, and repeated keys, fail nothing.
+    """
     reason = F.col("reason")
     is_bad, bad_currency = ~reason.isin(*EMPTY_REASONS), reason.isin(*CURRENCY_FAULTS)
     bad_currency_rows, bad_rate_rows = F.count_if(bad_currency), F.count_if(is_bad & ~bad_currency)
@@ -137,7 +145,11 @@ def strict_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_rate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbol-days that were delivered more than once, and how far their values disagree."""
+    """The symbol-days that were delivered more than once, and how far their values disagree.
+
+    Only loadable records count, with their rates rounded. ``first_rate`` is the one a load would
+    take.
+    """
     return (
         loadable(checked(read_feed(spark, data_dir)))
         .groupBy(*RATE_KEY, "rate")
@@ -155,7 +167,10 @@ def duplicate_rate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quoted symbols that are not in the dimension and would break the foreign key."""
+    """The quoted symbols that are not in the dimension and would break the foreign key.
+
+    Copies of a quote count once. A symbol that is ``too_long`` cannot be cured by adding it.
+    """
     return (
         with_orphan_flag(read_quotes(spark, data_dir), read_currency(spark, data_dir))
         .where("is_orphan")

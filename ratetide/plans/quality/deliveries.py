@@ -17,7 +17,11 @@ SKETCH_SIZE_LOG2 = 14
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every record of each delivery: unloadable, stored already, repeated or new."""
+    """Account for every record of each delivery: unloadable, stored already, repeated or new.
+
+    A record counts in the first of these classes that fits, so they add up to ``rows_read``. It is
+    repeated if an earlier record of any delivery has its symbol and day. Nothing is loaded.
+    """
     is_loadable, rows = F.col("reason").isNull(), F.col("rows")
     sent = (
         checked(read_feed(spark, data_dir))
@@ -79,7 +83,10 @@ def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def currency_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The different names delivered for one symbol, and which of them is the stored one."""
+    """The different names delivered for one symbol, and which of them is the stored one.
+
+    Names that differ only in case or blanks conflict too, since a load takes text as it is.
+    """
     spellings = materialize(
         read_feed(spark, data_dir)
         .where(~is_missing(F.col("currency")) & ~is_missing(F.col(NAME)))
@@ -94,7 +101,11 @@ def currency_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def precision_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per currency, what storing six decimals loses, above all the tiny rates that become 0."""
+    """Per currency, what storing six decimals loses, above all the tiny rates that become 0.
+
+    Only currencies with a rounded record are listed. A rate that became 0 has a relative error of
+    1.
+    """
     is_rounded, is_zero = F.col("is_rounded"), F.col("rate") == 0
     delivered = F.col(RATE).try_cast("decimal(37,25)")
     error = F.when(is_zero, 1.0).otherwise(F.abs(percent_change(F.col("rate"), delivered)) / 100)

@@ -17,7 +17,10 @@ from ratetide.sources.inputs import read_currency, read_rates
 def currency_coverage(
     spark: SparkSession, data_dir: str, report_date: date = defaults.REPORT_DATE
 ) -> DataFrame:
-    """How much history each currency has and how stale it is, also if it has no rates at all."""
+    """How much history each currency has and how stale it is, also if it has no rates at all.
+
+    ``latest_rate`` and ``days_stale`` ignore the ``future_rows``, which lie after the report date.
+    """
     past_day = F.when(F.col(DAY) <= report_date, F.col(DAY))
     history = (
         read_rates(spark, data_dir)
@@ -36,7 +39,10 @@ def currency_coverage(
 
 
 def rate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holes of at least one weekday in a series, which streaks and returns silently bridge."""
+    """The holes of at least one weekday in a series, which streaks and returns silently bridge.
+
+    Holidays count as weekdays. ``counts_as_rise`` marks a gap that passes for a single rising day.
+    """
     before, after = F.col("prev_date"), F.col(DAY)
     return (
         with_previous(read_rates(spark, data_dir))
@@ -53,7 +59,10 @@ def rate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frozen_rates(spark: SparkSession, data_dir: str, min_rows: int = 5) -> DataFrame:
-    """Runs of an unchanged rate, from pegs or stuck sources; ``is_open`` if it still lasts."""
+    """Runs of an unchanged rate, from pegs or stuck sources; ``is_open`` if it still lasts.
+
+    Flat days end streaks and lower the trend strength, so such runs distort both analyses.
+    """
     rate = F.col(RATE)
     return (
         read_rates(spark, data_dir)

@@ -90,7 +90,11 @@ def extend_daily_metrics(warehouse: Warehouse, rates: DataFrame) -> DataFrame:
 
 
 def daily_metrics_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Every currency's unrounded metrics as they stood on each of its days, kept in a table."""
+    """Every currency's unrounded metrics as they stood on each of its days, kept in a table.
+
+    A later run with the same ``root`` adds only the days that the table lacks, going on from each
+    currency's last stored totals.
+    """
     warehouse = Warehouse.at(spark, root)
     extend_daily_metrics(warehouse, read_rates(spark, data_dir))
     return daily_metrics(warehouse).read().select(*RATE_KEY, "streak_count", *totals.METRICS)
@@ -118,7 +122,10 @@ def daily_rank_snapshots(
     last_day: date = defaults.REPORT_DATE,
     root: str | None = None,
 ) -> DataFrame:
-    """Store the full ranking of each day in a range, replacing those days and no others."""
+    """Store the full ranking of each day in a range, replacing those days and no others.
+
+    A day's ranking uses all rates up to it, so a currency is ranked on days without a rate too.
+    """
     warehouse = Warehouse.at(spark, root)
     write_rank_snapshots(warehouse, read_rates(spark, data_dir), first_day, last_day)
     return rank_snapshots(warehouse).read(first_day, last_day)
@@ -155,7 +162,10 @@ def report_backfill(
     last_day: date = defaults.REPORT_DATE,
     root: str | None = None,
 ) -> DataFrame:
-    """Export the report of each past day as it should have looked then; return the files' rows."""
+    """Export the report of each past day as it should have looked then; return the files' rows.
+
+    A day's report uses no later rate. Each goes to ``exports/reports_by_date/<date>.csv``.
+    """
     folder = Warehouse.at(spark, root).dated_reports_folder
     standings = daily_standings(read_rates(spark, data_dir), first_day, last_day)
     days = each_day(first_day, last_day)

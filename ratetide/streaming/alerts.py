@@ -73,7 +73,11 @@ def stream_jump_alerts(
     root: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Alert, once, on each quote that moves more than ``factor`` times the usual daily move."""
+    """Alert, once, on each quote that moves more than ``factor`` times the usual daily move.
+
+    A quote is compared with the one that arrived before it for the same symbol and day. A symbol
+    without stored returns has no usual move and never alerts.
+    """
     warehouse = Warehouse.over(spark, data_dir, root)
     arrivals = stream_quotes(spark, data_dir, pace.files_per_batch)
     run_batches(arrivals, warehouse, "jump_alerts", partial(raise_alerts, warehouse, factor), pace)

@@ -65,7 +65,11 @@ def update_bars(warehouse: Warehouse, quotes: DataFrame, tag: str) -> None:
 def stream_daily_bars(
     spark: SparkSession, data_dir: str, root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Reduce the quote stream to one bar per currency and day; late quotes are kept aside."""
+    """Reduce the quote stream to one bar per currency and day; late quotes are kept aside.
+
+    A quote is late if it was received over 48 hours after it was made. That depends on the quote
+    alone, so the bars are the same in whichever order and batches the quotes come.
+    """
     warehouse = Warehouse.at(spark, root)
     arrivals = stream_quotes(spark, data_dir, pace.files_per_batch)
     run_batches(arrivals, warehouse, _NAME, partial(update_bars, warehouse), pace)

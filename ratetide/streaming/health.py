@@ -55,7 +55,11 @@ def update_health(warehouse: Warehouse, quotes: DataFrame, tag: str) -> None:
 def stream_feed_health(
     spark: SparkSession, data_dir: str, root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Watch the quote stream hour by hour for copies, nulls, unknown symbols and delays."""
+    """Watch the quote stream hour by hour for copies, nulls, unknown symbols and delays.
+
+    Hours are those of receipt. A quote is ``late`` if it came over 48 hours after it was made, and
+    ``early`` if it came before. Apart from ``copies``, each count takes a quote once.
+    """
     warehouse = Warehouse.over(spark, data_dir, root)
     arrivals = stream_quotes(spark, data_dir, pace.files_per_batch)
     run_batches(arrivals, warehouse, _NAME, partial(update_health, warehouse), pace)

@@ -73,7 +73,11 @@ def ingest_files(warehouse: Warehouse, deliveries: DataFrame, tag: str) -> None:
 def stream_file_ingest(
     spark: SparkSession, data_dir: str, root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Load rate files as they arrive, each once; return the log of what each file added."""
+    """Load rate files as they arrive, each once; return the log of what each file added.
+
+    A name that is sent again is a new file. Files that are no rate files are logged with counts of
+    0.
+    """
     warehouse = Warehouse.over(spark, data_dir, root)
     arrivals = stream_deliveries(spark, data_dir, pace.files_per_batch)
     run_batches(arrivals, warehouse, "file_ingest", partial(ingest_files, warehouse), pace)
@@ -83,7 +87,10 @@ def stream_file_ingest(
 def stream_load_rates(
     spark: SparkSession, data_dir: str, root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Store each absent day's first quote as it arrives, however late; return the added rates."""
+    """Store each absent day's first quote as it arrives, however late; return the added rates.
+
+    Stored rates never change. Quotes that are incomplete or have an unknown symbol are set aside.
+    """
     warehouse = Warehouse.over(spark, data_dir, root)
     arrivals = stream_quotes(spark, data_dir, pace.files_per_batch)
     run_batches(arrivals, warehouse, "load_rates", partial(load_quotes, warehouse), pace)

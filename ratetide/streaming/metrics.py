@@ -69,7 +69,10 @@ def refresh_report(warehouse: Warehouse) -> None:
 def stream_daily_report(
     spark: SparkSession, data_dir: str, root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Refresh the exported report whenever rates arrive; return the last export."""
+    """Refresh the exported report whenever rates arrive; return the last export.
+
+    The report is dated by the newest stored day. Readers see the old file or the new, never a part.
+    """
     warehouse = Warehouse.over(spark, data_dir, root)
     _follow_quotes(warehouse, data_dir, "daily_report", refresh_report, pace)
     return read_export(spark, warehouse.report_folder).drop("line_no")
