@@ -86,6 +86,13 @@ def _rollback(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratetide", description=__doc__)
     parser.add_argument("--master", help="Spark master URL; by default that of spark-submit")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a Spark setting; it takes precedence over the recommended ones",
+    )
     commands = parser.add_subparsers(metavar="command", required=True)
 
     def add_command(name: str, documented: Job) -> argparse.ArgumentParser:
@@ -118,4 +125,5 @@ def main(command_line: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(command_line)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ratetide").setLevel(logging.INFO)
-    arguments.run(build_session(arguments.master), arguments)
+    settings = dict(setting.split("=", 1) for setting in arguments.conf)
+    arguments.run(build_session(arguments.master, settings), arguments)

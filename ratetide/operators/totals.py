@@ -29,6 +29,7 @@ from ratetide.schemas import (
     TREND,
     VOLATILITY,
 )
+from ratetide.session import broadcast_if_few, materialize
 
 SUMS = {
     "observations": "bigint",
@@ -211,12 +212,16 @@ def refreshed_totals(
     """New totals of the keys in ``added``, rows that ``history`` has and ``saved`` still lacks.
 
     Keys that only gained later days carry on from their totals. A day that fills a gap can split or
-    extend any streak, so just the keys with such a day are recomputed from their history.
+    extend any streak, so just the keys with such a day are recomputed from their history. Without
+    any, the history is not read at all.
     """
     key, columns = series.key, [series.key, series.date, series.value]
-    touched = saved.join(added.groupBy(key).agg(F.min(series.date).alias("first_added")), key)
+    first_added = added.groupBy(key).agg(F.min(series.date).alias("first_added"))
+    touched = materialize(saved.join(first_added, key))
     is_late = F.col("first_added") <= F.col("last_date")
-    late = touched.where(is_late).select(key)
-    replayed = history.select(*columns).join(late, key, "left_semi")
-    continued = added.select(*columns).join(late, key, "left_anti")
-    return totals(replayed.unionByName(continued), touched.where(~is_late), series)
+    rows, late = added.select(*columns), touched.where(is_late).select(key)
+    if not late.isEmpty():
+        late = broadcast_if_few(late)
+        replayed = history.select(*columns).join(late, key, "left_semi")
+        rows = rows.join(late, key, "left_anti").unionByName(replayed)
+    return totals(rows, touched.where(~is_late), series)

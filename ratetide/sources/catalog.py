@@ -13,7 +13,7 @@ from ratetide.functions.numeric import MOMENTUM_PLACES, NOISE
 from ratetide.operators.ranking import BANDS_PER_LOG_UNIT
 from ratetide.operators.report import REPORT_SIZE
 from ratetide.schemas import MAX_NAME_LENGTH, MAX_SYMBOL_LENGTH, RATE_TYPE
-from ratetide.sources.warehouse import Warehouse
+from ratetide.sources.warehouse import CATALOG_MARK, Warehouse
 
 TABLES = {
     "currency": f"""
@@ -97,11 +97,14 @@ def deploy(warehouse: Warehouse, database: str, report_date: date | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION ?", [location])
     warehouse.files.make_folder(home)
     for table in (warehouse.currency, warehouse.rates):
+        name = sql_name(database, table.name)
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {sql_name(database, table.name)} ({TABLES[table.name]}) "
-            "USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION ?",
-            [table.plain_folder()],
+            f"CREATE TABLE IF NOT EXISTS {name} ({TABLES[table.name]}) USING parquet "
+            "OPTIONS (recursiveFileLookup 'true') LOCATION ? COMMENT ?",
+            [table.plain_folder(), warehouse.catalog_comment],
         )
+        if not warehouse.owns(name):
+            raise ValueError(f"{name} exists, but was not deployed from {warehouse.root}")
         warehouse.refresh_catalog(table)
 
     day = f"DATE '{report_date}'" if report_date else "current_date()"
@@ -120,10 +123,14 @@ def rollback(spark: SparkSession, database: str) -> None:
     """Drop the views, then the tables, each only if present. The data files stay."""
     if not spark.catalog.databaseExists(sql_name(database)):
         return
+    tables = [sql_name(database, table) for table in reversed(TABLES)]
+    for table in filter(spark.catalog.tableExists, tables):
+        if not (spark.catalog.getTable(table).description or "").startswith(CATALOG_MARK):
+            raise ValueError(f"{table} was not deployed from a warehouse")
     for view in reversed(VIEWS):
         spark.sql(f"DROP VIEW IF EXISTS {sql_name(database, view)}")
-    for table in reversed(TABLES):
-        spark.sql(f"DROP TABLE IF EXISTS {sql_name(database, table)}")
+    for table in tables:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
 def _describe_relation(relation: DataFrame, name: str, is_view: bool) -> DataFrame:

@@ -17,6 +17,9 @@ from ratetide.sources.files import Files
 from ratetide.sources.raw_zone import RawZone
 from ratetide.sources.table import Table
 
+# How the comment of every deployed SQL table begins.
+CATALOG_MARK = "Kept by ratetide in "
+
 _ORPHANS_SHOWN = 5
 
 logger = logging.getLogger(__name__)
@@ -69,11 +72,21 @@ class Warehouse:
     def table(self, name: str, schema: str, key: Sequence[str], **options) -> Table:
         return Table(self.spark, f"{self.root}/tables/{name}", schema, key, **options)
 
+    @property
+    def catalog_comment(self) -> str:
+        return CATALOG_MARK + self.files.qualified(self.root)
+
+    def owns(self, sql_table: str) -> bool:
+        """Whether a SQL table exists and was deployed from this warehouse."""
+        if not self.spark.catalog.tableExists(sql_table):
+            return False
+        return self.spark.catalog.getTable(sql_table).description == self.catalog_comment
+
     def refresh_catalog(self, table: Table) -> None:
         """Let the SQL tables of the same name, wherever they are deployed, see the current rows."""
         for database in self.files.names(self.database_folder):
             name = f"`{database}`.`{table.name}`"
-            if self.spark.catalog.tableExists(name):
+            if self.owns(name):
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [table.plain_folder()])
 
     @cached_property

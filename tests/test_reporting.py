@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratetide.operators.report import ranks_before
-from ratetide.operators.totals import totals, with_metrics
+from ratetide.operators.totals import refreshed_totals, totals, with_metrics
 from ratetide.plans.loading.corrections import upsert_rate_corrections
 from ratetide.plans.loading.feed import load_exchange_rates
 from ratetide.plans.momentum.updates import advance_metrics, refresh_metrics
@@ -132,6 +132,17 @@ def test_a_rollback_can_be_repeated_and_keeps_the_data(spark, edge_dir, database
     assert_rows(spark.table(f"{database}.exchange_rates"), EDGE_RATES)
 
 
+def test_a_table_of_someone_else_is_neither_taken_over_nor_dropped(spark, warehouse, database):
+    spark.sql(f"CREATE DATABASE {database}")
+    spark.range(3).write.saveAsTable(f"{database}.currency")
+    with pytest.raises(ValueError, match="not deployed from"):
+        catalog.deploy(warehouse, database)
+    with pytest.raises(ValueError, match="not deployed from"):
+        catalog.rollback(spark, database)
+    warehouse.refresh_catalog(warehouse.currency)
+    assert spark.table(f"{database}.currency").count() == 3
+
+
 def test_a_database_name_is_checked_before_it_enters_a_statement(warehouse):
     with pytest.raises(ValueError, match="no database name"):
         catalog.deploy(warehouse, "a`.`b")
@@ -166,6 +177,13 @@ def test_repeating_an_update_changes_no_metric(spark, warehouse):
     assert_metrics_are_those_of(rates, warehouse)
 
 
+def test_later_days_are_added_without_reading_the_history(spark):
+    rates, is_later = frame(spark, "exchange_rates", EDGE_RATES), F.col("rate_date") > january(2)
+    unreadable = rates.withColumn("exchange_rate", F.raise_error("the history was read"))
+    found = refreshed_totals(totals(rates.where(~is_later)), rates.where(is_later), unreadable)
+    assert_rows(found, rows_of(totals(rates).where("currency_symbol <> 'CCC'")))
+
+
 def test_a_refresh_rewrites_only_symbols_with_new_late_or_corrected_rates(spark, edge_dir):
     warehouse = Warehouse.over(spark, edge_dir)
     refresh_metrics(warehouse)
