@@ -86,6 +86,29 @@ def frozen_rates(spark: SparkSession, data_dir: str, min_rows: int = 5) -> DataF
     )
 
 
+def rate_spikes(spark: SparkSession, data_dir: str, factor: int = 3) -> DataFrame:
+    """Stored rates that are off for a single day, such as by a wrong sign or decimal point.
+
+    A spike lies more than ``factor`` times above or below both of its neighbors, which are
+    positive. It distorts two returns for good, unless a correction replaces it.
+    """
+    rate = F.col(RATE)
+    low, high = F.least("prev_rate", "next_rate"), F.greatest("prev_rate", "next_rate")
+    kind = (
+        F.when(rate < 0, "negative")
+        .when(rate == 0, "zero")
+        .when(rate * factor < low, "too_low")
+        .when(rate > high * factor, "too_high")
+    )
+    return (
+        with_previous(read_rates(spark, data_dir))
+        .withColumn("next_rate", F.lead(rate).over(RATES.in_order))
+        .where((F.col("prev_rate") > 0) & (F.col("next_rate") > 0))
+        .select(SYMBOL, DAY, RATE, "prev_rate", "next_rate", kind.alias("kind"))
+        .where(F.col("kind").isNotNull())
+    )
+
+
 def zero_divisor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows at which a strict run would divide by 0: after a 0, or opening a streak at 0."""
     rate, previous = F.col(RATE), F.col("prev_rate")
