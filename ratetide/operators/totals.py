@@ -102,49 +102,46 @@ def _after_saved(rates: DataFrame, saved: DataFrame | None, series: Series) -> D
     )
 
 
-def contributions(
-    rates: DataFrame, saved: DataFrame | None = None, series: Series = RATES
-) -> DataFrame:
-    """Per row: what it adds to each of the sums, and the streak that is running at it.
-
-    With ``saved`` totals, each key starts with a row marked ``is_saved`` that contributes those
-    totals. Rates that are not later than that row are taken as counted already.
-    """
-    value, previous = F.col(series.value), F.col("prev_rate")
-    rose, opens, position = F.col("rose"), F.col("opens"), F.col("position")
-    rises = F.coalesce(value > previous, F.lit(False))
+def _compared(rows: DataFrame, series: Series) -> DataFrame:
+    """Add each row's ``position`` and return, and whether it ``rose`` and ``opens`` a streak."""
+    in_order, value, previous = series.in_order, F.col(series.value), F.col("prev_rate")
+    rose = F.coalesce(value > previous, F.lit(False))
     rose_before = F.coalesce(
         previous > F.col("second_prev_rate"), F.col("prev_open_rises") > 0, F.lit(False)
     )
-    compared = (
-        _after_saved(rates, saved, series)
-        .select(
-            "*",
-            F.row_number().over(series.in_order).alias("position"),
-            F.lag(series.value).over(series.in_order).alias("prev_rate"),
-            F.lag(series.value, 2).over(series.in_order).alias("second_prev_rate"),
-            F.lag("saved_open_rises").over(series.in_order).alias("prev_open_rises"),
-            F.lead(series.date).over(series.in_order).isNull().alias("is_last"),
-        )
-        .select(
-            "*",
-            rises.alias("rose"),
-            (rises & ~rose_before).alias("opens"),
-            percent_change(value, previous).alias("pct_change"),
-        )
+    return rows.select(
+        "*",
+        F.row_number().over(in_order).alias("position"),
+        F.lag(value).over(in_order).alias("prev_rate"),
+        F.lag(value, 2).over(in_order).alias("second_prev_rate"),
+        F.lag("saved_open_rises").over(in_order).alias("prev_open_rises"),
+        F.lead(series.date).over(in_order).isNull().alias("is_last"),
+    ).select(
+        "*",
+        rose.alias("rose"),
+        (rose & ~rose_before).alias("opens"),
+        percent_change(value, previous).alias("pct_change"),
     )
 
-    base_position = F.when(~rose, position - F.coalesce("saved_open_rises", F.lit(0)))
-    start_rate = F.when(opens, value).otherwise(F.col("saved_open_start_rate"))
-    tracked = compared.select(
+
+def _with_open_streak(compared: DataFrame, series: Series) -> DataFrame:
+    """Add the rises since the last row that was none, and the first rate of the latest streak."""
+    so_far, position = series.so_far, F.col("position")
+    base_position = F.when(~F.col("rose"), position - F.zeroifnull("saved_open_rises"))
+    start_rate = F.coalesce(F.when(F.col("opens"), F.col(series.value)), "saved_open_start_rate")
+    return compared.select(
         "*",
-        (position - F.last(base_position, True).over(series.so_far)).alias("open_rises"),
-        F.last(start_rate, True).over(series.so_far).alias("open_start_rate"),
+        (position - F.last(base_position, ignorenulls=True).over(so_far)).alias("open_rises"),
+        F.last(start_rate, ignorenulls=True).over(so_far).alias("open_start_rate"),
     )
 
-    change, start = F.col("pct_change"), F.col("open_start_rate")
-    step = percent_of(F.when(~opens, value - previous), start, series.strict)
-    own_share = {
+
+def _own_shares(series: Series) -> dict[str, Column]:
+    """What a row adds to each of the sums; null or false for nothing."""
+    rose, opens, start = F.col("rose"), F.col("opens"), F.col("open_start_rate")
+    previous, change = F.col("prev_rate"), F.col("pct_change")
+    step = percent_of(F.when(~opens, F.col(series.value) - previous), start, series.strict)
+    return {
         "observations": F.lit(1),
         "streak_count": opens & (start != 0),
         "streak_rises": rose & (start != 0),
@@ -153,18 +150,23 @@ def contributions(
         "up_count": change > 0,
         "abs_return_sum": F.abs(change),
     }
-    return tracked.select(
-        series.key,
-        series.date,
-        series.value,
-        "is_saved",
-        "is_last",
-        *OPEN_STREAK,
-        *(
-            F.coalesce(f"saved_{name}", own_share[name].cast(kind), F.lit(0)).alias(name)
-            for name, kind in SUMS.items()
-        ),
+
+
+def contributions(
+    rates: DataFrame, saved: DataFrame | None = None, series: Series = RATES
+) -> DataFrame:
+    """Per row: what it adds to each of the sums, and the streak that is running at it.
+
+    With ``saved`` totals, each key starts with a row marked ``is_saved`` that contributes those
+    totals. Rates that are not later than that row are taken as counted already.
+    """
+    rows = _with_open_streak(_compared(_after_saved(rates, saved, series), series), series)
+    shares = (
+        F.coalesce(f"saved_{name}", share.cast(SUMS[name]), F.lit(0)).alias(name)
+        for name, share in _own_shares(series).items()
     )
+    own_columns = (series.key, series.date, series.value)
+    return rows.select(*own_columns, "is_saved", "is_last", *OPEN_STREAK, *shares)
 
 
 def mean_change_where(included: Column) -> Column:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratetide.functions.numeric import BEHAVIOR_PLACES, clearly_above, rounded
+from ratetide.functions.numeric import BEHAVIOR_PLACES, rounded
+from ratetide.operators.clipping import clipped_means
 from ratetide.operators.ranking import top_ranked
 from ratetide.operators.series import RATES, returns, with_returns
 from ratetide.schemas import DAY, RATE, SYMBOL
@@ -113,42 +114,15 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def clipped_volatility(spark: SparkSession, data_dir: str, factor: float = 5.0) -> DataFrame:
     """Volatility after dropping, again and again, the returns above ``factor`` times the mean.
 
-    No job is repeated for this. What remains is always the smallest returns, and a return goes
-    exactly if it and every larger one exceed the limit set by the returns up to themselves. One
-    sort with running sums finds those, and a fold over these few counts the rounds it would take.
+    One bad rate can multiply the plain volatility, which is shown beside it. ``rounds`` is how many
+    passes dropped something.
     """
-    upwards = Window.partitionBy(SYMBOL).orderBy("size")
-    up_to_here = upwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    size, position = F.col("size"), F.col("position")
-    ordered = (
-        returns(read_rates(spark, data_dir))
-        .select(SYMBOL, F.abs("pct_change").alias("size"))
-        .withColumns(
-            {"position": F.row_number().over(upwards), "mean": F.avg(size).over(up_to_here)}
-        )
-        .withColumn("limit", F.col("mean") * factor)
-    )
-    is_extreme = clearly_above(size, F.col("limit"))
-    per_symbol = ordered.groupBy(SYMBOL).agg(
-        F.count("*").alias("return_count"),
-        F.max_by("mean", position).alias("raw_volatility"),
-        F.max(F.when(~is_extreme, position)).alias("kept"),
-        F.max_by("mean", F.when(~is_extreme, position)).alias("clipped_volatility"),
-        F.collect_list(F.when(is_extreme, F.struct(position, size, "limit"))).alias("extremes"),
-    )
-
-    def next_drop(current: Column, dropped: Column) -> Column:
-        return F.when(clearly_above(dropped["size"], current["limit"]), current).otherwise(
-            F.struct((current["rounds"] + 1).alias("rounds"), dropped["limit"].alias("limit"))
-        )
-
-    dropped = F.filter("extremes", lambda extreme: extreme["position"] > F.col("kept"))
-    start = F.struct(F.lit(0).alias("rounds"), F.lit(float("inf")).alias("limit"))
-    return per_symbol.select(
+    sizes = returns(read_rates(spark, data_dir)).select(SYMBOL, F.abs("pct_change").alias("size"))
+    return clipped_means(sizes, SYMBOL, factor).select(
         SYMBOL,
-        "return_count",
-        "raw_volatility",
-        F.aggregate(F.sort_array(dropped, asc=False), start, next_drop)["rounds"].alias("rounds"),
-        (F.col("return_count") - F.col("kept")).alias("dropped_returns"),
-        "clipped_volatility",
+        F.col("count").alias("return_count"),
+        F.col("raw_mean").alias("raw_volatility"),
+        F.col("passes").alias("rounds"),
+        F.col("dropped").alias("dropped_returns"),
+        F.col("clipped_mean").alias("clipped_volatility"),
     )

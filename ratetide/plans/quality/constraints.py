@@ -30,16 +30,10 @@ def _one_row_per_check(figures: DataFrame, checks: Iterable[str], **fields: str)
     return figures.select(F.inline(F.array(*map(row, checks))))
 
 
-def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Before a load: how many records break each constraint, and the first one that does.
-
-    A record can break several. ``primary_key`` counts loadable records that repeat an earlier one's
-    symbol and day, and ``foreign_key`` those whose symbol is not stored yet.
-    """
-    records = checked(read_feed(spark, data_dir))
+def _field_checks() -> dict[str, Column]:
+    """Whether a checked record breaks each of the constraints that need no other row."""
     symbol, rate_text, date_text = F.col("currency"), F.col(RATE), F.col("date_text")
-    is_loadable, row_id = F.col("reason").isNull(), F.col("row_id")
-    row_checks = {
+    return {
         "symbol_not_null": is_missing(symbol),
         "symbol_length": longer_than(symbol, MAX_SYMBOL_LENGTH),
         "name_length": longer_than(F.col(NAME), MAX_NAME_LENGTH),
@@ -48,38 +42,52 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         "date_not_null": is_missing(date_text),
         "date_type": ~is_missing(date_text) & F.col(DAY).isNull(),
     }
-    per_symbol = records.groupBy(F.when(is_loadable, symbol).alias(SYMBOL)).agg(
-        *(F.count_if(bad).alias(check) for check, bad in row_checks.items()),
-        *(F.min(F.when(bad, row_id)).alias(f"{check}_first") for check, bad in row_checks.items()),
-        F.count_if(is_loadable).alias("loadable"),
-        F.min(F.when(is_loadable, row_id)).alias("loadable_first"),
-    )
-    is_orphan = ~F.col("is_known")
-    # Every loadable record repeats a key, except the first of each key, which is taken off below.
-    counted = _with_known_flag(per_symbol, read_currency(spark, data_dir)).withColumns(
-        {
-            "primary_key": F.col("loadable"),
-            "foreign_key": F.when(is_orphan, F.col("loadable")),
-            "foreign_key_first": F.when(is_orphan, F.col("loadable_first")),
-        }
+
+
+def _figures_per_symbol(records: DataFrame, conditions: dict[str, Column]) -> DataFrame:
+    """How many records meet each condition, and which is first. Unloadable ones have no symbol."""
+    row_id, symbol = F.col("row_id"), F.when(F.col("reason").isNull(), F.col("currency"))
+    return records.groupBy(symbol.alias(SYMBOL)).agg(
+        *(F.count_if(met).alias(name) for name, met in conditions.items()),
+        *(F.min(F.when(met, row_id)).alias(f"{name}_first") for name, met in conditions.items()),
     )
+
+
+def _key_figures(records: DataFrame) -> DataFrame:
+    """The number of different ``keys`` among the loadable records, and the ``first_repeat``."""
     # Spark applies this limit before the shuffle too, so a hot key sends two rows per task.
     place = F.row_number().over(Window.partitionBy(*RATE_KEY).orderBy("row_id"))
-    first_two = (
-        loadable(records)
-        .withColumn("place", place)
-        .where(F.col("place") <= 2)
-        .select(
-            F.when(F.col("place") == 1, F.lit(-1).cast("bigint")).alias("primary_key"),
-            F.when(F.col("place") == 2, row_id).alias("primary_key_first"),
-        )
+    first_two = loadable(records).withColumn("place", place).where(F.col("place") <= 2)
+    return first_two.agg(
+        F.count_if(F.col("place") == 1).alias("keys"),
+        F.min(F.when(F.col("place") == 2, F.col("row_id"))).alias("first_repeat"),
     )
-    checks = [*row_checks, "primary_key", "foreign_key"]
-    figures = counted.unionByName(first_two, allowMissingColumns=True).agg(
-        *(F.coalesce(F.sum(check), F.lit(0)).alias(check) for check in checks),
-        *(F.min(f"{check}_first").alias(f"{check}_first") for check in checks),
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a load: how many records break each constraint, and the first one that does.
+
+    A record can break several. ``primary_key`` counts loadable records that repeat an earlier one's
+    symbol and day, and ``foreign_key`` those whose symbol is not stored yet.
+    """
+    records, field_checks = checked(read_feed(spark, data_dir)), _field_checks()
+    conditions = {**field_checks, "loadable": F.col("reason").isNull()}
+    is_orphan = ~F.col("is_known")
+    figures = (
+        _with_known_flag(_figures_per_symbol(records, conditions), read_currency(spark, data_dir))
+        .unionByName(_key_figures(records), allowMissingColumns=True)
+        .agg(
+            *(F.sum(check).alias(check) for check in field_checks),
+            *(F.min(f"{check}_first").alias(f"{check}_first") for check in field_checks),
+            (F.sum("loadable") - F.sum("keys")).alias("primary_key"),
+            F.min("first_repeat").alias("primary_key_first"),
+            F.sum(F.when(is_orphan, F.col("loadable"))).alias("foreign_key"),
+            F.min(F.when(is_orphan, F.col("loadable_first"))).alias("foreign_key_first"),
+        )
     )
-    return _one_row_per_check(figures, checks, violations="{}", first_row_id="{}_first")
+    checks = [*field_checks, "primary_key", "foreign_key"]
+    per_check = _one_row_per_check(figures, checks, violations="{}", first_row_id="{}_first")
+    return per_check.fillna({"violations": 0})
 
 
 def table_violations(currency: DataFrame, rates: DataFrame) -> DataFrame:

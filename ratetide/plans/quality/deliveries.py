@@ -16,15 +16,14 @@ from ratetide.sources.inputs import read_currency, read_feed, read_rates
 SKETCH_SIZE_LOG2 = 14
 
 
-def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every record of each delivery: unloadable, stored already, repeated or new.
+def _classified(feed: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per delivery and key, its number of records as ``unloadable``, ``stored`` or ``new``.
 
-    A record counts in the first of these classes that fits, so they add up to ``rows_read``. It is
-    repeated if an earlier record of any delivery has its symbol and day. Nothing is loaded.
+    Only a key that is not stored keeps its symbol, its day and its ``first_row_id``.
     """
-    is_loadable, rows = F.col("reason").isNull(), F.col("rows")
+    is_loadable = F.col("reason").isNull()
     sent = (
-        checked(read_feed(spark, data_dir))
+        checked(feed)
         .groupBy(
             "delivery_id",
             F.when(is_loadable, F.col("currency")).alias(SYMBOL),
@@ -32,17 +31,26 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .agg(F.count("*").alias("rows"), F.min("row_id").alias("first_row_id"))
     )
-    stored = read_rates(spark, data_dir).select(*RATE_KEY, F.lit(True).alias("is_stored"))
+    stored = rates.select(*RATE_KEY, F.lit(True).alias("is_stored"))
     is_new = F.col(SYMBOL).isNotNull() & F.col("is_stored").isNull()
     classes = {"unloadable": F.col(SYMBOL).isNull(), "stored": F.col("is_stored"), "new": is_new}
+    return sent.join(stored, RATE_KEY, "left").select(
+        "delivery_id",
+        *(F.when(is_new, F.col(name)).alias(name) for name in (*RATE_KEY, "first_row_id")),
+        *(F.when(fits, F.col("rows")).otherwise(0).alias(name) for name, fits in classes.items()),
+    )
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every record of each delivery: unloadable, stored already, repeated or new.
+
+    A record counts in the first of these classes that fits, so they add up to ``rows_read``. It is
+    repeated if an earlier record of any delivery has its symbol and day. Nothing is loaded.
+    """
+    classes = ("unloadable", "stored", "new")
     # One aggregation gives the sizes of each delivery's classes and the winner of each new key.
     figures = (
-        sent.join(stored, RATE_KEY, "left")
-        .select(
-            "delivery_id",
-            *(F.when(is_new, F.col(name)).alias(name) for name in (*RATE_KEY, "first_row_id")),
-            *(F.when(belongs, rows).otherwise(0).alias(name) for name, belongs in classes.items()),
-        )
+        _classified(read_feed(spark, data_dir), read_rates(spark, data_dir))
         .groupingSets([["delivery_id"], RATE_KEY], "delivery_id", *RATE_KEY)
         .agg(
             F.min_by("delivery_id", "first_row_id").alias("winner"),
