@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratetide import schemas
+from ratetide.sources.files import Files
 from ratetide.sources.table import Table
 from ratetide.sources.warehouse import Warehouse
 
@@ -59,6 +60,8 @@ def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None
 ) -> DataFrame:
+    if not Files(spark, data_dir).exists(path := f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(path)
     reader = spark.readStream.schema(_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

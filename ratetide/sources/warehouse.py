@@ -60,6 +60,8 @@ class Warehouse:
         Plain Parquet tables are read in place; those of another warehouse are copied.
         """
         warehouse, origin = cls.at(spark, root), cls(spark, data_dir)
+        if origin.root != warehouse.root and not origin.files.exists(data_dir):
+            raise FileNotFoundError(data_dir)
         for table, source in (warehouse.currency, origin.currency), (warehouse.rates, origin.rates):
             if not table.is_new():
                 continue

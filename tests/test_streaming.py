@@ -2,6 +2,7 @@
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from ratetide.sources.files import Files
 from ratetide.streaming.alerts import stream_jump_alerts
-from ratetide.streaming.bars import late_quotes, stream_daily_bars
+from ratetide.streaming.bars import daily_bars, late_quotes, stream_daily_bars
 from ratetide.streaming.batches import Pace
 from ratetide.streaming.health import stream_feed_health
 from ratetide.streaming.loads import stream_file_ingest, stream_load_rates
@@ -47,9 +48,10 @@ class Arrivals:
                 rows = self.tables[name]
                 start, end = (len(rows) * edge // 3 for edge in (part, part + 1))
                 copies = rows[:start:7] if name == "incoming_rates" else []
-                path = self.folder / f"{name}.parquet" / f"part-{part}.parquet"
-                pq.write_table(arrow_table(name, rows[start:end] + copies), path)
-                os.utime(path, (self.clock, self.clock))
+                upload = self.folder / f"{name}.parquet" / "_upload"
+                pq.write_table(arrow_table(name, rows[start:end] + copies), upload)
+                os.utime(upload, (self.clock, self.clock))
+                upload.rename(upload.with_name(f"part-{part}.parquet"))
 
 
 @pytest.fixture
@@ -131,3 +133,27 @@ def test_quotes_too_late_for_a_bar_are_kept_once(spark, arrivals, warehouse):
 def test_metrics_start_from_the_stored_history_before_any_quote(spark, arrivals):
     found = stream_momentum(spark, arrivals.data_dir)
     assert found.where("currency_symbol = 'GGG'").first().avg_cons_perc_change == 0.9901
+
+
+def test_a_running_stream_picks_up_later_arrivals(spark, arrivals, warehouse):
+    pace, deadline = Pace(every="200 milliseconds"), time.monotonic() + 300
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_daily_bars, spark, arrivals.data_dir, warehouse.root, pace)
+        try:
+            for part in (0, 1):
+                arrivals.deliver(part)
+                while daily_bars(warehouse).version() <= part:
+                    assert not running.done(), running.exception()
+                    assert time.monotonic() < deadline
+                    time.sleep(0.2)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_matches_sql(running.result(), stream_daily_bars, arrivals.data_dir)
+
+
+@pytest.mark.parametrize("job", [stream_load_rates, stream_daily_bars])
+def test_a_mistyped_data_directory_is_not_taken_for_an_empty_one(spark, tmp_path, job):
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        job(spark, str(tmp_path / "mistyped"))
