@@ -80,5 +80,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Mark materialized ``rows`` for a broadcast join if a count shows them to be few enough."""
+    """Mark ``rows``, which should be cheap to read, for a broadcast if they are few enough."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_KEYS else rows

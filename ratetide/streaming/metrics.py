@@ -11,9 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratetide.operators.report import latest_standings, report_from_standings
 from ratetide.plans.loading.steps import load_quotes
 from ratetide.plans.momentum.updates import refresh_metrics
+from ratetide.plans.reporting.daily import incremental_report
 from ratetide.schemas import CLUSTERS, MEAN_CHANGE, MEAN_LENGTH, SYMBOL, TREND, VOLATILITY
 from ratetide.sources.exports import export_report, read_export
 from ratetide.sources.inputs import stream_quotes
@@ -61,9 +61,7 @@ def stream_behavior_clusters(
 
 def refresh_report(warehouse: Warehouse) -> None:
     """Replace the export with the report of the newest stored day, made from the saved metrics."""
-    refresh_metrics(warehouse)
-    report = report_from_standings(latest_standings(warehouse.metrics.read()))
-    export_report(report, warehouse.report_folder)
+    export_report(incremental_report(warehouse), warehouse.report_folder)
 
 
 def stream_daily_report(

@@ -1,5 +1,6 @@
 """Loads, corrections and the daily run. All records, the faulty ones included, are made up."""
 
+import os
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -15,12 +16,14 @@ from ratetide.plans.momentum.rankings import momentum_ranks
 from ratetide.sources.warehouse import ConstraintError, Warehouse
 from tests.support import (
     HEADER,
+    assert_matches_sql,
     assert_rows,
     daily,
     deliveries,
     feed,
     frame,
     quote,
+    read_rows,
     rows_of,
     write_tables,
 )
@@ -157,6 +160,15 @@ def test_the_daily_run_stops_at_a_failed_step(spark, tmp_path, warehouse):
     assert not Path(warehouse.report_folder).exists()
 
 
+def test_incremental_runs_report_like_a_full_one(spark, any_dir, tmp_path, warehouse):
+    tables = {name: read_rows(any_dir, name) for name in ("currency", "exchange_rates")}
+    files = sorted(read_rows(any_dir, "raw_files"))
+    first_day = write_tables(tmp_path / "first", raw_files=files[: len(files) // 2], **tables)
+    daily_run(spark, first_day, date(2025, 7, 15), warehouse.root, incremental=True)
+    found = daily_run(spark, any_dir, root=warehouse.root, incremental=True)
+    assert_matches_sql(found, daily_run, any_dir)
+
+
 def test_an_inbox_alone_fills_a_warehouse_that_analyses_can_read(spark, tmp_path, warehouse):
     inbox, root, day = tmp_path / "inbox", warehouse.root, date(2024, 1, 4)
     inbox.mkdir()
@@ -172,6 +184,16 @@ def test_an_inbox_alone_fills_a_warehouse_that_analyses_can_read(spark, tmp_path
     assert_rows(momentum_ranks(spark, root), [("AAA", 1, 4.0, 100.0, 1, 1)])
 
 
+def test_a_file_is_landed_even_if_an_earlier_one_had_the_same_time(spark, tmp_path, warehouse):
+    for name in ("b", "a"):
+        (inbox := tmp_path / name).mkdir()
+        (inbox / f"{name}.csv").write_text(f"{HEADER}\nbroken line\n")
+        os.utime(inbox / f"{name}.csv", (1000, 1000))
+        daily_run(spark, warehouse.root, root=warehouse.root, inbox=str(inbox))
+    assert sorted(os.listdir(warehouse.raw_zone.folder)) == ["a.csv", "b.csv"]
+    assert warehouse.file_quarantine.read().count() == 2
+
+
 def test_a_trial_run_leaves_the_warehouse_it_starts_from_alone(spark, warehouse, dirty_feed):
     steps.load_feed(warehouse, dirty_feed)
     trial = Warehouse.over(spark, warehouse.root)

@@ -27,6 +27,14 @@ def delivered(spark, *files, first_id=1):
     return frame(spark, "raw_files", deliveries(*files, first_id=first_id))
 
 
+def listing(spark, folder):
+    return list_folder(str(folder), delivered(spark).select("file_id", "file_name"))
+
+
+def files_in(spark, folder):
+    return RateFiles.from_folder(str(folder), listing(spark, folder))
+
+
 def zone_contents(zone):
     return {path.name: path.read_bytes() for path in Path(zone.folder).iterdir()}
 
@@ -62,11 +70,11 @@ def test_a_folder_reads_like_the_same_files_in_a_table(spark, tmp_path):
     for second, (name, text) in enumerate(contents.items(), 1):
         (tmp_path / name).write_bytes(text.encode())
         os.utime(tmp_path / name, (second, second))
-    listed = sorted(rows_of(list_folder(spark, str(tmp_path)).select("file_id", "file_name")))
+    listed = sorted(rows_of(listing(spark, tmp_path).select("file_id", "file_name")))
     assert [name for _, name in listed] == list(contents)
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
-        found = rows_of(RateFiles.from_folder(spark, str(tmp_path)).records())
+        found = rows_of(files_in(spark, tmp_path).records())
     expected = rows_of(RateFiles.from_deliveries(delivered(spark, *contents.items())).records())
     assert_rows(found, [(listed[position - 1][0], *rest) for position, *rest in expected])
 
@@ -75,12 +83,20 @@ def test_no_line_is_lost_if_the_cluster_changes_its_size_during_a_load(spark, tm
     (tmp_path / "long.csv").write_text(LONG_FILE)
     # Spark sizes the splits of a file by the cores that it has when a scan starts.
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
-        files = RateFiles.from_folder(spark, str(tmp_path))
+        files = files_in(spark, tmp_path)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 13_000}):
         found = rows_of(files.records().select("line_no", "exchange_rate"))
     assert_rows(found, [(n, str(n)) for n in range(2, 3503)])
 
 
+def test_a_file_that_arrives_after_the_listing_waits_for_the_next_run(spark, tmp_path):
+    (tmp_path / "early.csv").write_bytes(AWKWARD_FILE.encode())
+    listed = listing(spark, tmp_path)
+    (tmp_path / "late.csv").write_text(LONG_FILE)
+    found = RateFiles.from_folder(str(tmp_path), listed).records()
+    assert_rows(found.drop("file_id", "line"), AWKWARD_RECORDS)
+
+
 def test_landing_keeps_the_bytes_of_the_latest_delivery_of_each_name(spark, warehouse):
     zone = warehouse.raw_zone
     zone.land(delivered(spark, ("a.csv", "first"), ("empty.gz", ""), first_id=5))

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ratetide.operators.report import ranks_before
+from ratetide.operators.report import ranks_before, saved_standings, standings
 from ratetide.operators.totals import refreshed_totals, totals, with_metrics
 from ratetide.plans.loading.corrections import upsert_rate_corrections
 from ratetide.plans.loading.feed import load_exchange_rates
@@ -177,6 +177,13 @@ def test_repeating_an_update_changes_no_metric(spark, warehouse):
     assert_metrics_are_those_of(rates, warehouse)
 
 
+@pytest.mark.parametrize("day", [2, 3, 5, 7])
+def test_saved_metrics_give_the_standings_of_any_report_date(spark, day):
+    rates = frame(spark, "exchange_rates", EDGE_RATES)
+    found = saved_standings(with_metrics(totals(rates)), rates, january(day))
+    assert_rows(found, rows_of(standings(rates, january(day))))
+
+
 def test_later_days_are_added_without_reading_the_history(spark):
     rates, is_later = frame(spark, "exchange_rates", EDGE_RATES), F.col("rate_date") > january(2)
     unreadable = rates.withColumn("exchange_rate", F.raise_error("the history was read"))
