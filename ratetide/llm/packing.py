@@ -87,7 +87,7 @@ def pack_lengths(
     filled = lengths.select("doc_id", F.col("n_tokens").cast("long").alias("length"))
     distinct = materialize(filled.groupBy("doc_id", "length").agg(F.count("*").alias("copies")))
     sequences = _sequences(distinct.where(F.col("length") > 0), max_length)
-    histogram = dict(sequences.groupBy("size").count().collect())
+    histogram = dict(sequences.groupBy("size").sum("copies").collect())
 
     boundaries = optimal_boundaries(histogram, n_buckets) or [max_length]
     members = np.zeros(len(boundaries), np.int64)
