@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
 
+Batches = Iterable[pa.RecordBatch]
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where rows of these lengths start when laid end to end, and where the last one ends."""
@@ -105,7 +107,7 @@ def slices(column: pa.Array | pa.ChunkedArray, size: int) -> Iterator[slice]:
 
 
 def whole_groups(
-    batches: Iterable[pa.RecordBatch], keys: list[str], payload: str, size: int
+    batches: Batches, keys: list[str], payload: str, size: int
 ) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Regroup batches sorted by ``keys`` into tables of whole groups, with the groups' offsets.
 

@@ -11,11 +11,11 @@ Everything here is a column expression of built-in functions, and nothing is shu
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratetide.llm.tables import is_blank, let, with_fields
+
 DEFAULT_CELLS = 36
 
 _HASHES = 3
@@ -28,11 +28,6 @@ _RETRIES = 20
 _PASSES = 32
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _cell(count: Column, digests: Column, checks: Column) -> Column:
     values = count, digests, checks
     return F.struct(*(value.cast("long").alias(name) for name, value in zip(_FIELDS, values)))
@@ -80,7 +75,7 @@ def _table(entries: Column, n_cells: Column) -> Column:
             return F.aggregate(own, empty, add)
 
         places = F.sequence(F.lit(0), F.size(slots) - 1)
-        return _let(
+        return let(
             F.filter(places, lambda place: entry_number(slots[place]) == 0),
             lambda marks: F.transform(
                 F.sequence(F.lit(0), n_cells - 1), lambda cell: between(marks, cell)
@@ -89,7 +84,7 @@ def _table(entries: Column, n_cells: Column) -> Column:
 
     dividers = F.sequence(F.lit(0), F.shiftleft(n_cells.cast("long"), 32), F.lit(1 << 32))
     filled = F.flatten(F.transform(entries, slots_of))
-    return _let(F.sort_array(F.concat(dividers, filled)), cells_of)
+    return let(F.sort_array(F.concat(dividers, filled)), cells_of)
 
 
 def _subtract(left: Column, right: Column) -> Column:
@@ -110,7 +105,7 @@ def _peel(difference: Column) -> Column:
             free = F.concat(*(_entries(free_digests(cells, count), count) for count in (1, -1)))
             return F.struct(cells.alias("cells"), free.alias("free"), found.alias("found"))
 
-        return _let(table, with_free)
+        return let(table, with_free)
 
     def take_out(state: Column, _: Column) -> Column:
         cells, free = state["cells"], state["free"]
@@ -134,7 +129,7 @@ def _peel(difference: Column) -> Column:
 
 def _parse(fingerprint: Column) -> Column:
     def cell_of(text: Column) -> Column:
-        return _let(F.split(text, ":"), lambda fields: _cell(fields[0], fields[1], fields[2]))
+        return let(F.split(text, ":"), lambda fields: _cell(fields[0], fields[1], fields[2]))
 
     empty = _cell(F.lit(0), F.lit(0), F.lit(0))
     return F.transform(
@@ -145,7 +140,7 @@ def _parse(fingerprint: Column) -> Column:
 def paragraph_digests(text: Column) -> Column:
     """The distinct ``xxhash64`` values of the lines of ``text`` that are not blank."""
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    paragraphs = F.filter(lines, lambda line: F.btrim(line, F.lit(" \t\r")) != "")
+    paragraphs = F.filter(lines, lambda line: ~is_blank(line))
     return F.array_distinct(F.transform(paragraphs, lambda paragraph: F.xxhash64(paragraph)))
 
 
@@ -158,7 +153,7 @@ def fingerprint(digests: Column, n_cells: int = DEFAULT_CELLS) -> Column:
         fields = F.concat_ws(":", *(cell[name] for name in _FIELDS))
         return F.when(cell["count"] == 0, "").otherwise(fields)
 
-    table = _let(_entries(digests), lambda entries: _table(entries, F.lit(n_cells)))
+    table = let(_entries(digests), lambda entries: _table(entries, F.lit(n_cells)))
     return F.array_join(F.transform(table, spelled), ",")
 
 
@@ -180,7 +175,7 @@ def reconcile(old: Column, new: Column) -> Column:
 
     def retry(last: Column, _: Column) -> Column:
         def larger(side: Column) -> Column:
-            return _let(_entries(side["digests"]), lambda own: _table(own, last["n_cells"] * 3))
+            return let(_entries(side["digests"]), lambda own: _table(own, last["n_cells"] * 3))
 
         return F.when(last["complete"], last).otherwise(_peel(_subtract(larger(old), larger(new))))
 
@@ -195,7 +190,7 @@ def reconcile(old: Column, new: Column) -> Column:
 
 def version(text: Column, n_cells: int = DEFAULT_CELLS) -> Column:
     """A struct of the ``fingerprint`` of ``text`` and the ``digests`` that a retry needs."""
-    return _let(
+    return let(
         paragraph_digests(text),
         lambda digests: F.struct(
             fingerprint(digests, n_cells).alias("fingerprint"), digests.alias("digests")
@@ -206,10 +201,10 @@ def version(text: Column, n_cells: int = DEFAULT_CELLS) -> Column:
 def compare_versions(
     docs: DataFrame, old: str = "text", new: str = "new_text", n_cells: int = DEFAULT_CELLS
 ) -> DataFrame:
-    """Add ``changes``, the result of ``reconcile`` for the text columns ``old`` and ``new``.
+    """Add the fields that ``reconcile`` gives for the text columns ``old`` and ``new``.
 
     A text is the set of its paragraphs, so their order and repeats do not count. Null, empty and
     blank texts have none. Texts of any length are read whole, and each row stands for itself.
     """
     versions = F.array(version(F.col(old), n_cells), version(F.col(new), n_cells))
-    return docs.withColumn("changes", _let(versions, lambda both: reconcile(both[0], both[1])))
+    return with_fields(docs, let(versions, lambda both: reconcile(both[0], both[1])))

@@ -5,11 +5,72 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratetide.llm.domains import DomainClassifier
+from ratetide.llm.embeddings import link_embeddings
+from ratetide.llm.lines import remove_similar_lines
+from ratetide.llm.mixing import with_mixing_rates
+from ratetide.llm.near_duplicates import mark_near_duplicates
 from ratetide.llm.packing import pack_documents
 from ratetide.llm.prefix_counts import longest_prefix, prefix_tokens, with_token_steps
-from ratetide.llm.tables import read_documents, whole_text
+from ratetide.llm.repeats import remove_repeats
+from ratetide.llm.tables import read_documents, read_embeddings, read_labels, whole_text
 from ratetide.llm.token_files import read_token_files, write_token_files
-from ratetide.session import work_folder
+from ratetide.llm.toxicity import is_held_out, train_toxicity, with_toxicity
+from ratetide.session import materialize, work_folder
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one of them to keep."""
+    marked = mark_near_duplicates(read_documents(spark, data_dir).select("doc_id", "text"))
+    return marked.select("doc_id", "group_id", "group_size", "kept")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all strings of 200 bytes that occur twice are cut out."""
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return remove_repeats(read_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that are like an earlier one in the corpus."""
+    cleaned = remove_similar_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", F.size("removed_lines").alias("n_removed"), "text")
+
+
+def language_classifier(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000
+) -> DomainClassifier:
+    """Learn ``lang`` as the domain from at most ``max_examples`` of the labelled documents."""
+    chosen = labels.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    examples = docs.join(F.broadcast(chosen), "doc_id", "left_semi")
+    return DomainClassifier.fit(materialize(examples.select("text", F.col("lang").alias("domain"))))
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's rate in a mixture that weighs sources and languages by their sizes' roots."""
+    docs = read_documents(spark, data_dir)
+    classifier = language_classifier(docs, read_labels(spark, data_dir))
+    return with_mixing_rates(docs.select("doc_id", "source", "text"), classifier).drop("text")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9, its component, and whether it stands for that."""
+    linked = link_embeddings(read_embeddings(spark, data_dir).select("vec_id", "embedding"))
+    return linked.drop("embedding")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from training."""
+    docs = read_documents(spark, data_dir)
+    scored = with_toxicity(docs, train_toxicity(docs, read_labels(spark, data_dir)))
+    held_out = is_held_out(F.col("doc_id")).alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted")
 
 
 def length_batches(spark: SparkSession, data_dir: str) -> DataFrame:

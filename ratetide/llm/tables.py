@@ -41,6 +41,8 @@ def workspace(spark: SparkSession) -> Iterator[Save]:
 
     A saved table cuts the lineage and outlives any executor. The shuffles that led to it are then
     of no further use and are freed at once, so a job needs the disk of its largest step only.
+    Saving an aggregate also lets adaptive execution split a hot key in a join with it, which it
+    does not do while the aggregation is part of the join's own stage.
     """
     folder, numbers = shared_folder(spark), itertools.count()
     with Files(spark, folder).staging(folder) as staged:
@@ -67,6 +69,28 @@ def digest_of(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
+def document_key() -> Column:
+    """A struct of ``doc_id`` and a hash of the text, which tells rows with equal ids apart."""
+    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(whole_text()).alias("version"))
+
+
+def is_blank(text: Column) -> Column:
+    """Whether ``text`` is only white space. The comparison spares most texts the pattern."""
+    return (text < "!") & ~text.rlike(r"\S")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
+    """``docs`` with each field of ``struct`` as a column; a generator computes it just once."""
+    fields = F.inline(F.array(struct))
+    own = docs.drop(*docs.select(fields).columns).columns
+    return docs.select(*(f"`{name.replace('`', '``')}`" for name in own), fields)
+
+
 def attach(docs: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     """Add to ``docs`` the columns of the row of ``results`` whose first column equals ``key``.
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import struct
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,15 +25,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratetide.llm.arrays import Ragged, cut_by_size, offsets_of, run_offsets, slices
+from ratetide.llm.arrays import Batches, Ragged, cut_by_size, offsets_of, run_offsets, slices
 from ratetide.llm.huffman import CanonicalCode, code_lengths
 from ratetide.llm.tables import whole_text, workspace
 from ratetide.llm.tokenizing import SLICE_BYTES, Vocabulary, encode_texts
 from ratetide.session import shuffle_tasks
 from ratetide.sources.files import Files
 
-Batches = Iterable[pa.RecordBatch]
-
 _MAGIC = b"TOKHUFF1"
 _HEADER = struct.Struct("<8s5q")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<i8")])
