@@ -28,12 +28,13 @@ _STATES = (
 _FIRST_SWITCH_CHANCE = 0.05
 # A return of more typical moves than this is a data error, and counts as this many.
 _MAX_MOVES = 10.0
-# Bounds the array in a row. Only a history of decades takes a second one, decoded on its own.
-_SPELLS_PER_ROW = 2000
 
 
 def in_spells(rates: DataFrame, length: int) -> DataFrame:
-    """Each symbol's returns, summed in spells of ``length`` and gathered in arrays."""
+    """Each symbol's returns, summed in spells of ``length``, as one array.
+
+    The calendar bounds its size, so every history is decoded whole.
+    """
     whole = RATES.in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     change, moves = F.col("pct_change"), F.col("moves")
     # A geometric mean skips flat days and all but ignores bad rates.
@@ -55,8 +56,7 @@ def in_spells(rates: DataFrame, length: int) -> DataFrame:
         )
     )
     spell = F.struct(*spells.drop(SYMBOL).columns)
-    stretch = F.ceil(F.col("position") / _SPELLS_PER_ROW).alias("stretch")
-    return spells.groupBy(SYMBOL, stretch).agg(F.sort_array(F.collect_list(spell)).alias("spells"))
+    return spells.groupBy(SYMBOL).agg(F.sort_array(F.collect_list(spell)).alias("spells"))
 
 
 def _periods(spells: DataFrame) -> DataFrame:

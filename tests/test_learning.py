@@ -12,10 +12,11 @@ from ratetide import defaults
 from ratetide.operators.hidden_states import likeliest_states
 from ratetide.operators.similarity import similar_pairs
 from ratetide.plans.learning.groups import co_moving_currencies, kmeans_behavior_clusters
-from ratetide.plans.learning.regimes import learn_behavior_regimes
+from ratetide.plans.learning.regimes import in_spells, learn_behavior_regimes
 from ratetide.plans.learning.rises import predict_next_rise
 from ratetide.plans.learning.suspects import score_suspect_rates
 from ratetide.plans.learning.volatility import forecast_volatility
+from ratetide.sources.inputs import read_rates
 from tests.support import assert_rows, daily, quote, read_rows, rows_of, run_sql, write_tables
 
 JUNE = defaults.MONTH_START
@@ -163,6 +164,15 @@ def test_noise_and_frozen_rates_are_calm(spark, tmp_path):
     assert calm >= 0.95 * len(rows)
 
 
+def test_a_history_of_decades_is_decoded_as_one_series(spark, tmp_path):
+    rng, rows = np.random.default_rng(5), []
+    for symbol in map(str, range(12)):
+        rows += daily(symbol, 100 * np.exp(np.cumsum(rng.normal(0, 0.003, 10_011))))
+    data_dir = write_tables(tmp_path, exchange_rates=rows)
+    assert in_spells(read_rates(spark, data_dir), 1).count() == 12
+    assert learn_behavior_regimes(spark, data_dir).where("return_count <= 10").isEmpty()
+
+
 def test_regime_periods_cover_every_return_once(spark, any_dir):
     periods = learn_behavior_regimes(spark, any_dir).orderBy("currency_symbol", "period").collect()
     statement = f"""{WITH_STEPS}
