@@ -1,8 +1,8 @@
 """Pairs of vectors with a high cosine, found without comparing all of them.
 
-Random hyperplanes put each vector into one bucket per band (Charikar, 2002). Only vectors that
-share a bucket are compared, as a matrix product, and only pairs that pass leave the task. A pair
-is reported by the first band in which it shares a bucket, so there are no duplicates to remove.
+Random hyperplanes give each vector a signature of bits, and each band of those names a bucket
+(Charikar, 2002). Only ids and signatures go to the buckets. A pair whose signatures are close is
+reported by the first band in which it meets, and only then are its two vectors fetched and compared.
 A crowded bucket, such as many pegs to one currency, is cut into blocks for separate tasks.
 """
 
@@ -12,6 +12,7 @@ import math
 import sys
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,20 +27,34 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The chance of missing a pair that lies exactly at the threshold; closer pairs are missed less.
 MISS_CHANCE = 1e-5
-# Shuffling a vector once costs about as much as comparing it with this many others.
+# Shuffling a signature once costs about as much as comparing it with this many others.
 BUCKET_SIZE = 1024
 _BLOCK_SIZE_IN_BUCKETS = 2
 _SEED = 0
+# The leading bits of a signature, whose differences estimate the angle of a pair.
+_SKETCH_BITS = 256
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def _hyperplanes(vectors: int, size: int, threshold: float, bucket_size: int) -> np.ndarray:
-    """Normals by band and bit: more vectors get more bits, and more bits need more bands."""
-    bits = max(1, math.ceil(math.log2(max(vectors, 1) / bucket_size)))
-    same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
-    bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-same_bucket))
-    return np.random.default_rng(_SEED).standard_normal((bands, bits, size))
+class _Search(NamedTuple):
+    bands: int
+    bits: int
+    # A pair at the threshold differs in more bits of its sketches by a chance below MISS_CHANCE.
+    radius: float
+
+    @classmethod
+    def sized_for(cls, vectors: int, threshold: float, bucket_size: int) -> _Search:
+        """More vectors get more bits, and more bits need more bands."""
+        bits = max(1, math.ceil(math.log2(max(vectors, 1) / bucket_size)))
+        flip = math.acos(threshold) / math.pi
+        bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-((1 - flip) ** bits)))
+        return cls(bands, bits, _SKETCH_BITS * flip + 5 * math.sqrt(_SKETCH_BITS * flip + 1))
+
+    def buckets(self, signatures: np.ndarray) -> np.ndarray:
+        """The bucket of each signature in each band."""
+        sides = np.unpackbits(signatures.view(np.uint8), axis=1)[:, : self.bands * self.bits]
+        return sides.reshape(-1, self.bands, self.bits) @ (1 << np.arange(self.bits))
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -47,39 +62,42 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return whole.flatten().to_numpy().reshape(len(whole), -1)
 
 
-def _buckets(vectors: np.ndarray, normals: np.ndarray) -> np.ndarray:
-    """The bucket of each vector in each band."""
-    sides = np.tensordot(vectors, normals, axes=(1, 2)) > 0
-    return sides @ (1 << np.arange(normals.shape[1]))
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
 
 
-def _add_buckets(normals: np.ndarray, batches: Batches) -> Batches:
+def _sign(search: _Search, size: int, batches: Batches) -> Batches:
+    planes = 64 * math.ceil(max(search.bands * search.bits, _SKETCH_BITS) / 64)
+    normals = np.random.default_rng(_SEED).standard_normal((size, planes))
     for batch in batches:
-        buckets = _buckets(_matrix(batch["vector"]), normals).ravel()
-        offsets = np.arange(0, len(buckets) + 1, len(normals))
-        yield batch.append_column("buckets", pa.ListArray.from_arrays(offsets, buckets))
+        signatures = np.packbits(_matrix(batch["vector"]) @ normals > 0, axis=1).view(np.int64)
+        found = {"signature": _lists(signatures), "buckets": _lists(search.buckets(signatures))}
+        yield pa.record_batch({"id": batch["id"], **found})
 
 
-def _close_pairs(normals: np.ndarray, threshold: float, tile: pa.Table) -> pa.Table:
-    """Compare two blocks of one bucket, or one block with itself."""
+def _candidates(search: _Search, tile: pa.Table) -> pa.Table:
+    """The pairs with close signatures in two blocks of one bucket, or in one block by itself."""
     band, low, high = (tile[name][0].as_py() for name in ("band", "low_block", "high_block"))
-    vectors = _matrix(tile["vector"])
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    signatures = _matrix(tile["signature"])
     left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
-    cosines = units[left] @ units[right].T
-    row, column = np.divmod(np.flatnonzero(cosines >= threshold), len(right))
-    kept = np.flatnonzero((row < column) | (low != high))
-    # Working the earlier buckets out again costs less than shuffling them along with each vector.
-    for earlier in _buckets(vectors, normals[:band]).T:
-        kept = kept[earlier[left[row[kept]]] != earlier[right[column[kept]]]]
-    row, column = row[kept], column[kept]
-    return pa.table(
-        {
-            "one": tile["id"].take(left[row]),
-            "other": tile["id"].take(right[column]),
-            "similarity": np.minimum(cosines[row, column], 1.0),
-        }
-    )
+    flips = np.zeros((len(left), len(right)), np.uint16)
+    for word in signatures.view(np.uint64).T[: _SKETCH_BITS // 64]:
+        flips += np.bitwise_count(word[left, None] ^ word[right])
+    is_close = flips <= search.radius
+    row, column = np.nonzero(np.triu(is_close, 1) if low == high else is_close)
+    one, other = left[row], right[column]
+    for earlier in search.buckets(signatures).T[:band]:
+        is_first = earlier[one] != earlier[other]
+        one, other = one[is_first], other[is_first]
+    return pa.table({"one": tile["id"].take(one), "other": tile["id"].take(other)})
+
+
+def _cosines(batches: Batches) -> Batches:
+    for batch in batches:
+        own, other = (_matrix(batch[name]) for name in ("vector_a", "vector_b"))
+        norms = np.linalg.norm(own, axis=1) * np.linalg.norm(other, axis=1)
+        cosines = np.minimum(np.sum(own * other, axis=1) / norms, 1.0)
+        yield batch.select(["id_a", "id_b"]).append_column("similarity", pa.array(cosines))
 
 
 def similar_pairs(
@@ -92,10 +110,10 @@ def similar_pairs(
     if not 0 < threshold < 1:
         raise ValueError(f"the threshold must lie between 0 and 1, not at {threshold}")
     computed = materialize(vectors)
-    normals = _hyperplanes(computed.count(), size, threshold, bucket_size)
-    hashed_schema = "id string, vector array<double>, buckets array<bigint>"
-    hashed = materialize(computed.mapInArrow(partial(_add_buckets, normals), hashed_schema))
-    entries = hashed.select("id", "vector", F.posexplode("buckets").alias("band", "bucket"))
+    search = _Search.sized_for(computed.count(), threshold, bucket_size)
+    signed_schema = "id string, signature array<bigint>, buckets array<bigint>"
+    signed = materialize(computed.mapInArrow(partial(_sign, search, size), signed_schema))
+    entries = signed.select("id", "signature", F.posexplode("buckets").alias("band", "bucket"))
 
     blocks_needed = F.ceil(F.count("*") / (bucket_size * _BLOCK_SIZE_IN_BUCKETS))
     sizes = entries.groupBy("band", "bucket").agg(blocks_needed.alias("blocks"))
@@ -111,9 +129,10 @@ def similar_pairs(
     return (
         tiled.repartition(shuffle_tasks(vectors.sparkSession), *tile)
         .groupBy(*tile)
-        .applyInArrow(
-            lambda rows: _close_pairs(normals, threshold, rows),
-            "one string, other string, similarity double",
-        )
-        .selectExpr("least(one, other) AS id_a", "greatest(one, other) AS id_b", "similarity")
+        .applyInArrow(lambda rows: _candidates(search, rows), "one string, other string")
+        .selectExpr("least(one, other) AS id_a", "greatest(one, other) AS id_b")
+        .join(computed.selectExpr("id AS id_a", "vector AS vector_a"), "id_a")
+        .join(computed.selectExpr("id AS id_b", "vector AS vector_b"), "id_b")
+        .mapInArrow(_cosines, "id_a string, id_b string, similarity double")
+        .where(F.col("similarity") >= threshold)
     )
