@@ -37,9 +37,15 @@ def signed_log(value: Column) -> Column:
     return F.signum(value) * F.log1p(F.abs(value))
 
 
+def largest_nudge(places: int) -> float:
+    """How far rounding may move a value first: too little to show, even in a huge value."""
+    return 10.0 ** -(places + 3)
+
+
 def rounded(value: Column, places: int) -> Column:
     """Round half away from zero, also where noise has left an exact half just short."""
-    return F.round(value * (1 + NOISE), places)
+    limit = F.lit(largest_nudge(places))
+    return F.round(value + F.greatest(-limit, F.least(value * NOISE, limit)), places)
 
 
 def clearly_above(value: Column, limit: Column) -> Column:
