@@ -13,6 +13,8 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from ratetide.jobs import Job, all_jobs
+from ratetide.plans.loading.upkeep import compact
+from ratetide.plans.reporting.deployment import export_from_view
 from ratetide.session import build_session
 from ratetide.sources import catalog
 from ratetide.sources.warehouse import Warehouse
@@ -66,21 +68,55 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(arguments.show, truncate=False)
 
 
-def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Rewrite a warehouse's currencies, rates and metrics in well-sized files."""
-    warehouse = Warehouse(spark, arguments.root)
-    for table in (warehouse.currency, warehouse.rates, warehouse.metrics):
-        table.compact()
+def _compact(spark: SparkSession, root: str) -> None:
+    """Merge the files of a warehouse's currencies, rates and metrics, where they have piled up."""
+    compact(Warehouse(spark, root))
 
 
-def _deploy(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Offer a warehouse's tables and the report views in a SQL database."""
-    catalog.deploy(Warehouse(spark, arguments.root), arguments.database)
+def _deploy(spark: SparkSession, root: str, database: str, start_from: str | None = None) -> None:
+    """Offer a warehouse's tables and the report views in a SQL database.
 
+    A new warehouse can start from the stored tables of a data directory.
+    """
+    catalog.deploy(Warehouse.over(spark, start_from or root, root), database)
 
-def _rollback(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Take the tables and views out of a SQL database again. The data stays."""
-    catalog.rollback(spark, arguments.database)
+
+def _sql(
+    spark: SparkSession,
+    root: str,
+    database: str,
+    statement: str,
+    report_date: date | None = None,
+    show: int = 20,
+) -> None:
+    """Attach a deployment, and print the result of a statement about its tables and views."""
+    catalog.attach(Warehouse(spark, root), database, report_date)
+    spark.sql(statement).show(show, truncate=False)
+
+
+def _export(
+    spark: SparkSession,
+    root: str,
+    database: str,
+    report_date: date | None = None,
+    exports: str | None = None,
+) -> None:
+    """Attach a deployment, and replace the exported report with its report view."""
+    export_from_view(Warehouse(spark, root, exports=exports), database, report_date)
+
+
+def _rollback(spark: SparkSession, root: str, database: str) -> None:
+    """Take the tables and views out of a SQL database for good. The data stays."""
+    catalog.rollback(Warehouse(spark, root), database)
+
+
+def _required(command: Callable) -> list[str]:
+    return [name for name in inspect.signature(command).parameters if name not in _options(command)]
+
+
+def _run_command(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    given = (getattr(arguments, name) for name in _required(arguments.command)[1:])
+    arguments.command(spark, *given, **_chosen(arguments.command, arguments))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -108,16 +144,12 @@ def build_parser() -> argparse.ArgumentParser:
         _add_options(command, job)
         command.set_defaults(run=_run_job, job=job)
 
-    maintenance = {
-        "compact": (_compact, ["root"]),
-        "deploy": (_deploy, ["root", "database"]),
-        "rollback": (_rollback, ["database"]),
-    }
-    for name, (run, positional) in maintenance.items():
-        command = add_command(name, run)
-        for argument in positional:
+    for run in (_compact, _deploy, _sql, _export, _rollback):
+        command = add_command(run.__name__.removeprefix("_"), run)
+        for argument in _required(run)[1:]:
             command.add_argument(argument)
-        command.set_defaults(run=run)
+        _add_options(command, run)
+        command.set_defaults(run=_run_command, command=run)
     return parser
 
 

@@ -28,3 +28,13 @@ def weekdays_between(earlier: Column, later: Column) -> Column:
 def hour_start(moment: Column) -> Column:
     """The start of the clock hour. ``date_trunc`` would shift it around daylight saving time."""
     return F.timestamp_add("HOUR", F.hour(moment), moment.cast("date").cast("timestamp_ntz"))
+
+
+def month_number(day: Column) -> Column:
+    """The month of a date as an integer, such as 202506."""
+    return F.year(day) * 100 + F.month(day)
+
+
+def month_numbers(first_day: date, last_day: date = date.max) -> range:
+    """A range that holds the ``month_number`` of just the days from the first to the last."""
+    return range(first_day.year * 100 + first_day.month, last_day.year * 100 + last_day.month + 1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -75,3 +76,10 @@ def returns_between(
     )
     in_period = rates.where(day.between(first_day, last_day)).select(*last_before.columns)
     return returns(in_period.unionByName(last_before), series)
+
+
+def cut_at(rates: DataFrame, days: Sequence[date], series: Series = RATES) -> Iterator[DataFrame]:
+    """The rows before the first of ``days``, and then those from each of them until the next."""
+    for since, until in zip([None, *days], [*days, None]):
+        due = rates.where(F.col(series.date) >= since) if since else rates
+        yield due.where(F.col(series.date) < until) if until else due

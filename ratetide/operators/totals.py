@@ -7,6 +7,9 @@ its last row, are all that is needed to carry on when further days arrive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,6 +66,11 @@ METRICS_SCHEMA = ", ".join(
     ]
 )
 
+MONTH = "month_start"
+MONTH_TOTALS_SCHEMA = (
+    f"{SYMBOL} string, {MONTH} date, last_date date, last_rate {RATE_TYPE}, {CARRIED_SCHEMA}"
+)
+
 
 def metric(name: str) -> Column:
     """The unrounded metric of a row of sums; null while there is nothing to average."""
@@ -178,24 +186,51 @@ def mean_change_where(included: Column) -> Column:
 def totals(rates: DataFrame, saved: DataFrame | None = None, series: Series = RATES) -> DataFrame:
     """The totals of every key that has rows beyond its ``saved`` totals, if any."""
     is_last = F.col("is_last")
+    return (
+        contributions(rates, saved, series)
+        .where(~(is_last & F.col("is_saved")))
+        .groupBy(series.key)
+        .agg(*_summary(series), mean_change_where(~is_last).alias("prior_change"))
+    )
 
-    def at_last_row(name: str) -> Column:
-        return F.max(F.when(is_last, F.col(name)))
 
+def _summary(series: Series) -> list[Column]:
+    """Aggregates over contributions: the last row of a group, and the group's sums."""
+    return [
+        F.max(series.date).alias("last_date"),
+        F.max_by(series.value, series.date).alias("last_rate"),
+        *(F.max_by(name, series.date).alias(name) for name in OPEN_STREAK),
+        *(F.sum(name).alias(name) for name in SUMS),
+    ]
+
+
+def month_end_totals(
+    rates: DataFrame, saved: DataFrame | None = None, series: Series = RATES
+) -> DataFrame:
+    """The totals after each month with a row. The one that ``is_last`` equals ``totals``."""
+    so_far, is_last = Window.partitionBy(series.key).orderBy(MONTH), F.col("is_last")
+    priors = {f"prior_{name}": F.when(~is_last, F.col(name)) for name in METRICS[MEAN_CHANGE][:2]}
     return (
         contributions(rates, saved, series)
         .where(~(is_last & F.col("is_saved")))
-        .groupBy(series.key)
+        .groupBy(series.key, F.trunc(series.date, "month").alias(MONTH))
         .agg(
-            F.max(series.date).alias("last_date"),
-            at_last_row(series.value).alias("last_rate"),
-            *(at_last_row(name).alias(name) for name in OPEN_STREAK),
-            *(F.sum(name).alias(name) for name in SUMS),
-            mean_change_where(~is_last).alias("prior_change"),
+            *_summary(series),
+            F.bool_or(is_last).alias("is_last"),
+            *(F.sum(share).alias(name) for name, share in priors.items()),
         )
+        .withColumns({name: F.sum(name).over(so_far) for name in (*SUMS, *priors)})
+        .withColumn("prior_change", rounded(F.try_divide(*priors), MOMENTUM_PLACES))
+        .drop(*priors)
     )
 
 
+def latest_totals(month_ends: DataFrame, series: Series = RATES) -> DataFrame:
+    """Each key's last row among ``month_ends``."""
+    names = ("last_date", "last_rate", *CARRIED)
+    return month_ends.groupBy(series.key).agg(*(F.max_by(own, MONTH).alias(own) for own in names))
+
+
 def running_totals(
     rates: DataFrame, saved: DataFrame | None = None, series: Series = RATES
 ) -> DataFrame:
@@ -204,26 +239,33 @@ def running_totals(
         contributions(rates, saved, series)
         .withColumns({name: F.sum(name).over(series.so_far) for name in SUMS})
         .where(~F.col("is_saved"))
-        .drop("is_saved", "is_last")
+        .drop("is_saved")
     )
 
 
 def refreshed_totals(
-    saved: DataFrame, added: DataFrame, history: DataFrame, series: Series = RATES
+    saved: DataFrame,
+    added: DataFrame,
+    month_ends: DataFrame,
+    history_since: Callable[[date], DataFrame],
+    series: Series = RATES,
 ) -> DataFrame:
-    """New totals of the keys in ``added``, rows that ``history`` has and ``saved`` still lacks.
+    """New ``month_end_totals`` for the keys in ``added``, rows that ``saved`` totals still lack.
 
-    Keys that only gained later days carry on from their totals. A day that fills a gap can split or
-    extend any streak, so just the keys with such a day are recomputed from their history. Without
-    any, the history is not read at all.
+    Keys that only gained later days carry on from their totals, without any history. A day that
+    fills a gap can split or extend a streak, so its key goes back to its ``month_ends`` row before
+    that day, and replays from there. Only the history since the earliest such month is read.
     """
     key, columns = series.key, [series.key, series.date, series.value]
     first_added = added.groupBy(key).agg(F.min(series.date).alias("first_added"))
     touched = materialize(saved.join(first_added, key))
     is_late = F.col("first_added") <= F.col("last_date")
-    rows, late = added.select(*columns), touched.where(is_late).select(key)
-    if not late.isEmpty():
-        late = broadcast_if_few(late)
-        replayed = history.select(*columns).join(late, key, "left_semi")
-        rows = rows.join(late, key, "left_anti").unionByName(replayed)
-    return totals(rows, touched.where(~is_late), series)
+    rows, starts = added.select(*columns), touched.where(~is_late)
+    late = touched.where(is_late).select(key, F.trunc("first_added", "month").alias("replay_from"))
+    if earliest := late.agg(F.min("replay_from")).first()[0]:
+        late, since = broadcast_if_few(late), F.col("replay_from")
+        replayed = history_since(earliest).join(late, key).where(F.col(series.date) >= since)
+        rows = rows.join(late, key, "left_anti").unionByName(replayed.select(*columns))
+        resumed = latest_totals(month_ends.join(late, key).where(F.col(MONTH) < since), series)
+        starts = starts.select(resumed.columns).unionByName(resumed)
+    return month_end_totals(rows, starts, series)

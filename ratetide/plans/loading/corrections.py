@@ -11,7 +11,7 @@ from ratetide.plans.loading.steps import set_aside_quotes
 from ratetide.schemas import MAX_NAME_LENGTH, NAME, RATE, RATE_KEY, SYMBOL
 from ratetide.session import materialize
 from ratetide.sources.inputs import read_feed, read_quotes
-from ratetide.sources.warehouse import Warehouse
+from ratetide.sources.warehouse import Source, Warehouse
 
 
 def merge_quotes(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def merge_quotes(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     changes = materialize(
         winners.join(stored, RATE_KEY, "left").where(~F.col(RATE).eqNullSafe(F.col("old_rate")))
     )
-    warehouse.rates.upsert(changes)
+    warehouse.rates.upsert(Source.CORRECTING_QUOTE.stamp(changes))
     return changes
 
 
@@ -72,5 +72,5 @@ def fill_currency_names(spark: SparkSession, data_dir: str, root: str | None = N
         .groupBy(SYMBOL)
         .agg(F.min_by(NAME, "row_id").alias(NAME), F.min("row_id").alias("source_id"))
     )
-    currency.upsert(first_names)
-    return currency.read().withColumnRenamed("source_id", "source_row_id")
+    currency.upsert(Source.NAMING_RECORD.stamp(first_names))
+    return Source.NAMING_RECORD.shown_as("source_row_id", currency.read())

@@ -9,7 +9,7 @@ from ratetide.operators.records import CURRENCY_FAULTS, checked, currency_proble
 from ratetide.plans.loading.steps import FEED_ORDER, commit_currencies, load_feed
 from ratetide.schemas import NAME, RATE, SYMBOL
 from ratetide.sources.inputs import read_feed
-from ratetide.sources.warehouse import Warehouse
+from ratetide.sources.warehouse import Source, Warehouse
 
 
 def load_currency(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -23,7 +23,7 @@ def load_currency(spark: SparkSession, data_dir: str, root: str | None = None) -
     problems = unloadable(feed.withColumn("reason", currency_problem()))
     warehouse.feed_quarantine.insert_absent(problems.where(F.col("reason").isin(*CURRENCY_FAULTS)))
     commit_currencies(warehouse, feed, FEED_ORDER)
-    return warehouse.currency.read().withColumnRenamed("source_id", "source_row_id")
+    return Source.RECORD.shown_as("source_row_id", warehouse.currency.read())
 
 
 def load_exchange_rates(
@@ -37,7 +37,7 @@ def load_exchange_rates(
     """
     warehouse = Warehouse.over(spark, data_dir, root)
     load_feed(warehouse, read_feed(spark, data_dir), strict)
-    return warehouse.rates.read().withColumnRenamed("source_id", "source_row_id")
+    return Source.RECORD.shown_as("source_row_id", warehouse.rates.read())
 
 
 def quarantine_feed_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -68,7 +68,7 @@ def resume_stopped_load(spark: SparkSession, data_dir: str, root: str | None = N
         .groupBy(SYMBOL)
         .agg(
             F.count("*").alias("rate_rows"),
-            F.count("source_id").alias("added_rows"),
+            F.count(Source.RECORD.ids()).alias("added_rows"),
             F.sum(F.col(RATE).cast("decimal(28,6)")).alias("rate_sum"),
         )
     )

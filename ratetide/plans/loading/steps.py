@@ -22,17 +22,29 @@ from ratetide.operators.records import (
     loadable,
     unloadable,
 )
-from ratetide.schemas import SYMBOL
+from ratetide.schemas import RATE_KEY, SYMBOL
+from ratetide.session import materialize
 from ratetide.sources.rate_files import RECORD_ORDER, RateFiles
 from ratetide.sources.scratch import scratch_table
 from ratetide.sources.table import Table
-from ratetide.sources.warehouse import ConstraintError, Warehouse
+from ratetide.sources.warehouse import ConstraintError, Source, Warehouse
 
 FEED_ORDER = ("row_id",)
+_SOURCE_BY_ORDER = {FEED_ORDER: Source.RECORD, RECORD_ORDER: Source.FILE}
 
 logger = logging.getLogger(__name__)
 
 
+class OutOfOrderError(RuntimeError):
+    """A batch holds an arrival that belongs before one that was taken already."""
+
+    def __init__(self, arrival: str):
+        super().__init__(
+            f"{arrival} came in a later batch than one that arrived after it; write the files in "
+            "the order of their ids, or take them as one batch"
+        )
+
+
 class Added(NamedTuple):
     """The rows that a load added to the two tables."""
 
@@ -44,7 +56,8 @@ def commit_currencies(
     warehouse: Warehouse, records: DataFrame, order: Sequence[str], tag: str = ""
 ) -> DataFrame:
     """Add the symbols that are not stored yet, and return them."""
-    return warehouse.currency.insert_absent(first_currencies(records, order), tag)
+    named = _SOURCE_BY_ORDER[tuple(order)].stamp(first_currencies(records, order))
+    return warehouse.currency.insert_absent(named, tag)
 
 
 def commit_rates(
@@ -52,7 +65,7 @@ def commit_rates(
 ) -> DataFrame:
     """Add the symbol-days that are not stored yet, all or none, and return them."""
     return warehouse.rates.insert_absent(
-        first_rates(checked_records, order),
+        _SOURCE_BY_ORDER[tuple(order)].stamp(first_rates(checked_records, order)),
         tag,
         keys=loadable(checked_records),
         check=warehouse.require_known_symbols,
@@ -119,7 +132,20 @@ def set_aside_quotes(warehouse: Warehouse, quotes: DataFrame, tag: str = "") ->
 
 
 def load_quotes(warehouse: Warehouse, quotes: DataFrame, tag: str = "") -> DataFrame:
-    """Add the first quote of each absent day of a known symbol, and return the added rates."""
+    """Add the first quote of each absent day of a known symbol, and return the added rates.
+
+    Raises ``OutOfOrderError`` if a day is stored from a quote that arrived after one of these.
+    """
+
+    def absent_days() -> DataFrame:
+        known = materialize(first_quotes(quotes).join(warehouse.currency.read(), SYMBOL, "left_semi"))
+        stored = warehouse.rates.near(known).select(
+            *RATE_KEY, F.lit(True).alias("is_stored"), Source.QUOTE.ids().alias("stored_quote")
+        )
+        compared = materialize(known.join(stored, RATE_KEY, "left"))
+        if overtaken := compared.where(F.col("source_id") < F.col("stored_quote")).first():
+            raise OutOfOrderError(f"quote {overtaken.source_id}")
+        return Source.QUOTE.stamp(compared.where(F.col("is_stored").isNull()))
+
     set_aside_quotes(warehouse, quotes, tag)
-    known = first_quotes(quotes).join(warehouse.currency.read(), SYMBOL, "left_semi")
-    return warehouse.rates.insert_absent(known, tag)
+    return warehouse.rates.append_once(absent_days, tag)

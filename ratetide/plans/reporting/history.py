@@ -12,6 +12,7 @@ from ratetide.functions.calendar import each_day
 from ratetide.operators import totals
 from ratetide.operators.ranking import with_ranks
 from ratetide.operators.report import REPORT_SIZE, daily_standings, leaders, report_from_standings
+from ratetide.plans.momentum.updates import refresh_metrics
 from ratetide.schemas import (
     DAY,
     EXCHANGE_RATES,
@@ -23,80 +24,96 @@ from ratetide.schemas import (
     REPORT_DAY,
     SYMBOL,
 )
-from ratetide.session import materialize
+from ratetide.session import broadcast_if_few, materialize
 from ratetide.sources.exports import export_dated_reports, read_dated_exports
 from ratetide.sources.inputs import read_rates
 from ratetide.sources.snapshots import SnapshotTable
-from ratetide.sources.table import Table
+from ratetide.sources.table import Partitioning, Table
 from ratetide.sources.warehouse import Warehouse
 
 
 def daily_metrics(warehouse: Warehouse) -> Table:
-    """One row per rate: the metrics up to it, and the totals from which the next day goes on.
+    """One row per rate: the metrics up to it.
 
     Partitioned by year and sorted by date, so that reading one date skips nearly all of it.
     """
     metrics = ", ".join(f"{name} double" for name in totals.METRICS)
-    schema = f"{EXCHANGE_RATES}, {metrics}, {totals.CARRIED_SCHEMA}, rate_year int"
-    return warehouse.table("daily_metrics", schema, RATE_KEY, partition_by=["rate_year"])
+    schema = f"{EXCHANGE_RATES}, {metrics}, streak_count bigint"
+    by_year = Partitioning("rate_year", F.year)
+    return warehouse.table("daily_metrics", schema, RATE_KEY, grows_along=DAY, partitioning=by_year)
+
+
+def _last_totals(warehouse: Warehouse) -> Table:
+    """Each symbol's totals on its last day in ``daily_metrics``, from which the next goes on."""
+    schema = f"{EXCHANGE_RATES}, {totals.CARRIED_SCHEMA}"
+    return warehouse.table("daily_metrics_totals", schema, [SYMBOL])
 
 
 def daily_metrics_on(warehouse: Warehouse, day: date) -> DataFrame:
     """The stored metrics of one date, read from that year's partition alone."""
-    of_year = daily_metrics(warehouse).read().where(F.col("rate_year") == day.year)
-    return of_year.where(F.col(DAY) == day)
+    return daily_metrics(warehouse).read([day.year]).where(F.col(DAY) == day)
 
 
-def _missing_days(stored: DataFrame, rates: DataFrame) -> DataFrame:
-    """Running totals of the rates that ``stored`` lacks.
+def _uncounted(saved: DataFrame, rates: DataFrame) -> DataFrame:
+    """From one pass over all ``rates``, those beyond the ``saved`` totals.
 
-    A symbol goes on from its last stored day, unless rates were added before that day since; its
-    history is then replayed.
+    A symbol that has gained earlier days also gets a row without a date.
     """
-    carried = {"last_rate": RATE, **{name: name for name in totals.CARRIED}}
-    last_rows = materialize(
-        stored.groupBy(SYMBOL).agg(
-            F.max(DAY).alias("last_date"),
-            *(F.max_by(source, DAY).alias(name) for name, source in carried.items()),
-        )
-    )
-    placed = rates.join(last_rows.select(SYMBOL, "last_date", "observations"), SYMBOL, "left")
-    is_covered = F.coalesce(F.col(DAY) <= F.col("last_date"), F.lit(False))
-    outdated = materialize(
-        placed.where(is_covered)
-        .groupBy(SYMBOL, "observations")
-        .count()
-        .where(F.col("count") != F.col("observations"))
-        .select(SYMBOL)
-    )
-    continued = totals.running_totals(placed.where(~is_covered), last_rows)
-    replayed = totals.running_totals(rates.join(outdated, SYMBOL, "left_semi"))
-    already_there = stored.join(outdated, SYMBOL, "left_semi")
-    return continued.join(outdated, SYMBOL, "left_anti").unionByName(
-        replayed.join(already_there, RATE_KEY, "left_anti")
+    is_new = F.coalesce(F.col(DAY) > F.col("last_date"), F.lit(True))
+    marks = broadcast_if_few(saved.select(SYMBOL, "last_date", "observations"))
+    return (
+        rates.join(marks, SYMBOL, "left")
+        .groupBy(SYMBOL, *(F.when(is_new, F.col(name)).alias(name) for name in (DAY, RATE)))
+        .agg((F.count("*") == F.max("observations")).alias("is_counted"))
+        .where(F.col(DAY).isNotNull() | ~F.col("is_counted"))
     )
 
 
-def extend_daily_metrics(warehouse: Warehouse, rates: DataFrame) -> DataFrame:
-    """Add the days that the metrics table lacks, and return them. Stored days never change."""
-    table = daily_metrics(warehouse)
-    days = totals.running_totals(rates) if table.is_new() else _missing_days(table.read(), rates)
+def _continued_days(saved: DataFrame, added: DataFrame, rates: DataFrame) -> DataFrame:
+    """Running totals of the ``added`` rates. Only a symbol with a late day reads ``rates``."""
+    placed = materialize(added.select(*RATE_KEY, RATE).join(saved, SYMBOL, "left"))
+    is_late = F.col(DAY).isNull() | (F.col(DAY) <= F.col("last_date"))
+    rows, late = placed.select(*RATE_KEY, RATE), placed.where(is_late).select(SYMBOL).distinct()
+    if not late.isEmpty():
+        late = broadcast_if_few(late)
+        rows = rows.join(late, SYMBOL, "anti").unionByName(rates.join(late, SYMBOL, "semi"))
+        saved = saved.join(late, SYMBOL, "anti")
+    return totals.running_totals(rows, saved)
+
+
+def extend_daily_metrics(
+    warehouse: Warehouse, rates: DataFrame, added: DataFrame | None = None, tag: str = ""
+) -> DataFrame:
+    """Add the days that the metrics table lacks, and return them. Stored days never change.
+
+    Given the rates ``added`` since the last call, this reads little but them and the saved totals.
+    Otherwise it takes one pass over ``rates`` to find them.
+    """
+    table, last = daily_metrics(warehouse), _last_totals(warehouse)
+    if last.is_new():
+        days = totals.running_totals(rates)
+    else:
+        saved = materialize(last.read().withColumnsRenamed({DAY: "last_date", RATE: "last_rate"}))
+        days = _continued_days(saved, _uncounted(saved, rates) if added is None else added, rates)
+    days = materialize(days)
     columns = {name: totals.metric(name) for name in totals.METRICS}
-    return table.append(
-        days.withColumns({**columns, "rate_year": F.year(DAY)})
-        .hint("rebalance", "rate_year")
-        .sortWithinPartitions("rate_year", DAY)
-    )
+    stored = table.insert_absent(days.withColumns(columns), keys=days)
+    last.upsert(days.where("is_last"), tag)
+    return stored
 
 
 def daily_metrics_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every currency's unrounded metrics as they stood on each of its days, kept in a table.
 
     A later run with the same ``root`` adds only the days that the table lacks, going on from each
-    currency's last stored totals.
+    currency's saved totals. If ``data_dir`` is that warehouse, only its new rates are read.
     """
-    warehouse = Warehouse.at(spark, root)
-    extend_daily_metrics(warehouse, read_rates(spark, data_dir))
+    warehouse, added, tag = Warehouse.at(spark, root), None, ""
+    if warehouse.root == data_dir.rstrip("/"):
+        tag = f"rates.{warehouse.rates.version()}"
+        if covered := _last_totals(warehouse).last_tag().removeprefix("rates."):
+            added = warehouse.rates.read_since(int(covered))
+    extend_daily_metrics(warehouse, read_rates(spark, data_dir), added, tag)
     return daily_metrics(warehouse).read().select(*RATE_KEY, "streak_count", *totals.METRICS)
 
 
@@ -108,9 +125,9 @@ def rank_snapshots(warehouse: Warehouse) -> SnapshotTable:
 
 
 def write_rank_snapshots(
-    warehouse: Warehouse, rates: DataFrame, first_day: date, last_day: date
+    warehouse: Warehouse, day_standings: DataFrame, first_day: date, last_day: date
 ) -> None:
-    values = daily_standings(rates, first_day, last_day).select(REPORT_DAY, SYMBOL, MEAN_CHANGE)
+    values = day_standings.select(REPORT_DAY, SYMBOL, MEAN_CHANGE).dropna(subset=[MEAN_CHANGE])
     ranked = with_ranks(materialize(values), MEAN_CHANGE, by=[REPORT_DAY])
     rank_snapshots(warehouse).replace(ranked, first_day, last_day)
 
@@ -127,10 +144,23 @@ def daily_rank_snapshots(
     A day's ranking uses all rates up to it, so a currency is ranked on days without a rate too.
     """
     warehouse = Warehouse.at(spark, root)
-    write_rank_snapshots(warehouse, read_rates(spark, data_dir), first_day, last_day)
+    standings = daily_standings(read_rates(spark, data_dir), first_day, last_day)
+    write_rank_snapshots(warehouse, standings, first_day, last_day)
     return rank_snapshots(warehouse).read(first_day, last_day)
 
 
+def _saved_standings_on(warehouse: Warehouse, day: date) -> DataFrame:
+    """Each symbol's mean streak gain up to ``day``, from month-end totals and that month's rates."""
+    month = day.replace(day=1)
+    before = totals.latest_totals(warehouse.month_totals.read().where(F.col(totals.MONTH) < month))
+    return (
+        totals.contributions(warehouse.rates_between(month, day), before)
+        .groupBy(SYMBOL)
+        .agg(totals.mean_change_where(F.lit(True)).alias(MEAN_CHANGE))
+        .withColumn(REPORT_DAY, F.lit(day))
+    )
+
+
 def report_from_snapshots(
     spark: SparkSession,
     data_dir: str,
@@ -140,16 +170,17 @@ def report_from_snapshots(
 ) -> DataFrame:
     """The day's report with yesterday's ranks looked up in their snapshot instead of recomputed.
 
-    Stores the day's snapshot, and yesterday's only if it is missing.
+    Today's side comes from the saved metrics and counts all rates, later ones too. Yesterday's
+    snapshot is stored if it is missing. Only a first run reads the history.
     """
-    warehouse, eve = Warehouse.at(spark, root), report_date - timedelta(days=1)
+    warehouse, eve = Warehouse.over(spark, data_dir, root), report_date - timedelta(days=1)
+    refresh_metrics(warehouse)
     snapshots = rank_snapshots(warehouse)
-    first_day = report_date if snapshots.has(eve) else eve
-    write_rank_snapshots(warehouse, read_rates(spark, data_dir), first_day, report_date)
+    if not snapshots.has(eve):
+        write_rank_snapshots(warehouse, _saved_standings_on(warehouse, eve), eve, eve)
     prior_ranks = snapshots.read(eve, eve).select(SYMBOL, F.col(RANK).alias(PRIOR_RANK))
     return (
-        snapshots.read(report_date, report_date)
-        .where(F.col(RANK) <= top)
+        leaders(warehouse.metrics.read().withColumn(REPORT_DAY, F.lit(report_date)), top)
         .join(prior_ranks, SYMBOL, "left")
         .select(REPORT_DAY, SYMBOL, MEAN_CHANGE, RANK, PRIOR_RANK)
     )

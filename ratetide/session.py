@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A megabyte of shuffled rates is 100,000 rows, and so is worth spreading over idle cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A history has a folder per month, which are too few to be worth a job for listing them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     # Streams cut lineage in every batch; Spark frees those checkpoints once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load or a batch is many short stages, so what Spark spends around each of them adds up:
@@ -79,6 +81,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Mark ``rows``, which should be cheap to read, for a broadcast if they are few enough."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_KEYS else rows
+def broadcast_if_few(rows: DataFrame, at_most: DataFrame | None = None) -> DataFrame:
+    """Mark ``rows`` for a broadcast if they are few enough.
+
+    They are counted, so they should be cheap to read, unless ``at_most`` has at least as many.
+    """
+    counted = rows if at_most is None else at_most
+    return F.broadcast(rows) if counted.count() <= BROADCAST_KEYS else rows

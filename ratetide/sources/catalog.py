@@ -1,7 +1,12 @@
-"""The two stored tables and the two report views as objects of the SQL catalog."""
+"""The two stored tables and the two report views as objects of the SQL catalog.
+
+The warehouse itself records what is deployed. So a deployment outlasts its process also where the
+catalog does not, and a later process takes it up again with ``attach``.
+"""
 
 from __future__ import annotations
 
+import logging
 import re
 from datetime import date
 from functools import reduce
@@ -9,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratetide.functions.numeric import MOMENTUM_PLACES, NOISE
+from ratetide.functions.numeric import MOMENTUM_PLACES, NOISE, largest_nudge
 from ratetide.operators.ranking import BANDS_PER_LOG_UNIT
 from ratetide.operators.report import REPORT_SIZE
 from ratetide.schemas import MAX_NAME_LENGTH, MAX_SYMBOL_LENGTH, RATE_TYPE
@@ -26,11 +31,13 @@ TABLES = {
 }
 
 # A stored view has to be SQL text. This is what operators.totals sums up for the mean streak gain.
+_MEAN = """
+    sum(CAST(exchange_rate - greatest(prev_rate, start_rate) AS DOUBLE)
+        / CAST(start_rate AS DOUBLE) * 100) / count_if(exchange_rate = start_rate)"""
+_NUDGE = f"{largest_nudge(MOMENTUM_PLACES)}D"
 _MEAN_CHANGE = f"""
     SELECT currency_symbol,
-           round(sum(CAST(exchange_rate - greatest(prev_rate, start_rate) AS DOUBLE)
-                     / CAST(start_rate AS DOUBLE) * 100)
-                 / count_if(exchange_rate = start_rate) * (1 + {NOISE}D),
+           round({_MEAN} + greatest(-{_NUDGE}, least({_MEAN} * {NOISE}D, {_NUDGE})),
                  {MOMENTUM_PLACES}) AS mean_change
     FROM (
         SELECT *, last(IF(exchange_rate > prev_rate AND NOT prev_rose, exchange_rate, NULL), true)
@@ -78,6 +85,8 @@ _REPORT_VIEW = f"""
 
 VIEWS = ("yesterday_report_view", "report_view")
 
+logger = logging.getLogger(__name__)
+
 
 def sql_name(database: str, *name: str) -> str:
     """The quoted name of a database, or of a table or view in it."""
@@ -89,23 +98,42 @@ def sql_name(database: str, *name: str) -> str:
 def deploy(warehouse: Warehouse, database: str, report_date: date | None = None) -> None:
     """Create what is absent and bring the views up to date; deploying again changes no data.
 
-    From then on, every write to the warehouse shows in the database. Without a ``report_date``,
-    the views report on the day on which they are read.
+    From then on, every write to the warehouse shows in the database, whose tables refuse SQL
+    inserts. Without a ``report_date``, the views report on the day on which they are read.
+    """
+    _register(warehouse, database, report_date)
+    is_lasting = warehouse.spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+    if not (is_lasting or warehouse.is_deployed(database)):
+        logger.warning("this catalog ends with its process; others must attach %s", database)
+    warehouse.record_deployment(database, deployed=True)
+
+
+def attach(warehouse: Warehouse, database: str, report_date: date | None = None) -> None:
+    """Enter an earlier deployment, with its current rows, into this session's catalog.
+
+    Nothing is copied or changed. Attach again to see what other processes have written since.
     """
+    if not warehouse.is_deployed(database):
+        raise LookupError(f"{warehouse.root} has no deployment named {database}")
+    _register(warehouse, database, report_date)
+
+
+def _register(warehouse: Warehouse, database: str, report_date: date | None) -> None:
     spark, home = warehouse.spark, f"{warehouse.database_folder}/{database}"
-    location = warehouse.files.qualified(home)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION ?", [location])
-    warehouse.files.make_folder(home)
+    create = f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION ?"
+    spark.sql(create, [warehouse.files.qualified(home)])
     for table in (warehouse.currency, warehouse.rates):
-        name = sql_name(database, table.name)
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({TABLES[table.name]}) USING parquet "
-            "OPTIONS (recursiveFileLookup 'true') LOCATION ? COMMENT ?",
-            [table.plain_folder(), warehouse.catalog_comment],
-        )
-        if not warehouse.owns(name):
+        name, location = sql_name(database, table.name), warehouse.sql_location(table)
+        if warehouse.owns(name):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [location])
+        elif spark.catalog.tableExists(name):
             raise ValueError(f"{name} exists, but was not deployed from {warehouse.root}")
-        warehouse.refresh_catalog(table)
+        else:
+            spark.sql(
+                f"CREATE TABLE {name} ({TABLES[table.name]}) USING parquet "
+                "OPTIONS (recursiveFileLookup 'true') LOCATION ? COMMENT ?",
+                [location, warehouse.catalog_comment],
+            )
 
     day = f"DATE '{report_date}'" if report_date else "current_date()"
     rates = sql_name(database, warehouse.rates.name)
@@ -119,8 +147,14 @@ def deploy(warehouse: Warehouse, database: str, report_date: date | None = None)
     spark.sql(f"CREATE OR REPLACE VIEW {report_view} AS {report}")
 
 
-def rollback(spark: SparkSession, database: str) -> None:
-    """Drop the views, then the tables, each only if present. The data files stay."""
+def rollback(warehouse: Warehouse, database: str) -> None:
+    """End a deployment for good, so that no process can attach it. The data files stay."""
+    detach(warehouse.spark, database)
+    warehouse.record_deployment(database, deployed=False)
+
+
+def detach(spark: SparkSession, database: str) -> None:
+    """Drop the views, then the tables, from this session's catalog, each only if present."""
     if not spark.catalog.databaseExists(sql_name(database)):
         return
     tables = [sql_name(database, table) for table in reversed(TABLES)]

@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import posixpath
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def glob_of(paths: Sequence[str]) -> str:
+    """One Hadoop path pattern that matches just these paths, which lie on one file system."""
+    escaped = [re.sub(r"[][{},*?\\]", r"\\\g<0>", path) for path in paths]
+    shared = posixpath.commonprefix(escaped).rpartition("/")[0] + "/"
+    return shared + "{" + ",".join(path.removeprefix(shared) for path in escaped) + "}"
+
+
 class Files:
     """Hadoop's file system API for the file system that holds ``root``."""
 
@@ -19,11 +29,16 @@ class Files:
         self._path = self._hadoop.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(root).getFileSystem(self._settings)
+        self._published: list[str] = []
         self._is_local = self._system.getUri().getScheme() == "file"
         if self._is_local:
             # Without checksum side files, a local rename replaces its target in one step.
             self._system = self._hadoop.FileSystem.getLocal(self._settings).getRawFileSystem()
 
+    def reaches(self, path: str) -> bool:
+        """Whether ``path`` lies on this file system."""
+        return self._path(path).getFileSystem(self._settings).getUri() == self._system.getUri()
+
     def qualified(self, path: str) -> str:
         """The absolute form of ``path``, with its scheme."""
         return self._system.makeQualified(self._path(path)).toString()
@@ -65,12 +80,16 @@ class Files:
             stream.close()
 
     def publish(self, staged: str, target: str) -> None:
-        """Give a finished file or folder its final name, which must be free, in one step."""
+        """Give a finished folder its final name in one step, which fails if the name is taken."""
         if self.exists(target):
             raise FileExistsError(target)
-        self.make_folder(target.rpartition("/")[0])
-        if not self._system.rename(self._path(staged), self._path(target)):
-            raise OSError(f"could not rename {staged} to {target}")
+        try:
+            self._rename(staged, target, "NONE")
+        except (OSError, Py4JJavaError) as error:
+            if self.exists(target):
+                raise FileExistsError(target) from error
+            raise
+        self._published.append(target)
 
     def publish_version(self, staged: str, folder: str) -> None:
         """Publish as the next ``<folder>/version=<n>``."""
@@ -84,15 +103,25 @@ class Files:
 
     def replace_file(self, staged: str, target: str) -> None:
         """Put a finished file in place of ``target``, so that readers see the old or the new."""
+        self._rename(staged, target, "OVERWRITE")
+
+    def remove_own(self, folder: str) -> None:
+        """Remove a folder that this object has published, or a part of one; no other."""
+        if not any(f"{folder}/".startswith(f"{own}/") for own in self._published):
+            raise PermissionError(f"{folder} was not written by this run")
+        self._system.delete(self._path(folder), True)
+
+    def _rename(self, staged: str, target: str, option: str) -> None:
+        """Unlike ``FileSystem.rename``, never move a folder *into* one that is in its way."""
         self.make_folder(target.rpartition("/")[0])
         source, destination = self._path(staged), self._path(target)
         if self._is_local:
-            if not self._system.rename(source, destination):
+            if not self._system.pathToFile(source).renameTo(self._system.pathToFile(destination)):
                 raise OSError(f"could not rename {staged} to {target}")
             return
         rename = self._hadoop.Options.Rename
         options = self._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
+        options[0] = rename.valueOf(option)
         context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
         context.rename(source, destination, options)
 

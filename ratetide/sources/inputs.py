@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratetide import schemas
 from ratetide.sources.files import Files
 from ratetide.sources.table import Table
-from ratetide.sources.warehouse import Warehouse
+from ratetide.sources.warehouse import SOURCE_COLUMNS, Warehouse
 
 _SCHEMAS = {
     "currency": schemas.CURRENCY,
@@ -29,7 +29,7 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def _read_stored(table: Table, data_dir: str) -> DataFrame:
     if table.is_new():
         return _read(table.spark, data_dir, table.name)
-    return table.read().drop("source_id")
+    return table.read().drop(*SOURCE_COLUMNS)
 
 
 def read_currency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,86 +1,75 @@
 """The raw zone: every delivered file, byte for byte, under its own name.
 
 Executors write and read the files, and a table logs the deliveries, so nobody has to list a folder
-that may hold millions of files.
+that may hold millions of files. Spark's own file sources are of no use here, since they pass over
+empty files and names that start with ``_`` or ``.``, and unpack whatever ends in ``.gz``.
 """
 
 from __future__ import annotations
 
-import re
+import hashlib
 import shutil
-import string
 import sys
 import uuid
-from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratetide.session import materialize, shuffle_tasks
+from ratetide.session import broadcast_if_few, materialize
 from ratetide.sources.files import Files
+from ratetide.sources.folders import Batches, open_folder, spread
 from ratetide.sources.table import Table
 
 # Send this module's functions along with the tasks, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MAX_NAME_BYTES = 255
-_BYTES_PER_BATCH = 32 * 2**20
 
 
 def stored_name(file_name: Column) -> Column:
-    """The name in the zone. One that could not be a plain file there is replaced by its hash."""
-    is_plain = (
-        file_name.rlike(r"\A[^%/\p{Cntrl}][^/\p{Cntrl}]*\z")
+    """The name in the zone: the file's own, unless no file can have it.
+
+    Such a name, or one that poses as the stand-in for one, becomes ``%`` and its SHA-256.
+    """
+    is_possible = (
+        file_name.rlike(r"\A(?!%[0-9a-f]{64}\z)[^/\x00]+\z")
         & ~file_name.isin(".", "..")
         & (F.octet_length(file_name) <= _MAX_NAME_BYTES)
     )
-    return F.when(is_plain, file_name).otherwise(F.concat(F.lit("%"), F.sha2(file_name, 256)))
-
-
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and the path of a URI. Arrow knows Hadoop's s3a as s3."""
-    return fs.FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", uri), safe=string.punctuation))
+    return F.when(is_possible, file_name).otherwise(F.concat(F.lit("%"), F.sha2(file_name, 256)))
 
 
-def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_files(uri: str, inbox_uri: str | None, batches: Batches) -> Batches:
     """Write each file under a name of its own and move it into place, so retries are harmless."""
-    system, folder = _open(uri)
+    system, folder = open_folder(uri)
     for batch in batches:
         for row, name in enumerate(batch["stored_name"].to_pylist()):
             partial_file = f"{folder}/%partial-{uuid.uuid4().hex}"
             with system.open_output_stream(partial_file, compression=None) as target:
-                if "content" in batch.column_names:
+                if inbox_uri is None:
                     target.write(batch["content"][row].as_buffer())
                 else:
-                    origin, path = _open(batch["uri"][row].as_py())
+                    origin, inbox = open_folder(inbox_uri)
+                    path = f"{inbox}/{batch['file_name'][row].as_py()}"
                     with origin.open_input_stream(path, compression=None) as source:
                         shutil.copyfileobj(source, target)
             system.move(partial_file, f"{folder}/{name}")
         yield batch.select(["file_id"])
 
 
-def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, folder = _open(uri)
+def _digest_files(uri: str, batches: Batches) -> Batches:
+    system, folder = open_folder(uri)
     for batch in batches:
-        start, contents, size = 0, [], 0
-        for row, name in enumerate(batch["stored_name"].to_pylist(), 1):
-            with system.open_input_stream(f"{folder}/{name}", compression=None) as stream:
-                contents.append(stream.readall())
-            size += len(contents[-1])
-            if size >= _BYTES_PER_BATCH or row == batch.num_rows:
-                listed = batch.slice(start, row - start)
-                yield listed.append_column("content", pa.array(contents, pa.binary()))
-                start, contents, size = row, [], 0
-
-
-def _spread(listed: DataFrame) -> DataFrame:
-    """A list is small and its files are not, so its size must not set the number of tasks."""
-    return listed.repartition(shuffle_tasks(listed.sparkSession), "file_id")
+        sizes, digests = [], []
+        for name in batch["stored_name"].to_pylist():
+            with system.open_input_file(f"{folder}/{name}") as file:
+                sizes.append(file.size())
+                digests.append(hashlib.file_digest(file, "sha256").hexdigest())
+        sized = batch.append_column("byte_count", pa.array(sizes, pa.int64()))
+        yield sized.append_column("sha256", pa.array(digests, pa.string()))
 
 
 class RawZone:
@@ -93,37 +82,40 @@ class RawZone:
         self._files = Files(spark, folder)
         self._uri = self._files.uri(folder)
 
-    def land(self, deliveries: DataFrame) -> None:
+    def land(self, deliveries: DataFrame, inbox: str | None = None) -> None:
         """Keep the deliveries that were not landed before.
 
-        A delivery has ``file_id``, ``file_name``, and its ``content`` or the ``uri`` to copy from.
-        It is logged only after its file is in place, so a stopped landing can be repeated.
+        A delivery has ``file_id``, ``file_name``, and its ``content`` unless it lies in ``inbox``.
+        It is logged, with its ``stored_name``, only after its file is in place, so a stopped
+        landing can be repeated.
         """
-        arrivals = materialize(self.log.absent(deliveries.select("file_id", "file_name")))
+        name = stored_name(F.col("file_name")).alias("stored_name")
+        arrivals = materialize(self.log.absent(deliveries.select("file_id", "file_name", name)))
+        self._files.make_folder(self.folder)
+        if arrivals.isEmpty():
+            return
         newest = (
             arrivals.unionByName(self.log.read())
             .groupBy("file_name")
             .agg(F.max("file_id").alias("file_id"))
             .join(arrivals, "file_id", "left_semi")
         )
-        kept = deliveries.join(newest, "file_id", "left_semi")
-        target = ["file_id", stored_name(F.col("file_name")).alias("stored_name")]
-        if "content" in deliveries.columns:
-            to_write = kept.select(*target, F.col("content").cast("binary"))
+        kept = deliveries.join(broadcast_if_few(newest, arrivals), "file_id", "left_semi")
+        if inbox:
+            to_write, inbox_uri = spread(kept.select("*", name)), Files(self.spark, inbox).uri(inbox)
         else:
-            to_write = _spread(kept.select(*target, "uri"))
-        self._files.make_folder(self.folder)
-        written = to_write.mapInArrow(partial(_write_files, self._uri), "file_id bigint")
+            to_write, inbox_uri = kept.select("file_id", name, F.col("content").cast("binary")), None
+        written = to_write.mapInArrow(partial(_write_files, self._uri, inbox_uri), "file_id bigint")
         written.write.format("noop").mode("append").save()
         self.log.append(arrivals)
 
-    def read(self) -> DataFrame:
-        """The kept files: ``file_id``, ``file_name``, ``deliveries`` and binary ``content``."""
-        listed = _spread(
-            self.log.read()
-            .groupBy("file_name")
-            .agg(F.max("file_id").alias("file_id"), F.count("*").alias("deliveries"))
-            .withColumn("stored_name", stored_name(F.col("file_name")))
-        )
-        schema = f"{listed.schema.toDDL()}, content binary"
-        return listed.mapInArrow(partial(_read_files, self._uri), schema).drop("stored_name")
+    def listing(self) -> DataFrame:
+        """The kept files: ``file_name``, ``stored_name``, ``file_id`` and ``deliveries``."""
+        by_name = self.log.read().groupBy("file_name", "stored_name")
+        return by_name.agg(F.max("file_id").alias("file_id"), F.count("*").alias("deliveries"))
+
+    def describe(self) -> DataFrame:
+        """The ``listing``, with the ``byte_count`` and ``sha256`` of what is found in the zone."""
+        listed = spread(self.listing())
+        schema = f"{listed.schema.toDDL()}, byte_count bigint, sha256 string"
+        return listed.mapInArrow(partial(_digest_files, self._uri), schema)

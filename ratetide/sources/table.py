@@ -1,32 +1,36 @@
 """A Parquet table whose writes are all-or-none and can be repeated safely.
 
 Spark's own ``append`` shows part of a write that fails. So each write goes to a hidden folder, can
-be checked there, and is published by one rename to
-``<table>/generation=<n>/kind=<kind>/commit=<n>-<tag>``. Published files are never changed or
-removed, so a running query keeps the rows it started with. A table has one writer at a time.
+be checked there, and is published by one rename to ``<table>/commit=<n>``. That name can be taken
+only once, so of two racing writers one fails. A commit lists the folders, or *pieces*, that make up
+the table from then on. Published files never change, so a query keeps the rows it started with.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterator, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
-from ratetide.session import BROADCAST_KEYS, materialize
+from ratetide.session import BROADCAST_KEYS, materialize, shuffle_tasks
 from ratetide.sources.files import Files
 
 Check = Callable[[DataFrame], None]
 
-_ADOPT, _APPEND, _UPSERT = "adopt", "append", "upsert"
-_COMPACTED_TAG = "compacted"
+_ADOPT, _APPEND, _UPSERT, _REWRITE = "adopt", "append", "upsert", "rewrite"
+# The one folder of a commit to a table without partitions.
+_WHOLE = "rows=all"
 _WRITES_BETWEEN_SIZE_CHECKS = 16
-# What a compaction may cost, in bytes rewritten, for each commit that it makes disappear.
-_REWRITE_BYTES_PER_COMMIT = 64 * 2**20
+# What a compaction may cost, in bytes rewritten, for each piece that it makes disappear.
+_REWRITE_BYTES_PER_PIECE = 64 * 2**20
+_ROWS_PER_FILE = 20_000_000
 
 logger = logging.getLogger(__name__)
 
@@ -35,18 +39,37 @@ class ConcurrentWriteError(RuntimeError):
     """Another job wrote to the table during this write, which was given up."""
 
 
+class Partitioning(NamedTuple):
+    """A partition column, and its integer value ``of`` the column that the table grows along."""
+
+    name: str
+    of: Callable[[Column], Column]
+
+
+class _Piece(NamedTuple):
+    """What one commit wrote to one partition; for adopted data, the ``source`` where it lies."""
+
+    commit: int
+    kind: str
+    partition: int | None = None
+    source: str | None = None
+
+
 class _Commit(NamedTuple):
     number: int
     kind: str
     tag: str
-    folder: str
+    pieces: list[_Piece]
+
+    def written(self) -> list[_Piece]:
+        return [piece for piece in self.pieces if piece.commit == self.number]
 
 
 class Table:
     """Rows of ``schema``, one per ``key``.
 
-    ``grows_along`` names a key column that tends to rise from one write to the next. Lookups read
-    only the span of it that they need, so Parquet statistics skip the rest of the history. A
+    ``grows_along`` names a key column that tends to rise from one write to the next. A lookup reads
+    only the partitions of its values, and within them lets Parquet statistics skip the rest. A
     ``sparse`` table gets only a few rows from each task, which are gathered to avoid tiny files.
 
     A write with a ``tag``, ``<writer>.<batch>``, happens once: a writer that repeats its latest
@@ -60,7 +83,7 @@ class Table:
         schema: str,
         key: Sequence[str],
         grows_along: str | None = None,
-        partition_by: Sequence[str] = (),
+        partitioning: Partitioning | None = None,
         sparse: bool = False,
         on_change: Callable[[Table], None] = lambda table: None,
     ):
@@ -70,14 +93,17 @@ class Table:
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self.grows_along = grows_along
-        self.partition_by = list(partition_by)
+        self.partitioning = partitioning
         self.sparse = sparse
         self._on_change = on_change
         self._files = Files(spark, path)
+        self._commits = {0: _Commit(0, _APPEND, "", [])}
+        self._made_here: set[_Piece] = set()
 
     def version(self) -> int:
-        """The number of writes so far."""
-        return max((commit.number for commit in self._commits()), default=0)
+        """The number of commits so far."""
+        names = self._files.names(self.path, "commit=")
+        return int(names[-1].removeprefix("commit=")) if names else 0
 
     def is_new(self) -> bool:
         return self.version() == 0
@@ -86,32 +112,53 @@ class Table:
         """The tag of the latest write; empty if it had none or nothing was written."""
         return next((commit.tag for commit in self._history()), "")
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes do not show in the result."""
-        return self._newest_rows(self._commits())
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows as of now; later writes do not show in the result.
+
+        With ``partitions``, the others are not even listed. Adopted data has none and is included.
+        """
+        pieces = self._latest().pieces
+        if partitions is not None:
+            pieces = [own for own in pieces if own.partition is None or own.partition in partitions]
+        return self._newest_rows(pieces)
 
     def read_since(self, version: int) -> DataFrame:
-        """The rows that were added or replaced after ``version``."""
+        """The rows that were added or replaced after ``version``.
+
+        If their files have been compacted and removed since, all rows of the rewritten partitions.
+        """
         later = takewhile(lambda commit: commit.number > version, self._history())
-        return self._newest_rows(list(later))
+        written, live = [own for commit in later for own in commit.written()], self._latest().pieces
+        replaced = (piece for piece in set(written).difference(live) if not piece.source)
+        if not all(self._files.exists(self._folder(piece)) for piece in replaced):
+            written = [piece for piece in live if piece.commit > version]
+        return self._newest_rows(written)
 
     def near(self, keys: DataFrame) -> DataFrame:
         """The stored rows with one of these keys, and possibly others; ``keys`` is read twice.
 
-        Only the span of the keys is scanned. Few keys are also broadcast, so that a small batch
-        never has the history shuffled.
+        Only the keys' days are scanned, or else their span in each partition. Few keys are also
+        broadcast, so that a small batch never has the history shuffled.
         """
-        stored = self.read()
         if self.is_new() or not self.grows_along:
-            return stored
+            return self.read()
+        name, kind = self.grows_along, self.schema[self.grows_along].dataType
+        # The calendar bounds a set of days.
+        values = F.collect_set(name) if kind == DateType() else F.array(F.min(name), F.max(name))
         # As text, since a timestamp that passes through Python takes on a time zone.
-        ends = (end(self.grows_along).cast("string") for end in (F.min, F.max))
-        count, *span = keys.agg(F.count("*"), *ends).first()
-        low, high = (F.lit(end).cast(self.schema[self.grows_along].dataType) for end in span)
-        stored = stored.where(F.col(self.grows_along).between(low, high))
-        if count > BROADCAST_KEYS:
+        summary = F.approx_count_distinct(F.xxhash64(*self.key)), values.cast("array<string>")
+        touched = keys.groupBy(self._partition()).agg(*summary).collect()
+        literals = [[f"CAST('{end}' AS {kind.simpleString()})" for end in row[2]] for row in touched]
+        if kind == DateType():
+            days = [day for own in literals for day in own]
+            wanted = f"{name} IN ({', '.join(days or ['NULL'])})"
+        else:
+            spans = [f"{name} BETWEEN {low} AND {high}" for low, high in literals]
+            wanted = " OR ".join(spans or ["false"])
+        stored = self.read({row[0] for row in touched}).where(wanted)
+        if sum(row[1] for row in touched) > BROADCAST_KEYS:
             return stored
-        return stored.join(F.broadcast(keys.select(self.key)), self.key, "left_semi")
+        return stored.join(F.broadcast(keys.select(self.key).distinct()), self.key, "left_semi")
 
     def absent(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """Those of ``rows`` whose key is not stored.
@@ -130,13 +177,16 @@ class Table:
         """Start a new table from existing Parquet data, which is read in place and left alone."""
         source = Files(self.spark, parquet_path).qualified(parquet_path)
         with self._files.staging(self.path) as staged:
-            self._files.write_text(f"{staged}/_source", source)
-            self._publish(staged, _ADOPT, tag="", based_on=0)
+            self._publish(f"{staged}/rows", _Commit(1, _ADOPT, "", [_Piece(1, _ADOPT, None, source)]))
         self._on_change(self)
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add rows whose keys are known to be new, and return them as stored."""
-        return self._commit(_APPEND, lambda: rows, tag)
+        return self.append_once(lambda: rows, tag)
+
+    def append_once(self, build: Callable[[], DataFrame], tag: str = "") -> DataFrame:
+        """Like ``append``, for rows that need not be built if the tagged write has happened."""
+        return self._commit(_APPEND, build, tag)
 
     def insert_absent(
         self,
@@ -156,124 +206,179 @@ class Table:
         return self._commit(_APPEND if self.is_new() else _UPSERT, lambda: rows, tag)
 
     def compact(self) -> None:
-        """Rewrite the current rows in well-sized files, as the start of a new generation."""
-        if all(commit.tag == _COMPACTED_TAG for commit in self._commits()):
-            return
-        rows, version = self.read(), self.version()
-        if self.grows_along:
-            order = [self.grows_along, *self.key]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        else:
-            rows = rows.hint("rebalance", *self.partition_by)
-        with self._files.staging(self.path) as staged:
-            self._write(rows, _commit_folder(staged, version, _APPEND, _COMPACTED_TAG))
-            self._require_version(version)
-            self._files.publish(staged, f"{self.path}/generation={version:08d}")
+        """Rewrite, in well-sized files, each partition that lies in more than one piece."""
+        self._rewrite(lambda pieces: len(pieces) > 1 or pieces[0].kind in (_ADOPT, _UPSERT))
         self._on_change(self)
 
-    def plain_folder(self) -> str:
-        """A folder whose Parquet files are exactly the table; compacts first if there is none."""
-        if any(commit.kind != _APPEND for commit in self._commits()):
-            self.compact()
-        folder = f"{self._generations()[-1]}/kind={_APPEND}"
-        self._files.make_folder(folder)
-        return self._files.qualified(folder)
+    def remove_replaced(self) -> list[str]:
+        """Remove the replaced folders that this object wrote itself, and return the other ones.
+
+        Queries that started before the compaction can no longer be run.
+        """
+        latest = self._latest()
+        commits = (self._numbered(number) for number in range(1, latest.number + 1))
+        replaced = {own for commit in commits for own in commit.written()}.difference(latest.pieces)
+        for piece in replaced & self._made_here:
+            self._files.remove_own(self._folder(piece))
+        others = (self._folder(piece) for piece in replaced - self._made_here if not piece.source)
+        return sorted(filter(self._files.exists, others))
+
+    def file_counts(self) -> Counter[int | None]:
+        """The number of data files in each partition, adopted ones aside."""
+        counts = Counter()
+        for piece in self._latest().pieces:
+            if not piece.source:
+                counts[piece.partition] += len(self._files.names(self._folder(piece), "part-"))
+        return counts
+
+    def plain_folders(self) -> list[str]:
+        """Folders on the table's file system whose Parquet files are exactly the table.
+
+        A partition that holds replaced rows is rewritten first; no other is.
+        """
+
+        def is_plain(piece: _Piece) -> bool:
+            return self._files.reaches(piece.source) if piece.source else piece.kind != _UPSERT
+
+        self._rewrite(lambda pieces: not all(map(is_plain, pieces)))
+        home = self._files.qualified(self.path)
+        return [self._folder(piece, home) for piece in self._latest().pieces]
 
     def _commit(
-        self, kind: str, rows: Callable[[], DataFrame], tag: str, check: Check | None = None
+        self, kind: str, build: Callable[[], DataFrame], tag: str, check: Check | None = None
     ) -> DataFrame:
         commit = self._done_before(tag) if tag else None
         if commit is None:
-            based_on = self.version()
-            if based_on and based_on % _WRITES_BETWEEN_SIZE_CHECKS == 0 and self._has_piled_up():
-                self.compact()
-            with self._files.staging(self.path) as staged:
-                written = f"{staged}/rows"
-                self._write(rows().hint("rebalance") if self.sparse else rows(), written)
-                if check:
-                    check(self.spark.read.schema(self.schema).parquet(written))
-                commit = self._publish(written, kind, tag, based_on)
+            if self.version() % _WRITES_BETWEEN_SIZE_CHECKS == 0:
+                self._rewrite(self._has_piled_up)
+            base, rows = self._latest(), self._typed(build())
+            if self.partitioning:
+                rows = rows.hint("rebalance", self.partitioning.name)
+            elif self.sparse:
+                rows = rows.hint("rebalance")
+            commit = self._write(rows, _Commit(base.number + 1, kind, tag, base.pieces), check)
         self._on_change(self)
-        return self._scan([commit]).drop("commit")
+        return self._scan(commit.written()).drop("commit")
+
+    def _rewrite(self, is_due: Callable[[list[_Piece]], bool]) -> None:
+        """Replace the pieces of each partition that ``is_due`` by one. Adopted data spans all."""
+        base, partitions = self._latest(), defaultdict(list)
+        is_adopted = any(piece.source for piece in base.pieces)
+        for piece in base.pieces:
+            partitions[None if is_adopted else piece.partition].append(piece)
+        if not (due := {piece for own in filter(is_due, partitions.values()) for piece in own}):
+            return
+        rows = self._typed(self._newest_rows([piece for piece in base.pieces if piece in due]))
+        if self.partitioning:
+            name = self.partitioning.name
+            sizes = rows.groupBy(name).agg(F.ceil(F.count("*") / _ROWS_PER_FILE).alias("files"))
+            file = F.pmod(F.xxhash64(*self.key), F.col("files"))
+            rows = rows.join(F.broadcast(sizes), name)
+            rows = rows.repartition(shuffle_tasks(self.spark), name, file).drop("files")
+        elif self.grows_along:
+            order = [self.grows_along, *self.key]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        else:
+            rows = rows.hint("rebalance")
+        kept = [piece for piece in base.pieces if piece not in due]
+        self._write(rows, _Commit(base.number + 1, _REWRITE, "", kept))
+
+    def _has_piled_up(self, pieces: list[_Piece]) -> bool:
+        """Whether a rewrite is cheap beside the pieces and replaced rows that it would clear."""
+        if len(pieces) < 2:
+            return False
+        allowance = cost = 0
+        for piece in pieces:
+            folder = self._folder(piece)
+            size = (Files(self.spark, folder) if piece.source else self._files).size(folder)
+            allowance += _REWRITE_BYTES_PER_PIECE + (2 * size if piece.kind == _UPSERT else 0)
+            cost += size
+        return cost < allowance
 
     def _done_before(self, tag: str) -> _Commit | None:
         writer = tag[: tag.rindex(".") + 1]
         latest = next((done for done in self._history() if done.tag.startswith(writer)), None)
         return latest if latest and latest.tag == tag else None
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
-        rows.selectExpr(*casts).write.partitionBy(*self.partition_by).parquet(folder)
-
-    def _require_version(self, version: int) -> None:
-        if self.version() != version:
-            raise ConcurrentWriteError(f"{self.path} is no longer at version {version}")
-
-    def _publish(self, staged: str, kind: str, tag: str, based_on: int) -> _Commit:
-        self._require_version(based_on)
-        folder = _commit_folder(self._generations()[-1], based_on + 1, kind, tag)
-        self._files.publish(staged, folder)
-        logger.info("committed version %d of %s", based_on + 1, self.path)
-        return _Commit(based_on + 1, kind, tag, folder)
-
-    def _has_piled_up(self) -> bool:
-        """Whether a rewrite is cheap beside the commits and replaced rows that it would clear."""
-        allowance = cost = 0
-        for commit in self._commits():
-            path = self._data_path(commit)
-            size = Files(self.spark, path).size(path)
-            allowance += _REWRITE_BYTES_PER_COMMIT + (2 * size if commit.kind == _UPSERT else 0)
-            cost += size
-        return cost < allowance
+    def _partition(self) -> Column:
+        return self.partitioning.of(F.col(self.grows_along)) if self.partitioning else F.lit(None)
 
-    def _generations(self) -> list[str]:
-        names = self._files.names(self.path, "generation=") or ["generation=00000000"]
-        return [f"{self.path}/{name}" for name in names]
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, and the partition column if there is one."""
+        casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
+        typed = rows.selectExpr(*casts)
+        return typed.withColumn(self.partitioning.name, self._partition()) if self.partitioning else typed
 
-    def _commits(self, generation: str | None = None) -> list[_Commit]:
-        """The commits of a generation, by default the current one, oldest first."""
-        generation, commits = generation or self._generations()[-1], []
-        for kind in self._files.names(generation, "kind="):
-            for name in self._files.names(f"{generation}/{kind}", "commit="):
-                number, tag = name.removeprefix("commit=").split("-", 1)
-                folder = f"{generation}/{kind}/{name}"
-                commits.append(_Commit(int(number), kind.removeprefix("kind="), tag, folder))
-        return sorted(commits)
+    def _write(self, rows: DataFrame, commit: _Commit, check: Check | None = None) -> _Commit:
+        """Publish ``commit`` with ``rows`` added to its pieces."""
+        with self._files.staging(self.path) as staged:
+            written, partitions = f"{staged}/rows", [None]
+            if self.partitioning:
+                name = self.partitioning.name
+                ordered = rows.sortWithinPartitions(name, self.grows_along, *self.key)
+                ordered.write.partitionBy(name).parquet(written)
+                folders = self._files.names(written, f"{name}=")
+                partitions = [int(folder.rpartition("=")[2]) for folder in folders]
+            else:
+                rows.write.parquet(f"{written}/{_WHOLE}")
+            if check:
+                check(self.spark.read.schema(self.schema).parquet(written))
+            own = [_Piece(commit.number, commit.kind, partition) for partition in partitions]
+            commit = commit._replace(pieces=commit.pieces + own)
+            self._publish(written, commit)
+        self._made_here.update(own)
+        return commit
+
+    def _publish(self, staged: str, commit: _Commit) -> None:
+        self._files.write_text(f"{staged}/_commit.json", json.dumps(commit._asdict()))
+        try:
+            self._files.publish(staged, _commit_folder(self.path, commit.number))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"{self.path} has a version {commit.number}") from error
+        logger.info("committed version %d of %s", commit.number, self.path)
+
+    def _numbered(self, number: int) -> _Commit:
+        if number not in self._commits:
+            text = self._files.read_text(f"{_commit_folder(self.path, number)}/_commit.json")
+            commit = _Commit(**json.loads(text))
+            self._commits[number] = commit._replace(pieces=[_Piece(*own) for own in commit.pieces])
+        return self._commits[number]
+
+    def _latest(self) -> _Commit:
+        return self._numbered(self.version())
 
     def _history(self) -> Iterator[_Commit]:
-        """All writes, the latest first."""
-        for generation in reversed(self._generations()):
-            commits = reversed(self._commits(generation))
-            yield from (commit for commit in commits if commit.tag != _COMPACTED_TAG)
-
-    def _data_path(self, commit: _Commit) -> str:
-        if commit.kind == _ADOPT:
-            return self._files.read_text(f"{commit.folder}/_source")
-        return commit.folder
-
-    def _newest_rows(self, commits: Sequence[_Commit]) -> DataFrame:
-        """The rows of these commits, less those that a later one of them replaces."""
-        rows = self._scan([commit for commit in commits if commit.kind != _ADOPT])
-        for adopted in (self._data_path(commit) for commit in commits if commit.kind == _ADOPT):
+        """All commits that changed rows, the latest first."""
+        commits = (self._numbered(number) for number in range(self.version(), 0, -1))
+        return (commit for commit in commits if commit.kind != _REWRITE)
+
+    def _folder(self, piece: _Piece, home: str | None = None) -> str:
+        name = _WHOLE if piece.partition is None else f"{self.partitioning.name}={piece.partition}"
+        return piece.source or f"{_commit_folder(home or self.path, piece.commit)}/{name}"
+
+    def _newest_rows(self, pieces: Sequence[_Piece]) -> DataFrame:
+        """The rows of these pieces, less those that a later one of them replaces."""
+        rows = self._scan([piece for piece in pieces if not piece.source])
+        for adopted in (piece.source for piece in pieces if piece.source):
             base = self.spark.read.schema(self.schema).parquet(adopted)
-            rows = rows.unionByName(base.withColumn("commit", F.lit("")))
-        if upserts := [commit for commit in commits if commit.kind == _UPSERT]:
+            rows = rows.unionByName(base.withColumn("commit", F.lit(0)))
+        if upserts := [piece for piece in pieces if piece.kind == _UPSERT]:
             newer = self._scan(upserts).select(*self.key, "commit").alias("newer")
             same_key = " AND ".join(f"own.{name} = newer.{name}" for name in self.key)
             is_replaced = F.expr(f"{same_key} AND own.commit < newer.commit")
             rows = rows.alias("own").join(newer, is_replaced, "left_anti")
         return rows.drop("commit")
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        """The rows in these commits' folders, with the commit's name as a column."""
-        schema = StructType([*self.schema, StructField("commit", StringType())])
+    def _scan(self, pieces: Sequence[_Piece]) -> DataFrame:
+        """The rows in these pieces, with the commit's number as a column."""
+        schema = StructType([*self.schema, StructField("commit", IntegerType())])
         reader = self.spark.read.schema(schema)
-        if commits:
+        if pieces:
             reader = reader.option("basePath", self.path)
-        rows = reader.parquet(*(commit.folder for commit in commits)).selectExpr(*schema.names)
+        rows = reader.parquet(*map(self._folder, pieces)).selectExpr(*schema.names)
         # Told that there are no rows, the optimizer drops the joins and unions with them.
-        return rows if commits else rows.limit(0)
+        return rows if pieces else rows.limit(0)
 
 
-def _commit_folder(generation: str, number: int, kind: str, tag: str) -> str:
-    return f"{generation}/kind={kind}/commit={number:08d}-{tag}"
+def _commit_folder(table: str, number: int) -> str:
+    return f"{table}/commit={number:08d}"

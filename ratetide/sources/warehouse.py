@@ -1,25 +1,30 @@
-"""The stored tables, the raw zone and the exports, all under one root folder."""
+"""The stored tables, the raw zone and the exports, by default all under one root folder."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import date
+from enum import StrEnum
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratetide import schemas
-from ratetide.operators.totals import METRICS_SCHEMA
+from ratetide.functions.calendar import month_number, month_numbers
+from ratetide.operators.totals import METRICS_SCHEMA, MONTH, MONTH_TOTALS_SCHEMA
 from ratetide.schemas import DAY, RATE_KEY, SYMBOL
 from ratetide.session import work_folder
-from ratetide.sources.files import Files
+from ratetide.sources.files import Files, glob_of
 from ratetide.sources.raw_zone import RawZone
-from ratetide.sources.table import Table
+from ratetide.sources.table import Partitioning, Table
 
 # How the comment of every deployed SQL table begins.
 CATALOG_MARK = "Kept by ratetide in "
 
+SOURCE_COLUMNS = ("source_id", "source_kind")
+_SOURCE_SCHEMA = "source_id bigint, source_kind string"
 _ORPHANS_SHOWN = 5
 
 logger = logging.getLogger(__name__)
@@ -29,44 +34,76 @@ class ConstraintError(ValueError):
     """Rows would break a rule of the stored tables; none of them has been stored."""
 
 
+class Source(StrEnum):
+    """The ``source_kind`` of a stored row, which says what its ``source_id`` numbers."""
+
+    RECORD = "record"
+    FILE = "file"
+    QUOTE = "quote"
+    CORRECTING_QUOTE = "correcting_quote"
+    NAMING_RECORD = "naming_record"
+
+    def stamp(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("source_kind", F.lit(self.value))
+
+    def ids(self) -> Column:
+        """The ``source_id`` of the rows of this kind, and null for all others."""
+        return F.when(F.col("source_kind") == self.value, F.col("source_id"))
+
+    def shown_as(self, name: str, stored: DataFrame) -> DataFrame:
+        """Stored rows with only ``ids`` to tell their source, as the column ``name``."""
+        return stored.withColumn(name, self.ids()).drop(*SOURCE_COLUMNS)
+
+
+def without_source(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(dict.fromkeys(SOURCE_COLUMNS, F.lit(None)))
+
+
 class Warehouse:
     """Everything that the jobs keep.
 
-    Rows of ``currency`` and ``rates`` note in ``source_id`` which record, file or quote supplied
-    them; it is null for rows that the warehouse started with.
+    Only the tables need atomic renames of folders, so the raw zone and the exports may lie
+    elsewhere, such as in an object store. Rows of ``currency`` and ``rates`` note the ``Source``
+    that supplied them; rows that the warehouse started with have none.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self, spark: SparkSession, root: str, raw: str | None = None, exports: str | None = None
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = Files(spark, self.root)
-        self.report_folder = f"{self.root}/exports/daily_report"
-        self.dated_reports_folder = f"{self.root}/exports/reports_by_date"
+        self.raw_folder = (raw or f"{self.root}/raw").rstrip("/")
+        exports = (exports or f"{self.root}/exports").rstrip("/")
+        self.report_folder = f"{exports}/daily_report"
+        self.dated_reports_folder = f"{exports}/reports_by_date"
         self.model_folder = f"{self.root}/models"
         self.database_folder = f"{self.root}/databases"
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
+    def at(cls, spark: SparkSession, root: str | None = None, **places: str | None) -> Warehouse:
         """The warehouse at ``root``, or a new one in the shared folder."""
         if root is None:
             root = work_folder(spark, "warehouse")
             logger.info("no root was given, so this run writes to the new warehouse %s", root)
-        return cls(spark, root)
+        return cls(spark, root, **places)
 
     @classmethod
-    def over(cls, spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
+    def over(
+        cls, spark: SparkSession, data_dir: str, root: str | None = None, **places: str | None
+    ) -> Warehouse:
         """Like ``at``, but a new warehouse starts from the stored tables of ``data_dir``, if any.
 
         Plain Parquet tables are read in place; those of another warehouse are copied.
         """
-        warehouse, origin = cls.at(spark, root), cls(spark, data_dir)
+        warehouse, origin = cls.at(spark, root, **places), cls(spark, data_dir)
         if origin.root != warehouse.root and not origin.files.exists(data_dir):
             raise FileNotFoundError(data_dir)
         for table, source in (warehouse.currency, origin.currency), (warehouse.rates, origin.rates):
             if not table.is_new():
                 continue
             if not source.is_new():
-                table.append(source.read().withColumn("source_id", F.lit(None)))
+                table.append(without_source(source.read()))
             elif origin.files.exists(plain_table := f"{data_dir}/{table.name}.parquet"):
                 table.adopt(plain_table)
         return warehouse
@@ -84,28 +121,62 @@ class Warehouse:
             return False
         return self.spark.catalog.getTable(sql_table).description == self.catalog_comment
 
+    def is_deployed(self, database: str) -> bool:
+        """Whether the tables are offered in ``database``, by whichever process."""
+        latest = self.files.latest_version(f"{self.database_folder}/{database}")
+        return latest is not None and self.files.exists(f"{latest}/deployed")
+
+    def record_deployment(self, database: str, deployed: bool) -> None:
+        if deployed != self.is_deployed(database):
+            with self.files.staging(folder := f"{self.database_folder}/{database}") as staged:
+                self.files.write_text(f"{staged}/{'deployed' if deployed else 'rolled_back'}", "")
+                self.files.publish_version(staged, folder)
+
+    def sql_location(self, table: Table) -> str:
+        """A path pattern for the current rows of ``table``, through which SQL can only read.
+
+        Spark refuses to insert into a table of several paths, and two empty folders see to it that
+        there are several. Such an insert would pass by the commits and be lost.
+        """
+        empty = [self.files.qualified(f"{table.path}/read-only-{number}") for number in (1, 2)]
+        for folder in empty:
+            self.files.make_folder(folder)
+        return glob_of([*empty, *table.plain_folders()])
+
     def refresh_catalog(self, table: Table) -> None:
-        """Let the SQL tables of the same name, wherever they are deployed, see the current rows."""
-        for database in self.files.names(self.database_folder):
-            name = f"`{database}`.`{table.name}`"
+        """Keep a deployed table readable for SQL, and show this session's catalog its new rows."""
+        for database in filter(self.is_deployed, self.files.names(self.database_folder)):
+            name, location = f"`{database}`.`{table.name}`", self.sql_location(table)
             if self.owns(name):
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [table.plain_folder()])
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [location])
 
     @cached_property
     def currency(self) -> Table:
-        schema = f"{schemas.CURRENCY}, source_id bigint"
+        schema = f"{schemas.CURRENCY}, {_SOURCE_SCHEMA}"
         return self.table("currency", schema, [SYMBOL], on_change=self.refresh_catalog)
 
     @cached_property
     def rates(self) -> Table:
+        """The daily series, in a folder per month and sorted by day and symbol."""
         return self.table(
             "exchange_rates",
-            f"{schemas.EXCHANGE_RATES}, source_id bigint",
+            f"{schemas.EXCHANGE_RATES}, {_SOURCE_SCHEMA}",
             RATE_KEY,
             grows_along=DAY,
+            partitioning=Partitioning("rate_month", month_number),
             on_change=self.refresh_catalog,
         )
 
+    def rates_between(self, first_day: date, last_day: date = date.max) -> DataFrame:
+        """The rates of these days, read from their months alone."""
+        of_months = self.rates.read(month_numbers(first_day, last_day))
+        return of_months.where(f"{DAY} BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
+
+    @cached_property
+    def month_totals(self) -> Table:
+        """Each symbol's totals at the end of each of its months, from which late days replay."""
+        return self.table("month_totals", MONTH_TOTALS_SCHEMA, [SYMBOL, MONTH])
+
     @cached_property
     def metrics(self) -> Table:
         """Per symbol: its momentum, behavior and clusters, and the sums that they follow from."""
@@ -136,10 +207,15 @@ class Warehouse:
         schema = "file_id bigint, file_name string, missing_columns string"
         return self.table("skipped_files", schema, ["file_id"], sparse=True)
 
+    @cached_property
+    def loaded_files(self) -> Table:
+        """The deliveries whose rates are committed, and which no daily run need parse again."""
+        return self.table("loaded_files", "file_id bigint", ["file_id"], sparse=True)
+
     @cached_property
     def raw_zone(self) -> RawZone:
-        log = self.table("deliveries", "file_id bigint, file_name string", ["file_id"])
-        return RawZone(self.spark, f"{self.root}/raw", log)
+        schema = "file_id bigint, file_name string, stored_name string"
+        return RawZone(self.spark, self.raw_folder, self.table("deliveries", schema, ["file_id"]))
 
     def require_known_symbols(self, rates: DataFrame) -> None:
         """The foreign key: raise unless the symbol of every rate is in ``currency``."""

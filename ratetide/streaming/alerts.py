@@ -12,11 +12,13 @@ from ratetide.operators.behavior import behavior_metrics
 from ratetide.operators.chunks import with_preceding
 from ratetide.operators.quotes import complete_quotes
 from ratetide.operators.series import returns
+from ratetide.plans.loading.steps import OutOfOrderError
 from ratetide.schemas import DAY, EXCHANGE_RATES, RATE, RATE_KEY, RATE_TYPE, SYMBOL, VOLATILITY
+from ratetide.session import materialize
 from ratetide.sources.inputs import stream_quotes
 from ratetide.sources.table import Table
 from ratetide.sources.warehouse import Warehouse
-from ratetide.streaming.batches import CATCH_UP, Pace, run_batches
+from ratetide.streaming.batches import CATCH_UP, Pace, first_arrivals, run_batches
 
 
 def jump_alerts(warehouse: Warehouse) -> Table:
@@ -41,25 +43,31 @@ def _last_quotes(warehouse: Warehouse) -> Table:
     return warehouse.table("last_quotes", schema, RATE_KEY, grows_along=DAY)
 
 
+def jumps(moves: DataFrame, usual_moves: DataFrame, factor: float) -> DataFrame:
+    """The quotes that lie more than ``factor`` usual moves from their ``prev_rate``."""
+    return (
+        moves.withColumn("pct_change", percent_change(F.col(RATE), F.col("prev_rate")))
+        .join(usual_moves, SYMBOL)
+        .where(clearly_above(F.abs("pct_change"), factor * F.col(VOLATILITY)))
+    )
+
+
 def raise_alerts(warehouse: Warehouse, factor: float, quotes: DataFrame, tag: str) -> None:
     """Compare each quote of a batch with the one that arrived before it for the same day."""
     last_quotes = _last_quotes(warehouse)
+    if last_quotes.last_tag() == tag:
+        return
     arrived = complete_quotes(quotes).select(*RATE_KEY, RATE, "quote_id")
-    carried = last_quotes.near(arrived)
-    # Ids follow the order of first arrival, so a quote up to the carried one is a copy.
-    fresh = (
-        arrived.join(carried.select(*RATE_KEY, F.col("quote_id").alias("seen")), RATE_KEY, "left")
-        .where(F.col("seen").isNull() | (F.col("quote_id") > F.col("seen")))
-        .select(*arrived.columns, F.lit(True).alias("is_fresh"))
-    )
-    series = fresh.unionByName(carried.withColumn("is_fresh", F.lit(False)))
+    fresh = first_arrivals(warehouse, "jump_alerts", arrived, tag)
+    carried = last_quotes.near(fresh)
+    if not last_quotes.is_new():
+        carried = materialize(carried)
+        firsts = fresh.groupBy(*RATE_KEY).agg(F.min("quote_id").alias("first_id"))
+        if overtaken := firsts.join(carried, RATE_KEY).where("first_id < quote_id").first():
+            raise OutOfOrderError(f"quote {overtaken.first_id}")
+    series = fresh.withColumn("is_fresh", F.lit(True)).unionByName(carried, allowMissingColumns=True)
     moves = with_preceding(series, RATE_KEY, ["quote_id"], RATE, "prev_rate").where("is_fresh")
-    jumps = (
-        moves.withColumn("pct_change", percent_change(F.col(RATE), F.col("prev_rate")))
-        .join(_usual_moves(warehouse), SYMBOL)
-        .where(clearly_above(F.abs("pct_change"), factor * F.col(VOLATILITY)))
-    )
-    jump_alerts(warehouse).append(jumps, tag)
+    jump_alerts(warehouse).append(jumps(moves, _usual_moves(warehouse), factor), tag)
     latest = moves.groupBy(*RATE_KEY).agg(
         F.max_by(RATE, "quote_id").alias(RATE), F.max("quote_id").alias("quote_id")
     )

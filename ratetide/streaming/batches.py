@@ -6,8 +6,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ratetide import schemas
+from ratetide.session import materialize
+from ratetide.sources.table import Partitioning
 from ratetide.sources.warehouse import Warehouse
 
 
@@ -16,8 +18,9 @@ class Pace:
     """How a stream takes its input.
 
     With ``every``, such as ``"1 minute"``, it runs until it is stopped. Without, it works off what
-    has arrived and returns. ``files_per_batch`` spreads a backlog over several batches; the files'
-    modification times must then follow the order of arrival.
+    has arrived and returns. ``files_per_batch`` spreads a backlog over several batches, oldest
+    file first. A stream whose result depends on the order of arrival stops with an error if a batch
+    brings what should have come earlier.
     """
 
     every: str | None = None
@@ -26,6 +29,8 @@ class Pace:
 
 CATCH_UP = Pace()
 
+_ID_RANGES = Partitioning("id_range", lambda quote_id: F.shiftright(quote_id, 28))
+
 
 def run_batches(
     arrivals: DataFrame,
@@ -59,8 +64,11 @@ def run_batches(
 
 
 def first_arrivals(warehouse: Warehouse, name: str, quotes: DataFrame, tag: str) -> DataFrame:
-    """The quotes of a batch that the stream ``name`` has not seen before, once each."""
-    seen = warehouse.table(
-        f"{name}_seen_quotes", schemas.INCOMING_RATES, ["quote_id"], grows_along="quote_id"
-    )
-    return seen.insert_absent(quotes.distinct(), tag)
+    """The quotes of a batch that the stream ``name`` has not seen before, once each.
+
+    Only their ids are kept, in ranges, so that one old copy has just its own range looked at.
+    """
+    layout = {"grows_along": "quote_id", "partitioning": _ID_RANGES}
+    seen = warehouse.table(f"{name}_seen_quotes", "quote_id bigint", ["quote_id"], **layout)
+    fresh = seen.insert_absent(quotes.select("quote_id").distinct(), tag, keys=quotes)
+    return materialize(quotes.distinct().join(fresh, "quote_id", "left_semi"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ratetide.plans.loading.steps import (
     Added,
+    OutOfOrderError,
     checked_lines,
     load_quotes,
     load_records,
@@ -18,7 +19,7 @@ from ratetide.sources.inputs import stream_deliveries, stream_quotes
 from ratetide.sources.rate_files import RECORD_ORDER, RateFiles
 from ratetide.sources.scratch import scratch_table
 from ratetide.sources.table import Table
-from ratetide.sources.warehouse import Warehouse
+from ratetide.sources.warehouse import Source, Warehouse
 from ratetide.streaming.batches import CATCH_UP, Pace, run_batches
 
 _LOG_COUNTS = (
@@ -60,8 +61,18 @@ def _log_entries(files: RateFiles, records: DataFrame, added: Added) -> DataFram
     )
 
 
+def _require_order(log: Table, deliveries: DataFrame) -> None:
+    if log.is_new():
+        return
+    newest = log.read().agg(F.max("file_id")).first()[0]
+    earlier = deliveries.select("file_id").where(F.col("file_id") < newest)
+    if overtaken := log.absent(earlier, keys=earlier).first():
+        raise OutOfOrderError(f"file {overtaken.file_id}")
+
+
 def ingest_files(warehouse: Warehouse, deliveries: DataFrame, tag: str) -> None:
     """Load a batch of files, then log them."""
+    _require_order(ingest_log(warehouse), deliveries)
     files = RateFiles.from_deliveries(deliveries)
     report_skipped_files(warehouse, files, tag)
     with scratch_table(checked_lines(files)) as records:
@@ -94,5 +105,4 @@ def stream_load_rates(
     warehouse = Warehouse.over(spark, data_dir, root)
     arrivals = stream_quotes(spark, data_dir, pace.files_per_batch)
     run_batches(arrivals, warehouse, "load_rates", partial(load_quotes, warehouse), pace)
-    added = warehouse.rates.read().where(F.col("source_id").isNotNull())
-    return added.withColumnRenamed("source_id", "quote_id")
+    return Source.QUOTE.shown_as("quote_id", warehouse.rates.read()).dropna(subset=["quote_id"])

@@ -1,7 +1,7 @@
 """Momentum, behavior and the daily report, kept current while quotes arrive.
 
 A batch stores its new days and refreshes the metrics of their symbols. A later day costs one step
-from the saved totals; only a symbol that gets a late day has its history read again.
+from the saved totals; a symbol that gets a late day replays from the month-end before it.
 """
 
 from __future__ import annotations

@@ -11,9 +11,10 @@ from ratetide.operators.records import checked
 from ratetide.plans.loading import steps
 from ratetide.plans.loading.corrections import fill_currency_names, upsert_rate_corrections
 from ratetide.plans.loading.feed import load_currency, load_exchange_rates, quarantine_feed_rows
-from ratetide.plans.loading.files import daily_run, rebuild_from_raw_files
+from ratetide.plans.loading.files import daily_run, diff_resent_files, rebuild_from_raw_files
 from ratetide.plans.momentum.rankings import momentum_ranks
 from ratetide.sources.warehouse import ConstraintError, Warehouse
+from ratetide.streaming.loads import stream_load_rates
 from tests.support import (
     HEADER,
     assert_matches_sql,
@@ -43,10 +44,10 @@ DIRTY_FEED = feed(
     ("XXX", "Named later", "7", "2024-01-02"),
 )
 LOADED_CURRENCIES = [
-    *[("USD", "US Dollar", 1), ("XXX", None, 3), ("NAX", None, 5)],
-    *[("BIG", "B", 6), ("BAD", "B", 7), ("DTE", "B", 8)],
+    *[("USD", "US Dollar", 1, "record"), ("XXX", None, 3, "record"), ("NAX", None, 5, "record")],
+    *[("BIG", "B", 6, "record"), ("BAD", "B", 7, "record"), ("DTE", "B", 8, "record")],
 ]
-LOADED_RATES = [("USD", DAY, Decimal("1.234568"), 1), ("XXX", DAY, 0, 3)]
+LOADED_RATES = [("USD", DAY, Decimal("1.234568"), 1, "record"), ("XXX", DAY, 0, 3, "record")]
 RISING_FILE = f"{HEADER}\nAAA,Crown,1,2024-01-01\nAAA,Crown,2,2024-01-02\nAAA,Crown,3,2024-01-03\n"
 
 
@@ -211,3 +212,72 @@ def test_a_rebuild_refuses_filled_tables_but_finishes_a_stopped_one(spark, tmp_p
     assert rebuild_from_raw_files(spark, data_dir, root).count() == 3
     with pytest.raises(ValueError, match="new warehouse"):
         rebuild_from_raw_files(spark, data_dir, root)
+
+
+def test_every_file_of_an_inbox_is_landed_under_its_name(spark, tmp_path, warehouse, caplog):
+    contents = {
+        "_d.csv": f"{HEADER}\nAAA,Crown,1,2024-01-01\n",
+        "%20rates.csv": f"{HEADER}\nBBB,Mark,1,2024-01-01\n",
+        ".hidden.csv": f"{HEADER}\nCCC,Pound,1,2024-01-01",
+        "empty.csv": "",
+        "note.txt.gz": "A note that is not compressed.",
+    }
+    (inbox := tmp_path / "in box").mkdir()
+    for name, text in {**contents, "upload.csv.part": HEADER}.items():
+        (inbox / name).write_text(text)
+    with caplog.at_level("INFO", "ratetide"):
+        daily_run(spark, warehouse.root, root=warehouse.root, inbox=str(inbox), hold_back="*.part")
+    assert {file.name: file.read_text() for file in Path(warehouse.raw_folder).iterdir()} == contents
+    assert_rows(warehouse.rates.read().select("currency_symbol"), [("AAA",), ("BBB",), ("CCC",)])
+    assert_rows(warehouse.skipped_files.read().select("file_name"), [("empty.csv",)])
+    assert "upload.csv.part" in caplog.text
+
+
+def test_a_rerun_parses_only_the_files_that_are_not_loaded(spark, tmp_path, warehouse, monkeypatch):
+    files = deliveries(("a.csv", RISING_FILE), ("b.csv", f"{HEADER}\nAAA,Crown,4,2024-01-04\n"))
+    first, both = (write_tables(tmp_path / str(n), raw_files=files[:n]) for n in (1, 2))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(steps, "commit_rates", stop)
+        daily_run(spark, first, root=warehouse.root)
+
+    parsed, checked_lines = [], steps.checked_lines
+
+    def note_files(rate_files):
+        parsed.append({row.file_id for row in rate_files.lines.collect()})
+        return checked_lines(rate_files)
+
+    monkeypatch.setattr(steps, "checked_lines", note_files)
+    for data_dir in (first, first, both):
+        daily_run(spark, data_dir, root=warehouse.root)
+    assert parsed == [{1}, {2}]
+    assert warehouse.rates.read().count() == 4
+
+
+def test_jobs_on_one_warehouse_report_only_their_own_rows(spark, tmp_path, warehouse):
+    data_dir = write_tables(
+        tmp_path / "data",
+        currency=[("AAA", None)],
+        rate_feed=feed(("NEW", "Mark", "1", "2024-01-02"), ("AAA", "Crown", "2", "2024-01-02")),
+        incoming_rates=[quote(1, "AAA", "2024-01-02 09:00", 3), quote(7, "AAA", "2024-01-03", 4)],
+    )
+    load_exchange_rates(spark, data_dir, warehouse.root)
+    named = fill_currency_names(spark, data_dir, warehouse.root)
+    assert_rows(named, [("AAA", "Crown", 2), ("NEW", "Mark", None)])
+    assert_rows(stream_load_rates(spark, data_dir, warehouse.root), [("AAA", date(2024, 1, 3), 4, 7)])
+    loaded = load_exchange_rates(spark, data_dir, warehouse.root)
+    assert_rows(loaded.select("exchange_rate", "source_row_id"), [(1, 1), (2, 2), (4, None)])
+
+
+def test_a_resent_file_is_compared_with_the_one_before_it(spark, tmp_path):
+    respelled = "date,currency,currency_name,exchange_rate\r\n2024-01-01,AAA,,10e-1\r\n"
+    revised = respelled + "2024-01-02,AAA,,5\r\n2024-01-02,AAA,,2\r\n2024-01-04,AAA,,0\r\n"
+    sent = [("a.csv", RISING_FILE), ("A.csv", ""), ("a.csv", revised), ("a.csv", revised)]
+    found = diff_resent_files(spark, write_tables(tmp_path, raw_files=deliveries(*sent, ("a.csv", ""))))
+    assert_rows(
+        found.selectExpr("file_id", "day(rate_date)", *found.columns[3:]),
+        [
+            *[(3, 2, 1, 2, 5, "changed"), (3, 3, 1, 3, None, "withdrawn")],
+            *[(3, 4, 1, None, 0, "added"), (5, 1, 4, 1, None, "withdrawn")],
+            *[(5, 2, 4, 5, None, "withdrawn"), (5, 4, 4, 0, None, "withdrawn")],
+        ],
+    )

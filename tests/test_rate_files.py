@@ -1,9 +1,14 @@
 """Reading and landing delivered files. Their contents, broken lines included, are made up."""
 
+import hashlib
 import os
 from pathlib import Path
 
-from ratetide.sources.rate_files import RateFiles, list_folder
+import pytest
+from pyspark.sql import functions as F
+
+from ratetide.sources.folders import list_folder
+from ratetide.sources.rate_files import RateFiles
 from tests.support import HEADER, assert_rows, deliveries, frame, rows_of, settings
 
 AWKWARD_FILE = (
@@ -28,11 +33,16 @@ def delivered(spark, *files, first_id=1):
 
 
 def listing(spark, folder):
-    return list_folder(str(folder), delivered(spark).select("file_id", "file_name"))
+    listed = list_folder(str(folder), delivered(spark))
+    return listed.withColumn("stored_name", F.col("file_name"))
+
+
+def files_in(spark, folder, split_bytes=10_000):
+    return RateFiles.from_folder(str(folder), listing(spark, folder), split_bytes)
 
 
-def files_in(spark, folder):
-    return RateFiles.from_folder(str(folder), listing(spark, folder))
+def described(name, file_id, times, content):
+    return name, name, file_id, times, len(content), hashlib.sha256(content).hexdigest()
 
 
 def zone_contents(zone):
@@ -73,20 +83,25 @@ def test_a_folder_reads_like_the_same_files_in_a_table(spark, tmp_path):
     listed = sorted(rows_of(listing(spark, tmp_path).select("file_id", "file_name")))
     assert [name for _, name in listed] == list(contents)
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
-        found = rows_of(files_in(spark, tmp_path).records())
+    found = rows_of(files_in(spark, tmp_path).records())
     expected = rows_of(RateFiles.from_deliveries(delivered(spark, *contents.items())).records())
     assert_rows(found, [(listed[position - 1][0], *rest) for position, *rest in expected])
 
 
 def test_no_line_is_lost_if_the_cluster_changes_its_size_during_a_load(spark, tmp_path):
     (tmp_path / "long.csv").write_text(LONG_FILE)
-    # Spark sizes the splits of a file by the cores that it has when a scan starts.
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
-        files = files_in(spark, tmp_path)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 13_000}):
-        found = rows_of(files.records().select("line_no", "exchange_rate"))
-    assert_rows(found, [(n, str(n)) for n in range(2, 3503)])
+    files = files_in(spark, tmp_path)
+    with settings(spark, {"spark.sql.shuffle.partitions": 5}):
+        found = rows_of(files.records().select("line_no", "exchange_rate", F.spark_partition_id()))
+    assert_rows([row[:2] for row in found], [(n, str(n)) for n in range(2, 3503)])
+    assert len({task for *_, task in found}) > 1
+
+
+@pytest.mark.parametrize("split_bytes", [1, 7, 53])
+def test_a_split_may_end_anywhere_in_a_line(spark, tmp_path, split_bytes):
+    (tmp_path / "a.csv").write_bytes(AWKWARD_FILE.encode())
+    found = files_in(spark, tmp_path, split_bytes).records()
+    assert_rows(found.drop("file_id", "line"), AWKWARD_RECORDS)
 
 
 def test_a_file_that_arrives_after_the_listing_waits_for_the_next_run(spark, tmp_path):
@@ -104,7 +119,8 @@ def test_landing_keeps_the_bytes_of_the_latest_delivery_of_each_name(spark, ware
     zone.land(delivered(spark, ("a.csv", "overtaken on its way"), first_id=7))
     assert zone_contents(zone) == {"a.csv": AWKWARD_FILE.encode(), "empty.gz": b""}
     assert_rows(
-        zone.read(), [("a.csv", 9, 3, AWKWARD_FILE.encode()), ("empty.gz", 6, 1, b"")]
+        zone.describe(),
+        [described("a.csv", 9, 3, AWKWARD_FILE.encode()), described("empty.gz", 6, 1, b"")],
     )
 
 
@@ -114,11 +130,12 @@ def test_landing_again_writes_nothing(spark, warehouse):
     before = Path(zone.folder, "a.csv").stat()
     zone.land(files)
     assert Path(zone.folder, "a.csv").stat().st_mtime_ns == before.st_mtime_ns
-    assert_rows(zone.read(), [("a.csv", 1, 1, b"text")])
+    assert_rows(zone.describe(), [described("a.csv", 1, 1, b"text")])
 
 
 def test_a_file_name_cannot_lead_out_of_the_zone(spark, warehouse):
     zone = warehouse.raw_zone
     zone.land(delivered(spark, ("../outside.csv", "one"), ("..", "two")))
-    assert sorted(zone_contents(zone).values()) == [b"one", b"two"]
+    found = {row.file_name: zone_contents(zone)[row.stored_name] for row in zone.listing().collect()}
+    assert found == {"../outside.csv": b"one", "..": b"two"}
     assert not Path(warehouse.root, "outside.csv").exists()

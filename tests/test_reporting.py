@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratetide.operators.report import ranks_before, saved_standings, standings
-from ratetide.operators.totals import refreshed_totals, totals, with_metrics
+from ratetide.operators.totals import month_end_totals, refreshed_totals, totals, with_metrics
 from ratetide.plans.loading.corrections import upsert_rate_corrections
 from ratetide.plans.loading.feed import load_exchange_rates
 from ratetide.plans.momentum.updates import advance_metrics, refresh_metrics
-from ratetide.plans.reporting.daily import export_daily_report
+from ratetide.plans.reporting.daily import daily_report, export_daily_report
 from ratetide.plans.reporting.history import (
     daily_metrics,
     daily_metrics_on,
@@ -24,7 +24,7 @@ from ratetide.plans.reporting.history import (
 )
 from ratetide.sources import catalog
 from ratetide.sources.inputs import read_rates
-from ratetide.sources.warehouse import Warehouse
+from ratetide.sources.warehouse import Warehouse, without_source
 from tests.samples import EDGE_RATES
 from tests.support import (
     assert_matches_sql,
@@ -91,6 +91,27 @@ def test_a_report_looks_up_the_stored_ranks_of_the_day_before(spark, edge_dir, w
     assert_rows(found, [(january(5), "GGG", 0.9901, 1, 3)])
 
 
+def test_the_report_from_snapshots_counts_rates_after_its_date(spark, warehouse, tmp_path):
+    start, day = date(2023, 12, 29), january(2)
+    rates = daily("AAA", [1, 2, 3, 1, 1], start) + daily("BBB", [1, 1, 1, 2, 2.5, 8], start)
+    data_dir = write_tables(tmp_path / "data", exchange_rates=rates + daily("CCC", [1, 1, 2]))
+    expected = [(day, "BBB", 300.0, 1, 2), (day, "AAA", 50.0, 2, 1), (day, "CCC", 0.0, 3, None)]
+    assert_rows(daily_report(spark, data_dir, day), expected)
+    assert_rows(report_from_snapshots(spark, data_dir, day, root=warehouse.root), expected)
+
+    Path(data_dir, "exchange_rates.parquet").write_text("Spoiled, so that reading it would fail.")
+    assert_rows(report_from_snapshots(spark, data_dir, day, root=warehouse.root), expected)
+
+
+def test_a_huge_gain_is_exported_without_a_trace_of_rounding(spark, warehouse, database, tmp_path):
+    data_dir = write_tables(tmp_path / "data", exchange_rates=daily("AAA", [0, "0.000001", 1000]))
+    export_daily_report(spark, data_dir, january(4), warehouse.root)
+    lines = files_in(warehouse.report_folder)["daily_report.csv"]
+    assert lines[1:] == ["2024-01-04,AAA,99999999900.0000,1,1"]
+    catalog.deploy(Warehouse.over(spark, data_dir), database)
+    assert spark.table(f"{database}.report_view").first().avg_cons_perc_change == 99999999900
+
+
 def test_views_follow_later_loads_and_corrections(spark, warehouse, database, tmp_path):
     data_dir = write_tables(
         tmp_path / "data",
@@ -123,10 +144,10 @@ def test_undated_views_report_on_the_current_day(spark, awkward_dir, database):
 
 def test_a_rollback_can_be_repeated_and_keeps_the_data(spark, edge_dir, database):
     warehouse = Warehouse.over(spark, edge_dir)
-    catalog.rollback(spark, database)
+    catalog.rollback(warehouse, database)
     catalog.deploy(warehouse, database)
-    catalog.rollback(spark, database)
-    catalog.rollback(spark, database)
+    catalog.rollback(warehouse, database)
+    catalog.rollback(warehouse, database)
     assert spark.catalog.listTables(database) == []
     catalog.deploy(warehouse, database)
     assert_rows(spark.table(f"{database}.exchange_rates"), EDGE_RATES)
@@ -138,7 +159,7 @@ def test_a_table_of_someone_else_is_neither_taken_over_nor_dropped(spark, wareho
     with pytest.raises(ValueError, match="not deployed from"):
         catalog.deploy(warehouse, database)
     with pytest.raises(ValueError, match="not deployed from"):
-        catalog.rollback(spark, database)
+        catalog.rollback(warehouse, database)
     warehouse.refresh_catalog(warehouse.currency)
     assert spark.table(f"{database}.currency").count() == 3
 
@@ -186,9 +207,12 @@ def test_saved_metrics_give_the_standings_of_any_report_date(spark, day):
 
 def test_later_days_are_added_without_reading_the_history(spark):
     rates, is_later = frame(spark, "exchange_rates", EDGE_RATES), F.col("rate_date") > january(2)
-    unreadable = rates.withColumn("exchange_rate", F.raise_error("the history was read"))
-    found = refreshed_totals(totals(rates.where(~is_later)), rates.where(is_later), unreadable)
-    assert_rows(found, rows_of(totals(rates).where("currency_symbol <> 'CCC'")))
+    earlier = rates.where(~is_later)
+    found = refreshed_totals(
+        totals(earlier), rates.where(is_later), month_end_totals(earlier), history_since=pytest.fail
+    )
+    expected = totals(rates).where("currency_symbol <> 'CCC'")
+    assert_rows(found.where("is_last").select(expected.columns), rows_of(expected))
 
 
 def test_a_refresh_rewrites_only_symbols_with_new_late_or_corrected_rates(spark, edge_dir):
@@ -197,7 +221,7 @@ def test_a_refresh_rewrites_only_symbols_with_new_late_or_corrected_rates(spark,
     version = warehouse.metrics.version()
 
     def sourced(rows):
-        return frame(spark, "exchange_rates", rows).withColumn("source_id", F.lit(1))
+        return without_source(frame(spark, "exchange_rates", rows))
 
     new, late = daily("AAA", [1.4], january(6)), daily("EEE", [3], january(3))
     warehouse.rates.append(sourced(new + late + daily("NEW", [1, 2])))

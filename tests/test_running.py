@@ -49,7 +49,7 @@ def test_a_warehouse_can_be_compacted_deployed_and_rolled_back(spark, edge_dir):
     cli.main(["compact", root])
     cli.main(["deploy", root, "from_command_line"])
     assert_rows(spark.table("from_command_line.exchange_rates"), EDGE_RATES)
-    cli.main(["rollback", "from_command_line"])
+    cli.main(["rollback", root, "from_command_line"])
     assert not spark.catalog.tableExists("from_command_line.exchange_rates")
 
 

@@ -15,14 +15,16 @@ from ratetide.operators.report import daily_standings, standings
 from ratetide.operators.streaks import find_streaks, streak_metrics
 from ratetide.operators.totals import totals
 from ratetide.plans.behavior.returns import daily_top_movers
+from ratetide.plans.learning.suspects import score_suspect_rates
 from ratetide.plans.momentum.rankings import falling_momentum, monthly_momentum_leaders
 from ratetide.plans.momentum.streaks import longest_streaks, open_streaks
 from ratetide.plans.quality.constraints import constraint_violations, orphan_rates
 from ratetide.plans.quality.deliveries import approx_feed_cardinality, ignored_corrections
 from ratetide.plans.reporting.history import top_ten_tenure
 from ratetide.sources import catalog
-from ratetide.sources.inputs import read_rates
+from ratetide.sources.inputs import read_quotes, read_rates
 from ratetide.sources.warehouse import Warehouse
+from ratetide.streaming.alerts import jumps
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -167,8 +169,8 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
 def test_a_small_batch_is_looked_up_without_shuffling_the_history(spark, sample_dir):
     keys = frame(spark, "exchange_rates", daily("QVD", [1], DAY))
     stored = Warehouse.over(spark, sample_dir).rates.near(keys)
-    assert "hashpartitioning" not in plan_of(stored)
-    assert "GreaterThanOrEqual(rate_date,2025-06-30)" in plan_of(stored)
+    assert "hashpartitioning" not in plan_of(stored).partition("BroadcastExchange")[0]
+    assert "EqualTo(rate_date,2025-06-30)" in plan_of(stored)
     assert stored.count() == 1
 
 
@@ -204,3 +206,24 @@ def test_a_hot_join_key_is_split_without_a_broadcast(spark, lopsided_dir, monkey
         result = job(spark, lopsided_dir)
         assert_matches_sql(result, job, lopsided_dir)
     assert "skew=true" in plan_of(result)
+
+
+def alerts_of(spark, data_dir):
+    moves = read_quotes(spark, data_dir).selectExpr("*", "1 AS prev_rate")
+    usual = read_rates(spark, data_dir).selectExpr("currency_symbol", "1D AS avg_daily_volatility")
+    return jumps(moves, usual, 2.0)
+
+
+def ranks_with_ties(spark, data_dir):
+    tied = read_quotes(spark, data_dir).selectExpr("*", "double(hash(currency_symbol)) AS value")
+    return with_ranks(tied, "value")
+
+
+@pytest.mark.parametrize(
+    "build, size", [(alerts_of, 30_000), (score_suspect_rates, 90_000), (ranks_with_ties, 90_000)]
+)
+def test_joins_that_keep_every_row_split_a_hot_key(spark, lopsided_dir, build, size):
+    with settings(spark, AS_IF_LARGE):
+        result = build(spark, lopsided_dir)
+        assert len(rows_of(result)) == pytest.approx(size, abs=5)
+    assert "skew=true" in plan_of(result)

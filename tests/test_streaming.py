@@ -121,6 +121,21 @@ def test_order_of_arrival_changes_no_bar_or_count(spark, arrivals, job):
     assert_matches_sql(job(spark, arrivals.data_dir, pace=FILE_BY_FILE), job, arrivals.data_dir)
 
 
+@pytest.mark.parametrize("job", [stream_load_rates, stream_jump_alerts, stream_file_ingest])
+def test_files_out_of_order_are_refused_unless_taken_as_one_batch(spark, arrivals, job):
+    arrivals.deliver(1, 0)
+    with pytest.raises(StreamingQueryException, match="came in a later batch"):
+        job(spark, arrivals.data_dir, pace=FILE_BY_FILE)
+    assert_matches_sql(job(spark, arrivals.data_dir), job, arrivals.data_dir)
+
+
+def test_seen_quotes_are_kept_as_ids_only(spark, arrivals, warehouse):
+    arrivals.deliver(0)
+    stream_feed_health(spark, arrivals.data_dir, warehouse.root)
+    files = Path(warehouse.root, "tables", "feed_health_seen_quotes").rglob("*.parquet")
+    assert {tuple(pq.read_schema(file).names) for file in files} == {("quote_id",)}
+
+
 def test_quotes_too_late_for_a_bar_are_kept_once(spark, arrivals, warehouse):
     arrivals.deliver(0, 1)
     stream_daily_bars(spark, arrivals.data_dir, warehouse.root, FILE_BY_FILE)

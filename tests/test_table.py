@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from ratetide.sources import table as table_module
+from ratetide.sources.files import Files
 from ratetide.sources.snapshots import SnapshotTable
 from ratetide.sources.table import ConcurrentWriteError, Table
 from tests.support import assert_rows
@@ -65,28 +66,28 @@ def test_a_tagged_write_happens_once_even_after_compaction(table, notes):
     assert_rows(table.read(), [(1, "first"), (2, "other")])
 
 
-@pytest.mark.parametrize("bytes_per_commit, generations", [(0, 1), (2**20, 2)])
+@pytest.mark.parametrize("bytes_per_piece, folders", [(0, 3), (2**20, 2)])
 def test_appends_are_compacted_only_if_that_is_cheap(
-    table, notes, monkeypatch, bytes_per_commit, generations
+    table, notes, monkeypatch, bytes_per_piece, folders
 ):
     monkeypatch.setattr(table_module, "_WRITES_BETWEEN_SIZE_CHECKS", 2)
-    monkeypatch.setattr(table_module, "_REWRITE_BYTES_PER_COMMIT", bytes_per_commit)
+    monkeypatch.setattr(table_module, "_REWRITE_BYTES_PER_PIECE", bytes_per_piece)
     for number in range(3):
         table.append(notes("added", number))
-    assert len(list(Path(table.path).glob("generation=*"))) == generations
+    assert len(table.plain_folders()) == folders
     assert_rows(table.read(), [(number, "added") for number in range(3)])
 
 
 def test_upserts_are_compacted_and_changes_stay_readable(table, notes, monkeypatch):
     monkeypatch.setattr(table_module, "_WRITES_BETWEEN_SIZE_CHECKS", 5)
-    monkeypatch.setattr(table_module, "_REWRITE_BYTES_PER_COMMIT", 0)
+    monkeypatch.setattr(table_module, "_REWRITE_BYTES_PER_PIECE", 0)
     table.append(notes("base", 1, 2, 3))
     for number in range(5):
         table.upsert(notes(f"update {number}", 1, 10 + number))
     later = [(1, "update 4"), (13, "update 3"), (14, "update 4")]
     earlier = [(2, "base"), (3, "base"), (10, "update 0"), (11, "update 1"), (12, "update 2")]
-    assert len(list(Path(table.path).glob("generation=*"))) == 2
-    assert table.version() == 6
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert table.version() == 7
     assert_rows(table.read(), earlier + later)
     assert_rows(table.read_since(4), later)
 
@@ -96,7 +97,7 @@ def test_adopted_data_is_read_in_place_and_left_alone(spark, table, notes, tmp_p
     notes("old", 1, 2).selectExpr("bigint(id) AS id", "note").write.parquet(source)
     table.adopt(source)
     table.upsert(notes("new", 2))
-    assert_rows(spark.read.parquet(table.plain_folder()).drop("commit"), [(1, "old"), (2, "new")])
+    assert_rows(spark.read.parquet(*table.plain_folders()), [(1, "old"), (2, "new")])
     assert_rows(spark.read.parquet(source), [(1, "old"), (2, "old")])
 
 
@@ -106,6 +107,33 @@ def test_a_write_is_given_up_if_another_one_got_in_first(table, notes):
     assert_rows(table.read(), [(1, "fast")])
 
 
+def test_of_two_writers_that_rename_at_once_one_fails(table, notes, monkeypatch):
+    rename = Files._rename
+
+    def rename_second(files, *arguments):
+        monkeypatch.setattr(Files, "_rename", rename)
+        table.insert_absent(notes("fast", 1), tag="fast.1")
+        rename(files, *arguments)
+
+    monkeypatch.setattr(Files, "_rename", rename_second)
+    with pytest.raises(ConcurrentWriteError):
+        table.insert_absent(notes("slow", 1), tag="slow.1")
+    assert_rows(table.read(), [(1, "fast")])
+
+
+def test_only_replaced_files_of_the_same_run_are_removed(spark, table, notes):
+    table.append(notes("earlier run", 1))
+    reopened = Table(spark, table.path, "id bigint, note string", ["id"])
+    reopened.append(notes("this run", 2))
+    reopened.compact()
+    assert reopened.remove_replaced() == [f"{table.path}/commit=00000001/rows=all"]
+    holding = {file.parents[1].name for file in Path(table.path).rglob("*.parquet")}
+    assert holding == {"commit=00000001", "commit=00000003"}
+    assert_rows(table.read_since(1), [(1, "earlier run"), (2, "this run")])
+    with pytest.raises(PermissionError):
+        Files(spark, table.path).remove_own(table.path)
+
+
 def test_replacing_snapshots_touches_only_their_days(spark, tmp_path):
     first, second, third = (date(2025, 6, day) for day in (1, 2, 3))
     snapshots = SnapshotTable(spark, str(tmp_path / "days"), "day date, note string", "day")
