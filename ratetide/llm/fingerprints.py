@@ -20,6 +20,7 @@ DEFAULT_CELLS = 36
 
 _HASHES = 3
 _FIELDS = ("count", "digests", "checks")
+_DIFFERENCE = "struct<removed: array<long>, added: array<long>, complete: boolean, n_cells: int>"
 
 # Each retry triples the table, so this many outgrow the longest array that Spark can hold.
 _RETRIES = 20
@@ -173,19 +174,21 @@ def reconcile(old: Column, new: Column) -> Column:
     peel. Likeness is the share of common paragraphs among all; 1 if neither text has any.
     """
 
-    def retry(last: Column, _: Column) -> Column:
-        def larger(side: Column) -> Column:
-            return let(_entries(side["digests"]), lambda own: _table(own, last["n_cells"] * 3))
+    def attempt(last: Column, _: Column) -> Column:
+        def table_of(side: Column) -> Column:
+            larger = let(_entries(side["digests"]), lambda own: _table(own, last["n_cells"] * 3))
+            return F.when(last.isNull(), _parse(side["fingerprint"])).otherwise(larger)
 
-        return F.when(last["complete"], last).otherwise(_peel(_subtract(larger(old), larger(new))))
+        peeled = _peel(_subtract(table_of(old), table_of(new)))
+        return F.when(last["complete"], last).otherwise(peeled)
 
     def with_likeness(found: Column) -> Column:
         common = F.size(old["digests"]) - F.size(found["removed"])
         either = F.size(old["digests"]) + F.size(found["added"])
         return found.withField("likeness", F.coalesce(F.try_divide(common, either), F.lit(1.0)))
 
-    first = difference(old["fingerprint"], new["fingerprint"])
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_RETRIES)), first, retry, with_likeness)
+    untried = F.lit(None).cast(_DIFFERENCE)
+    return F.aggregate(F.sequence(F.lit(0), F.lit(_RETRIES)), untried, attempt, with_likeness)
 
 
 def version(text: Column, n_cells: int = DEFAULT_CELLS) -> Column:
@@ -206,5 +209,7 @@ def compare_versions(
     A text is the set of its paragraphs, so their order and repeats do not count. Null, empty and
     blank texts have none. Texts of any length are read whole, and each row stands for itself.
     """
-    versions = F.array(version(F.col(old), n_cells), version(F.col(new), n_cells))
-    return with_fields(docs, let(versions, lambda both: reconcile(both[0], both[1])))
+    # The versions wait under two names that the result takes over, so no other column can clash.
+    removed, added = (version(F.col(name), n_cells) for name in (old, new))
+    versions = with_fields(docs, F.struct(removed.alias("removed"), added.alias("added")))
+    return with_fields(versions, reconcile(F.col("removed"), F.col("added")))

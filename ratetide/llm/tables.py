@@ -86,9 +86,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     """``docs`` with each field of ``struct`` as a column; a generator computes it just once."""
-    fields = F.inline(F.array(struct))
-    own = docs.drop(*docs.select(fields).columns).columns
-    return docs.select(*(f"`{name.replace('`', '``')}`" for name in own), fields)
+    widened = docs.select("*", F.inline(F.array(struct)))
+    added = widened.columns[len(docs.columns) :]
+    return widened.drop(*(docs[name] for name in docs.columns if name.lower() in added))
 
 
 def attach(docs: DataFrame, key: Column, results: DataFrame) -> DataFrame:
