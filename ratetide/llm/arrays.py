@@ -43,7 +43,7 @@ def cut_by_size(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
 
 @dataclass(frozen=True)
 class Ragged:
-    """Rows of different lengths in one array: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
+    """Rows of any length in one array: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
 
     values: np.ndarray
     offsets: np.ndarray

@@ -41,7 +41,7 @@ def hamming_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _twins(sample: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
-    """For each vector, one at just ``cosine`` from it, in a direction in which the sample varies."""
+    """For each vector, one at just ``cosine`` from it, in a direction that the sample takes."""
     away = random.permutation(sample) + random.normal(scale=1e-6, size=sample.shape)
     away -= sample * np.sum(away * sample, axis=1, keepdims=True)
     away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)

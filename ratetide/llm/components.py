@@ -49,8 +49,8 @@ def connected_components(
     """Each ``node`` of the edges ``left``-``right`` and its ``component``, one of its members.
 
     Every task joins up a bounded share of the edges, every node moves to the best root that any
-    task found for it, and the edges that remain between roots go round again. Edges are dealt by
-    both ends, so a node with a great many of them is no burden on any one task.
+    task found for it, and the edges that remain between roots form the next level. Edges are dealt
+    by both ends, so a node with a great many of them is no burden on any one task.
     """
     moves = []
     while True:

@@ -132,7 +132,8 @@ def _rerank(candidates: DataFrame, radius: int, threshold: float) -> DataFrame:
             for low, high, near in _near_codes(rows, offsets, radius):
                 for table in range(tables[low.start]):
                     near &= keys[low, table, None] != keys[high, table]
-                near &= vectors[low] @ vectors[high].T / np.outer(norms[low], norms[high]) >= threshold
+                cosines = vectors[low] @ vectors[high].T / np.outer(norms[low], norms[high])
+                near &= cosines >= threshold
                 links[low] += near @ copies[high]
                 links[high] += copies[low] @ near
                 left, right = np.nonzero(near)
@@ -144,6 +145,19 @@ def _rerank(candidates: DataFrame, radius: int, threshold: float) -> DataFrame:
     return _by_tile(candidates).mapInArrow(link, "node long, links long, root long")
 
 
+def _summarize(distinct: DataFrame, found: DataFrame, save: Save) -> DataFrame:
+    """Each distinct ``vector`` with its ``n_links`` and its ``component_id``."""
+    edges = found.select(F.col("node").alias("left"), F.col("root").alias("right")).distinct()
+    members = save(
+        distinct.join(connected_components(edges, save), "node", "left")
+        .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    firsts = save(members.groupBy("component").agg(F.min("first").alias("component_id")))
+    n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    return members.join(firsts, "component").select("vector", n_links, "component_id")
+
+
 def link_embeddings(
     rows: DataFrame,
     threshold: float = 0.9,
@@ -191,16 +205,3 @@ def link_embeddings(
             "kept": component.eqNullSafe(F.col("vec_id")),
         }
     )
-
-
-def _summarize(distinct: DataFrame, found: DataFrame, save: Save) -> DataFrame:
-    """Each distinct ``vector`` with its ``n_links`` and its ``component_id``."""
-    edges = found.select(F.col("node").alias("left"), F.col("root").alias("right")).distinct()
-    members = save(
-        distinct.join(connected_components(edges, save), "node", "left")
-        .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    firsts = save(members.groupBy("component").agg(F.min("first").alias("component_id")))
-    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    return members.join(firsts, "component").select("vector", n_links.alias("n_links"), "component_id")

@@ -17,7 +17,7 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 class Spans(NamedTuple):
-    """Ranges of ``data``; those of row ``i`` are numbered ``offsets[i]`` up to ``offsets[i + 1]``."""
+    """Ranges of ``data``; row ``i`` has those from ``offsets[i]`` up to ``offsets[i + 1]``."""
 
     data: np.ndarray
     starts: np.ndarray

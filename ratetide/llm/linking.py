@@ -98,7 +98,8 @@ def _connect(
         start = row + 1 if n_low == len(chunks) else n_low
         apart = start + np.flatnonzero(labels[start:] != labels[row])
         if len(apart):
-            for label in set(labels[items.similar_to(first + row, first + apart, threshold) - first]):
+            linked = items.similar_to(first + row, first + apart, threshold) - first
+            for label in set(labels[linked]):
                 labels[labels == label] = labels[row]
 
 
@@ -165,10 +166,11 @@ def _remaining_tiles(members: DataFrame, groups: DataFrame, save: Save) -> DataF
         F.ceil(F.sum(F.when(loose, F.col("share")).otherwise(0))).alias("n_loose"),
         F.ceil(F.sum(F.when(~loose, F.col("share")).otherwise(0))).alias("n_settled"),
     )
+    chunk = F.when(loose, _one_of(n_loose)).otherwise(n_loose + _one_of(n_settled))
     n_partners = F.when(loose, n_loose + n_settled).otherwise(n_loose)
     return (
         labelled.join(save(sizes.where(n_loose > 0)), "hub")
-        .withColumn("chunk", F.when(loose, _one_of(n_loose)).otherwise(n_loose + _one_of(n_settled)))
+        .withColumn("chunk", chunk)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
     )

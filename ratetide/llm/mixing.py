@@ -146,7 +146,7 @@ def with_mixing_rates(
     as posteriors. Repeated rows all count towards the totals and get the same result.
     """
     named = _named_sources(docs, targets)
-    source = F.coalesce(F.array_position(F.lit(named).cast("array<string>"), F.col("source")), F.lit(0))
+    source = F.zeroifnull(F.array_position(F.lit(named).cast("array<string>"), F.col("source")))
     key: list[Column] = [
         F.col("doc_id").alias("doc_id"),
         F.xxhash64(whole_text()).alias("version"),

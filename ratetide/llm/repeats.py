@@ -7,7 +7,7 @@ in the suffix order of the corpus. Prefix-free parsing gives that order, and kee
    occurs once cannot repeat. Only the *stretches* between such phrases go on.
 2. The windows that start in one phrase travel together as a *context*. All of them hold the same
    *core* of bytes around the phrase's closing trigger, and so does any equal window elsewhere. So
-   dealing contexts by their cores cuts the suffix order into shards that need nothing of each other.
+   dealing contexts by their cores cuts the suffix order into independent shards.
 3. Each shard combines the suffix arrays of its dictionary and its parse, and compares neighbours
    byte for byte. Hashes only decide where bytes go; they never make two windows equal.
 
@@ -24,7 +24,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratetide.llm.arrays import Batches, Ragged, ranges, run_offsets, slices, substrings, whole_groups
+from ratetide.llm.arrays import (
+    Batches,
+    Ragged,
+    ranges,
+    run_offsets,
+    slices,
+    substrings,
+    whole_groups,
+)
 from ratetide.llm.corpus_counts import SLICE_BYTES, CountOf, count_keys, distinct_texts
 from ratetide.llm.hashing import span_hashes
 from ratetide.llm.prefix_free import TRIGGER_BYTES, TRIGGER_SPACING, parse, suffix_array

@@ -78,7 +78,8 @@ class Bags:
 
     def sizes(self) -> np.ndarray:
         """The number of subwords of each text, and at least 1."""
-        return np.maximum(self.words.with_values(self.subwords.lengths[self.words.values]).sums(), 1)
+        by_word = self.words.with_values(self.subwords.lengths[self.words.values])
+        return np.maximum(by_word.sums(), 1)
 
 
 def _leanings(bags: Bags, labels: np.ndarray) -> np.ndarray:

@@ -60,9 +60,10 @@ def test_a_crowded_bucket_is_counted_in_tiles(spark):
 
 
 def test_odd_rows(spark):
-    alone = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf], [-1.0, -2.0]]
-    alone += [[1.0, 2.0, 0.0], [5.0]]
-    together = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e200, 2e200]), (None, [1e-200, 2.1e-200])]
+    alone = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf]]
+    alone += [[-1.0, -2.0], [1.0, 2.0, 0.0], [5.0]]
+    together = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e200, 2e200])]
+    together += [(None, [1e-200, 2.1e-200])]
     rows = with_clashes(spark.createDataFrame([*enumerate(alone), *together], SCHEMA), "n_links")
     found = [
         (row["vec_id"], row["n_links"], row["component_id"], row["kept"])

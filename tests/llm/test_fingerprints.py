@@ -19,7 +19,7 @@ def digests(text: str | None) -> set[int]:
 
 def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
     pairs = [(paragraphs(0, 3 * n), paragraphs(n, 5 * n)) for n in range(40)]
-    pairs += [(None, ""), (" \n\t", None), (None, "new"), ("a\nb\na", "b\n\na"), ("x", "y"), ("x", "y")]
+    pairs += [(None, ""), (" \n\t", None), (None, "new"), ("a\nb\na", "b\n\na")] + [("x", "y")] * 2
     pairs += [(paragraphs(0, 30_000), paragraphs(2, 30_001)), (paragraphs(0, 5000), "z" * 10**6)]
     docs = with_clashes(spark.createDataFrame([(None, *pair) for pair in pairs], SCHEMA), "added")
     found = without_clashes(compare_versions(docs))

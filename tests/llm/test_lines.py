@@ -14,7 +14,11 @@ from tests.llm.corpus import components, documents, edited, prose, with_clashes,
 def clean_by_all_pairs(texts: list[str]) -> list[str]:
     lines = [(n, line) for n, text in enumerate(texts) for line in text.split("\n")]
     sets = [{line[at : at + 5] for at in range(max(1, len(line) - 4))} for _, line in lines]
-    firsts = components(len(sets), lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8)
+
+    def is_linked(left, right):
+        return len(sets[left] & sets[right]) / len(sets[left] | sets[right]) >= 0.8
+
+    firsts = components(len(sets), is_linked)
     kept = [entry for number, entry in enumerate(lines) if firsts[number] == number]
     return ["\n".join(line for owner, line in kept if owner == n) for n in range(len(texts))]
 

@@ -67,7 +67,8 @@ def test_a_weight_for_an_unknown_domain_is_refused(spark, classifier):
 
 
 def test_odd_rows(spark, classifier):
-    odd = [(-1, None, "web"), (-2, "", None), (None, text_of(9), None), *[(-3, text_of(8), None)] * 99]
+    odd = [(-1, None, "web"), (-2, "", None), (None, text_of(9), None)]
+    odd += [(-3, text_of(8), None)] * 99
     docs = spark.createDataFrame([*ROWS, *odd], SCHEMA)
     rated = without_clashes(with_mixing_rates(with_clashes(docs, "rate"), classifier))
     assert len(rated) == len(ROWS) + len(odd)

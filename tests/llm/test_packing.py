@@ -14,7 +14,10 @@ def padded_total(histogram, boundaries) -> int:
     return sum(n * min(b for b in boundaries if b >= length) for length, n in histogram.items())
 
 
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 99), min_size=1, max_size=9), st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 60), st.integers(1, 99), min_size=1, max_size=9),
+    st.integers(1, 5),
+)
 def test_no_other_boundaries_pad_less(histogram, n_buckets):
     choices = itertools.combinations_with_replacement(histogram, n_buckets - 1)
     least = min(padded_total(histogram, [*choice, max(histogram)]) for choice in choices)

@@ -8,7 +8,7 @@ import corpus_pipeline
 from ratetide.llm.tables import read_documents, workspace
 from tests.llm.corpus import prose
 
-DOCUMENTS = pa.schema(zip(corpus_pipeline.COLUMNS, ["int64", "string", "string", "string", "int64"]))
+DOCUMENTS = pa.schema(zip(corpus_pipeline.COLUMNS, ["int64", *["string"] * 3, "int64"]))
 LABELS = pa.schema({"doc_id": "int64", "quality": "int32", "toxic": "int32"})
 
 
@@ -30,7 +30,8 @@ def outputs(spark, tmp_path_factory) -> dict[str, list]:
     words = texts[102].split()
     texts[202] = "\n".join(" ".join(words[at : at + 20]) for at in (0, 20, 40))
     docs = [(n, text, "en", "web" if n % 4 else "books", len(text)) for n, text in texts.items()]
-    docs += [docs[150], (203, None, None, None, None), (None, prose("long", 20_000), "en", "web", 0)]
+    docs += [docs[150], (203, None, None, None, None)]
+    docs += [(None, prose("long", 20_000), "en", "web", 0)]
     labels = [(n, 1, int(n < 40)) for n in range(200)]
     folder = write_corpus(tmp_path_factory.mktemp("corpus"), docs, labels)
     results, rows = {}, read_documents(spark, folder)

@@ -55,7 +55,8 @@ def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (3, "..."), (3, "..."), (None, prose(1, 200_000)), (4, late)]
     scored = without_clashes(with_toxicity(with_clashes(documents(spark, rows), "score"), model))
     assert len(scored) == len(rows)
-    assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["doc_id"] == 4) for row in scored)
+    assert all(0 <= row["score"] <= 1 for row in scored)
+    assert all(row["predicted"] == (row["doc_id"] == 4) for row in scored)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
@@ -63,7 +64,7 @@ def test_nothing_to_learn_from(spark, rows):
     docs = documents(spark, rows)
     for labels in ([], [(1, 0)]):
         untrained = train_toxicity(docs, spark.createDataFrame(labels, LABELS))
-        assert [row.predicted for row in with_toxicity(docs, untrained).collect()] == [0] * len(rows)
+        assert with_toxicity(docs, untrained).select("predicted").collect() == [(0,)] * len(rows)
 
 
 def test_held_out_accuracy_on_the_given_documents(spark, sample_dir):
