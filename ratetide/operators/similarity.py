@@ -2,7 +2,7 @@
 
 Random hyperplanes give each vector a signature of bits, and each band of those names a bucket
 (Charikar, 2002). Only ids and signatures go to the buckets. A pair whose signatures are close is
-reported by the first band in which it meets, and only then are its two vectors fetched and compared.
+reported by the first band in which it meets, and only then are its two vectors fetched.
 A crowded bucket, such as many pegs to one currency, is cut into blocks for separate tasks.
 """
 

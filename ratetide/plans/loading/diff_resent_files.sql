@@ -2,7 +2,8 @@ WITH files AS (FROM raw_files),
 $file_lines,
 $records,
 rates AS (
-    SELECT DISTINCT ON (file_id, currency_symbol, rate_date) file_id, currency_symbol, rate_date, rate
+    SELECT DISTINCT ON (file_id, currency_symbol, rate_date)
+           file_id, currency_symbol, rate_date, rate
     FROM loadable
     ORDER BY line_no
 ),

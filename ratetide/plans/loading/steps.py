@@ -138,7 +138,7 @@ def load_quotes(warehouse: Warehouse, quotes: DataFrame, tag: str = "") -> DataF
     """
 
     def absent_days() -> DataFrame:
-        known = materialize(first_quotes(quotes).join(warehouse.currency.read(), SYMBOL, "left_semi"))
+        known = materialize(first_quotes(quotes).join(warehouse.currency.read(), SYMBOL, "semi"))
         stored = warehouse.rates.near(known).select(
             *RATE_KEY, F.lit(True).alias("is_stored"), Source.QUOTE.ids().alias("stored_quote")
         )

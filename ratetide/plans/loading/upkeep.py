@@ -3,19 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratetide import defaults
 from ratetide.functions.calendar import month_number
-from ratetide.operators.series import cut_at
 from ratetide.schemas import DAY, RATE, SYMBOL
-from ratetide.sources.inputs import read_rates
-from ratetide.sources.warehouse import Warehouse, without_source
+from ratetide.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -32,23 +27,9 @@ def compact(warehouse: Warehouse) -> None:
             logger.info("%s has been replaced and may be removed", folder)
 
 
-def compact_rates_table(
-    spark: SparkSession,
-    data_dir: str,
-    load_days: Sequence[date] = defaults.UPDATE_DAYS,
-    root: str | None = None,
-) -> DataFrame:
-    """Merge the small files that daily loads leave in the rates table; describe each month after.
-
-    A new warehouse is first filled from ``data_dir``: one load up to the first of ``load_days``,
-    and one from each of them on. No row changes, and a second run rewrites nothing.
-    """
-    warehouse = Warehouse.at(spark, root)
+def compact_and_describe(warehouse: Warehouse) -> DataFrame:
+    """Run ``compact``, and return each month of the rates with its files before and after."""
     table = warehouse.rates
-    if table.is_new() or table.last_tag().startswith("filling-"):
-        for number, rates in enumerate(cut_at(read_rates(spark, data_dir), load_days)):
-            table.append(without_source(rates), tag=f"filling-{number}.0")
-
     before = table.file_counts()
     compact(warehouse)
     after = table.file_counts()
@@ -65,3 +46,12 @@ def compact_rates_table(
         F.sum(F.col(RATE).cast("decimal(28,6)")).alias("rate_sum"),
     )
     return summary.join(files, month_number(F.col("rate_month")) == files.month).drop("month")
+
+
+def compact_rates_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the small files that daily loads leave in the rates table; describe each month after.
+
+    No row changes, a stop midway leaves the table as it was, and a second run rewrites nothing.
+    Rates that the warehouse has read in place so far are laid out by month.
+    """
+    return compact_and_describe(Warehouse.over(spark, data_dir, root))

@@ -150,7 +150,7 @@ def daily_rank_snapshots(
 
 
 def _saved_standings_on(warehouse: Warehouse, day: date) -> DataFrame:
-    """Each symbol's mean streak gain up to ``day``, from month-end totals and that month's rates."""
+    """Each symbol's mean streak gain up to ``day``, from month-end totals and its month."""
     month = day.replace(day=1)
     before = totals.latest_totals(warehouse.month_totals.read().where(F.col(totals.MONTH) < month))
     return (

@@ -102,9 +102,10 @@ class RawZone:
         )
         kept = deliveries.join(broadcast_if_few(newest, arrivals), "file_id", "left_semi")
         if inbox:
-            to_write, inbox_uri = spread(kept.select("*", name)), Files(self.spark, inbox).uri(inbox)
+            to_write = spread(kept.select("file_id", "file_name", name))
         else:
-            to_write, inbox_uri = kept.select("file_id", name, F.col("content").cast("binary")), None
+            to_write = kept.select("file_id", name, F.col("content").cast("binary"))
+        inbox_uri = Files(self.spark, inbox).uri(inbox) if inbox else None
         written = to_write.mapInArrow(partial(_write_files, self._uri, inbox_uri), "file_id bigint")
         written.write.format("noop").mode("append").save()
         self.log.append(arrivals)

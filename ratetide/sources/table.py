@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ratetide.session import BROADCAST_KEYS, materialize, shuffle_tasks
 from ratetide.sources.files import Files
@@ -30,6 +30,7 @@ _WHOLE = "rows=all"
 _WRITES_BETWEEN_SIZE_CHECKS = 16
 # What a compaction may cost, in bytes rewritten, for each piece that it makes disappear.
 _REWRITE_BYTES_PER_PIECE = 64 * 2**20
+_SMALL_FILE_BYTES = 16 * 2**20
 _ROWS_PER_FILE = 20_000_000
 
 logger = logging.getLogger(__name__)
@@ -142,23 +143,23 @@ class Table:
         """
         if self.is_new() or not self.grows_along:
             return self.read()
-        name, kind = self.grows_along, self.schema[self.grows_along].dataType
+        name, kind = self.grows_along, self.schema[self.grows_along].dataType.simpleString()
         # The calendar bounds a set of days.
-        values = F.collect_set(name) if kind == DateType() else F.array(F.min(name), F.max(name))
+        values = F.collect_set(name) if kind == "date" else F.array(F.min(name), F.max(name))
         # As text, since a timestamp that passes through Python takes on a time zone.
-        summary = F.approx_count_distinct(F.xxhash64(*self.key)), values.cast("array<string>")
-        touched = keys.groupBy(self._partition()).agg(*summary).collect()
-        literals = [[f"CAST('{end}' AS {kind.simpleString()})" for end in row[2]] for row in touched]
-        if kind == DateType():
+        summary = F.count("*").alias("rows"), values.cast("array<string>").alias("texts")
+        touched = keys.groupBy(self._partition().alias("partition")).agg(*summary).collect()
+        literals = [[f"CAST('{text}' AS {kind})" for text in row.texts] for row in touched]
+        if kind == "date":
             days = [day for own in literals for day in own]
             wanted = f"{name} IN ({', '.join(days or ['NULL'])})"
         else:
             spans = [f"{name} BETWEEN {low} AND {high}" for low, high in literals]
             wanted = " OR ".join(spans or ["false"])
-        stored = self.read({row[0] for row in touched}).where(wanted)
-        if sum(row[1] for row in touched) > BROADCAST_KEYS:
+        stored = self.read({row.partition for row in touched}).where(wanted)
+        if sum(row.rows for row in touched) > BROADCAST_KEYS:
             return stored
-        return stored.join(F.broadcast(keys.select(self.key).distinct()), self.key, "left_semi")
+        return stored.join(F.broadcast(keys.select(self.key)), self.key, "left_semi")
 
     def absent(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """Those of ``rows`` whose key is not stored.
@@ -175,9 +176,9 @@ class Table:
 
     def adopt(self, parquet_path: str) -> None:
         """Start a new table from existing Parquet data, which is read in place and left alone."""
-        source = Files(self.spark, parquet_path).qualified(parquet_path)
+        piece = _Piece(1, _ADOPT, source=Files(self.spark, parquet_path).qualified(parquet_path))
         with self._files.staging(self.path) as staged:
-            self._publish(f"{staged}/rows", _Commit(1, _ADOPT, "", [_Piece(1, _ADOPT, None, source)]))
+            self._publish(f"{staged}/rows", _Commit(1, _ADOPT, "", [piece]))
         self._on_change(self)
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
@@ -206,8 +207,15 @@ class Table:
         return self._commit(_APPEND if self.is_new() else _UPSERT, lambda: rows, tag)
 
     def compact(self) -> None:
-        """Rewrite, in well-sized files, each partition that lies in more than one piece."""
-        self._rewrite(lambda pieces: len(pieces) > 1 or pieces[0].kind in (_ADOPT, _UPSERT))
+        """Rewrite each partition that lies in several pieces or in small files."""
+
+        def is_scattered(pieces: list[_Piece]) -> bool:
+            if len(pieces) > 1 or pieces[0].kind != _APPEND:
+                return len(pieces) > 1 or pieces[0].kind != _REWRITE
+            size = self._files.size(self._folder(pieces[0]))
+            return size < (self._count_files(pieces[0]) - 1) * _SMALL_FILE_BYTES
+
+        self._rewrite(is_scattered)
         self._on_change(self)
 
     def remove_replaced(self) -> list[str]:
@@ -228,7 +236,7 @@ class Table:
         counts = Counter()
         for piece in self._latest().pieces:
             if not piece.source:
-                counts[piece.partition] += len(self._files.names(self._folder(piece), "part-"))
+                counts[piece.partition] += self._count_files(piece)
         return counts
 
     def plain_folders(self) -> list[str]:
@@ -295,6 +303,9 @@ class Table:
             cost += size
         return cost < allowance
 
+    def _count_files(self, piece: _Piece) -> int:
+        return len(self._files.names(self._folder(piece), "part-"))
+
     def _done_before(self, tag: str) -> _Commit | None:
         writer = tag[: tag.rindex(".") + 1]
         latest = next((done for done in self._history() if done.tag.startswith(writer)), None)
@@ -307,7 +318,9 @@ class Table:
         """The table's columns of ``rows``, and the partition column if there is one."""
         casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
         typed = rows.selectExpr(*casts)
-        return typed.withColumn(self.partitioning.name, self._partition()) if self.partitioning else typed
+        if not self.partitioning:
+            return typed
+        return typed.withColumn(self.partitioning.name, self._partition())
 
     def _write(self, rows: DataFrame, commit: _Commit, check: Check | None = None) -> _Commit:
         """Publish ``commit`` with ``rows`` added to its pieces."""

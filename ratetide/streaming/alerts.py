@@ -65,7 +65,8 @@ def raise_alerts(warehouse: Warehouse, factor: float, quotes: DataFrame, tag: st
         firsts = fresh.groupBy(*RATE_KEY).agg(F.min("quote_id").alias("first_id"))
         if overtaken := firsts.join(carried, RATE_KEY).where("first_id < quote_id").first():
             raise OutOfOrderError(f"quote {overtaken.first_id}")
-    series = fresh.withColumn("is_fresh", F.lit(True)).unionByName(carried, allowMissingColumns=True)
+    marked = fresh.withColumn("is_fresh", F.lit(True))
+    series = marked.unionByName(carried, allowMissingColumns=True)
     moves = with_preceding(series, RATE_KEY, ["quote_id"], RATE, "prev_rate").where("is_fresh")
     jump_alerts(warehouse).append(jumps(moves, _usual_moves(warehouse), factor), tag)
     latest = moves.groupBy(*RATE_KEY).agg(

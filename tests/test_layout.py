@@ -7,14 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ratetide import defaults
+from ratetide.operators.series import cut_at
 from ratetide.operators.totals import totals, with_metrics
 from ratetide.plans.loading.corrections import merge_quotes
 from ratetide.plans.loading.steps import load_feed
-from ratetide.plans.loading.upkeep import compact_rates_table
+from ratetide.plans.loading.upkeep import compact_and_describe, compact_rates_table
 from ratetide.plans.momentum.updates import refresh_metrics
 from ratetide.plans.reporting.history import daily_metrics_table
 from ratetide.sources import catalog
 from ratetide.sources.files import Files
+from ratetide.sources.inputs import read_rates
 from ratetide.sources.warehouse import without_source
 from tests.support import (
     assert_matches_sql,
@@ -94,38 +97,30 @@ def test_the_metrics_table_grows_from_saved_totals_and_new_rates(spark, filled,
     assert_matches_sql(found, daily_metrics_table, whole)
 
 
-def test_compaction_changes_no_row_and_leaves_one_file_a_month(spark, any_dir):
-    found = compact_rates_table(spark, any_dir)
+def test_compaction_changes_no_row_and_leaves_one_file_a_month(spark, any_dir, warehouse):
+    for rates in cut_at(read_rates(spark, any_dir), defaults.UPDATE_DAYS):
+        warehouse.rates.append(without_source(rates))
+    found = compact_and_describe(warehouse)
     monthly = """
         SELECT date_trunc('month', rate_date)::DATE, count(*), count(DISTINCT currency_symbol),
                sum(exchange_rate), 1
         FROM exchange_rates GROUP BY 1"""
     assert_rows(found.drop("files_before"), run_sql(monthly, any_dir).fetchall())
     assert_rows(found.where("files_before > 1").select("rate_month"), [(date(2025, 6, 1),)])
+    assert len(rate_files(warehouse)) == found.count()
 
 
-def test_compaction_survives_a_stop_and_touches_only_scattered_months(
-    spark, warehouse, tmp_path, monkeypatch
-):
-    data_dir = write_tables(tmp_path / "data", exchange_rates=HISTORY)
-    load_days, publish = [date(2024, 2, 10), date(2024, 2, 11)], Files.publish
-
-    def stop_at_the_rewrite(files, staged, target):
-        if target.endswith("4"):
-            raise InterruptedError("stopped by the test")
-        publish(files, staged, target)
+def test_compaction_survives_a_stop_and_touches_only_scattered_months(spark, filled, monkeypatch):
+    def stop(*_):
+        raise InterruptedError("stopped by the test")
 
+    store(filled, later := daily("AAA", [1], date(2024, 2, 25)))
+    before = rate_files(filled)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Files, "publish", stop_at_the_rewrite)
-        compact_rates_table(spark, data_dir, load_days, warehouse.root)
-    before = rate_files(warehouse)
+        patch.setattr(Files, "publish", stop)
+        compact_rates_table(spark, filled.root, filled.root)
+    assert rate_files(filled) == before
     for _ in range(2):
-        compact_rates_table(spark, data_dir, load_days, warehouse.root)
-        assert [file.parent.name for file in rate_files(warehouse) - before] == ["rate_month=202402"]
-        assert_rows(warehouse.rates.read().drop("source_id", "source_kind"), HISTORY)
-
-
-def test_compaction_removes_the_files_that_its_run_wrote_and_replaced(spark, warehouse, tmp_path):
-    data_dir = write_tables(tmp_path / "data", exchange_rates=HISTORY)
-    compact_rates_table(spark, data_dir, [date(2024, 2, 10)], warehouse.root)
-    assert len(rate_files(warehouse)) == 4
+        compact_rates_table(spark, filled.root, filled.root)
+        assert [file.parent.name for file in rate_files(filled) - before] == ["rate_month=202402"]
+        assert_rows(read_rates(spark, filled.root), HISTORY + later)

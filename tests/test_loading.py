@@ -227,7 +227,8 @@ def test_every_file_of_an_inbox_is_landed_under_its_name(spark, tmp_path, wareho
         (inbox / name).write_text(text)
     with caplog.at_level("INFO", "ratetide"):
         daily_run(spark, warehouse.root, root=warehouse.root, inbox=str(inbox), hold_back="*.part")
-    assert {file.name: file.read_text() for file in Path(warehouse.raw_folder).iterdir()} == contents
+    landed = Path(warehouse.raw_folder).iterdir()
+    assert {file.name: file.read_text() for file in landed} == contents
     assert_rows(warehouse.rates.read().select("currency_symbol"), [("AAA",), ("BBB",), ("CCC",)])
     assert_rows(warehouse.skipped_files.read().select("file_name"), [("empty.csv",)])
     assert "upload.csv.part" in caplog.text
@@ -263,7 +264,8 @@ def test_jobs_on_one_warehouse_report_only_their_own_rows(spark, tmp_path, wareh
     load_exchange_rates(spark, data_dir, warehouse.root)
     named = fill_currency_names(spark, data_dir, warehouse.root)
     assert_rows(named, [("AAA", "Crown", 2), ("NEW", "Mark", None)])
-    assert_rows(stream_load_rates(spark, data_dir, warehouse.root), [("AAA", date(2024, 1, 3), 4, 7)])
+    streamed = stream_load_rates(spark, data_dir, warehouse.root)
+    assert_rows(streamed, [("AAA", date(2024, 1, 3), 4, 7)])
     loaded = load_exchange_rates(spark, data_dir, warehouse.root)
     assert_rows(loaded.select("exchange_rate", "source_row_id"), [(1, 1), (2, 2), (4, None)])
 
@@ -272,7 +274,8 @@ def test_a_resent_file_is_compared_with_the_one_before_it(spark, tmp_path):
     respelled = "date,currency,currency_name,exchange_rate\r\n2024-01-01,AAA,,10e-1\r\n"
     revised = respelled + "2024-01-02,AAA,,5\r\n2024-01-02,AAA,,2\r\n2024-01-04,AAA,,0\r\n"
     sent = [("a.csv", RISING_FILE), ("A.csv", ""), ("a.csv", revised), ("a.csv", revised)]
-    found = diff_resent_files(spark, write_tables(tmp_path, raw_files=deliveries(*sent, ("a.csv", ""))))
+    data_dir = write_tables(tmp_path, raw_files=deliveries(*sent, ("a.csv", "")))
+    found = diff_resent_files(spark, data_dir)
     assert_rows(
         found.selectExpr("file_id", "day(rate_date)", *found.columns[3:]),
         [

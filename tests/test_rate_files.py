@@ -136,6 +136,7 @@ def test_landing_again_writes_nothing(spark, warehouse):
 def test_a_file_name_cannot_lead_out_of_the_zone(spark, warehouse):
     zone = warehouse.raw_zone
     zone.land(delivered(spark, ("../outside.csv", "one"), ("..", "two")))
-    found = {row.file_name: zone_contents(zone)[row.stored_name] for row in zone.listing().collect()}
+    contents = zone_contents(zone)
+    found = {row.file_name: contents[row.stored_name] for row in zone.listing().collect()}
     assert found == {"../outside.csv": b"one", "..": b"two"}
     assert not Path(warehouse.root, "outside.csv").exists()

@@ -69,7 +69,7 @@ ABOUT_DELIVERIES = {
         *[("NEW", "Mark", 1, 10, False), ("NEW", "Mark ", 1, 11, False)],
     ],
     "precision_loss": [("AAA", 2, 1, 0, 4e-7 / 2.0000004), ("NEW", 2, 1, 1, 1.0)],
-    # 2, 4, 6 gains 50%. With the late 3 before the 6 there are two single rises, which gain nothing.
+    # 2, 4, 6 gains 50%. With the late 3 before the 6 come two single rises, which gain nothing.
     "restate_after_late_rates": [("AAA", 1, jan(3), 50.0, 0.0), ("ZER", 1, jan(2), None, None)],
 }
 
@@ -102,7 +102,8 @@ ABOUT_SERIES = {
     "falling_momentum": twins(("length", ..., 1, 3.0, -50.0), ("change", ..., 1, 3.0, -50.0)),
     "monthly_momentum_leaders": twins((FEBRUARY, ..., 2, 150.0, 1)),
     "longest_streaks": [
-        *[("ONE", jan(30), feb(1), "Crown", 4, 300.0, 1), ("TWO", jan(30), feb(1), None, 4, 300.0, 1)],
+        ("ONE", jan(30), feb(1), "Crown", 4, 300.0, 1),
+        ("TWO", jan(30), feb(1), None, 4, 300.0, 1),
         ("ZER", jan(30), jan(31), None, 3, None, 3),
         *[("ONE", feb(4), feb(4), "Crown", 2, 0.0, 4), ("TWO", feb(4), feb(4), None, 2, 0.0, 4)],
     ],
@@ -114,7 +115,8 @@ ABOUT_SERIES = {
         *[("FLT", jan(30), 0.0, 1), ("FLT", feb(1), 0.0, 2)],
     ],
     "daily_top_movers": [
-        *twins(*((day, ..., "gainer" if move > 0 else "loser", move, 1) for day, move in TWIN_RETURNS)),
+        *twins(*((day, ..., "gainer", move, 1) for day, move in TWIN_RETURNS if move > 0)),
+        *twins((feb(2), ..., "loser", -50.0, 1), (feb(3), ..., "loser", -50.0, 1)),
         *[(jan(30), "ZER", "loser", -100.0, 1), (feb(1), "ZER", "loser", -100.0, 1)],
     ],
     "monthly_behavior_clusters": [
@@ -168,5 +170,6 @@ def test_first_and_flat_rows_open_a_streak_group(spark, tmp_path):
 
 
 def test_a_month_without_returns_breaks_the_chain_of_transitions(spark, tmp_path):
-    data_dir = write_tables(tmp_path, exchange_rates=daily("AAA", [1, 2]) + daily("AAA", [3], MARCH))
+    rates = daily("AAA", [1, 2]) + daily("AAA", [3], MARCH)
+    data_dir = write_tables(tmp_path, exchange_rates=rates)
     assert JOBS["cluster_transitions"](spark, data_dir).isEmpty()
