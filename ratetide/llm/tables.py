@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratetide.llm.shipping import ship_library
 from ratetide.session import shared_folder
 from ratetide.sources.files import Files
 
@@ -44,6 +45,7 @@ def workspace(spark: SparkSession) -> Iterator[Save]:
     Saving an aggregate also lets adaptive execution split a hot key in a join with it, which it
     does not do while the aggregation is part of the join's own stage.
     """
+    ship_library(spark)
     folder, numbers = shared_folder(spark), itertools.count()
     with Files(spark, folder).staging(folder) as staged:
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ratetide.llm.arrays import Ragged, slices
+from ratetide.llm.shipping import ship_library
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -91,6 +92,7 @@ class Vocabulary:
         added = (token["id"] for token in definition["added_tokens"])
         size = max([*definition["model"]["vocab"].values(), *added]) + 1
         checksum = hashlib.sha256(text.encode()).hexdigest()
+        ship_library(spark)
         return cls(checksum, size, spark.sparkContext.broadcast(text))
 
     @property

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratetide.llm.arrays import slices
+from ratetide.llm.shipping import ship_library
 from ratetide.llm.subwords import SubwordClassifier
 from ratetide.llm.tables import whole_text
 
@@ -56,6 +57,7 @@ def with_toxicity(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
     The score depends on the whole text and on nothing else, so repeated rows score alike. Null and
     empty texts get the score of a text with nothing against it. Nothing is shuffled.
     """
+    ship_library(docs.sparkSession)
     scorer = docs.sparkSession.sparkContext.broadcast(model.scorer())
 
     @F.arrow_udf("double")
