@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratetide.llm.arrays import Ragged, slices
+from ratetide.llm.arrays import Ragged, offsets_of, slices
 from ratetide.llm.tables import whole_text
 from ratetide.llm.tokenizing import SLICE_BYTES, Vocabulary, word_cache
 
@@ -98,7 +98,7 @@ class PrefixCounter:
 
 
 def with_token_steps(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Add ``token_steps``, from which ``prefix_tokens`` and ``longest_prefix`` answer.
+    """Add ``token_steps``, from which ``prefix_tokens`` and ``within_budget`` answer.
 
     Counts equal the tokenizer's for the prefix alone, without added special tokens; a special
     token's string in a text is one token. Null and empty texts have no steps, and texts of any
@@ -125,18 +125,21 @@ def prefix_tokens(steps: Column, n_chars: Column | None = None) -> Column:
     return sum_steps(steps if n_chars is None else F.substring(steps, F.lit(1), n_chars))
 
 
-def longest_prefix(steps: Column, budget: Column) -> Column:
-    """The most characters that cost at most ``budget`` tokens; a null or negative budget is 0.
+def within_budget(steps: Column, budget: int) -> Column:
+    """A struct of the text's ``n_tokens``, and the ``fit_chars`` and ``fit_tokens`` of its longest
+    prefix that costs at most ``budget`` tokens.
 
     A longer prefix can cost less than a shorter one, so this looks beyond the first overrun.
     """
 
-    @F.arrow_udf("long")
-    def last_within(column: pa.Array, budgets: pa.Array) -> pa.Array:
-        rows, lengths = Ragged.from_arrow(column, np.int8), []
-        for row, limit in enumerate(budgets.to_pylist()):
-            within = np.flatnonzero(rows[row].cumsum() <= limit)
-            lengths.append(within[-1] + 1 if len(within) else 0)
-        return pa.array(lengths, pa.int64())
-
-    return last_within(steps, F.coalesce(budget, F.lit(0)))
+    @F.arrow_udf("struct<n_tokens: long, fit_chars: long, fit_tokens: long>")
+    def last_within(column: pa.Array) -> pa.Array:
+        rows = Ragged.from_arrow(column, np.int8)
+        answers = np.zeros((3, len(rows)), np.int64)
+        for row in range(len(rows)):
+            counts = offsets_of(rows[row])
+            fit = np.flatnonzero(counts <= max(budget, 0))[-1]
+            answers[:, row] = counts[-1], fit, counts[fit]
+        return pa.StructArray.from_arrays(list(answers), ["n_tokens", "fit_chars", "fit_tokens"])
+
+    return last_within(steps)

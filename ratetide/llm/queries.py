@@ -11,7 +11,7 @@ from ratetide.llm.lines import remove_similar_lines
 from ratetide.llm.mixing import with_mixing_rates
 from ratetide.llm.near_duplicates import mark_near_duplicates
 from ratetide.llm.packing import pack_documents
-from ratetide.llm.prefix_counts import longest_prefix, prefix_tokens, with_token_steps
+from ratetide.llm.prefix_counts import with_token_steps, within_budget
 from ratetide.llm.repeats import remove_repeats
 from ratetide.llm.tables import read_documents, read_embeddings, read_labels, whole_text
 from ratetide.llm.token_files import read_token_files, write_token_files
@@ -80,15 +80,15 @@ def length_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 1024) -> DataFrame:
     """Each document's tokens, whether they exceed ``limit``, and how many characters fit in it."""
-    steps = F.col("token_steps")
     counted = with_token_steps(read_documents(spark, data_dir)).select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
-        prefix_tokens(steps).alias("n_tokens"),
-        longest_prefix(steps, F.lit(limit)).alias("chars_within_limit"),
+        within_budget(F.col("token_steps"), limit).alias("budget"),
+    )
+    over_limit = (F.col("budget.n_tokens") > limit).alias("over_limit")
+    return counted.select(
+        "doc_id", "n_bytes", "budget.n_tokens", over_limit, "budget.fit_chars", "budget.fit_tokens"
     )
-    over_limit = (F.col("n_tokens") > limit).alias("over_limit")
-    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit, "chars_within_limit")
 
 
 def token_files(

@@ -13,12 +13,7 @@ from pyspark.sql import functions as F
 
 from ratetide.llm.arrays import Ragged
 from ratetide.llm.huffman import CanonicalCode, code_lengths
-from ratetide.llm.prefix_counts import (
-    PrefixCounter,
-    longest_prefix,
-    prefix_tokens,
-    with_token_steps,
-)
+from ratetide.llm.prefix_counts import PrefixCounter, prefix_tokens, with_token_steps, within_budget
 from ratetide.llm.queries import token_counts, token_files
 from ratetide.llm.token_files import TokenFile, read_token_files, write_token_files
 from ratetide.llm.tokenizing import Vocabulary, encode_texts, word_cache
@@ -63,10 +58,11 @@ def test_budgets_are_answered_from_the_steps(spark, encode):
     assert counts != sorted(counts)
     docs = with_token_steps(documents(spark, [(n, text) for n in range(len(counts))]))
     steps, n = F.col("token_steps"), F.col("doc_id")
-    assert sorted(docs.select(n, prefix_tokens(steps, n), longest_prefix(steps, n)).collect()) == [
-        (limit, counts[limit], max(end for end, count in enumerate(counts) if count <= limit))
-        for limit in range(len(counts))
-    ]
+    assert sorted(docs.select(n, prefix_tokens(steps, n)).collect()) == list(enumerate(counts))
+    limits = range(max(counts) + 2)
+    fits = [max(end for end, count in enumerate(counts) if count <= limit) for limit in limits]
+    answers = docs.select(*(within_budget(steps, limit) for limit in limits)).first()
+    assert list(answers) == [(counts[-1], fit, counts[fit]) for fit in fits]
 
 
 def test_counts_of_odd_rows(spark, encode):
@@ -116,8 +112,8 @@ def test_each_block_decodes_by_itself(n_ids, max_bits):
 
 
 def test_odd_rows_come_back_from_the_files_in_order(spark, tmp_path, encode):
-    rows = [(None, "no id"), (-1, None), (0, ""), (1, "twice"), (1, "twice"), (2, prose(0, 200_000))]
-    rows += [(n, prose(n, 40)) for n in range(3, 60)]
+    rows = [(None, "no id"), (-1, None), (0, ""), (1, "twice"), (1, "twice")]
+    rows += [(2, prose(0, 200_000))] + [(n, prose(n, 40)) for n in range(3, 60)]
     docs, folder = with_clashes(documents(spark, reversed(rows)), "ids", "start"), tmp_path / "a b"
     write_token_files(docs, str(folder), end_id=2, max_bits=12, block_size=64, file_size=500)
 
