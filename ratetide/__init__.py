@@ -4,4 +4,4 @@
 readers and stored tables, ``plans`` the batch jobs and ``streaming`` the continuous ones.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from ratetide.jobs import Job, all_jobs
 from ratetide.plans.loading.upkeep import compact
-from ratetide.plans.reporting.deployment import export_from_view
+from ratetide.plans.reporting.deployment import export_from_view, fill_tables
 from ratetide.session import build_session
 from ratetide.sources import catalog
 from ratetide.sources.warehouse import Warehouse
@@ -76,9 +76,12 @@ def _compact(spark: SparkSession, root: str) -> None:
 def _deploy(spark: SparkSession, root: str, database: str, start_from: str | None = None) -> None:
     """Offer a warehouse's tables and the report views in a SQL database.
 
-    A new warehouse can start from the stored tables of a data directory.
+    The tables can first be filled from those of a data directory.
     """
-    catalog.deploy(Warehouse.over(spark, start_from or root, root), database)
+    warehouse = Warehouse(spark, root)
+    if start_from:
+        fill_tables(warehouse, start_from)
+    catalog.deploy(warehouse, database)
 
 
 def _sql(

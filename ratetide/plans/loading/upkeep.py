@@ -29,7 +29,7 @@ def compact(warehouse: Warehouse) -> None:
 
 def compact_and_describe(warehouse: Warehouse) -> DataFrame:
     """Run ``compact``, and return each month of the rates with its files before and after."""
-    table = warehouse.rates
+    spark, table = warehouse.spark, warehouse.rates
     before = table.file_counts()
     compact(warehouse)
     after = table.file_counts()

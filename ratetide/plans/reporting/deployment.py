@@ -14,14 +14,21 @@ from ratetide.schemas import PRIOR_RANK, RANK, SYMBOL
 from ratetide.session import work_folder
 from ratetide.sources import catalog
 from ratetide.sources.exports import export_report, read_export
-from ratetide.sources.inputs import read_deliveries
-from ratetide.sources.warehouse import Warehouse
+from ratetide.sources.inputs import read_currency, read_deliveries, read_rates
+from ratetide.sources.warehouse import Warehouse, without_source
 
 
 def _new_database() -> str:
     return f"ratetide_{uuid.uuid4().hex}"
 
 
+def fill_tables(warehouse: Warehouse, data_dir: str) -> None:
+    """Copy the currencies and rates of ``data_dir`` that the warehouse lacks."""
+    for table, read in (warehouse.currency, read_currency), (warehouse.rates, read_rates):
+        rows = read(warehouse.spark, data_dir)
+        table.insert_absent(without_source(rows), keys=rows)
+
+
 def deploy_tables_and_views(
     spark: SparkSession,
     data_dir: str,
@@ -36,7 +43,8 @@ def deploy_tables_and_views(
     """
     warehouse, database = Warehouse.at(spark, root), database or _new_database()
     catalog.deploy(warehouse, database, report_date)
-    catalog.deploy(Warehouse.over(spark, data_dir, warehouse.root), database, report_date)
+    fill_tables(warehouse, data_dir)
+    catalog.deploy(warehouse, database, report_date)
     return catalog.describe(spark, database)
 
 
@@ -78,7 +86,8 @@ def reopen_deployment(
     """
     database, root = database or _new_database(), root or work_folder(spark, "warehouse")
     raw, exports = raw or work_folder(spark, "raw"), exports or work_folder(spark, "exports")
-    catalog.deploy(Warehouse.over(spark, data_dir, root), database)
+    fill_tables(first := Warehouse(spark, root), data_dir)
+    catalog.deploy(first, database)
     catalog.detach(spark, database)
 
     land_and_load(Warehouse(spark, root, raw=raw), read_deliveries(spark, data_dir))

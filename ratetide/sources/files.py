@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -12,11 +13,19 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def _any_of(patterns: Sequence[str]) -> str:
+    """The alternatives in braces, after the start that they share up to a ``/`` or ``=``."""
+    shared = re.match(r"(.*[/=])?", posixpath.commonprefix(patterns))[0]
+    return shared + "{" + ",".join(pattern.removeprefix(shared) for pattern in patterns) + "}"
+
+
 def glob_of(paths: Sequence[str]) -> str:
     """One Hadoop path pattern that matches just these paths, which lie on one file system."""
-    escaped = [re.sub(r"[][{},*?\\]", r"\\\g<0>", path) for path in paths]
-    shared = posixpath.commonprefix(escaped).rpartition("/")[0] + "/"
-    return shared + "{" + ",".join(path.removeprefix(shared) for path in escaped) + "}"
+    names = defaultdict(list)
+    for path in paths:
+        parent, _, name = re.sub(r"[][{},*?\\]", r"\\\g<0>", path).rpartition("/")
+        names[f"{parent}/"].append(name)
+    return _any_of([parent + _any_of(own) for parent, own in names.items()])
 
 
 class Files:
