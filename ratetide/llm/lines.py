@@ -23,7 +23,7 @@ from ratetide.llm.tables import (
     with_fields,
     workspace,
 )
-from ratetide.session import broadcast_if_few, materialize
+from ratetide.session import materialize
 
 
 def minhash_signatures(shingles: Ragged, n_values: int) -> np.ndarray:
@@ -72,10 +72,20 @@ def _linked_lines(lines: DataFrame, search: LineMinHash, save: Save) -> DataFram
     signed = lines.select("node", "text").mapInArrow(sign, "node long, bands binary")
     candidates = find_candidates(signed, save)
     texts = lines.select("node", F.col("text").alias("payload"))
-    texts = texts.join(broadcast_if_few(candidates.select("node")), "node", "left_semi")
     return similar_groups(candidates, texts, features, search.threshold, save, search.chunk_items)
 
 
+def _winners(lines: DataFrame, linked: DataFrame) -> DataFrame:
+    """Each document's key, and the numbers of its lines that are the first of their group."""
+    firsts = lines.join(linked, "node").groupBy("component").agg(F.min("place").alias("place"))
+    alone = lines.join(linked, "node", "left_anti")
+    places = alone.select("place.*").union(firsts.select("place.*"))
+    # A document's lines lie all over, so gathering them before the shuffle would gain nothing.
+    by_document = places.repartition("doc_id", "version").groupBy("doc_id", "version")
+    numbers = by_document.agg(F.collect_list("number").alias("numbers"))
+    return numbers.select(F.struct("doc_id", "version"), "numbers")
+
+
 def _without_other_lines(text: Column, winners: Column) -> Column:
     """A struct of ``text`` with only its blank lines and ``winners``, and the others' numbers."""
 
@@ -114,15 +124,8 @@ def remove_similar_lines(docs: DataFrame, search: LineMinHash = LineMinHash()) -
     with workspace(docs.sparkSession) as save:
         filled = every_line.where(~is_blank(F.col("text")))
         lines = save(distinct_texts(filled, F.min(place).alias("place")))
-        linked = _linked_lines(lines, search, save)
-        winners = materialize(
-            lines.join(linked, "node", "left")
-            .groupBy(F.coalesce("component", "node"))
-            .agg(F.min("place").alias("place"))
-            .groupBy(F.struct("place.doc_id", "place.version").alias("key"))
-            .agg(F.collect_list("place.number").alias("removed_lines"))
-        )
+        winners = materialize(_winners(lines, _linked_lines(lines, search, save)))
     # The winners arrive under a name that the result takes over, so no other column can clash.
-    joined = attach(docs, document_key(), winners)
+    joined = attach(docs, document_key(), winners.toDF("key", "removed_lines"))
     rewritten = _without_other_lines(whole_text(), F.col("removed_lines"))
     return with_fields(joined, rewritten)

@@ -14,15 +14,14 @@ held against all other chunks, two chunks to a *tile*.
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratetide.llm.arrays import Batches, Ragged, offsets_of, ranges, whole_groups
-from ratetide.llm.components import connected_components
+from ratetide.llm.arrays import Batches, Ragged, ranges, whole_groups
+from ratetide.llm.components import connected_components, union_find
 from ratetide.llm.corpus_counts import SLICE_BYTES, CountOf, count_keys
 from ratetide.llm.hashing import mix
 from ratetide.llm.tables import Save, workspace
@@ -36,6 +35,9 @@ CHUNK_ITEMS = 256
 # An item with more payload than this counts as several when chunks are sized.
 _ITEM_BYTES = 8 << 10
 
+# More than sums in single precision can be off by.
+_ROUNDING = 1e-4
+
 _TILE = ["hub", "low", "high"]
 
 
@@ -67,40 +69,64 @@ def find_candidates(bands: DataFrame, save: Save) -> DataFrame:
         return save(counted.map(shared_bands, "node long, bands binary, buckets array<long>"))
 
 
-class _Items(NamedTuple):
-    features: Ragged
-    weights: np.ndarray
-    totals: np.ndarray
-    bands: np.ndarray
-
-    def similar_to(self, item: int, others: np.ndarray, threshold: float) -> np.ndarray:
-        """Those of ``others`` that are linked with ``item``."""
-        total, totals = self.totals[item], self.totals[others]
-        near_in_size = np.minimum(total, totals) / np.maximum(total, totals) >= threshold
-        others = others[near_in_size & (self.bands[others] == self.bands[item]).any(axis=1)]
-        if not len(others):
-            return others
-        values, offsets = self.features.values, self.features.offsets
-        sizes = offsets[others + 1] - offsets[others]
-        theirs = ranges(offsets[others], sizes)
-        own = offsets[item] + self.features[item][:-1].searchsorted(values[theirs])
-        overlap = np.minimum(self.weights[own], self.weights[theirs])
-        common = np.add.reduceat(overlap * (values[own] == values[theirs]), offsets_of(sizes)[:-1])
-        return others[common / (total + self.totals[others] - common) >= threshold]
-
-
-def _connect(
-    items: _Items, first: int, labels: np.ndarray, chunks: np.ndarray, threshold: float
-) -> None:
-    """Merge the ``labels`` of one tile, whose rows are the items from ``first`` on."""
-    n_low = np.count_nonzero(chunks == chunks[0])
-    for row in range(n_low):
-        start = row + 1 if n_low == len(chunks) else n_low
-        apart = start + np.flatnonzero(labels[start:] != labels[row])
-        if len(apart):
-            linked = items.similar_to(first + row, first + apart, threshold) - first
-            for label in set(labels[linked]):
-                labels[labels == label] = labels[row]
+def _sketches(features: Ragged, weights: np.ndarray) -> np.ndarray:
+    """Each row's weights summed, with signs, in bins. That can only shrink a distance."""
+    n_bins = 1 << (len(weights) // len(features)).bit_length()
+    hashes = features.values.view(np.int64)
+    bins = np.repeat(np.arange(len(features)) * n_bins, features.lengths) + (hashes & (n_bins - 1))
+    sums = np.bincount(bins, np.copysign(weights, hashes), len(features) * n_bins)
+    return sums.astype(np.float32).reshape(-1, n_bins)
+
+
+class _Items:
+    """The rows of some tiles, ready for comparing any pairs of them."""
+
+    def __init__(self, rows: pa.Table, features: Features):
+        self._features, weights = features(rows["payload"])
+        self._weights = self._features.with_values(weights)
+        self._totals = self._weights.sums()
+        self._sketches = _sketches(self._features, weights)
+        self._bands = Ragged.from_arrow(rows["bands"], np.uint64).values.reshape(rows.num_rows, -1)
+
+    def _similarity(self, left: int, right: int) -> float:
+        own, theirs = self._features[left], self._features[right]
+        places = own[:-1].searchsorted(theirs)
+        overlap = np.minimum(self._weights[left][places], self._weights[right])
+        common = overlap[own[places] == theirs].sum()
+        return common / (self._totals[left] + self._totals[right] - common)
+
+    def linked(self, pairs: np.ndarray, threshold: float) -> np.ndarray:
+        """Those of the pairs of rows that share a band and are similar enough.
+
+        Most others are told by their sketches, which cost a hundredth of an exact comparison.
+        """
+        pairs = pairs[(self._bands[pairs[:, 0]] == self._bands[pairs[:, 1]]).any(axis=1)]
+        distances = np.abs(self._sketches[pairs[:, 0]] - self._sketches[pairs[:, 1]]).sum(axis=1)
+        allowed = self._totals[pairs].sum(axis=1) * ((1 - threshold) / (1 + threshold) + _ROUNDING)
+        pairs = pairs[distances <= allowed]
+        return pairs[np.array([self._similarity(*pair) for pair in pairs.tolist()]) >= threshold]
+
+
+def _connect(items: _Items, rows: pa.Table, tiles: np.ndarray, threshold: float) -> np.ndarray:
+    """The rows' labels once all links within the tiles have merged them.
+
+    The tiles go side by side: first each one's first row meets the others, then its second, and so
+    on. In a tile of two chunks, only the rows of the first chunk meet those of the second.
+    """
+    labels, groups = np.unique(rows["label"].to_numpy(), return_inverse=True)
+    chunks, firsts, stops = rows["chunk"].to_numpy(), tiles[:-1], tiles[1:]
+    middles = firsts + Ragged(chunks == rows["low"].to_numpy(), tiles).sums(np.int64)
+    is_single = (rows["low"].to_numpy() == rows["high"].to_numpy())[firsts]
+    for turn in range((middles - firsts).max()):
+        due = firsts + turn < middles
+        own = firsts[due] + turn
+        starts = np.where(is_single[due], own + 1, middles[due])
+        counts = stops[due] - starts
+        pairs = np.column_stack([np.repeat(own, counts), ranges(starts, counts)])
+        pairs = pairs[groups[pairs[:, 0]] != groups[pairs[:, 1]]]
+        if len(pairs):
+            groups = union_find(len(labels), *groups[items.linked(pairs, threshold)].T)[groups]
+    return labels[groups]
 
 
 def _verify(tiles: DataFrame, items: DataFrame, features: Features, threshold: float) -> DataFrame:
@@ -108,13 +134,8 @@ def _verify(tiles: DataFrame, items: DataFrame, features: Features, threshold: f
 
     def verify_tiles(batches: Batches) -> Batches:
         for rows, offsets in whole_groups(batches, _TILE, "payload", SLICE_BYTES):
-            keys, weights = features(rows["payload"])
-            bands = Ragged.from_arrow(rows["bands"], np.uint64).values.reshape(rows.num_rows, -1)
-            known = _Items(keys, weights, keys.with_values(weights).sums(), bands)
-            before, chunks = rows["label"].to_numpy(), rows["chunk"].to_numpy()
-            after = before.copy()
-            for first, stop in zip(offsets, offsets[1:]):
-                _connect(known, first, after[first:stop], chunks[first:stop], threshold)
+            before = rows["label"].to_numpy()
+            after = _connect(_Items(rows, features), rows, offsets, threshold)
             yield pa.record_batch({"left": before, "right": after}).filter(before != after)
 
     return (

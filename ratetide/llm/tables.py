@@ -18,7 +18,11 @@ Save = Callable[[DataFrame], DataFrame]
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Small row groups keep writers and readers of long texts lean, and let files split finely.
-_PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(8 << 20)}
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(8 << 20),
+}
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
