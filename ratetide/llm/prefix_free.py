@@ -1,6 +1,6 @@
 """Suffix order by prefix-free parsing (Boucher and others, 2019).
 
-A *trigger* is a window of a few bytes whose rolling hash is small. A *phrase* runs from the start
+A *trigger* is a window of a few bytes whose rolling hash is high. A *phrase* runs from the start
 of one trigger to the end of the next, so equal passages give equal phrases wherever they stand.
 The distinct phrases are the *dictionary*, and their sequence in the text is the *parse*.
 
@@ -15,22 +15,28 @@ from __future__ import annotations
 import numpy as np
 import pyarrow.compute as pc
 
-from ratetide.llm.arrays import Ragged, substrings
-from ratetide.llm.hashing import Spans, window_hashes
+from ratetide.llm.arrays import Ragged, ranges, substrings
+from ratetide.llm.hashing import Spans
 
 TRIGGER_BYTES = 8
 
 # On average, one window in this many is a trigger.
 TRIGGER_SPACING = 24
 
+_SCRAMBLER = 0x9E3779B97F4A7C15
+
 
 def parse(texts: Ragged) -> Spans:
     """The phrases of each text. Its first starts with the text, and its last ends with it."""
-    hashes = window_hashes(texts.values, TRIGGER_BYTES)
-    triggers = np.flatnonzero(hashes < (1 << 64) // TRIGGER_SPACING)
-    text_ends = texts.offsets[np.searchsorted(texts.offsets, triggers, "right")]
-    filled = texts.lengths > 0
-    starts = np.union1d(triggers[triggers + TRIGGER_BYTES <= text_ends], texts.offsets[:-1][filled])
+    n_windows = max(0, len(texts.values) - TRIGGER_BYTES + 1)
+    # Read as one integer, a window is its own rolling hash to the base 256; a product scrambles it.
+    windows = np.ndarray(n_windows, "<u8", texts.values, strides=(1,))
+    is_start = np.zeros(len(texts.values) + 1, bool)
+    is_start[:n_windows] = windows * _SCRAMBLER > (1 << 64) - (1 << 64) // TRIGGER_SPACING
+    near_end = np.minimum(texts.lengths, TRIGGER_BYTES - 1)
+    is_start[ranges(texts.offsets[1:] - near_end, near_end)] = False
+    is_start[texts.offsets] = True
+    starts, filled = np.flatnonzero(is_start[:-1]), texts.lengths > 0
     offsets = np.searchsorted(starts, texts.offsets)
     ends = np.roll(starts, -1) + TRIGGER_BYTES
     ends[offsets[1:][filled] - 1] = texts.offsets[1:][filled]

@@ -18,6 +18,7 @@ narrower ones with longer cores, down to single windows.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from ratetide.llm.arrays import (
     substrings,
     whole_groups,
 )
-from ratetide.llm.corpus_counts import SLICE_BYTES, CountOf, count_keys, distinct_texts
+from ratetide.llm.corpus_counts import CountOf, count_keys, distinct_texts
 from ratetide.llm.hashing import span_hashes
 from ratetide.llm.prefix_free import TRIGGER_BYTES, TRIGGER_SPACING, parse, suffix_array
 from ratetide.llm.tables import Save, attach, digest_of, let, whole_text, workspace
@@ -42,7 +43,8 @@ from ratetide.session import broadcast_if_few, materialize, shuffle_tasks
 # The most windows of a context: at first, and after each cut.
 _WIDTHS = (64, 8, 1)
 
-_CONTEXTS_AT_ONCE = 4096
+_CONTEXTS_AT_ONCE = 1 << 14
+_SHARD_BYTES = 1 << 18
 
 
 def _phrase_keys(payloads: pa.Array) -> np.ndarray:
@@ -77,43 +79,63 @@ def _window_starts(pieces: Ragged, min_bytes: int) -> np.ndarray:
     return ranges(pieces.offsets[:-1], pieces.lengths - min_bytes + 1)
 
 
-def _origins(rows: pa.Table | pa.RecordBatch, pieces: Ragged, places: np.ndarray) -> dict:
+def _origins(rows: pa.Table, pieces: Ragged, places: np.ndarray) -> dict:
     """The ``node`` of each of ``places`` in the pieces' bytes, and its ``start`` in that text."""
     owners = np.searchsorted(pieces.offsets, places, "right") - 1
     starts = rows["start"].to_numpy()[owners] + places - pieces.offsets[owners]
     return {"node": rows["node"].to_numpy()[owners], "start": starts}
 
 
+def _context_ranges(pieces: Ragged, min_bytes: int) -> np.ndarray:
+    """Rows of the first byte, the end and the ``lead`` of each run of windows with one *anchor*.
+
+    The anchor lies ``lead`` bytes after the first. Anchors lie at triggers and at even steps before
+    them, so equal windows agree on theirs. A window without a trigger has its own.
+    """
+    starts, cuts = _window_starts(pieces, min_bytes), parse(pieces).starts
+    cuts = np.append(cuts, len(pieces.values))
+    distances = np.repeat(cuts[1:], np.diff(cuts))[starts] - starts
+    within = distances + TRIGGER_BYTES <= min_bytes
+    anchors = starts + (distances - 1) % _WIDTHS[0] * within + 1
+    runs = run_offsets(anchors, within)
+    firsts = starts[runs[:-1]]
+    return np.column_stack([firsts, starts[runs[1:] - 1] + min_bytes, anchors[runs[:-1]] - firsts])
+
+
+def _covered(rows: pa.Table, pieces: Ragged, repeats: np.ndarray, min_bytes: int) -> dict:
+    """The ranges of the texts that the windows starting at the marked ``repeats`` cover."""
+    firsts, stops = np.flatnonzero(np.diff(repeats, prepend=False)).reshape(-1, 2).T
+    found = _origins(rows, pieces, firsts)
+    return found | {"stop": found["start"] + stops - firsts + min_bytes - 1}
+
+
 def _contexts(stretches: DataFrame, min_bytes: int) -> DataFrame:
-    """Runs of windows with one *anchor*, which lies ``lead`` bytes after the run's first byte.
+    """The contexts of the stretches, and rows with a ``stop`` for ranges that are known to repeat.
 
-    Anchors lie at triggers and at even steps before them, so equal windows agree on theirs. A
-    window without a trigger has its own, after its first byte.
+    Equal contexts that are cut together, as those of a periodic text are, go on as one.
     """
 
-    def contexts_of(rows: pa.RecordBatch) -> Batches:
+    def contexts_of(rows: pa.Table) -> Iterator[pa.Table]:
         pieces = Ragged.from_arrow(rows["bytes"])
-        starts = _window_starts(pieces, min_bytes)
-        triggers = np.append(parse(pieces).starts, len(pieces.values))
-        distances = triggers[np.searchsorted(triggers, starts, "right")] - starts
-        within = distances + TRIGGER_BYTES <= min_bytes
-        anchors = starts + np.where(within, (distances - 1) % _WIDTHS[0], 0) + 1
-        all_runs = run_offsets(anchors, within)
-        for first in range(0, len(all_runs) - 1, _CONTEXTS_AT_ONCE):
-            runs = all_runs[first : first + _CONTEXTS_AT_ONCE + 1]
-            firsts, stops = starts[runs[:-1]], starts[runs[1:] - 1] + min_bytes
-            own = {
-                "bytes": substrings(pieces.values, firsts, stops),
-                "lead": (anchors[runs[:-1]] - firsts).astype(np.int32),
-            }
-            yield pa.record_batch(_origins(rows, pieces, firsts) | own)
+        bounds, repeats = _context_ranges(pieces, min_bytes), np.zeros(len(pieces.values), bool)
+        for first in range(0, len(bounds), _CONTEXTS_AT_ONCE):
+            firsts, stops, leads = bounds[first : first + _CONTEXTS_AT_ONCE].T
+            encoded = substrings(pieces.values, firsts, stops).dictionary_encode()
+            kinds = encoded.indices.to_numpy() * _WIDTHS[0] + leads
+            _, kept, numbers, copies = np.unique_all(kinds)
+            is_copy = copies[numbers] > 1
+            repeats[ranges(firsts[is_copy], (stops - firsts)[is_copy] - min_bytes + 1)] = True
+            own = {"bytes": encoded.take(kept).dictionary_decode(), "lead": leads[kept]}
+            yield pa.table(_origins(rows, pieces, firsts[kept]) | own)
+        yield pa.table(_covered(rows, pieces, repeats, min_bytes))
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
-            for part in slices(batch["bytes"], SLICE_BYTES):
-                yield from contexts_of(batch[part])
+            for part in slices(batch["bytes"], _SHARD_BYTES):
+                found = contexts_of(pa.table(batch[part]))
+                yield from pa.concat_tables(found, promote_options="default").to_batches()
 
-    return stretches.mapInArrow(cut, "node long, start long, bytes binary, lead int")
+    return stretches.mapInArrow(cut, "node long, start long, bytes binary, lead long, stop long")
 
 
 def _narrower(contexts: DataFrame, width: int, min_bytes: int) -> DataFrame:
@@ -135,7 +157,10 @@ def _repeats_in_shards(contexts: DataFrame, min_bytes: int) -> DataFrame:
     """The ranges that repeated windows cover, found as equal neighbours in suffix order."""
 
     def compare_neighbours(batches: Batches) -> Batches:
-        for rows, _ in whole_groups(batches, ["core"], "bytes", 2 * SLICE_BYTES):
+        for rows, cores in whole_groups(batches, ["core"], "bytes", _SHARD_BYTES):
+            rows = rows.filter(np.repeat(np.diff(cores) > 1, np.diff(cores)))
+            if not rows.num_rows:
+                continue
             pieces = Ragged.from_arrow(rows["bytes"])
             order = suffix_array(pieces, _window_starts(pieces, min_bytes))
             n_places = len(pieces.values) - min_bytes + 1
@@ -143,12 +168,10 @@ def _repeats_in_shards(contexts: DataFrame, min_bytes: int) -> DataFrame:
             equal = np.flatnonzero(windows[1:] == windows[:-1])
             repeats = np.zeros(len(pieces.values), bool)
             repeats[order[equal]] = repeats[order[equal + 1]] = True
-            firsts, stops = np.flatnonzero(np.diff(repeats, prepend=False)).reshape(-1, 2).T
-            found = _origins(rows, pieces, firsts)
-            yield pa.record_batch(found | {"stop": found["start"] + stops - firsts + min_bytes - 1})
+            yield pa.record_batch(_covered(rows, pieces, repeats, min_bytes))
 
     return (
-        contexts.drop("lead")
+        contexts.select("core", "node", "start", "bytes")
         .repartition(shuffle_tasks(contexts.sparkSession), "core")
         .sortWithinPartitions("core")
         .mapInArrow(compare_neighbours, "node long, start long, stop long")
@@ -166,6 +189,9 @@ def _repeated_ranges(texts: DataFrame, save: Save, min_bytes: int, core_limit: i
     for width, narrower in zip(_WIDTHS, (*_WIDTHS[1:], 1)):
         core = F.substring("bytes", F.col("lead"), F.lit(min_bytes + 1 - width))
         contexts = save(contexts.withColumn("core", F.xxhash64(core)))
+        if not found:
+            found.append(contexts.select("node", "start", "stop").dropna())
+            contexts = contexts.where(F.col("stop").isNull())
         sizes = contexts.groupBy("core").count()
         crowded = broadcast_if_few(save(sizes.where(F.col("count") > core_limit).select("core")))
         found.append(save(_repeats_in_shards(contexts.join(crowded, "core", "anti"), min_bytes)))
