@@ -153,6 +153,12 @@ def _narrower(contexts: DataFrame, width: int, min_bytes: int) -> DataFrame:
     )
 
 
+def _with_cores(contexts: DataFrame, width: int, min_bytes: int) -> DataFrame:
+    """Add ``core``, a hash of the bytes that all of ``width`` windows before an anchor hold."""
+    core = F.substring("bytes", F.col("lead"), F.lit(min_bytes + 1 - width))
+    return contexts.withColumn("core", F.xxhash64(core))
+
+
 def _repeats_in_shards(contexts: DataFrame, min_bytes: int) -> DataFrame:
     """The ranges that repeated windows cover, found as equal neighbours in suffix order."""
 
@@ -183,15 +189,11 @@ def _repeated_ranges(texts: DataFrame, save: Save, min_bytes: int, core_limit: i
     rows = texts.withColumnRenamed("text", "payload")
     counted = count_keys(rows, _phrase_keys, TRIGGER_SPACING, save)
     find = functools.partial(_stretches, min_bytes=min_bytes)
-    contexts = _contexts(save(counted.map(find, "node long, start long, bytes binary")), min_bytes)
-
-    found = []
-    for width, narrower in zip(_WIDTHS, (*_WIDTHS[1:], 1)):
-        core = F.substring("bytes", F.col("lead"), F.lit(min_bytes + 1 - width))
-        contexts = save(contexts.withColumn("core", F.xxhash64(core)))
-        if not found:
-            found.append(contexts.select("node", "start", "stop").dropna())
-            contexts = contexts.where(F.col("stop").isNull())
+    stretches = save(counted.map(find, "node long, start long, bytes binary"))
+    cut = save(_with_cores(_contexts(stretches, min_bytes), _WIDTHS[0], min_bytes))
+
+    found, contexts = [cut.select("node", "start", "stop").dropna()], cut.where("stop IS NULL")
+    for width in (*_WIDTHS[1:], 1):
         sizes = contexts.groupBy("core").count()
         crowded = broadcast_if_few(save(sizes.where(F.col("count") > core_limit).select("core")))
         found.append(save(_repeats_in_shards(contexts.join(crowded, "core", "anti"), min_bytes)))
@@ -205,7 +207,7 @@ def _repeated_ranges(texts: DataFrame, save: Save, min_bytes: int, core_limit: i
         )
         copies = rest.join(merged.where(F.col("copies") > 1), ["bytes", "lead"], "semi")
         found.append(copies.select("node", "start", F.col("start") + F.octet_length("bytes")))
-        contexts = _narrower(merged, narrower, min_bytes)
+        contexts = save(_with_cores(_narrower(merged, width, min_bytes), width, min_bytes))
     return functools.reduce(DataFrame.union, found)
 
 
