@@ -149,13 +149,12 @@ class Table:
         # As text, since a timestamp that passes through Python takes on a time zone.
         summary = F.count("*").alias("rows"), values.cast("array<string>").alias("texts")
         touched = keys.groupBy(self._partition().alias("partition")).agg(*summary).collect()
-        literals = [[f"CAST('{text}' AS {kind})" for text in row.texts] for row in touched]
         if kind == "date":
-            days = [day for own in literals for day in own]
+            days = [f"DATE '{day}'" for row in touched for day in row.texts]
             wanted = f"{name} IN ({', '.join(days or ['NULL'])})"
         else:
-            spans = [f"{name} BETWEEN {low} AND {high}" for low, high in literals]
-            wanted = " OR ".join(spans or ["false"])
+            span = f"{name} BETWEEN CAST('{{}}' AS {kind}) AND CAST('{{}}' AS {kind})"
+            wanted = " OR ".join([span.format(*row.texts) for row in touched] or ["false"])
         stored = self.read({row.partition for row in touched}).where(wanted)
         if sum(row.rows for row in touched) > BROADCAST_KEYS:
             return stored
