@@ -150,8 +150,7 @@ class Table:
         summary = F.count("*").alias("rows"), values.cast("array<string>").alias("texts")
         touched = keys.groupBy(self._partition().alias("partition")).agg(*summary).collect()
         if kind == "date":
-            days = [f"DATE '{day}'" for row in touched for day in row.texts]
-            wanted = f"{name} IN ({', '.join(days or ['NULL'])})"
+            wanted = _on_days(name, [day for row in touched for day in row.texts])
         else:
             span = f"{name} BETWEEN CAST('{{}}' AS {kind}) AND CAST('{{}}' AS {kind})"
             wanted = " OR ".join([span.format(*row.texts) for row in touched] or ["false"])
@@ -392,5 +391,16 @@ class Table:
         return rows if pieces else rows.limit(0)
 
 
+def _on_days(column: str, days: Sequence[str]) -> str:
+    """A condition that these days meet, and that Spark can hand to Parquet.
+
+    On that way, the days that the calendar reform of 1582 skipped would turn into others. So all
+    days up to that year are asked for as one range.
+    """
+    modern = [f"DATE '{day}'" for day in days if day >= "1583"]
+    condition = f"{column} IN ({', '.join(modern or ['NULL'])})"
+    return condition if len(modern) == len(days) else f"{condition} OR {column} < DATE '1583-01-01'"
+
+
 def _commit_folder(table: str, number: int) -> str:
     return f"{table}/commit={number:08d}"

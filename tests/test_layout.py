@@ -66,6 +66,11 @@ def test_a_load_looks_only_into_the_months_of_its_days(spark, filled):
     assert_rows(added, [(day,) for day in days if day != "2024-02-01"])
 
 
+def test_a_day_that_the_calendar_reform_skipped_is_found_again(spark, warehouse):
+    records = frame(spark, "rate_feed", feed(("AAA", "", "1", "1582-10-10")))
+    assert [load_feed(warehouse, records).rates.count() for _ in range(2)] == [1, 0]
+
+
 def test_a_correction_of_a_deployed_table_rewrites_one_month(spark, filled):
     catalog.deploy(filled, "corrected")
     before = rate_files(filled)
