@@ -12,7 +12,6 @@ changes the count. Questions about budgets are answered from the steps, without
 
 from __future__ import annotations
 
-import functools
 import itertools
 import operator
 import re
@@ -22,64 +21,110 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers.models import Model
 
 from ratetide.llm.arrays import Ragged, offsets_of, slices
 from ratetide.llm.tables import whole_text
 from ratetide.llm.tokenizing import SLICE_BYTES, Vocabulary, word_cache
 
+_NO_TOKEN = -1
+_PAIRS_KEPT = 1 << 20
+
+# Larger than any id, and odd, so that pairs spread over a hash table.
+_PAIR_BASE = 2_654_435_761
+
+# Most words: one piece of Latin letters, perhaps with a token of one byte before or after it.
+_USUAL_WORD = re.compile("(\n(?! )|)( ?[A-Za-zÀ-ÖØ-öø-ſ]+)([.,]?)")
+
+# A byte-level vocabulary spells the bytes without a visible glyph as the code points from 256 on.
+_INVISIBLE = [*range(33), *range(127, 161), 173]
+_SPELLING = [256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
+_STARTS_CHARACTER = bytes(byte & 0xC0 != 0x80 for byte in range(256))
+
+
+def _differences(counts: list[int]) -> bytes:
+    return array("b", map(operator.sub, counts[1:], counts)).tobytes()
+
+
+class _Neighbours(dict[int, bool]):
+    """By ``left * _PAIR_BASE + right``, whether two tokens are the encoding of their bytes."""
+
+    def __init__(self, model: Model):
+        self._model = model
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= _PAIRS_KEPT:
+            self.clear()
+        ids = [own for own in divmod(pair, _PAIR_BASE) if own != _NO_TOKEN]
+        encoded = self._model.tokenize("".join(map(self._model.id_to_token, ids)))
+        return self.setdefault(pair, [token.id for token in encoded] == ids)
+
 
 class PrefixCounter:
     """Computes the steps of words, which a ``WordCache`` joins into those of texts."""
 
     def __init__(self, vocabulary: Vocabulary):
         tokenizer = vocabulary.tokenizer()
-        self._model = tokenizer.model
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         tokens = tokenizer.get_vocab(with_added_tokens=False)
         endings = (token[start:] for token in tokens for start in range(len(token)))
-        self._is_token = {ending: ending in tokens for ending in endings}
+        self._ids = {ending: tokens.get(ending, _NO_TOKEN) for ending in endings}
         special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         special.sort(key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, special)) or "(?!)")
-        self._fits = functools.lru_cache(maxsize=1 << 17)(self._stay_apart)
+        self._fits = _Neighbours(tokenizer.model)
+        self._piece, self._last_tokens, self._counts = "", [_NO_TOKEN], [0]
 
     def __call__(self, words: list[str]) -> list[bytes]:
-        counted = map(self._word_counts, words)
-        return [array("b", map(operator.sub, counts[1:], counts)).tobytes() for counts in counted]
+        # In sorted order, a word shares much of its table with the one before.
+        steps = {word: self._steps(word) for word in sorted(words)}
+        return [steps[word] for word in words]
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        tokens = [token.value for token in self._model.tokenize(left + right)]
-        return tokens == ([left, right] if left else [right])
+    def _steps(self, word: str) -> bytes:
+        if usual := _USUAL_WORD.fullmatch(word):
+            before, piece, after = usual.groups()
+            own = _differences(self._character_counts(piece))
+            return b"\1" * len(before) + own + b"\1" * len(after)
+        return _differences(self._word_counts(word))
 
     def _piece_counts(self, piece: str) -> list[int]:
         """The count after 0, 1, 2, ... bytes of a piece within which all merges are allowed."""
-        last_tokens, counts = [""], [0]
-        is_token, fits = self._is_token, self._fits
-        for end in range(1, len(piece) + 1):
-            start = end - 1
-            while not (is_token[token := piece[start:end]] and fits(last_tokens[start], token)):
-                start -= 1
+        known = min(len(piece), len(self._piece))
+        while not piece.startswith(self._piece[:known]):
+            known -= 1
+        last_tokens, counts = self._last_tokens[: known + 1], self._counts[: known + 1]
+        self._piece, self._last_tokens, self._counts = piece, last_tokens, counts
+        ids, fits = self._ids, self._fits
+        for end in range(known + 1, len(piece) + 1):
+            for start in range(end - 1, -1, -1):
+                token = ids[piece[start:end]]
+                if token != _NO_TOKEN and fits[last_tokens[start] * _PAIR_BASE + token]:
+                    break
             last_tokens.append(token)
             counts.append(counts[start] + 1)
         return counts
 
+    def _character_counts(self, piece: str) -> list[int]:
+        """The count after 0, 1, 2, ... characters of a piece of text."""
+        data = piece.encode()
+        counts = self._piece_counts(data.decode("latin-1").translate(_SPELLING))
+        if len(data) == len(piece):
+            return counts
+        return [*itertools.compress(counts, data.translate(_STARTS_CHARACTER)), counts[-1]]
+
     def _plain_counts(self, text: str) -> list[int]:
         """The count after 0, 1, 2, ... characters of a text without special tokens."""
         counts, total, previous_start, previous_total = [0], 0, 0, 0
-        for piece, (start, end) in self._split(text):
-            by_byte = self._piece_counts(piece)
-            if len(piece) == end - start:
-                counts += [total + count for count in by_byte[1:]]
-            else:
-                ends = itertools.accumulate(len(letter.encode()) for letter in text[start:end])
-                counts += [total + by_byte[byte] for byte in ends]
+        for _, (start, end) in self._split(text):
+            own = self._character_counts(text[start:end])
+            counts += [total + count for count in own[1:]]
             # Two cuts split otherwise than the whole: a last space joins the white space before
             # it, and half a contraction such as 'll falls apart.
             if start and text[start - 1 : start + 1].isspace():
                 counts[start + 1] = previous_total + self._count(text[previous_start : start + 1])
             elif text[start] == "'" and end - start == 3:
                 counts[start + 2] = total + self._count(text[start : start + 2])
-            previous_start, previous_total, total = start, total, total + by_byte[-1]
+            previous_start, previous_total, total = start, total, total + own[-1]
         return counts
 
     def _count(self, text: str) -> int:
@@ -126,9 +171,9 @@ def prefix_tokens(steps: Column, n_chars: Column | None = None) -> Column:
 
 
 def within_budget(steps: Column, budget: int) -> Column:
-    """A struct of the text's ``n_tokens``, and the ``fit_chars`` and ``fit_tokens`` of its longest
-    prefix that costs at most ``budget`` tokens.
+    """A struct of the text's ``n_tokens``, and the ``fit_chars`` and ``fit_tokens`` of a prefix.
 
+    That prefix is the longest that costs at most ``budget`` tokens, and may be empty.
     A longer prefix can cost less than a shorter one, so this looks beyond the first overrun.
     """
 
