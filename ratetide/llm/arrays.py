@@ -87,6 +87,12 @@ class Ragged:
         totals[filled] = np.add.reduceat(self.values, self.offsets[:-1][filled], dtype=dtype)
         return totals
 
+    def parts(self, size: int) -> Iterator[tuple[slice, Ragged]]:
+        """Ranges of rows with about ``size`` values, each with a view of those rows."""
+        for first, stop in cut_by_size(self.offsets, size):
+            own = self.offsets[first : stop + 1]
+            yield slice(first, stop), Ragged(self.values[own[0] : own[-1]], own - own[0])
+
     def with_values(self, values: np.ndarray) -> Ragged:
         return Ragged(values, self.offsets)
 

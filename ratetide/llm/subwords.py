@@ -21,6 +21,7 @@ N_BUCKETS = 1 << 21
 _SEPARATORS = WHITE_SPACE + b'.,;:?"()'
 _NGRAM_SIZES = np.array([3, 4, 5])
 _SLICE_BYTES = 1 << 17
+_VALUES_AT_ONCE = 1 << 17
 
 _LEARNING_RATE = 2.0
 
@@ -42,6 +43,22 @@ def _subwords(words: pa.Array) -> Ragged:
     return hashes.with_values((hashes.values % N_BUCKETS).astype(np.int32))
 
 
+def _gather(rows: Ragged, table: np.ndarray) -> np.ndarray:
+    """For each row of indexes, the sum of their entries in ``table``."""
+    totals = np.zeros(len(rows))
+    for numbers, part in rows.parts(_VALUES_AT_ONCE):
+        totals[numbers] = part.with_values(table[part.values]).sums()
+    return totals
+
+
+def _scatter(rows: Ragged, by_row: np.ndarray, size: int) -> np.ndarray:
+    """The transpose of ``_gather``: for each index, the sum of ``by_row`` over its uses."""
+    table = np.zeros(size)
+    for numbers, part in rows.parts(_VALUES_AT_ONCE):
+        np.add.at(table, part.values, np.repeat(by_row[numbers], part.lengths))
+    return table
+
+
 @dataclass(frozen=True)
 class Bags:
     """Texts as numbers of ``words``, and each distinct word as its ``subwords``."""
@@ -56,7 +73,7 @@ class Bags:
             data, starts, ends, offsets = lower_words(texts[part], _SEPARATORS)
             words.append(substrings(data, starts, ends))
             lengths.append(np.diff(offsets))
-        encoded = pa.concat_arrays(words).dictionary_encode()
+        encoded = pa.chunked_array(words).dictionary_encode().combine_chunks()
         parts = slices(encoded.dictionary, _SLICE_BYTES)
         subwords = [_subwords(encoded.dictionary[part]).to_arrow() for part in parts]
         return cls(
@@ -64,22 +81,23 @@ class Bags:
             Ragged.from_arrow(pa.chunked_array(subwords, pa.binary()), np.int32),
         )
 
+    def only(self, is_kept: np.ndarray) -> Bags:
+        """The bags with just the marked buckets, which are numbered anew from 0."""
+        numbers, buckets = np.cumsum(is_kept, dtype=np.int32) - 1, self.subwords.values
+        offsets = offsets_of(_gather(self.subwords, is_kept).astype(np.int64))
+        return Bags(self.words, Ragged(numbers[buckets[is_kept[buckets]]], offsets))
+
     def sums(self, by_bucket: np.ndarray) -> np.ndarray:
         """For each text, the sum of ``by_bucket`` over all subwords of all its words."""
-        by_word = self.subwords.with_values(by_bucket[self.subwords.values]).sums(np.float32)
-        return self.words.with_values(by_word[self.words.values]).sums()
+        return _gather(self.words, _gather(self.subwords, by_bucket))
 
     def spread(self, by_text: np.ndarray, n_buckets: int) -> np.ndarray:
         """The transpose of ``sums``: for each bucket, the sum of ``by_text`` over its uses."""
-        per_use = np.repeat(by_text, self.words.lengths)
-        by_word = np.bincount(self.words.values, per_use, len(self.subwords))
-        per_use = np.repeat(by_word, self.subwords.lengths)
-        return np.bincount(self.subwords.values, per_use, n_buckets)
+        return _scatter(self.subwords, _scatter(self.words, by_text, len(self.subwords)), n_buckets)
 
     def sizes(self) -> np.ndarray:
         """The number of subwords of each text, and at least 1."""
-        by_word = self.words.with_values(self.subwords.lengths[self.words.values])
-        return np.maximum(by_word.sums(), 1)
+        return np.maximum(_gather(self.words, self.subwords.lengths), 1)
 
 
 def _leanings(bags: Bags, labels: np.ndarray) -> np.ndarray:
@@ -140,9 +158,7 @@ class SubwordClassifier:
             return cls(np.zeros(0, int), np.zeros((0, dimension)), output, -_CONTRAST * 10)
         bags = Bags.of(texts)
         sizes, leanings = bags.sizes(), _leanings(bags, labels)
-        buckets = np.flatnonzero(leanings)
-        active = bags.subwords.where(leanings[bags.subwords.values] > 0)
-        bags = Bags(bags.words, active.with_values((np.cumsum(leanings > 0) - 1)[active.values]))
+        buckets, bags = np.flatnonzero(leanings), bags.only(leanings > 0)
 
         rates = _LEARNING_RATE * leanings[buckets, None] ** 2
         vectors = _Adam(np.zeros((len(buckets), dimension), np.float32), rates)

@@ -48,7 +48,11 @@ def train_toxicity(
         .toArrow()
         .sort_by([("order", "ascending"), ("toxic", "ascending"), ("text", "ascending")])
     )
-    return SubwordClassifier.train(examples["text"].combine_chunks(), examples["toxic"].to_numpy())
+    model = SubwordClassifier.train(examples["text"].combine_chunks(), examples["toxic"].to_numpy())
+    # Arrow would otherwise hold on to the training's memory for the rest of the process.
+    del examples
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def with_toxicity(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
