@@ -25,8 +25,11 @@ _VALUES_AT_ONCE = 1 << 17
 
 _LEARNING_RATE = 2.0
 
-# A subword's leaning is judged as if this many ordinary texts held it too.
-_PRIOR_TEXTS = 20
+# A subword's leaning is judged as if it had this many ordinary uses too.
+_PRIOR_USES = 5
+
+# Embeddings learn at their leaning to this power, so those that lean by chance hardly move.
+_FOCUS = 4
 
 # The logit of label 1 less that of label 0.
 _CONTRAST = np.array([-1.0, 1.0])
@@ -101,15 +104,18 @@ class Bags:
 
 
 def _leanings(bags: Bags, labels: np.ndarray) -> np.ndarray:
-    """From 0 to 1, how clearly each bucket is more common in texts of label 1 than of label 0."""
-    texts_with = np.zeros((2, N_BUCKETS), np.float32)
-    starts, lengths = bags.subwords.offsets, bags.subwords.lengths
+    """From 0 to 1, how clearly each bucket is more common in texts of label 1 than of label 0.
+
+    Each distinct word of a text is one use. So a stem that many words of a few texts share stands
+    out, and a word that one text repeats does not.
+    """
+    texts_with = np.zeros((2, len(bags.subwords)))
     for row, label in enumerate(labels):
-        words = np.unique(bags.words[row])
-        texts_with[label, bags.subwords.values[ranges(starts[words], lengths[words])]] += 1
-    usual = texts_with[1].sum() / max(1, texts_with.sum())
-    excess = texts_with[1] - usual * texts_with.sum(axis=0)
-    leanings = np.maximum(excess / (texts_with.sum(axis=0) + _PRIOR_TEXTS), 0)
+        texts_with[label, np.unique(bags.words[row])] += 1
+    clean, marked = (_scatter(bags.subwords, n, N_BUCKETS).astype(np.float32) for n in texts_with)
+    uses = clean + marked
+    usual = marked.sum() / max(1, uses.sum())
+    leanings = np.maximum((marked - usual * uses) / (uses + _PRIOR_USES), 0)
     return leanings / (leanings.max() or 1)
 
 
@@ -160,7 +166,7 @@ class SubwordClassifier:
         sizes, leanings = bags.sizes(), _leanings(bags, labels)
         buckets, bags = np.flatnonzero(leanings), bags.only(leanings > 0)
 
-        rates = _LEARNING_RATE * leanings[buckets, None] ** 2
+        rates = _LEARNING_RATE * leanings[buckets, None] ** _FOCUS
         vectors = _Adam(np.zeros((len(buckets), dimension), np.float32), rates)
         softmax, bias = _Adam(output, _LEARNING_RATE), _Adam(np.zeros(2), _LEARNING_RATE / 10)
         weights = 1 / np.bincount(labels)[labels]

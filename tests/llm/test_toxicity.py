@@ -1,12 +1,13 @@
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from ratetide.llm.queries import toxicity_scores
-from ratetide.llm.tables import read_labels
+from ratetide.llm.tables import read_documents, read_labels
 from ratetide.llm.toxicity import train_toxicity, with_toxicity
 from tests.llm.corpus import documents, prose, with_clashes, without_clashes
 
@@ -72,3 +73,12 @@ def test_held_out_accuracy_on_the_given_documents(spark, sample_dir):
     rows = scored.collect()
     assert all(row.held_out == is_held_out(row.doc_id) for row in rows)
     assert np.mean([row.predicted == row.toxic for row in rows if row.held_out]) > 0.92
+
+
+def test_a_few_dozen_toxic_examples_carry_over_to_a_larger_corpus(spark, sample_dir):
+    model = train_toxicity(read_documents(spark, sample_dir), read_labels(spark, sample_dir))
+    larger = str(Path(sample_dir).with_name("sf0.1"))
+    labelled = read_documents(spark, larger).join(read_labels(spark, larger), "doc_id")
+    flagged = dict(with_toxicity(labelled, model).groupBy("toxic").avg("predicted").collect())
+    assert flagged[1] > 0.9
+    assert flagged[0] < 0.01
