@@ -3,8 +3,9 @@
 A document belongs wholly to its source, and to each domain by the posterior of a classifier. So no
 rate can be worked out for one group alone. Instead, projected gradient descent fits a rate per
 document that minimises the squared misses of all groups' expected tokens, each divided by the
-group's size. A step is a projection of the rows and one aggregation; only the groups' totals are
-collected. All of it runs in built-in functions.
+group's size. A step is a join with the sources' misses, a projection and one aggregation. Only the
+domains' totals are collected, so there may be as many sources as there are hosts on the web. All
+of it runs in built-in functions.
 """
 
 from __future__ import annotations
@@ -19,16 +20,13 @@ from pyspark.sql import functions as F
 
 from ratetide.llm.domains import DomainClassifier
 from ratetide.llm.tables import Save, attach, whole_text, workspace
-from ratetide.session import materialize
+from ratetide.session import BROADCAST_KEYS, materialize
 
 _log = logging.getLogger(__name__)
 
-# Without given weights, the sources beyond this many of the largest are balanced as one.
-MAX_SOURCES = 256
-
 # A document is in two groups at most, so a step of one half can never raise the loss.
 _SAFE_STEP = 0.5
-_STEPS_PER_SAVE = 8
+_BROADCASTS_PER_SAVE = 4
 
 
 @dataclass(frozen=True)
@@ -46,91 +44,167 @@ class Targets:
     tokens: float | None = None
     max_rate: float = 4.0
 
-    def totals(self, weights: Mapping | None, names: Sequence, sizes: np.ndarray) -> np.ndarray:
-        """The tokens wanted from each of the groups ``names``, which now hold ``sizes``."""
-        if weights is None:
-            shares = np.where(sizes > 0, sizes**self.flattening, 0)
+    def __post_init__(self) -> None:
+        for weights in (own.values() for own in (self.domains, self.sources) if own is not None):
+            if not any(weights) or min(weights) < 0:
+                raise ValueError("weights must not be negative, and not all 0")
+
+    def source_key(self, source: Column) -> Column:
+        """A number for the group in which documents of ``source`` are balanced."""
+        source = source.cast("string")
+        if self.sources is not None:
+            source = F.when(source.isin(list(self.sources)), source)
+        return F.xxhash64(source)
+
+    def domain_shares(self, names: Sequence[str], sizes: np.ndarray) -> np.ndarray:
+        """The share of all tokens wanted from each of the domains, which now hold ``sizes``."""
+        if self.domains is None:
+            weights = np.where(sizes > 0, sizes**self.flattening, 0)
+        elif self.domains.keys() - set(names):
+            raise ValueError(f"weights must be for {names}")
         else:
-            shares = np.array([weights.get(name, 0.0) for name in names], float)
-            if weights.keys() - set(names) or shares.min() < 0 or not shares.any():
-                raise ValueError(f"weights must be for {names}, not negative and not all 0")
-        budget = sizes.sum() if self.tokens is None else self.tokens
-        return budget * shares / (shares.sum() or 1)
-
-
-def _group_totals(rated: DataFrame, n_domains: int, n_sources: int) -> tuple[np.ndarray, float]:
-    """The expected tokens of each domain and then each source, and the last move's squared size."""
-    tokens, rate = F.col("n_tokens") * F.col("rows"), F.col("rate")
-    expected = (F.sum(tokens * rate * F.col("posteriors")[index]) for index in range(n_domains))
-    moved = F.sum(tokens * (rate - F.col("last_rate")) ** 2)
-    table = np.zeros((n_sources, n_domains + 1))
-    for source, *sums in rated.groupBy("source").agg(*expected, moved).collect():
-        table[source] = sums
-    by_group = table[:, :-1]
-    return np.concatenate([by_group.sum(axis=0), by_group.sum(axis=1)]), table[:, -1].sum()
-
-
-def _step(rated: DataFrame, pulls: np.ndarray, n_domains: int, max_rate: float) -> DataFrame:
-    """Lower each rate by the ``pulls`` of the document's groups, and project it onto its range."""
-    pull = F.lit(pulls.tolist())
-    by_domain = sum(F.col("posteriors")[index] * pull[index] for index in range(n_domains))
-    moved = F.col("rate") - by_domain - pull[F.col("source") + n_domains]
-    projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(max_rate))
-    return rated.withColumns({"last_rate": F.col("rate"), "rate": projected})
+            weights = np.array([self.domains.get(name, 0.0) for name in names], float)
+        return weights / (weights.sum() or 1)
+
+    def source_share(self, sizes: DataFrame) -> Column:
+        """The share of all tokens wanted from each row of ``sizes``: a ``source``, its ``size``."""
+        if self.sources is None:
+            weight = F.when(F.col("size") > 0, F.col("size") ** self.flattening).otherwise(0.0)
+            return weight / (sizes.agg(F.sum(weight)).first()[0] or 1)
+        keys = F.array(*(self.source_key(F.lit(name)) for name in self.sources))
+        weights = F.map_from_arrays(keys, F.lit([float(own) for own in self.sources.values()]))
+        return F.zeroifnull(F.try_element_at(weights, "source")) / sum(self.sources.values())
+
+
+def _tokens() -> Column:
+    return F.col("n_tokens") * F.col("rows")
+
+
+def _total(values: Column) -> Column:
+    return F.zeroifnull(F.sum(values))
+
+
+def _domain_totals(tokens: Column, n_domains: int) -> Column:
+    return F.array(*(_total(tokens * F.col("posteriors")[index]) for index in range(n_domains)))
+
+
+@dataclass(frozen=True)
+class _Standing:
+    """Some rates, and by what share of its size each group misses its target under them.
+
+    ``moved`` and ``change`` are the squared sizes of the last step, in the rates and the misses.
+    """
+
+    rated: DataFrame
+    source_misses: DataFrame
+    domain_misses: np.ndarray
+    loss: float
+    worst_miss: float
+    moved: float
+    change: float
+
+
+class _Descent:
+    """The least-squares problem of one corpus, and the steps that solve it."""
+
+    def __init__(self, members: DataFrame, domains: Sequence[str], targets: Targets, save: Save):
+        self._save, self._max_rate, self._joins = save, targets.max_rate, 0
+        self._sizes = np.array(members.agg(_domain_totals(_tokens(), len(domains))).first()[0])
+        self.corpus_tokens = float(self._sizes.sum())
+        budget = self.corpus_tokens if targets.tokens is None else targets.tokens
+        shares = targets.domain_shares(domains, self._sizes)
+        self._wanted = budget * shares
+
+        sources = save(members.groupBy("source").agg(F.sum(_tokens()).alias("size")))
+        share = targets.source_share(sources)
+        held = _total(F.when(F.col("size") > 0, share))
+        self._n_sources, share_held = sources.agg(F.count("*"), held).first()
+        self.tokens_of_empty_groups = budget * (1 - min(share_held, shares[self._sizes > 0].sum()))
+        rated = self._with_sources(members, sources.withColumn("wanted", share * budget))
+        untouched = {"rate": F.lit(1.0), "last_rate": F.lit(1.0), "miss": F.lit(0.0)}
+        self.start = self._measure(rated.withColumns(untouched), np.zeros(len(domains)))
+
+    def step(self, standing: _Standing, size: float) -> _Standing:
+        """Lower each rate by the misses of the document's groups, and project it onto its range."""
+        # Numbers in an array stay out of the generated code, which all steps can then share.
+        pulls = F.lit([*(size * standing.domain_misses).tolist(), size])
+        n_domains = len(self._sizes)
+        by_domain = sum(F.col("posteriors")[index] * pulls[index] for index in range(n_domains))
+        moved = F.col("rate") - by_domain - F.col("miss") * pulls[n_domains]
+        projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(self._max_rate))
+        rated = self._with_sources(standing.rated.drop("miss"), standing.source_misses)
+        rated = rated.withColumns({"last_rate": F.col("rate"), "rate": projected})
+        return self._measure(rated, standing.domain_misses)
+
+    def _with_sources(self, rows: DataFrame, sources: DataFrame) -> DataFrame:
+        """A join that is saved at once if it shuffles, so that a hot source can be split in it."""
+        if self._n_sources > BROADCAST_KEYS:
+            return self._save(rows.join(sources, "source"))
+        self._joins += 1
+        if self._joins % _BROADCASTS_PER_SAVE == 0:
+            rows = self._save(rows)
+        return rows.join(F.broadcast(sources), "source")
+
+    def _measure(self, rated: DataFrame, last_misses: np.ndarray) -> _Standing:
+        rate, size, miss, sizes = F.col("rate"), F.col("size"), F.col("miss"), self._sizes
+        surplus = F.sum(_tokens() * rate) - F.first("wanted")
+        by_source = rated.groupBy("source", "size").agg(
+            _domain_totals(_tokens() * rate, len(sizes)).alias("expected"),
+            F.sum(_tokens() * (rate - F.col("last_rate")) ** 2).alias("moved"),
+            F.first(miss).alias("last_miss"),
+            F.zeroifnull(F.try_divide(surplus, size)).alias("miss"),
+        )
+        by_source = self._save(by_source)
+        expected, loss, worst_miss, moved, change = by_source.agg(
+            F.array(*(_total(F.col("expected")[index]) for index in range(len(sizes)))),
+            _total(size * miss**2),
+            F.zeroifnull(F.max(F.abs(miss))),
+            _total(F.col("moved")),
+            _total(size * (miss - F.col("last_miss")) ** 2),
+        ).first()
+        misses = np.divide(expected - self._wanted, sizes, np.zeros(len(sizes)), where=sizes > 0)
+        return _Standing(
+            rated,
+            by_source.select("source", "miss"),
+            misses,
+            loss=loss + sizes @ misses**2,
+            worst_miss=max(worst_miss, np.abs(misses).max()),
+            moved=moved,
+            change=change + float(sizes @ (misses - last_misses) ** 2),
+        )
 
 
 def fit_rates(
     members: DataFrame,
     domains: Sequence[str],
-    sources: Sequence[str | None],
     targets: Targets,
     save: Save,
     tolerance: float = 1e-3,
     max_steps: int = 100,
 ) -> DataFrame:
-    """Add a ``rate`` to classified rows whose ``source`` is an index into ``sources``.
+    """Add a ``rate`` to classified rows whose ``source`` is the targets' ``source_key``.
 
     Step sizes follow Barzilai and Borwein; one that raises the loss gives way to a safe one. The
     descent ends once each group is within ``tolerance`` of its size from its target, or the rates
     stand still. Targets out of reach give the closest mixture, and a warning.
     """
-    n_domains, shape = len(domains), (len(domains), len(sources))
-    rated = members.withColumns({"rate": F.lit(1.0), "last_rate": F.lit(1.0)})
-    sizes, _ = _group_totals(rated, *shape)
-    wanted = np.concatenate(
-        [
-            targets.totals(targets.domains, domains, sizes[:n_domains]),
-            targets.totals(targets.sources, sources, sizes[n_domains:]),
-        ]
-    )
-
-    def misses_of(totals: np.ndarray) -> np.ndarray:
-        return np.divide(totals - wanted, sizes, out=np.zeros(len(sizes)), where=sizes > 0)
-
-    misses, step = misses_of(sizes), _SAFE_STEP
-    for number in range(1, max_steps + 1):
-        if number % _STEPS_PER_SAVE == 0:
-            rated = save(rated)
-        trial = _step(rated, step * misses, n_domains, targets.max_rate)
-        totals, moved = _group_totals(trial, *shape)
-        left = misses_of(totals)
-        if step > _SAFE_STEP and sizes @ left**2 > sizes @ misses**2:
-            step = max(_SAFE_STEP, step / 4)
+    descent = _Descent(members, domains, targets, save)
+    standing, size = descent.start, _SAFE_STEP
+    for _ in range(max_steps):
+        if standing.worst_miss <= tolerance:
+            break
+        trial = descent.step(standing, size)
+        if size > _SAFE_STEP and trial.loss > standing.loss:
+            size = max(_SAFE_STEP, size / 4)
             continue
-        rated, change, misses = trial, sizes @ (left - misses) ** 2, left
-        if np.abs(misses).max() <= tolerance or change <= sizes.sum() * (tolerance / 1000) ** 2:
+        standing = trial
+        _log.info("the worst group misses its target by %.4f of its size", standing.worst_miss)
+        if standing.change <= descent.corpus_tokens * (tolerance / 1000) ** 2:
             break
-        step = max(_SAFE_STEP, moved / change)
-    if np.abs(misses).max() > tolerance or wanted[sizes == 0].any():
+        size = max(_SAFE_STEP, standing.moved / standing.change)
+    if standing.worst_miss > tolerance or descent.tokens_of_empty_groups >= 1:
         _log.warning("the target mixture is out of reach; the rates give the closest one found")
-    return rated.drop("last_rate")
-
-
-def _named_sources(docs: DataFrame, targets: Targets) -> list[str]:
-    if targets.sources is not None:
-        return sorted(name for name in targets.sources if name is not None)
-    sizes = docs.where(F.col("source").isNotNull()).groupBy("source").count()
-    return [row.source for row in sizes.orderBy(F.desc("count"), "source").take(MAX_SOURCES)]
+    return standing.rated.select(*members.columns, "rate")
 
 
 def with_mixing_rates(
@@ -138,24 +212,23 @@ def with_mixing_rates(
 ) -> DataFrame:
     """Add ``n_tokens``, the map ``posteriors``, the fitted ``rate`` and a drawn ``n_copies``.
 
-    ``docs`` also needs a ``source``. Tokens are the words of the whole text. ``n_copies`` is the
-    rate rounded up or down by a hash of the document and ``seed``, so its expected value is the
-    rate and a retried task draws the same.
+    ``docs`` also needs a ``source``, of which there may be any number. Tokens are the words of the
+    whole text. ``n_copies`` is the rate rounded up or down by a hash of the document and ``seed``,
+    so its expected value is the rate and a retried task draws the same.
 
-    A null source counts among those not named. A null or empty text has no tokens and the priors
-    as posteriors. Repeated rows all count towards the totals and get the same result.
+    A null source is one of its own, or with given weights among those not named. A null or empty
+    text has no tokens and the priors as posteriors. Repeated rows all count towards the totals and
+    get the same result.
     """
-    named = _named_sources(docs, targets)
-    source = F.zeroifnull(F.array_position(F.lit(named).cast("array<string>"), F.col("source")))
     key: list[Column] = [
         F.col("doc_id").alias("doc_id"),
         F.xxhash64(whole_text()).alias("version"),
-        source.cast("int").alias("source"),
+        targets.source_key(F.col("source")).alias("source"),
     ]
     chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "version"), F.lit(1 << 40)) / (1 << 40)
     with workspace(docs.sparkSession) as save:
         members = save(classifier.classify(docs.select(*key, "text")))
-        rates = fit_rates(members, classifier.domains, [None, *named], targets, save).select(
+        rates = fit_rates(members, classifier.domains, targets, save).select(
             F.struct("doc_id", "version", "source").alias("key"),
             "n_tokens",
             F.map_from_arrays(F.lit(classifier.domains), "posteriors").alias("posteriors"),

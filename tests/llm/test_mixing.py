@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ratetide.llm import mixing
 from ratetide.llm.domains import DomainClassifier
 from ratetide.llm.mixing import Targets, draw_mixture, with_mixing_rates
 from tests.llm.corpus import prose, with_clashes, without_clashes
@@ -53,6 +54,35 @@ def test_expected_tokens_meet_the_weights_of_domains_and_sources(spark, classifi
     assert drawn == Counter({row.doc_id: row.n_copies for row in rows})
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 10_000])
+def test_each_of_many_sources_meets_its_own_target(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(mixing, "BROADCAST_KEYS", broadcast_keys)
+    rows, sizes = [(n, text, f"host{n % 601}") for n, text, _ in ROWS], Counter()
+    for _, text, source in rows:
+        sizes[source] += len(text.split())
+    untrained = DomainClassifier.fit(spark.createDataFrame([], "text string, domain string"))
+    rated = with_mixing_rates(spark.createDataFrame(rows, SCHEMA), untrained).collect()
+    scale = sizes.total() / sum(size**0.5 for size in sizes.values())
+    wanted = {source: scale * size**0.5 for source, size in sizes.items()}
+    assert expected_tokens(rated) == pytest.approx(wanted | {"unknown": sizes.total()}, rel=0.003)
+
+
+def test_sources_that_are_not_named_share_one_weight(spark, classifier, caplog):
+    rows = [(n, text, [None, "web", "news", "books"][n % 4]) for n, text, _ in ROWS]
+    targets = Targets(sources={"books": 1, None: 1}, tokens=20_000)
+    rated = with_mixing_rates(spark.createDataFrame(rows, SCHEMA), classifier, targets)
+    totals = expected_tokens(rated.collect())
+    others = totals[None] + totals["web"] + totals["news"]
+    assert (totals["books"], others) == pytest.approx((10_000, 10_000), rel=0.003)
+    assert "out of reach" not in caplog.text
+
+
+@pytest.mark.parametrize("weights", [{}, {"web": 0}, {"web": 2, "books": -1}])
+def test_weights_without_a_meaning_are_refused(weights):
+    with pytest.raises(ValueError, match="weights must not"):
+        Targets(sources=weights)
+
+
 def test_a_target_out_of_reach_keeps_rates_in_range_and_warns(spark, classifier, caplog):
     targets = Targets(sources={"books": 1}, tokens=10**6, max_rate=2)
     rated = with_mixing_rates(spark.createDataFrame(ROWS, SCHEMA), classifier, targets)
