@@ -37,7 +37,10 @@ def drop_similar_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies; of repeated rows, just one."""
     kept = mark_near_duplicates(docs.select(COLUMNS)).where("kept")
-    return kept.dropDuplicates(["text"]).select(COLUMNS)
+    # A row that is alone in its group has no repeat, and is spared the shuffle that finds them.
+    is_alone = F.col("group_size") == 1
+    with_copies = kept.where(~is_alone).select(COLUMNS).dropDuplicates(["text"])
+    return kept.where(is_alone).select(COLUMNS).union(with_copies)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
