@@ -1,7 +1,8 @@
-"""Words, characters and shingles of many texts at once, as 64-bit hashes."""
+"""Words, characters and shingles of many texts at once, as hashes."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,7 @@ WHITE_SPACE = b" \t\n\r\v\f"
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_SHORT_BASE = _BASE >> 32
 
 
 class Spans(NamedTuple):
@@ -52,16 +54,32 @@ def span_hashes(spans: Spans) -> Ragged:
     return Ragged(mix(hashes * _BASE + (ends - starts).astype(np.uint64)), offsets)
 
 
+def _polynomials(values: np.ndarray, width: int, base: np.unsignedinteger) -> np.ndarray:
+    sums = values[: max(0, len(values) - width + 1)].astype(base.dtype) + 1
+    for shift in range(1, width):
+        sums *= base
+        sums += values[shift : shift + len(sums)]
+    return sums
+
+
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """The rolling hash of every ``width`` neighbouring values, by where they start."""
-    hashes = values[: max(0, len(values) - width + 1)].astype(np.uint64) + 1
-    for shift in range(1, width):
-        hashes *= _BASE
-        hashes += values[shift : shift + len(hashes)]
-    return mix(hashes)
+    return mix(_polynomials(values, width, np.uint64(_BASE)))
+
+
+def short_window_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """Like ``window_hashes``, in 32 bits: much cheaper, and enough for finding candidates."""
+    hashes = _polynomials(values, width, np.uint32(_SHORT_BASE))
+    # The factors and shifts of MurmurHash3's last step.
+    for factor, shift in ((0x85EBCA6B, 13), (0xC2B2AE35, 16)):
+        hashes *= factor
+        hashes ^= hashes >> shift
+    return hashes
 
 
-def shingle_hashes(rows: Ragged, width: int) -> Ragged:
+def shingle_hashes(
+    rows: Ragged, width: int, hashes_of: Callable[[np.ndarray, int], np.ndarray] = window_hashes
+) -> Ragged:
     """The hashes of all runs of ``width`` values in each row; a shorter row is one shingle."""
     missing = np.maximum(width - rows.lengths, 0)
     if missing.any():
@@ -70,7 +88,7 @@ def shingle_hashes(rows: Ragged, width: int) -> Ragged:
         rows = Ragged(padded, offsets_of(rows.lengths + missing))
     row_starts = rows.offsets[1:-1]
     straddling = ranges(row_starts - width + 1, np.full(len(row_starts), width - 1))
-    hashes = np.delete(window_hashes(rows.values, width), straddling)
+    hashes = np.delete(hashes_of(rows.values, width), straddling)
     return Ragged(hashes, offsets_of(rows.lengths - width + 1))
 
 

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from ratetide.llm.arrays import Batches, Ragged, slices
 from ratetide.llm.corpus_counts import SLICE_BYTES, distinct_texts
-from ratetide.llm.hashing import distinct_in_rows, lower_characters, mix, shingle_hashes
+from ratetide.llm.hashing import (
+    distinct_in_rows,
+    lower_characters,
+    mix,
+    shingle_hashes,
+    short_window_hashes,
+)
 from ratetide.llm.linking import CHUNK_ITEMS, band_keys, find_candidates, similar_groups
 from ratetide.llm.tables import (
     Save,
@@ -53,11 +59,10 @@ class LineMinHash:
 
 
 def _linked_lines(lines: DataFrame, search: LineMinHash, save: Save) -> DataFrame:
-    def shingles_of(texts: pa.Array) -> Ragged:
-        return shingle_hashes(lower_characters(texts), search.shingle_chars)
-
     def bands_of(texts: pa.Array) -> pa.Array:
-        signatures = minhash_signatures(shingles_of(texts), search.n_bands * search.band_rows)
+        characters = lower_characters(texts)
+        shingles = shingle_hashes(characters, search.shingle_chars, short_window_hashes)
+        signatures = minhash_signatures(shingles, search.n_bands * search.band_rows)
         return band_keys(signatures, search.n_bands)
 
     def sign(batches: Batches) -> Batches:
@@ -66,7 +71,8 @@ def _linked_lines(lines: DataFrame, search: LineMinHash, save: Save) -> DataFram
             yield pa.record_batch({"node": batch["node"], "bands": pa.concat_arrays(bands)})
 
     def features(texts: pa.ChunkedArray) -> tuple[Ragged, np.ndarray]:
-        shingles, _ = distinct_in_rows(shingles_of(texts))
+        characters = lower_characters(texts)
+        shingles, _ = distinct_in_rows(shingle_hashes(characters, search.shingle_chars))
         return shingles, np.ones(len(shingles.values), np.uint32)
 
     signed = lines.select("node", "text").mapInArrow(sign, "node long, bands binary")
@@ -95,8 +101,9 @@ def _without_other_lines(text: Column, winners: Column) -> Column:
 
         def without(removed: Column) -> Column:
             rest = F.transform(F.array_except(numbers, removed), lambda number: lines[number])
+            shorter = F.when(F.size(removed) > 0, F.array_join(rest, "\n"))
             return F.struct(
-                F.array_join(rest, "\n").alias("text"),
+                shorter.otherwise(text).alias("text"),
                 F.size(lines).alias("n_lines"),
                 removed.alias("removed_lines"),
             )

@@ -17,11 +17,13 @@ Save = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# Small row groups keep writers and readers of long texts lean, and let files split finely.
+# Small row groups keep writers and readers of long texts lean, and let files split finely. Texts
+# and hashes rarely repeat, so every row group would build a dictionary only to discard it.
 _PARQUET_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
     "parquet.block.size": str(8 << 20),
+    "parquet.enable.dictionary": "false",
 }
 
 
