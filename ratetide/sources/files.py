@@ -36,6 +36,8 @@ class Files:
         self._gateway = spark.sparkContext._gateway
         self._hadoop = self._jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path
+        self._paths_of = self._hadoop.FileUtil.stat2Paths
+        self._as_sequence = getattr(self._jvm, "scala.Predef").genericWrapArray
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(root).getFileSystem(self._settings)
         self._published: list[str] = []
@@ -63,7 +65,9 @@ class Files:
         if not self.exists(folder):
             return []
         entries = self._system.listStatus(self._path(folder))
-        listed = (entry.getPath().getName() for entry in entries)
+        # As one string, since asking the JVM for each name takes several round trips.
+        paths = self._as_sequence(self._paths_of(entries)).mkString("\0")
+        listed = (path.rpartition("/")[2] for path in paths.split("\0") if path)
         return sorted(name for name in listed if name.startswith(prefix))
 
     def size(self, path: str) -> int:
