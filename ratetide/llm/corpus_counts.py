@@ -22,9 +22,14 @@ from ratetide.llm.tables import Save, digest_of
 from ratetide.session import broadcast_if_few, shuffle_tasks
 
 CountOf = Callable[[np.ndarray], np.ndarray]
+Transform = Callable[[pa.Table, CountOf], pa.Table]
 
 _BLOCK_BYTES = 4 << 20
 _KEYS_PER_RANGE = 1 << 20
+_REPLIES = "block long, keys binary, counts binary"
+
+# Logarithms in whole steps have the same sum in any order.
+_LOG_STEPS = 1 << 16
 
 # Arrays made from this many bytes stay in the processor's cache.
 SLICE_BYTES = 1 << 17
@@ -48,23 +53,57 @@ class CountedRows:
 
     rows: DataFrame
     counts: DataFrame
+    n_ranges: int
 
     def only(self, nodes: DataFrame) -> CountedRows:
         wanted = broadcast_if_few(nodes.select("node"))
-        return CountedRows(self.rows.join(wanted, "node", "left_semi"), self.counts)
+        return CountedRows(self.rows.join(wanted, "node", "left_semi"), self.counts, self.n_ranges)
 
-    def map(self, transform: Callable[[pa.Table, CountOf], pa.Table], schema: str) -> DataFrame:
+    def map(self, transform: Transform, schema: str) -> DataFrame:
         """Apply ``transform`` to a few rows at a time, with a lookup of their keys' counts."""
 
+        def in_slices(rows: pa.Table, count_of: CountOf) -> pa.Table:
+            parts = list(slices(rows["payload"], SLICE_BYTES)) or [slice(0, 0)]
+            return pa.concat_tables(transform(rows[part], count_of) for part in parts)
+
+        return self._map_blocks(in_slices, schema)
+
+    def discount_copies(self, keys_of: Callable[[pa.Array], Ragged], save: Save) -> CountedRows:
+        """The same rows, with counts to which near copies add one together instead of one each.
+
+        ``keys_of`` gives each row's distinct keys. The median of their counts tells how many
+        *versions* a row has. A key's count is divided by the geometric mean of its rows' versions,
+        a mean that a few unusual rows hardly move, and rounded to a whole number of at least 1.
+        """
+        n_ranges = self.n_ranges
+
+        def send(rows: pa.Table, count_of: CountOf) -> pa.Table:
+            found, logs = [], []
+            for part in slices(rows["payload"], SLICE_BYTES):
+                own = keys_of(rows["payload"][part])
+                holders = own.with_values(count_of(own.values))
+                shared = own.where(holders.values > 1)
+                steps = np.rint(np.log2(_versions(holders)) * _LOG_STEPS)
+                found.append(shared.values)
+                logs.append(np.repeat(steps, shared.lengths))
+            keys, numbers = np.unique(np.concatenate(found), return_inverse=True)
+            sums = {
+                "counts": np.bincount(numbers).astype(np.uint32),
+                "logs": np.bincount(numbers, np.concatenate(logs)),
+            }
+            return pa.table(_entries(rows["block"][0].as_py(), n_ranges, keys, sums))
+
+        by_range = self._map_blocks(send, f"range long, {_REPLIES}, logs binary").groupBy("range")
+        counts = save(by_range.applyInArrow(_discount_range, _REPLIES))
+        return CountedRows(self.rows, counts, self.n_ranges)
+
+    def _map_blocks(self, transform: Transform, schema: str) -> DataFrame:
         def transform_block(rows: pa.Table, shared: pa.Table) -> pa.Table:
             keys = Ragged.from_arrow(shared["keys"], np.uint64).values
             keys, places = np.unique(keys, return_index=True)
             counts = np.append(Ragged.from_arrow(shared["counts"], np.int64).values[places], 1)
             index = pd.Index(keys)
-            parts = list(slices(rows["payload"], SLICE_BYTES)) or [slice(0, 0)]
-            return pa.concat_tables(
-                transform(rows[part], lambda own: counts[index.get_indexer(own)]) for part in parts
-            ).combine_chunks()
+            return transform(rows, lambda own: counts[index.get_indexer(own)]).combine_chunks()
 
         tasks = shuffle_tasks(self.rows.sparkSession)
         rows, counts = (side.repartition(tasks, "block") for side in (self.rows, self.counts))
@@ -72,17 +111,53 @@ class CountedRows:
         return blocks.applyInArrow(transform_block, schema)
 
 
-def _sum_range(entries: pa.Table) -> pa.Table:
-    keys = Ragged.from_arrow(entries["keys"], np.uint64)
-    _, numbers = np.unique(keys.values, return_inverse=True)
-    local_counts = Ragged.from_arrow(entries["counts"], np.uint32).values
-    totals = np.bincount(numbers, local_counts).astype(np.int64)[numbers]
+def _versions(counts: Ragged) -> np.ndarray:
+    """The lower median of each row's counts, which is 1 unless most of its keys are shared."""
+    medians, lengths = np.ones(len(counts), np.int64), counts.lengths
+    for row in np.flatnonzero(2 * counts.where(counts.values > 1).lengths > lengths):
+        medians[row] = np.sort(counts[row])[(lengths[row] - 1) // 2]
+    return medians
+
+
+def _entries(
+    block: int, n_ranges: int, keys: np.ndarray, sums: dict[str, np.ndarray]
+) -> pa.RecordBatch:
+    """A block's ascending ``keys`` and their ``sums``, packed into one row per range of hashes."""
+    key_ranges = ((keys >> 32) * n_ranges >> 32).astype(np.int64)
+    runs = run_offsets(key_ranges)
+    return pa.record_batch(
+        {
+            "range": key_ranges[runs[:-1]],
+            "block": np.full(len(runs) - 1, block),
+            "keys": Ragged(keys, runs).to_arrow(),
+            **{name: Ragged(values, runs).to_arrow() for name, values in sums.items()},
+        }
+    )
+
+
+def _replies(entries: pa.Table, keys: Ragged, totals: np.ndarray) -> pa.Table:
     shared = keys.where(totals > 1)
     counts = shared.with_values(totals[totals > 1])
     replies = {"block": entries["block"], "keys": shared.to_arrow(), "counts": counts.to_arrow()}
     return pa.table(replies).filter(shared.lengths > 0)
 
 
+def _sum_range(entries: pa.Table) -> pa.Table:
+    keys = Ragged.from_arrow(entries["keys"], np.uint64)
+    _, numbers = np.unique(keys.values, return_inverse=True)
+    local_counts = Ragged.from_arrow(entries["counts"], np.uint32).values
+    return _replies(entries, keys, np.bincount(numbers, local_counts).astype(np.int64)[numbers])
+
+
+def _discount_range(entries: pa.Table) -> pa.Table:
+    keys = Ragged.from_arrow(entries["keys"], np.uint64)
+    _, numbers = np.unique(keys.values, return_inverse=True)
+    totals = np.bincount(numbers, Ragged.from_arrow(entries["counts"], np.uint32).values)
+    logs = np.bincount(numbers, Ragged.from_arrow(entries["logs"], np.float64).values)
+    versions = np.exp2(logs / totals / _LOG_STEPS)
+    return _replies(entries, keys, np.rint(totals / versions).astype(np.int64)[numbers])
+
+
 def count_keys(
     rows: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], bytes_per_key: int, save: Save
 ) -> CountedRows:
@@ -100,16 +175,7 @@ def count_keys(
     def entries_of(number: int, payloads: pa.Array) -> pa.RecordBatch:
         found = [keys_of(payloads[part]) for part in slices(payloads, SLICE_BYTES)]
         keys, counts = np.unique(np.concatenate(found), return_counts=True)
-        key_ranges = ((keys >> 32) * n_ranges >> 32).astype(np.int64)
-        runs = run_offsets(key_ranges)
-        return pa.record_batch(
-            {
-                "range": key_ranges[runs[:-1]],
-                "block": np.full(len(runs) - 1, number),
-                "keys": Ragged(keys, runs).to_arrow(),
-                "counts": Ragged(counts.astype(np.uint32), runs).to_arrow(),
-            }
-        )
+        return _entries(number, n_ranges, keys, {"counts": counts.astype(np.uint32)})
 
     def send(batches: Batches) -> Batches:
         for batch in batches:
@@ -118,8 +184,5 @@ def count_keys(
             for first, stop in zip(runs, runs[1:]):
                 yield entries_of(numbers[first], batch["payload"][first:stop])
 
-    entries = blocks.mapInArrow(send, "range long, block long, keys binary, counts binary")
-    by_range = entries.groupBy("range")
-    return CountedRows(
-        blocks, save(by_range.applyInArrow(_sum_range, "block long, keys binary, counts binary"))
-    )
+    by_range = blocks.mapInArrow(send, f"range long, {_REPLIES}").groupBy("range")
+    return CountedRows(blocks, save(by_range.applyInArrow(_sum_range, _REPLIES)), n_ranges)

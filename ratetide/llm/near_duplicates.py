@@ -1,10 +1,13 @@
 """Near-duplicate documents by weighted MinHash over TF-IDF shingles.
 
 A shingle weighs its count in the text times ``1 + ln((1 + N) / (1 + df))``, where ``df`` of the
-``N`` distinct texts of the corpus hold it. Boilerplate so counts for less than a text's own words,
-while a text does not become boilerplate by being copied exactly. Signatures come from improved
-consistent weighted sampling (Ioffe, 2010): two texts draw the same sample with a probability equal
-to their weighted Jaccard similarity.
+``N`` distinct texts of the corpus hold it. Boilerplate so counts for less than a text's own words.
+Near copies add one to ``df`` together (see ``CountedRows.discount_copies``). If each added one,
+what they share would pass for boilerplate, and the more of them there were, the more their few
+edits would keep them apart.
+
+Signatures come from improved consistent weighted sampling (Ioffe, 2010): two texts draw the same
+sample with a probability equal to their weighted Jaccard similarity.
 """
 
 from __future__ import annotations
@@ -85,7 +88,8 @@ def _linked_texts(texts: DataFrame, search: WeightedMinHash, save: Save) -> Data
 
     def weigh(rows: pa.Table, count_of: CountOf) -> tuple[Ragged, Ragged]:
         shingles, counts = shingles_of(rows["payload"])
-        rarity = 1 + np.log((1 + n_texts) / (1 + count_of(shingles.values)))
+        # Scaled to exactly 1 for a text's own words, so rounding loses no pair at the threshold.
+        rarity = 1 - np.log((1 + count_of(shingles.values)) / 2) / (1 + np.log((1 + n_texts) / 2))
         return shingles, shingles.with_values(counts * rarity)
 
     def sign(rows: pa.Table, count_of: CountOf) -> pa.Table:
@@ -103,6 +107,7 @@ def _linked_texts(texts: DataFrame, search: WeightedMinHash, save: Save) -> Data
 
     rows = texts.withColumnRenamed("text", "payload")
     counted = count_keys(rows, lambda own: shingles_of(own)[0].values, _BYTES_PER_WORD, save)
+    counted = counted.discount_copies(lambda own: shingles_of(own)[0], save)
     candidates = find_candidates(counted.map(sign, "node long, bands binary"), save)
     vectors = counted.only(candidates).map(pack, "node long, payload binary")
     return similar_groups(candidates, vectors, _unpack, search.threshold, save, search.chunk_items)

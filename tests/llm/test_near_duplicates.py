@@ -1,5 +1,6 @@
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from statistics import geometric_mean, median_low
 
 import numpy as np
 import pytest
@@ -17,7 +18,13 @@ def groups_by_all_pairs(texts: list[str]) -> list[int]:
 
     distinct = set(texts)
     holders = Counter(shingle for text in distinct for shingle in shingles(text))
-    rarity = {key: 1 + math.log((1 + len(distinct)) / (1 + n)) for key, n in holders.items()}
+    versions = defaultdict(list)
+    for own in map(shingles, distinct):
+        median = median_low(holders[key] for key in own)
+        for key in own:
+            versions[key].append(median)
+    df = {key: max(1, round(n / geometric_mean(versions[key]))) for key, n in holders.items()}
+    rarity = {key: 1 + math.log((1 + len(distinct)) / (1 + n)) for key, n in df.items()}
     vectors = [{key: n * rarity[key] for key, n in shingles(text).items()} for text in texts]
     totals = [sum(vector.values()) for vector in vectors]
 
@@ -49,18 +56,57 @@ def test_groups_equal_those_of_all_pairs_however_buckets_are_cut(spark, chunk_it
         documents(spark, enumerate(texts)), WeightedMinHash(chunk_items=chunk_items)
     )
     expected = groups_by_all_pairs(texts)
-    assert 40 < len(set(expected)) < 110
+    assert len(set(expected)) == 40
     assert sorted(marked.select("doc_id", "group_id", "group_size", "kept").collect()) == [
         (n, group, expected.count(group), n == group) for n, group in enumerate(expected)
     ]
 
 
+def test_a_crowd_with_many_outsiders_groups_as_all_pairs_do(spark):
+    texts = [edited(prose("crowd", 300), n, 2 + n % 8) for n in range(60)]
+    texts += [edited(text, f"again {n}") for n, text in enumerate(texts[:16])]
+    search = WeightedMinHash(chunk_items=4)
+    marked = mark_near_duplicates(documents(spark, enumerate(texts)), search)
+    expected = groups_by_all_pairs(texts)
+    assert 20 < len(set(expected)) < 50
+    assert sorted(marked.select("doc_id", "group_id").collect()) == list(enumerate(expected))
+
+
 def test_the_given_documents_group_as_all_pairs_do(spark, small_dir, small_texts):
     ids = list(small_texts)
     expected = [ids[n] for n in groups_by_all_pairs(list(small_texts.values()))]
     assert [row.group_id for row in sorted(near_duplicates(spark, small_dir).collect())] == expected
 
 
+def group_ids(spark, texts: list[str]) -> list[int]:
+    marked = mark_near_duplicates(documents(spark, enumerate(texts)))
+    return [row.group_id for row in sorted(marked.select("doc_id", "group_id").collect())]
+
+
+@pytest.mark.parametrize("n_copies", [1, 30, 600])
+def test_near_copies_are_found_however_many_there_are(spark, n_copies):
+    # Four edits leave at least 176 of 196 shingles: a Jaccard similarity of 0.81 or more.
+    original = prose("original", 200)
+    copies = [edited(original, n, 4) for n in range(n_copies)]
+    rewritten = [edited(original, f"rewrite {n}", 50) for n in range(n_copies // 10)]
+    texts = [original, *copies, *rewritten, *(prose(n, 200) for n in range(50))]
+    assert group_ids(spark, texts) == [0] * (1 + n_copies) + list(range(1 + n_copies, len(texts)))
+
+
+def test_copies_exactly_at_the_threshold_are_found(spark):
+    # The original has 80 of each copy's 100 shingles.
+    original = prose("original", 84)
+    texts = [original, *(f"{original} ending{n} {prose(n, 19)}" for n in range(20))]
+    assert group_ids(spark, texts) == [0] * 21
+
+
+def test_boilerplate_counts_for_less_than_own_words(spark):
+    footer = prose("footer", 60)
+    pages = [f"{prose(n, 140)} {footer}" for n in range(100)]
+    stubs = [f"stub number{n} of{n} five{n} {footer}" for n in range(5)]
+    assert group_ids(spark, [*pages, *stubs, prose(7, 140)]) == [*range(105), 7]
+
+
 def test_odd_rows(spark):
     long = prose("long", 300_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "two words"), (5, "TWO\twords"), (6, "words two")]
