@@ -63,26 +63,31 @@ def frozen_rates(spark: SparkSession, data_dir: str, min_rows: int = 5) -> DataF
 
     Flat days end streaks and lower the trend strength, so such runs distort both analyses.
     """
-    rate = F.col(RATE)
+    rate, changed, position = F.col(RATE), F.col("changed"), F.col("position")
+    first_day = F.when(changed | F.col("prev_date").isNull(), F.col(DAY))
+    first_position = F.max(F.when(changed, position)).over(RATES.so_far)
+    # A run is read off its last row. Most runs are one row long, so grouping by run would hold
+    # nearly all of a task's rows in a hash table.
     return (
-        read_rates(spark, data_dir)
+        with_previous(read_rates(spark, data_dir))
         .withColumns(
             {
-                "changed": ~rate.eqNullSafe(F.lag(rate).over(RATES.in_order)),
+                "position": F.row_number().over(RATES.in_order),
                 "is_last": F.lead(rate).over(RATES.in_order).isNull(),
             }
         )
-        .withColumn("run", F.count_if("changed").over(RATES.so_far))
-        .groupBy(SYMBOL, "run")
-        .agg(
-            F.min(DAY).alias("start_date"),
-            F.max(DAY).alias("end_date"),
-            F.count("*").alias("row_count"),
-            F.min(rate).alias(RATE),
-            F.bool_or("is_last").alias("is_open"),
+        .withColumn("changed", ~rate.eqNullSafe(F.col("prev_rate")) | (position == 1))
+        .select(
+            SYMBOL,
+            F.max(first_day).over(RATES.so_far).alias("start_date"),
+            F.col(DAY).alias("end_date"),
+            (position - first_position + 1).cast("bigint").alias("row_count"),
+            RATE,
+            F.col("is_last").alias("is_open"),
+            F.lead(changed, default=True).over(RATES.in_order).alias("ends_run"),
         )
-        .where(F.col("row_count") >= min_rows)
-        .drop("run")
+        .where(F.col("ends_run") & (F.col("row_count") >= min_rows))
+        .drop("ends_run")
     )
 
 

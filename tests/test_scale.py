@@ -20,6 +20,7 @@ from ratetide.plans.momentum.rankings import falling_momentum, monthly_momentum_
 from ratetide.plans.momentum.streaks import longest_streaks, open_streaks
 from ratetide.plans.quality.constraints import constraint_violations, orphan_rates
 from ratetide.plans.quality.deliveries import approx_feed_cardinality, ignored_corrections
+from ratetide.plans.quality.stored import frozen_rates
 from ratetide.plans.reporting.history import top_ten_tenure
 from ratetide.sources import catalog
 from ratetide.sources.inputs import read_quotes, read_rates
@@ -208,6 +209,21 @@ def test_a_hot_join_key_is_split_without_a_broadcast(spark, lopsided_dir, monkey
     assert "skew=true" in plan_of(result)
 
 
+def test_frozen_rates_take_one_sort_and_no_table_of_runs(spark, tmp_path):
+    rates = daily("AAA", [0, 0, None, 0, 0, 0, 1, *[2] * 4, *[0] * 6]) + daily("BBB", [0] * 5)
+    frozen = frozen_rates(spark, write_tables(tmp_path, exchange_rates=rates))
+    plan = plan_of(frozen)
+    assert_rows(
+        frozen,
+        [
+            ("AAA", date(2024, 1, 1), date(2024, 1, 6), 5, 0, False),
+            ("AAA", date(2024, 1, 12), date(2024, 1, 17), 6, 0, True),
+            ("BBB", date(2024, 1, 1), date(2024, 1, 5), 5, 0, True),
+        ],
+    )
+    assert [plan.count(step) for step in ("Exchange", "Sort", "Aggregate")] == [1, 1, 0]
+
+
 def alerts_of(spark, data_dir):
     moves = read_quotes(spark, data_dir).selectExpr("*", "1 AS prev_rate")
     usual = read_rates(spark, data_dir).selectExpr("currency_symbol", "1D AS avg_daily_volatility")
